@@ -18,10 +18,6 @@ def usable_siret(text: Column | str) -> Column:
     return F.when(F.octet_length(digits) == SIRET_LENGTH, digits)
 
 
-def company_of(siret: Column | str) -> Column:
-    return F.substring(siret, 1, COMPANY_LENGTH)
-
-
 def siret_quality(text: Column | str) -> Column:
     """Classify a raw SIRET as 'missing', 'clean', 'punctuated', 'company_only' or 'invalid'."""
     digits = F.octet_length(digits_only(text))

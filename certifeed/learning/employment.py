@@ -28,8 +28,16 @@ def _percentage(rate: Column) -> Column:
 def cohorts(fiches: DataFrame) -> DataFrame:
     """Give one row per yearly entry: its `actual_rate`, whether it `trains`, and what is known earlier."""
     early_rates = F.array_compact(F.transform("statistiques.insertion_6mois", _percentage))
-    usual_rate = F.try_divide(F.aggregate(early_rates, F.lit(0.0), lambda total, rate: total + rate), F.array_size(early_rates))
-    described = fiches.select(NUMBER, "statistiques", level_or_unknown(), F.get(occupation_codes(), 0).alias("occupation"), usual_rate.alias("usual"))
+    usual_rate = F.try_divide(
+        F.aggregate(early_rates, F.lit(0.0), lambda total, rate: total + rate), F.array_size(early_rates)
+    )
+    described = fiches.select(
+        NUMBER,
+        "statistiques",
+        level_or_unknown(),
+        F.get(occupation_codes(), 0).alias("occupation"),
+        usual_rate.alias("usual"),
+    )
     entries = explode_entries(described, "statistiques", NUMBER, *_CATEGORIES, "usual").where("entry IS NOT NULL")
     actual, early = _percentage(F.col("entry.insertion_2ans")), _percentage(F.col("entry.insertion_6mois"))
     return entries.select(
@@ -51,13 +59,19 @@ def estimate_rates(fiches: DataFrame) -> tuple[DataFrame, Evaluation]:
     label = F.when(F.col("trains"), F.col("actual_rate"))
     entries, known = materialize_measured(cohorts(fiches), mean=F.avg(label), varies=F.max(label) > F.min(label))
     if known["varies"]:
-        hashed = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=CATEGORY_SLOTS).transform(entries)
+        hashed = FeatureHasher(
+            inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=CATEGORY_SLOTS
+        ).transform(entries)
         encoded = VectorAssembler(inputCols=[*_NUMBERS, "categories"], outputCol="features").transform(hashed)
-        model = LinearRegression(labelCol="actual_rate", regParam=RIDGE_PENALTY, solver="normal").fit(encoded.where("trains"))
+        model = LinearRegression(
+            labelCol="actual_rate", regParam=RIDGE_PENALTY, solver="normal"
+        ).fit(encoded.where("trains"))
         predicted = model.transform(encoded).withColumn("prediction", F.expr("least(greatest(prediction, 0), 100)"))
     else:
         predicted = entries.withColumn("prediction", F.lit(known["mean"]).cast("double"))
-    estimates = predicted.where("NOT trains").select(NUMBER, "entry_no", "actual_rate", F.col("prediction").alias("estimated_rate"))
+    estimates = predicted.where("NOT trains").select(
+        NUMBER, "entry_no", "actual_rate", F.col("prediction").alias("estimated_rate")
+    )
     errors = [F.avg(F.abs(F.col("actual_rate") - guess)) for guess in (F.col("estimated_rate"), F.lit(known["mean"]))]
     return estimates, Evaluation("mean absolute error", *estimates.agg(F.count("actual_rate"), *errors).first())
 

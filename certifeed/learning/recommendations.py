@@ -38,7 +38,9 @@ def _group_scores(pairs: DataFrame) -> DataFrame:
     delivered = skew_join(pairs, signatures, ["siret"]).select(NUMBER, F.posexplode("hashes").alias(*_GROUP))
     favourites = top_per_key(delivered.groupBy(*_GROUP, NUMBER).count(), _GROUP, [F.desc("count"), NUMBER], FAVOURITES)
     sizes = members.groupBy(*_GROUP).agg(F.count("*").alias("size")).where("size > 1")
-    model = materialize(favourites.join(sizes, _GROUP).selectExpr(*_GROUP, NUMBER, f"count * 1000000 DIV (size + {SMOOTHING}) AS share"))
+    model = materialize(
+        favourites.join(sizes, _GROUP).selectExpr(*_GROUP, NUMBER, f"count * 1000000 DIV (size + {SMOOTHING}) AS share")
+    )
     scores = skew_join(members, model, _GROUP).groupBy(*_PAIR).agg(F.sum("share").alias("score"))
     return scores.join(pairs, _PAIR, "left_anti")
 
@@ -65,17 +67,30 @@ def recommend(partners: DataFrame, count: int = 5) -> tuple[DataFrame, Evaluatio
     pairs = materialize(establishments(partners, "siret_partenaire").distinct())
     is_held_out = F.substring("siret", 8, 1) == F.substring(NUMBER, -1, 1)
     training = pairs.where(~is_held_out)
-    scores, popular = concurrently(partners.sparkSession, lambda: _group_scores(training), lambda: most_popular(training, count))
+    scores, popular = concurrently(
+        partners.sparkSession, lambda: _group_scores(training), lambda: most_popular(training, count)
+    )
     # A score is positive, so the negated places of the popular ones rank behind every score.
-    offers = union_all([scores, popular.selectExpr(*_PAIR, "-place AS score")]).groupBy(*_PAIR).agg(F.max("score").alias("score"))
-    chosen = materialize(top_per_key(offers, ["siret"], [F.desc("score"), NUMBER], count).select("siret", "place", NUMBER))
+    offers = (
+        union_all([scores, popular.selectExpr(*_PAIR, "-place AS score")])
+        .groupBy(*_PAIR)
+        .agg(F.max("score").alias("score"))
+    )
+    chosen = materialize(
+        top_per_key(offers, ["siret"], [F.desc("score"), NUMBER], count).select("siret", "place", NUMBER)
+    )
 
     outcomes = (
         pairs.where(is_held_out)
         .join(chosen.withColumnRenamed("place", "by_model"), _PAIR, "left")
         .join(popular.withColumnRenamed("place", "by_baseline"), _PAIR, "left")
     )
-    return chosen, Evaluation("recommended pairs", *outcomes.selectExpr("count(*)", "count(by_model)", "count(by_baseline)").first())
+    return (
+        chosen,
+        Evaluation(
+            "recommended pairs", *outcomes.selectExpr("count(*)", "count(by_model)", "count(by_baseline)").first()
+        ),
+    )
 
 
 def recommend_fiches_to_partners(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -27,11 +27,15 @@ NO_THEME = 0
 
 
 def _described(blocks: DataFrame) -> DataFrame:
-    """List the distinct content words of each block's label and skills. How it is assessed says nothing of its theme."""
-    text = F.regexp_replace(F.concat_ws(" ", "bloc_competences_libelle", "liste_competences"), "</?[A-Za-z][^<>]*>", " ")
+    """List the distinct content words of each block's label and skills; its assessment says nothing of its theme."""
+    text = F.regexp_replace(
+        F.concat_ws(" ", "bloc_competences_libelle", "liste_competences"), "</?[A-Za-z][^<>]*>", " "
+    )
     long_words = F.filter(words(text), lambda word: F.length(word) >= MIN_WORD_LENGTH)
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("french"))), " ")
-    return blocks.select("id", NUMBER, "bloc_competences_libelle", F.array_except(long_words, stop_words).alias("words"))
+    return blocks.select(
+        "id", NUMBER, "bloc_competences_libelle", F.array_except(long_words, stop_words).alias("words")
+    )
 
 
 def _encoder(frequencies: dict[str, int], block_count: int) -> PipelineModel:
@@ -62,14 +66,18 @@ def assign_themes(blocks: DataFrame, theme_count: int) -> DataFrame:
 
     encoded = materialize(_encoder(frequencies, block_count).transform(described).select(*shown, "features"))
     has_words = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
-    model = KMeans(k=theme_count, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, seed=SEED).fit(encoded.where(has_words))
+    model = KMeans(
+        k=theme_count, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, seed=SEED
+    ).fit(encoded.where(has_words))
     vocabulary = list(frequencies)
     labels = [
         ", ".join(vocabulary[slot] for slot in np.argsort(-centre, kind="stable")[:WORDS_PER_LABEL] if centre[slot] > 0)
         for centre in model.clusterCenters()
     ]
     cluster = F.col("prediction")
-    themed = model.transform(encoded.where(has_words)).select(*shown, (cluster + 1).alias("theme_id"), F.lit(labels)[cluster].alias("theme_words"))
+    themed = model.transform(encoded.where(has_words)).select(
+        *shown, (cluster + 1).alias("theme_id"), F.lit(labels)[cluster].alias("theme_words")
+    )
     return themed.unionByName(encoded.where(~has_words).select(without_theme))
 
 

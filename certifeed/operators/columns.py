@@ -22,7 +22,9 @@ def add_missing_columns(table: DataFrame, fields: Iterable[StructField]) -> Data
 def conform_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Select text columns by exact name and in order. Missing ones are null and others are dropped."""
     present = set(table.columns)
-    return table.select(*[(F.col(name) if name in present else F.lit(None)).cast("string").alias(name) for name in columns])
+    return table.select(
+        *[(F.col(name) if name in present else F.lit(None)).cast("string").alias(name) for name in columns]
+    )
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -60,7 +60,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, levels, remaining = materialize(_undirected(edges)), [], None
     while remaining is None or remaining > RESIDUAL_EDGES:
         levels.append(materialize(_choose_leaders(edges, seed=len(levels))))
-        edges, remaining = materialize_counted(_undirected(_follow(_follow(edges, "src", levels[-1]), "dst", levels[-1])))
+        edges, remaining = materialize_counted(
+            _undirected(_follow(_follow(edges, "src", levels[-1]), "dst", levels[-1]))
+        )
     if remaining:
         levels.append(materialize(edges.coalesce(1).mapInArrow(_join_up, levels[-1].schema)))
     labels = levels.pop()
@@ -85,7 +87,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         reached = skew_join_both(frontier, onward, ["via"]).where("src != dst")
         nearest = reached.groupBy("src", "dst").agg((F.min("hops") + depth).alias("hops"))
         depth += stride
-        new, measured = materialize_measured(nearest.join(known, ["src", "dst"], "left_anti"), width=F.expr(f"count_if(hops = {depth})"))
+        new, measured = materialize_measured(
+            nearest.join(known, ["src", "dst"], "left_anti"), width=F.expr(f"count_if(hops = {depth})")
+        )
         found.append(new)
         stride = 1 if measured["width"] > width else min(2 * stride, depth)
         width = measured["width"]
@@ -122,4 +126,6 @@ def nearest_targets(edges: DataFrame) -> DataFrame:
             CASE WHEN ways_on = 1 THEN struct(way_on.dst AS dst, hops + way_on.hops AS hops, false AS arrives)
                  WHEN ways_on > 1 THEN struct(dst, hops, false AS arrives) END))"""
         offered = skew_join(routes.where("NOT arrives"), nodes, ["dst"]).selectExpr("src", steps, "true AS fresh")
-        routes = offered.where(f"src != dst AND hops <= {_MAX_HOPS}").unionByName(arrived.withColumn("fresh", F.lit(False)))
+        routes = offered.where(f"src != dst AND hops <= {_MAX_HOPS}").unionByName(
+            arrived.withColumn("fresh", F.lit(False))
+        )

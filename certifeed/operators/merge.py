@@ -75,7 +75,11 @@ def update_matched(
     """
     columns = _shared_columns(target, source, keys)
     latest = _last_values(source, keys, order, columns)
-    joined = target.join(latest, list(keys), "left") if primary_key else skew_join(target, latest, keys, "left", null_safe=True)
+    joined = (
+        target.join(latest, list(keys), "left")
+        if primary_key
+        else skew_join(target, latest, keys, "left", null_safe=True)
+    )
     action = F.when(F.col("_new").isNull(), unmatched).otherwise(UPDATE)
     return joined.select(*_overwritten(target, columns), action.alias(ACTION))
 
@@ -88,7 +92,9 @@ def upsert(
     `keys` must be the target's primary key: unique there, and never null on either side.
     """
     columns = _shared_columns(target, source, keys)
-    joined = target.withColumn("_stored", F.lit(True)).join(_last_values(source, keys, order, columns), list(keys), "full")
+    joined = target.withColumn("_stored", F.lit(True)).join(
+        _last_values(source, keys, order, columns), list(keys), "full"
+    )
     action = F.when(F.col("_new").isNull(), unmatched).when(F.col("_stored"), UPDATE).otherwise(INSERT)
     return joined.select(*_overwritten(target, columns), action.alias(ACTION))
 

@@ -23,9 +23,19 @@ def trigrams(text: Column | str) -> Column:
 def _banded(texts: DataFrame) -> DataFrame:
     """Give each distinct `text` that has a trigram its MinHash `bands`."""
     distinct = spread(materialize(texts.toDF("text").where(F.length("text") >= 3).distinct()), "text")
-    hashed = distinct.select("text", F.explode(F.array(F.transform(trigrams("text"), lambda gram: F.shiftright(F.xxhash64(gram), 1)))).alias("grams"))
-    minima = ", ".join(f"array_min(transform(grams, gram -> xxhash64(gram + band * {HASHES_PER_BAND} + {row})))" for row in range(HASHES_PER_BAND))
-    return materialize(hashed.selectExpr("text", f"transform(sequence(1, {BANDS}), band -> xxhash64({minima})) AS bands"))
+    hashed = distinct.select(
+        "text",
+        F.explode(
+            F.array(F.transform(trigrams("text"), lambda gram: F.shiftright(F.xxhash64(gram), 1)))
+        ).alias("grams"),
+    )
+    minima = ", ".join(
+        f"array_min(transform(grams, gram -> xxhash64(gram + band * {HASHES_PER_BAND} + {row})))"
+        for row in range(HASHES_PER_BAND)
+    )
+    return materialize(
+        hashed.selectExpr("text", f"transform(sequence(1, {BANDS}), band -> xxhash64({minima})) AS bands")
+    )
 
 
 def similar_texts(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
@@ -76,7 +86,9 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
 
     # `rest` counts a set's members from this one on: the most it can share if this is the first it shares.
     smaller = ranked.where(_reaches(threshold, "rest", "2 * size")).toDF("member", "small", "small_size", "small_rest")
-    larger = ranked.where(_reaches(threshold, "rest", "size + rest")).toDF("member", "large", "large_size", "large_rest")
+    larger = ranked.where(_reaches(threshold, "rest", "size + rest")).toDF(
+        "member", "large", "large_size", "large_rest"
+    )
     candidates = materialize(
         skew_join_both(smaller, larger, ["member"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
@@ -92,5 +104,10 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
         common.groupBy("small", "large", "total")
         .agg(F.count("*").alias("shared"))
         .where(_reaches(threshold))
-        .selectExpr("least(small, large) AS set_a", "greatest(small, large) AS set_b", "shared", "shared / (total - shared) AS similarity")
+        .selectExpr(
+            "least(small, large) AS set_a",
+            "greatest(small, large) AS set_b",
+            "shared",
+            "shared / (total - shared) AS similarity",
+        )
     )

@@ -5,6 +5,7 @@ update rows, and keep their ids. A deleted fiche takes its children with it. Lin
 loaded are set aside in a table `rejected_<table>`, with their reason.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -45,13 +46,15 @@ from certifeed.registry.schema import (
 )
 from certifeed.session import concurrently
 from certifeed.sinks.store import Draft, Store
-from certifeed.sources.csv_files import HEADERS, LINE_ORDER, read_csv_files, route_csv_files
-from certifeed.sources.files import landed_files, read_files
+from certifeed.sources.csv_files import HEADERS, LINE_ORDER, read_csv_files, route_csv_files, scan_csv_strings
+from certifeed.sources.files import landed_files, list_files, read_files
 from certifeed.sources.tables import read_table, working_copy
 from certifeed.workspace import materialize, materialize_counted, temporary_tables
 
 # The landing table that holds each store table's export, already cut into lines.
-LINE_TABLES = {FICHES: "csv_standard", CERTIFIERS: "csv_certificateurs", PARTNERS: "csv_partenaires", BLOCKS: "csv_blocs"}
+LINE_TABLES = {
+    FICHES: "csv_standard", CERTIFIERS: "csv_certificateurs", PARTNERS: "csv_partenaires", BLOCKS: "csv_blocs"
+}
 
 PARTNER_KEY = (NUMBER, "siret_partenaire", "nom_partenaire")
 BLOCK_KEY = (NUMBER, "bloc_competences_code")
@@ -72,7 +75,9 @@ def screen_lines(table: str, lines: DataFrame, fiches: DataFrame | None = None)
     return checked.select(*lines.columns, reason.when(F.col("_known").isNull(), "unknown_fiche").alias("reason"))
 
 
-def merge_lines(table: str, stored: DataFrame, lines: DataFrame, order: Sequence[str], last_id: int | None = None) -> DataFrame:
+def merge_lines(
+    table: str, stored: DataFrame, lines: DataFrame, order: Sequence[str], last_id: int | None = None
+) -> DataFrame:
     """Return the change set that accepted lines make to a table. That of the fiches also has `previous_number`."""
     if table == FICHES:
         return sync_mirror(stored.withColumn("previous_number", F.col(NUMBER)), lines, ["id_fiche"], order)
@@ -101,7 +106,9 @@ def _stage_lines(
         else:
             # New ids follow all stored ones, so that the id of a deleted row is not given out again.
             last_id = greatest_id(stored) if table in (PARTNERS, BLOCKS) else None
-            changes.append(merge_lines(table, survivors, screened.where("reason IS NULL").drop("reason"), order, last_id))
+            changes.append(
+                merge_lines(table, survivors, screened.where("reason IS NULL").drop("reason"), order, last_id)
+            )
         return stage_changes(draft, table, union_all(changes))
 
     def stage_rejected() -> None:
@@ -137,7 +144,9 @@ def sync_lines(store: Store, lines: Mapping[str, DataFrame], order: Sequence[str
     ensure_tables(draft, DATA_TABLES)
     with temporary_tables(spark):
         read = dict(zip(lines, concurrently(spark, *[partial(materialize_counted, rows) for rows in lines.values()])))
-        fiche_changes = _stage_lines(draft, FICHES, screen_lines(FICHES, read[FICHES][0]) if FICHES in read else None, order)
+        fiche_changes = _stage_lines(
+            draft, FICHES, screen_lines(FICHES, read[FICHES][0]) if FICHES in read else None, order
+        )
         removed = fiche_changes.where(F.col(ACTION) == DELETE).select(NUMBER).dropna()
 
         def stage_child(table: str) -> DataFrame:
@@ -147,7 +156,9 @@ def sync_lines(store: Store, lines: Mapping[str, DataFrame], order: Sequence[str
         changes = [fiche_changes, *concurrently(spark, *[partial(stage_child, table) for table in CHILD_TABLES])]
     draft.publish()
     counts = {table: count for table, (_, count) in read.items()}
-    return union_all(_summary(draft, table, changed, counts.get(table, 0)) for table, changed in zip(DATA_TABLES, changes))
+    return union_all(
+        _summary(draft, table, changed, counts.get(table, 0)) for table, changed in zip(DATA_TABLES, changes)
+    )
 
 
 def sync_landed_csv(store: Store, files: DataFrame) -> DataFrame:
@@ -163,6 +174,16 @@ def sync_csv(store: Store, paths: Sequence[str]) -> DataFrame:
     return sync_landed_csv(store, read_files(store.spark, paths))
 
 
+def sync_large_csv(store: Store, paths: Sequence[str]) -> DataFrame:
+    """Sync a few CSV files of any size like `sync_csv`, streaming each."""
+    scans = defaultdict(list)
+    for file in route_csv_files(list_files(store.spark, paths)).dropna().collect():
+        scans[file.target].append(
+            scan_csv_strings(store.spark, file.path, HEADERS[file.target]).withColumn("file_id", F.lit(file.file_id))
+        )
+    return sync_lines(store, {table: union_all(files) for table, files in scans.items()}, LINE_ORDER)
+
+
 def remove_unlisted_fiches(store: Store, lines: DataFrame) -> DataFrame:
     """Delete the fiches whose publisher id no line has, with their children, and list what went."""
     draft = store.begin()
@@ -174,7 +195,10 @@ def remove_unlisted_fiches(store: Store, lines: DataFrame) -> DataFrame:
     concurrently(
         store.spark,
         partial(stage_table, draft, FICHES, delete_missing(fiches, listed, ["id_fiche"])),
-        *[partial(stage_table, draft, table, cascade_delete(rows, removed, [NUMBER])) for table, rows in children.items()],
+        *[
+            partial(stage_table, draft, table, cascade_delete(rows, removed, [NUMBER]))
+            for table, rows in children.items()
+        ],
     )
     draft.publish()
     return with_child_counts(removed, *children.values())
@@ -194,7 +218,9 @@ def _sync_one_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame
     draft = working_copy(spark, data_dir).begin()
     ensure_tables(draft, [table])
     with temporary_tables(spark):
-        changes = _stage_lines(draft, table, screen_lines(table, read_table(spark, data_dir, LINE_TABLES[table])), ["line_id"])
+        changes = _stage_lines(
+            draft, table, screen_lines(table, read_table(spark, data_dir, LINE_TABLES[table])), ["line_id"]
+        )
     draft.publish()
     return changes
 

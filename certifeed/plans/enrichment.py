@@ -22,7 +22,14 @@ from certifeed.registry.schema import DATA_TABLES, DETAIL_COLUMNS, FICHES, NUMBE
 from certifeed.session import concurrently
 from certifeed.sinks.store import Draft, Store
 from certifeed.sources.catalog import RNCP_EXPORT, first_for_date, newest_listing
-from certifeed.sources.documents import DOCUMENT_ORDER, balance_records, is_broken, is_record, scan_xml_archives, scan_xml_files
+from certifeed.sources.documents import (
+    DOCUMENT_ORDER,
+    balance_records,
+    is_broken,
+    is_record,
+    scan_xml_archives,
+    scan_xml_files,
+)
 from certifeed.sources.feed import newest_snapshot
 from certifeed.sources.files import landed_files, read_files
 from certifeed.sources.tables import read_table, working_copy
@@ -50,7 +57,9 @@ def enrich_existing(store: Store, details: DataFrame, order: Sequence[str]) -> D
     """
     draft = _prepared(store)
     source = filter_required_key(details).select(NUMBER, *DETAIL_COLUMNS, *order)
-    changes = stage_changes(draft, FICHES, update_matched(draft.table(FICHES), source, [NUMBER], order, primary_key=True))
+    changes = stage_changes(
+        draft, FICHES, update_matched(draft.table(FICHES), source, [NUMBER], order, primary_key=True)
+    )
     draft.publish()
     return changes
 
@@ -88,14 +97,18 @@ def match_counts(store: Store, records: DataFrame) -> DataFrame:
     """Publish the records that would update a fiche and those that find none, and count both per file."""
     details, draft = materialize(project_raw_details(records)), store.begin()
     found, not_found = split_by_existence(filter_required_key(details), draft.table(FICHES), [NUMBER])
-    concurrently(store.spark, partial(draft.replace, FOUND_RECORDS, found), partial(draft.replace, NOT_FOUND_RECORDS, not_found))
+    concurrently(
+        store.spark, partial(draft.replace, FOUND_RECORDS, found), partial(draft.replace, NOT_FOUND_RECORDS, not_found)
+    )
     version = draft.publish()
     outcomes = {
         "updated": version.table(FOUND_RECORDS),
         "not_found": version.table(NOT_FOUND_RECORDS),
         "skipped": details.where(F.col(NUMBER).isNull()),
     }
-    labelled = union_all(rows.select("file_name", F.lit(outcome).alias("outcome")) for outcome, rows in outcomes.items())
+    labelled = union_all(
+        rows.select("file_name", F.lit(outcome).alias("outcome")) for outcome, rows in outcomes.items()
+    )
     counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes]
     return labelled.groupBy("file_name").agg(F.count("*").alias("record_count"), *counts)
 
@@ -120,7 +133,9 @@ def daily_detail_update(spark: SparkSession, data_dir: str, day: date | None = N
     """Enrich the fiches from the day's RNCP export, if there is a sound one, and show their long texts."""
     store, changes = working_copy(spark, data_dir), None
     with reporting_refusal():
-        changes = enrich_for_day(store, read_table(spark, data_dir, "catalog_responses"), landed_files(spark, data_dir), day)
+        changes = enrich_for_day(
+            store, read_table(spark, data_dir, "catalog_responses"), landed_files(spark, data_dir), day
+        )
     if changes is None:
         changes = store.table(FICHES).withColumn(ACTION, F.lit(KEEP))
     return changes.select(NUMBER, *DETAIL_COLUMNS, (F.col(ACTION) == UPDATE).alias("enriched"))

@@ -11,7 +11,7 @@ from certifeed.functions.text import spell_null
 from certifeed.operators.columns import union_all
 from certifeed.operators.skew import skew_join
 from certifeed.registry.fields import raw
-from certifeed.registry.layout import PARTNERS_BY_SIRET, stage_partners_by_siret, stage_table
+from certifeed.registry.layout import PARTNERS_BY_SIRET, stage_partners_by_siret, stage_table, with_siret_digits
 from certifeed.registry.records import read_fields
 from certifeed.registry.schema import BLOCKS, CERTIFIERS, CHILD_TABLES, DETAIL_COLUMNS, FICHES, NUMBER, PARTNERS
 from certifeed.session import concurrently
@@ -55,7 +55,9 @@ def children_of(version: Version, numbers: Sequence[str]) -> DataFrame:
     return union_all(
         version.table(table)
         .where(F.col(NUMBER).isin(list(numbers)))
-        .selectExpr(f"'{table}' AS table_name", NUMBER, f"string({key}) AS child_key", f"{code} AS code", f"{label} AS label")
+        .selectExpr(
+            f"'{table}' AS table_name", NUMBER, f"string({key}) AS child_key", f"{code} AS code", f"{label} AS label"
+        )
         for table, (key, code, label) in _CHILD_VIEW.items()
     )
 
@@ -71,10 +73,19 @@ def index_partners(store: Store) -> Version:
 def lookup_digits_prefix(version: Version, prefix: str) -> DataFrame:
     """List the partners whose SIRET starts with the digits of `prefix`, with their fiche's title and status."""
     digits = "".join(character for character in prefix if character in "0123456789")
-    matches = version.table(PARTNERS_BY_SIRET).where(F.col("siret_digits").startswith(digits))
+    indexed = PARTNERS_BY_SIRET in version
+    partners = version.table(PARTNERS_BY_SIRET) if indexed else with_siret_digits(version.table(PARTNERS))
+    matches = partners.where(F.col("siret_digits").startswith(digits))
     titled = skew_join(matches, version.table(FICHES).select(NUMBER, "intitule", "actif"), [NUMBER], "left")
     return titled.select(
-        "id", NUMBER, "nom_partenaire", "siret_partenaire", "siret_digits", "habilitation_partenaire", "intitule", "actif"
+        "id",
+        NUMBER,
+        "nom_partenaire",
+        "siret_partenaire",
+        "siret_digits",
+        "habilitation_partenaire",
+        "intitule",
+        "actif",
     )
 
 
@@ -83,7 +94,9 @@ def lookup_feed_record(spark: SparkSession, data_dir: str, number: str = "RNCP37
     return lookup_by_key(newest_snapshot(spark, data_dir), number).drop("registry")
 
 
-def lookup_fiche_children(spark: SparkSession, data_dir: str, numbers: Sequence[str] = ("RNCP37395", "RS5000")) -> DataFrame:
+def lookup_fiche_children(
+    spark: SparkSession, data_dir: str, numbers: Sequence[str] = ("RNCP37395", "RS5000")
+) -> DataFrame:
     """Lay the child tables out for lookups by number, and fetch all children of the given fiches."""
     return children_of(cluster_children(working_copy(spark, data_dir)), numbers)
 

@@ -17,9 +17,15 @@ CHECKED_TABLES = ("rs", "rncp", *DATA_TABLES)
 RELOADED_TABLES = (FICHES, CERTIFIERS, PARTNERS)
 
 
-def set_up(store: Store) -> Version:
-    """Create whichever of the four tables and the run log are missing. Running it again changes nothing."""
+def set_up(store: Store, initial: Version | None = None) -> Version:
+    """Create whichever of the four tables and the run log are missing. Running it again changes nothing.
+
+    A missing table that `initial` has starts out with those rows, which stay where they are.
+    """
     draft = store.begin()
+    for name in initial.names() if initial else []:
+        if name not in draft:
+            draft.share(name, initial)
     ensure_tables(draft)
     return draft.publish()
 
@@ -28,7 +34,9 @@ def table_status(version: Version, names: Sequence[str] = CHECKED_TABLES) -> Dat
     """Tell for each name whether the table exists, how many rows it has and whether it holds data."""
     absent = F.lit([name for name in names if name not in version]).cast("array<string>")
     counts = [table_counts({name: version.table(name)}) for name in names if name in version]
-    missing = version.spark.range(1).select(F.explode(absent).alias("table_name"), F.lit(None).cast("bigint").alias("row_count"))
+    missing = version.spark.range(1).select(
+        F.explode(absent).alias("table_name"), F.lit(None).cast("bigint").alias("row_count")
+    )
     return union_all([*counts, missing]).selectExpr(
         "table_name", "row_count IS NOT NULL AS table_exists", "row_count", "coalesce(row_count > 0, false) AS has_data"
     )

@@ -130,7 +130,9 @@ def code_label_array(codes: Column) -> Column:
 
 def linked_numbers(links: Column) -> Column:
     """List the distinct numbers that the record links to, in published order."""
-    numbers = F.transform(child(links, "CORRESPONDANCE"), lambda link: value(child(link["DESTINATION"], "NUMERO_FICHE")))
+    numbers = F.transform(
+        child(links, "CORRESPONDANCE"), lambda link: value(child(link["DESTINATION"], "NUMERO_FICHE"))
+    )
     return null_if_empty(distinct_in_order(numbers))
 
 
@@ -157,7 +159,9 @@ def _certifier_count(listed: Column) -> Column:
 
 
 def _rows(list_tag: str, entry_tag: str, tags: Mapping[str, str]) -> Field:
-    return Field((list_tag,), lambda listed: F.transform(child(listed, entry_tag), lambda entry: F.struct(*_values(entry, tags))))
+    return Field(
+        (list_tag,), lambda listed: F.transform(child(listed, entry_tag), lambda entry: F.struct(*_values(entry, tags)))
+    )
 
 
 def _raw_codes(list_tag: str, entry_tag: str, label_tag: str) -> Field:

@@ -23,9 +23,12 @@ def ensure_tables(draft: Draft, names: Sequence[str] = STORE_TABLES) -> None:
             draft.create(name, SCHEMAS[name])
 
 
+def with_siret_digits(partners: DataFrame) -> DataFrame:
+    return partners.withColumn("siret_digits", digits_only("siret_partenaire"))
+
+
 def stage_partners_by_siret(draft: Draft, partners: DataFrame) -> None:
-    with_digits = partners.withColumn("siret_digits", digits_only("siret_partenaire"))
-    draft.replace(PARTNERS_BY_SIRET, with_digits, cluster_by=("siret_digits", "id"))
+    draft.replace(PARTNERS_BY_SIRET, with_siret_digits(partners), cluster_by=("siret_digits", "id"))
 
 
 def stage_table(draft: Draft, name: str, rows: DataFrame, by_siret: bool = False) -> None:

@@ -25,7 +25,9 @@ def read_fields(records: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     schema = StructType([StructField(tag, RECORD_SCHEMA[tag]) for tag in tags])
     case_sensitive = records.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
     parsed = records.withColumn("_record", parse_record(F.col("xml"), RECORD_TAG, schema, case_sensitive))
-    columns = [field.build(*[F.col(f"_record.{tag}") for tag in field.tags]).alias(name) for name, field in fields.items()]
+    columns = [
+        field.build(*[F.col(f"_record.{tag}") for tag in field.tags]).alias(name) for name, field in fields.items()
+    ]
     return parsed.select(*records.columns, F.col("_record").isNotNull().alias(WELL_FORMED), *columns)
 
 
@@ -62,7 +64,9 @@ def certifier_rows(records: DataFrame, order: Sequence[str]) -> DataFrame:
     first name stays and a later website replaces an earlier one.
     """
     counted = dedupe_first(explode_children(records, CERTIFIERS, *order), [*order, *CERTIFIER_KEY], ["entry_no"])
-    return upsert_coalesce(counted, CERTIFIER_KEY, order, keep_first=["nom_certificateur"], fill_latest=["site_internet"])
+    return upsert_coalesce(
+        counted, CERTIFIER_KEY, order, keep_first=["nom_certificateur"], fill_latest=["site_internet"]
+    )
 
 
 def _serial_rows(records: DataFrame, order: Sequence[str], table: str) -> DataFrame:

@@ -36,7 +36,9 @@ def with_child_counts(fiches: DataFrame, certifiers: DataFrame, partners: DataFr
     kinds = union_all(
         rows.select(NUMBER, F.lit(kind).alias("kind")) for kind, rows in enumerate([certifiers, partners, blocks])
     )
-    counts = kinds.groupBy(NUMBER).agg(*[F.expr(f"count_if(kind = {kind}) AS {name}") for kind, name in enumerate(CHILD_COUNTS)])
+    counts = kinds.groupBy(NUMBER).agg(
+        *[F.expr(f"count_if(kind = {kind}) AS {name}") for kind, name in enumerate(CHILD_COUNTS)]
+    )
     return fiches.join(counts, NUMBER, "left").fillna(0, list(CHILD_COUNTS))
 
 

@@ -67,14 +67,18 @@ ACCESS_ROUTES = ("fi", "ca", "fc", "cq", "cl", "vae")
 
 CERTIFIER_KEY = (NUMBER, "siret_certificateur")
 PARTNER_COLUMNS = (NUMBER, "nom_partenaire", "siret_partenaire", "habilitation_partenaire")
-BLOCK_COLUMNS = (NUMBER, "bloc_competences_code", "bloc_competences_libelle", "liste_competences", "modalites_evaluation")
+BLOCK_COLUMNS = (
+    NUMBER, "bloc_competences_code", "bloc_competences_libelle", "liste_competences", "modalites_evaluation"
+)
 
 PRIMARY_KEYS = {FICHES: (NUMBER,), CERTIFIERS: CERTIFIER_KEY, PARTNERS: ("id",), BLOCKS: ("id",), RUN_LOG: ("id",)}
 
 
 def _struct(*fields: str | tuple[str, DataType]) -> StructType:
     """Declare nullable fields in order; a bare name is text."""
-    return StructType([StructField(field, StringType()) if isinstance(field, str) else StructField(*field) for field in fields])
+    return StructType(
+        [StructField(field, StringType()) if isinstance(field, str) else StructField(*field) for field in fields]
+    )
 
 
 def _bigints(*names: str) -> list[tuple[str, DataType]]:
@@ -113,7 +117,12 @@ SCHEMAS = {
         ("received_at", TimestampType()),
         "xml",
     ),
-    "landed_files": _struct(("file_id", LongType()), "url", "path", ("landed_at", TimestampType()), ("content", BinaryType())),
+    "snapshot_manifests": _struct(
+        ("snapshot_date", DateType()), ("record_count", LongType()), ("completed_at", TimestampType())
+    ),
+    "landed_files": _struct(
+        ("file_id", LongType()), "url", "path", ("landed_at", TimestampType()), ("content", BinaryType())
+    ),
     "catalog_responses": _struct(
         ("response_id", LongType()), ("fetched_at", TimestampType()), ("http_status", IntegerType()), "body"
     ),

@@ -25,7 +25,11 @@ def equivalence_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     fiches = read_table(spark, data_dir, FICHES)
     between_stored = skew_join(_links(fiches), fiches.select(F.col(NUMBER).alias("dst")), ["dst"], "left_semi")
     components = connected_components(between_stored).withColumnRenamed("node", NUMBER)
-    members = fiches.select(NUMBER, "actif").join(components, NUMBER, "left").withColumn("component", F.coalesce("component", NUMBER))
+    members = (
+        fiches.select(NUMBER, "actif")
+        .join(components, NUMBER, "left")
+        .withColumn("component", F.coalesce("component", NUMBER))
+    )
     groups = members.groupBy("component").agg(
         F.min(NUMBER).alias("group_id"), F.count("*").alias("group_size"), F.count_if(is_active()).alias("active_count")
     )
@@ -36,7 +40,9 @@ def nearest_active_successor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redirect each certification that is not active to the closest active one along its links."""
     fiches = read_table(spark, data_dir, FICHES)
     inactive = fiches.where(~is_active())
-    edges = skew_join(_links(inactive), fiches.select(F.col(NUMBER).alias("dst"), is_active().alias("arrives")), ["dst"])
+    edges = skew_join(
+        _links(inactive), fiches.select(F.col(NUMBER).alias("dst"), is_active().alias("arrives")), ["dst"]
+    )
     return inactive.select(NUMBER).join(nearest_targets(edges).toDF(NUMBER, "successor", "hops"), NUMBER, "left")
 
 
@@ -51,9 +57,19 @@ def correspondance_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_partner_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of certifications that nearly the same establishments deliver: candidates for missing links."""
     partners, fiches = read_tables(spark, data_dir, PARTNERS, FICHES)
-    networks = skew_join(establishments(partners, "siret_partenaire").distinct(), fiches.select(NUMBER), [NUMBER], "left_semi")
+    networks = skew_join(
+        establishments(partners, "siret_partenaire").distinct(), fiches.select(NUMBER), [NUMBER], "left_semi"
+    )
     pairs = similar_sets(networks.toDF("set_id", "member"), SIMILAR_NETWORKS, MIN_NETWORK_SIZE)
-    linked = _links(fiches).selectExpr("least(src, dst) AS set_a", "greatest(src, dst) AS set_b", "true AS linked").distinct()
+    linked = (
+        _links(fiches)
+        .selectExpr("least(src, dst) AS set_a", "greatest(src, dst) AS set_b", "true AS linked")
+        .distinct()
+    )
     return pairs.join(linked, ["set_a", "set_b"], "left").selectExpr(
-        "set_a AS fiche_a", "set_b AS fiche_b", "shared AS shared_partners", "similarity", "linked IS NOT NULL AS already_linked"
+        "set_a AS fiche_a",
+        "set_b AS fiche_b",
+        "shared AS shared_partners",
+        "similarity",
+        "linked IS NOT NULL AS already_linked",
     )

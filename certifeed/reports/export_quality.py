@@ -29,7 +29,9 @@ HEAVY_SHARE = 0.0015
 def csv_orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the CSV export's foreign keys: list the child lines whose certification it doesn't have."""
     parents, *children = read_tables(spark, data_dir, "csv_standard", *CSV_CHILDREN)
-    lines = union_all(rows.select(F.lit(name).alias("table_name"), "line_id", NUMBER) for name, rows in zip(CSV_CHILDREN, children))
+    lines = union_all(
+        rows.select(F.lit(name).alias("table_name"), "line_id", NUMBER) for name, rows in zip(CSV_CHILDREN, children)
+    )
     return find_orphans(lines, parents, NUMBER).select(*lines.columns)
 
 
@@ -57,8 +59,12 @@ def csv_xml_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the certifications that only one of the CSV and XML exports has, and the values on which they differ."""
     compared = [name for name in BASE_COLUMNS if name != NUMBER]
     lines = read_table(spark, data_dir, "csv_standard").withColumns({name: clean_text(name) for name in BASE_COLUMNS})
-    from_csv = dedupe_last(filter_required_key(lines), [NUMBER], ["line_id"]).select(NUMBER, F.array(*BASE_COLUMNS).alias("csv"))
-    from_xml = last_per_number(newest_snapshot(spark, data_dir), LOAD_ORDER, *compared).select(NUMBER, F.array(*BASE_COLUMNS).alias("xml"))
+    from_csv = dedupe_last(filter_required_key(lines), [NUMBER], ["line_id"]).select(
+        NUMBER, F.array(*BASE_COLUMNS).alias("csv")
+    )
+    from_xml = last_per_number(newest_snapshot(spark, data_dir), LOAD_ORDER, *compared).select(
+        NUMBER, F.array(*BASE_COLUMNS).alias("xml")
+    )
     return (
         from_csv.join(from_xml, NUMBER, "full")
         .where("NOT csv <=> xml")
@@ -76,7 +82,9 @@ def siret_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.select(F.lit(name).alias("table_name"), siret_quality(column).alias("quality"), NUMBER)
         for (name, column), rows in zip(SIRET_COLUMNS.items(), tables)
     )
-    return graded.groupBy("table_name", "quality").agg(F.count("*").alias("row_count"), F.count_distinct(NUMBER).alias("fiche_count"))
+    return graded.groupBy("table_name", "quality").agg(
+        F.count("*").alias("row_count"), F.count_distinct(NUMBER).alias("fiche_count")
+    )
 
 
 def approx_heavy_partner_keys(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
@@ -89,7 +97,9 @@ def approx_heavy_partner_keys(spark: SparkSession, data_dir: str, share: float =
     lines = read_table(spark, data_dir, "csv_partenaires").select(*columns)
     sketches = lines.freqItems(columns, share / 2).toDF(*columns).unpivot([], columns, "column_name", "values")
     candidates = sketches.select("column_name", F.explode("values").alias("key_value"))
-    cells = lines.unpivot([], columns, "column_name", "key_value").join(F.broadcast(candidates), candidates.columns, "left_semi")
+    cells = lines.unpivot([], columns, "column_name", "key_value").join(
+        F.broadcast(candidates), candidates.columns, "left_semi"
+    )
     counted = cells.groupBy(*candidates.columns).agg(F.count("*").alias("line_estimate"))
     return counted.where(F.col("line_estimate") >= math.ceil(share * lines.count()))
 

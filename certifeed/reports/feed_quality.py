@@ -39,11 +39,19 @@ def lost_records(records: DataFrame) -> DataFrame:
         )
     )
     loadable = filter_required_key(digested)
-    winners = loadable.groupBy(*keys).agg(F.max(F.struct(*LOAD_ORDER, "digest")).alias("winner"), F.count("*").alias("copies"))
+    winners = loadable.groupBy(*keys).agg(
+        F.max(F.struct(*LOAD_ORDER, "digest")).alias("winner"), F.count("*").alias("copies")
+    )
     superseded = (
         skew_join(loadable, winners.where("copies > 1"), keys)
         .where("record_id != winner.record_id")
-        .selectExpr("record_id", f"'{SUPERSEDED}' AS reason", NUMBER, "winner.record_id AS winner_id", "digest = winner.digest AS identical")
+        .selectExpr(
+            "record_id",
+            f"'{SUPERSEDED}' AS reason",
+            NUMBER,
+            "winner.record_id AS winner_id",
+            "digest = winner.digest AS identical",
+        )
     )
     rejected = digested.where("reason IS NOT NULL").select("record_id", "reason")
     lost = materialize(superseded.unionByName(rejected, allowMissingColumns=True))
@@ -86,7 +94,9 @@ def tag_census(records: DataFrame) -> DataFrame:
 
     No schema can name tags that nobody expects, so each task walks its records and hands on only totals.
     """
-    schema = "snapshot_date date, registry string, tag_path string, " + ", ".join(f"{name} bigint" for name in _CENSUS_COUNTS)
+    schema = "snapshot_date date, registry string, tag_path string, " + ", ".join(
+        f"{name} bigint" for name in _CENSUS_COUNTS
+    )
     partial_counts = records.select(*_EXPORT, "xml").mapInArrow(_count_paths, schema)
     return partial_counts.groupBy(*_EXPORT, "tag_path").agg(*[F.sum(name).alias(name) for name in _CENSUS_COUNTS])
 
@@ -106,7 +116,9 @@ def feed_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per snapshot the date formats and impossible dates that the sync passes on unvalidated."""
     records = filter_required_key(read_fields(all_snapshots(spark, data_dir), unconverted(NUMBER, *DATE_COLUMNS)))
     dates = records.unpivot("snapshot_date", [F.col(name).alias(name.upper()) for name in DATE_COLUMNS], "tag", "text")
-    return dates.groupBy("snapshot_date", "tag", date_shape(F.col("text")).alias("shape")).agg(F.count("*").alias("record_count"))
+    return dates.groupBy("snapshot_date", "tag", date_shape(F.col("text")).alias("shape")).agg(
+        F.count("*").alias("record_count")
+    )
 
 
 def approx_record_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,9 @@ def catalog_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_export_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the three rules for choosing an export to every response, to see when the jobs would disagree."""
-    offered = listings(read_table(spark, data_dir, "catalog_responses")).withColumn("family", F.explode(F.lit(list(EXPORT_FAMILIES))))
+    offered = listings(read_table(spark, data_dir, "catalog_responses")).withColumn(
+        "family", F.explode(F.lit(list(EXPORT_FAMILIES)))
+    )
     family = F.col("family")
     return offered.select(
         "response_id",
@@ -53,5 +55,9 @@ def export_sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min(parse_instant(F.col("created_at"))).alias("published_at"))
         .dropna()
     )
-    served = join_next_event(exports, "published_at", log.selectExpr("id AS sync_id", "synced_at"), "synced_at", "sync_id")
-    return served.select("url", "published_at", "sync_id", whole_seconds_between("published_at", "synced_at").alias("lag_seconds"))
+    served = join_next_event(
+        exports, "published_at", log.selectExpr("id AS sync_id", "synced_at"), "synced_at", "sync_id"
+    )
+    return served.select(
+        "url", "published_at", "sync_id", whole_seconds_between("published_at", "synced_at").alias("lag_seconds")
+    )

@@ -14,7 +14,15 @@ from certifeed.functions.lists import concat_lists, distinct_in_order
 from certifeed.functions.siret import usable_siret
 from certifeed.registry.records import explode_children, numbered_records
 from certifeed.registry.relations import with_child_counts
-from certifeed.registry.schema import DATA_TABLES, DETAIL_COLUMNS, LEVEL, NUMBER, PARTNER_COLUMNS, PARTNERS, TEXT_COLUMNS
+from certifeed.registry.schema import (
+    DATA_TABLES,
+    DETAIL_COLUMNS,
+    LEVEL,
+    NUMBER,
+    PARTNER_COLUMNS,
+    PARTNERS,
+    TEXT_COLUMNS,
+)
 from certifeed.sinks.outputs import write_output
 from certifeed.sources.feed import LOAD_ORDER, all_snapshots, newest_snapshot, snapshot_dates
 from certifeed.sources.tables import read_table, read_tables
@@ -87,7 +95,9 @@ def fiche_version_history(spark: SparkSession, data_dir: str, output: str | None
     feed, calendar = _stepped_feed(spark, data_dir)
     state = F.struct("intitule", F.col(LEVEL).alias("niveau"), "actif")
     states = _with_neighbours(_last_states(numbered_records(feed, "intitule", LEVEL, "actif"), state))
-    version_no = F.count_if(~F.col("before").eqNullSafe(F.col("state"))).over(Window.partitionBy(NUMBER).orderBy("step"))
+    version_no = F.count_if(~F.col("before").eqNullSafe(F.col("state"))).over(
+        Window.partitionBy(NUMBER).orderBy("step")
+    )
     versions = (
         states.withColumn("version_no", version_no.cast("int"))
         .groupBy(NUMBER, "version_no", "state")
@@ -110,7 +120,11 @@ def partner_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     touched = presence.selectExpr("*", "explode(array_union(steps, transform(steps, step -> step + 1))) AS step")
     moves = touched.selectExpr(
-        NUMBER, "step", f"siret != '{_LISTED}' AS partner", "array_contains(steps, step - 1) AS was", "array_contains(steps, step) AS now"
+        NUMBER,
+        "step",
+        f"siret != '{_LISTED}' AS partner",
+        "array_contains(steps, step - 1) AS was",
+        "array_contains(steps, step) AS now",
     )
     churn = moves.groupBy(NUMBER, "step").agg(
         F.expr("count_if(partner AND now AND NOT was) AS gained"),
@@ -126,7 +140,9 @@ def partner_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what the next rebuild changes in the partner table, as a delta that ignores the ever-changing ids."""
     incoming = explode_children(numbered_records(newest_snapshot(spark, data_dir), PARTNERS), PARTNERS)
     stored = read_table(spark, data_dir, PARTNERS)
-    rows = stored.selectExpr(*PARTNER_COLUMNS, "true AS stored").unionByName(incoming.selectExpr(*PARTNER_COLUMNS, "false AS stored"))
+    rows = stored.selectExpr(*PARTNER_COLUMNS, "true AS stored").unionByName(
+        incoming.selectExpr(*PARTNER_COLUMNS, "false AS stored")
+    )
     copies = rows.groupBy(*PARTNER_COLUMNS).agg(
         F.expr("count_if(stored) AS stored_copies"), F.expr("count_if(NOT stored) AS incoming_copies")
     )
@@ -137,6 +153,8 @@ def stale_fiches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored certifications that have left the feed, and the children that the next sync takes from them."""
     fiches, *children = read_tables(spark, data_dir, *DATA_TABLES)
     newest = max(snapshot_dates(spark, data_dir), default=None)
-    sightings = numbered_records(all_snapshots(spark, data_dir)).groupBy(NUMBER).agg(F.max("snapshot_date").alias("last_seen"))
+    sightings = (
+        numbered_records(all_snapshots(spark, data_dir)).groupBy(NUMBER).agg(F.max("snapshot_date").alias("last_seen"))
+    )
     dated = fiches.select(NUMBER, "intitule", "actif").join(sightings, NUMBER, "left")
     return with_child_counts(dated.where(F.col("last_seen").isNull() | (F.col("last_seen") < F.lit(newest))), *children)

@@ -22,8 +22,12 @@ def expiring_certifications(
     A replacement is a linked active certification that ends later.
     """
     fiches, partners = read_tables(spark, data_dir, FICHES, PARTNERS)
-    active = fiches.where(is_active()).select(NUMBER, parse_dmy(F.col("date_fin_enregistrement")).alias("end_date"), "correspondances")
-    expiring = active.withColumn("days_left", F.datediff("end_date", F.lit(report_day))).where(F.col("days_left") <= horizon_days)
+    active = fiches.where(is_active()).select(
+        NUMBER, parse_dmy(F.col("date_fin_enregistrement")).alias("end_date"), "correspondances"
+    )
+    expiring = active.withColumn("days_left", F.datediff("end_date", F.lit(report_day))).where(
+        F.col("days_left") <= horizon_days
+    )
     links = expiring.select(NUMBER, F.explode("correspondances").alias("linked"))
     linked_ends = skew_join(links, active.selectExpr(f"{NUMBER} AS linked", "end_date AS linked_end"), ["linked"])
     return (
@@ -46,9 +50,13 @@ def fiches_in_force_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     months then work on monthly sums, whose number the calendar bounds.
     """
     spans = read_table(spark, data_dir, FICHES).select(
-        level_or_unknown(), parse_dmy(F.col("date_effet")).alias("first_day"), parse_dmy(F.col("date_fin_enregistrement")).alias("last_day")
+        level_or_unknown(),
+        parse_dmy(F.col("date_effet")).alias("first_day"),
+        parse_dmy(F.col("date_fin_enregistrement")).alias("last_day"),
+    )
+    events = spans.where("first_day <= last_day").selectExpr(
+        "niveau", "stack(2, first_day, true, last_day, false) AS (day, starts)"
     )
-    events = spans.where("first_day <= last_day").selectExpr("niveau", "stack(2, first_day, true, last_day, false) AS (day, starts)")
     monthly = events.groupBy("niveau", F.expr("year(day) * 12 + month(day) - 1 AS event_month")).agg(
         F.expr("count_if(starts) AS started"), F.expr("count_if(NOT starts) AS ended")
     )
@@ -59,7 +67,9 @@ def fiches_in_force_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
             "quiet_until": F.coalesce(F.lead("event_month").over(in_time) - 1, "event_month"),
         }
     )
-    months = stretches.selectExpr("*", "explode(sequence(event_month, if(continuing > 0, quiet_until, event_month))) AS month_no")
+    months = stretches.selectExpr(
+        "*", "explode(sequence(event_month, if(continuing > 0, quiet_until, event_month))) AS month_no"
+    )
     return months.selectExpr(
         "make_date(month_no DIV 12, month_no % 12 + 1, 1) AS month_start",
         "niveau",
@@ -72,7 +82,9 @@ def fiches_in_force_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def graduates_by_year_and_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the graduates per year and level, with their six-month employment rate weighted by cohort size."""
     years = read_table(spark, data_dir, FICHES).select(
-        level_or_unknown(), F.col("statistiques.annee").alias("years"), F.posexplode("statistiques").alias("place", "entry")
+        level_or_unknown(),
+        F.col("statistiques.annee").alias("years"),
+        F.posexplode("statistiques").alias("place", "entry"),
     )
     is_first_of_year = F.array_position("years", F.col("entry.annee")) == F.col("place") + 1
     entries = years.where(F.col("entry.annee").rlike(r"\A[0-9]{4}\z") & is_first_of_year).select("niveau", "entry.*")
@@ -88,9 +100,15 @@ def graduates_by_year_and_level(spark: SparkSession, data_dir: str) -> DataFrame
 def top_fiches_per_occupation(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Find for each occupation the active certifications that the most establishments offer."""
     fiches, partners = read_tables(spark, data_dir, FICHES, PARTNERS)
-    reach = establishments(partners, "siret_partenaire").groupBy(NUMBER).agg(F.count_distinct("siret").alias("establishment_count"))
+    reach = (
+        establishments(partners, "siret_partenaire")
+        .groupBy(NUMBER)
+        .agg(F.count_distinct("siret").alias("establishment_count"))
+    )
     offered = fiches.where(is_active()).join(reach, NUMBER, "left").fillna(0, ["establishment_count"])
-    by_code = offered.select(F.explode(occupation_codes()).alias("rome_code"), NUMBER, "intitule", "establishment_count")
+    by_code = offered.select(
+        F.explode(occupation_codes()).alias("rome_code"), NUMBER, "intitule", "establishment_count"
+    )
     ranked = top_per_key(by_code, ["rome_code"], [F.desc("establishment_count"), NUMBER], count)
     return ranked.select("rome_code", "place", NUMBER, "intitule", "establishment_count")
 

@@ -21,7 +21,9 @@ SKETCH_BITS = 13
 
 
 def _identifiers(partners: DataFrame) -> DataFrame:
-    return partners.select("id", usable_siret("siret_partenaire").alias("siret"), comparison_key("nom_partenaire").alias("name"))
+    return partners.select(
+        "id", usable_siret("siret_partenaire").alias("siret"), comparison_key("nom_partenaire").alias("name")
+    )
 
 
 def organisation_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +39,13 @@ def organisation_directory(spark: SparkSession, data_dir: str) -> DataFrame:
         roles.groupBy("siret", "name")
         .agg(F.count("*").alias("uses"))
         .groupBy("siret")
-        .agg(F.expr("min_by(name, struct(name IS NULL, -uses, name)) AS usual_name"), F.count("name").alias("name_count"))
+        .agg(
+            F.expr("min_by(name, struct(name IS NULL, -uses, name)) AS usual_name"), F.count("name").alias("name_count")
+        )
+    )
+    involved = roles.groupBy("siret", NUMBER).agg(
+        F.expr("bool_or(certifies) AS certifier"), F.expr("bool_or(NOT certifies) AS partner")
     )
-    involved = roles.groupBy("siret", NUMBER).agg(F.expr("bool_or(certifies) AS certifier"), F.expr("bool_or(NOT certifies) AS partner"))
     active = fiches.where(is_active()).selectExpr(NUMBER, "true AS active")
     counts = (
         skew_join(involved, active, [NUMBER], "left")
@@ -56,13 +62,23 @@ def organisation_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def certifier_partner_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map which partners deliver each certifier's active certifications, and what share of its offer they carry."""
     certifiers, partners, fiches = read_tables(spark, data_dir, CERTIFIERS, PARTNERS, FICHES)
-    certified = establishments(certifiers, "siret_certificateur").distinct().withColumnRenamed("siret", "certifier_siret")
+    certified = (
+        establishments(certifiers, "siret_certificateur").distinct().withColumnRenamed("siret", "certifier_siret")
+    )
     offers = skew_join(certified, fiches.where(is_active()).select(NUMBER), [NUMBER], "left_semi")
     # The size of each offer joins in before the partners multiply the rows.
-    sized = skew_join(offers, offers.groupBy("certifier_siret").agg(F.count("*").alias("offer_size")), ["certifier_siret"])
+    sized = skew_join(
+        offers, offers.groupBy("certifier_siret").agg(F.count("*").alias("offer_size")), ["certifier_siret"]
+    )
     delivered = establishments(partners, "siret_partenaire").distinct().withColumnRenamed("siret", "partner_siret")
-    shared = skew_join_both(delivered, materialize(sized), [NUMBER]).groupBy("certifier_siret", "partner_siret", "offer_size").count()
-    return shared.selectExpr("certifier_siret", "partner_siret", "count AS shared_fiches", "count / offer_size AS offer_share")
+    shared = (
+        skew_join_both(delivered, materialize(sized), [NUMBER])
+        .groupBy("certifier_siret", "partner_siret", "offer_size")
+        .count()
+    )
+    return shared.selectExpr(
+        "certifier_siret", "partner_siret", "count AS shared_fiches", "count / offer_size AS offer_share"
+    )
 
 
 def approx_partners_per_certifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +88,19 @@ def approx_partners_per_certifier(spark: SparkSession, data_dir: str) -> DataFra
     Certifiers and partners are never paired.
     """
     certifiers, partners = read_tables(spark, data_dir, CERTIFIERS, PARTNERS)
-    sketches = establishments(partners, "siret_partenaire").groupBy(NUMBER).agg(F.hll_sketch_agg("siret", SKETCH_BITS).alias("sketch"))
+    sketches = (
+        establishments(partners, "siret_partenaire")
+        .groupBy(NUMBER)
+        .agg(F.hll_sketch_agg("siret", SKETCH_BITS).alias("sketch"))
+    )
     certified = establishments(certifiers, "siret_certificateur").distinct()
     return (
         skew_join(certified, sketches, [NUMBER], "left")
         .groupBy(F.col("siret").alias("certifier_siret"))
-        .agg(F.count("*").alias("fiche_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("partner_estimate"))
+        .agg(
+            F.count("*").alias("fiche_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("partner_estimate"),
+        )
     )
 
 
@@ -87,12 +110,16 @@ def partner_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame
     The graph's nodes are the distinct SIRETs and names, not the rows, so a name on a third of all
     rows is still one node.
     """
-    rows = _identifiers(read_table(spark, data_dir, PARTNERS)).selectExpr("id", "'#' || siret AS src", "'@' || name AS dst")
+    rows = _identifiers(read_table(spark, data_dir, PARTNERS)).selectExpr(
+        "id", "'#' || siret AS src", "'@' || name AS dst"
+    )
     nodes = rows.selectExpr("id", "src AS siret", "coalesce(src, dst, string(id)) AS node")
     placed = skew_join(nodes, connected_components(rows.select("src", "dst")), ["node"], "left")
     members = materialize(placed.selectExpr("id", "siret", "coalesce(component, node) AS component"))
     organisations = members.groupBy("component").agg(
-        F.min("id").alias("organisation_id"), F.count("*").alias("row_count"), F.count_distinct("siret").alias("siret_count")
+        F.min("id").alias("organisation_id"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("siret").alias("siret_count"),
     )
     return skew_join(members, organisations, ["component"]).select("id", "organisation_id", "row_count", "siret_count")
 
@@ -103,5 +130,9 @@ def partner_siret_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     lacking = named.where("siret IS NULL").selectExpr("id", "name AS left_text")
     known = named.where("siret IS NOT NULL").selectExpr("siret", "name AS right_text").distinct()
     alike = materialize(similar_texts(lacking.select("left_text"), known.select("right_text"), SIMILAR_NAMES))
-    best = skew_join_both(known, alike, ["right_text"]).groupBy("left_text", "siret").agg(F.max("similarity").alias("similarity"))
+    best = (
+        skew_join_both(known, alike, ["right_text"])
+        .groupBy("left_text", "siret")
+        .agg(F.max("similarity").alias("similarity"))
+    )
     return skew_join_both(lacking, best, ["left_text"]).select("id", "siret", "similarity")

@@ -14,7 +14,9 @@ def explode_codes(records: DataFrame, *keep: str) -> DataFrame:
     """Give one row per occupation (ROME) and speciality (NSF) entry as published, with or without a code."""
     parsed = read_fields(records, raw(NUMBER, "rome_codes", "nsf_codes"))
     schemes = parsed.selectExpr(*keep, NUMBER, "stack(2, 'ROME', rome_codes, 'NSF', nsf_codes) AS (scheme, codes)")
-    return explode_entries(schemes, "codes", *keep, "scheme", NUMBER).select(*keep, "scheme", "entry_no", NUMBER, "entry.*")
+    return explode_entries(schemes, "codes", *keep, "scheme", NUMBER).select(
+        *keep, "scheme", "entry_no", NUMBER, "entry.*"
+    )
 
 
 def _stored_entries(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

@@ -17,7 +17,8 @@ EXPORT_FAMILIES = (RNCP_EXPORT, RS_EXPORT)
 HTTP_OK = 200
 ENTRY_FIELDS = ("title", "url", "created_at")
 
-_ENVELOPE = "bodies array<struct<data: array<struct<title: string, url: string, created_at: string>>>>, whole boolean, bad string"
+_BODY = "struct<data: array<struct<title: string, url: string, created_at: string>>>"
+_ENVELOPE = f"bodies array<{_BODY}>, whole boolean, bad string"
 _STRICT_JSON = {"columnNameOfCorruptRecord": "bad", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -28,9 +29,13 @@ def listed_entries(body: Column | str) -> Column:
     whose end must be reached.
     """
     envelope = F.from_json(F.concat(F.lit('{"bodies":['), body, F.lit('],"whole":true}')), _ENVELOPE, _STRICT_JSON)
-    valid = F.filter(F.array(envelope), lambda read: read["whole"] & read["bad"].isNull() & (length_of(read["bodies"]) == 1))
+    valid = F.filter(
+        F.array(envelope), lambda read: read["whole"] & read["bad"].isNull() & (length_of(read["bodies"]) == 1)
+    )
     entries = F.get(F.get(valid, 0)["bodies"], 0)["data"]
-    return F.transform(entries, lambda entry: F.struct(*[null_to_empty(entry[name]).alias(name) for name in ENTRY_FIELDS]))
+    return F.transform(
+        entries, lambda entry: F.struct(*[null_to_empty(entry[name]).alias(name) for name in ENTRY_FIELDS])
+    )
 
 
 def successful(responses: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ _APPENDED_COLUMNS = {
     REFUSED_ARCHIVES: "file_id bigint, url string, path string, reason string",
     DOWNLOAD_QUEUE: "url string, title string, queued_at timestamp",
 }
-RESOURCES = KeyedTable("resources", ["url"], "url string, title string, first_seen timestamp, last_seen timestamp, response_count bigint")
+RESOURCES = KeyedTable(
+    "resources", ["url"], "url string, title string, first_seen timestamp, last_seen timestamp, response_count bigint"
+)
 
 
 def _ensure(store: Store, *names: str) -> None:
@@ -44,7 +46,9 @@ def start_archive_ingest(files: DataFrame, store: Store, checkpoint: str, every:
         concurrently(
             store.spark,
             partial(draft.append, RAW_RECORDS, rows.where(is_record()).select(draft.schema(RAW_RECORDS).names)),
-            partial(draft.append, REFUSED_ARCHIVES, rows.where(~is_record()).select(draft.schema(REFUSED_ARCHIVES).names)),
+            partial(
+                draft.append, REFUSED_ARCHIVES, rows.where(~is_record()).select(draft.schema(REFUSED_ARCHIVES).names)
+            ),
         )
 
     _ensure(store, RAW_RECORDS, REFUSED_ARCHIVES)
@@ -52,7 +56,9 @@ def start_archive_ingest(files: DataFrame, store: Store, checkpoint: str, every:
     return start_into_store(archives, store, checkpoint, stage, every)
 
 
-def start_resource_watch(responses: DataFrame, store: Store, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_resource_watch(
+    responses: DataFrame, store: Store, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep one row per listed url in `RESOURCES`, and put each url into `DOWNLOAD_QUEUE` once."""
     listed = listings(successful(responses).dropDuplicates(["response_id"])).withColumn("urls", F.col("entries.url"))
     # A url that one response lists twice counts by its first entry.
@@ -80,12 +86,16 @@ def start_resource_watch(responses: DataFrame, store: Store, checkpoint: str, ev
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack archives into a raw record table as they land, setting broken ones aside, and list the records."""
     store = new_store(spark)
-    start_archive_ingest(stream_table(spark, data_dir, "landed_files"), store, new_folder(spark, "checkpoint")).awaitTermination()
+    start_archive_ingest(
+        stream_table(spark, data_dir, "landed_files"), store, new_folder(spark, "checkpoint")
+    ).awaitTermination()
     return store.table(RAW_RECORDS).drop("xml")
 
 
 def stream_new_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the catalog polls, queue each resource for download once, and list when each was seen."""
     store = new_store(spark)
-    start_resource_watch(stream_table(spark, data_dir, "catalog_responses"), store, new_folder(spark, "checkpoint")).awaitTermination()
+    start_resource_watch(
+        stream_table(spark, data_dir, "catalog_responses"), store, new_folder(spark, "checkpoint")
+    ).awaitTermination()
     return RESOURCES.read(store.current())

@@ -27,9 +27,12 @@ LATEST_FICHES = KeyedTable(
 HOURLY_VOLUMES = KeyedTable(
     "hourly_volumes",
     ["hour_start", "registry"],
-    "hour_start timestamp, registry string, record_count bigint, rejected bigint, late_count bigint, partner_count bigint",
+    "hour_start timestamp, registry string, "
+    "record_count bigint, rejected bigint, late_count bigint, partner_count bigint",
+)
+OBSERVATIONS = KeyedTable(
+    "status_observations", [NUMBER, "snapshot_date"], "numero_fiche string, snapshot_date date, status string"
 )
-OBSERVATIONS = KeyedTable("status_observations", [NUMBER, "snapshot_date"], "numero_fiche string, snapshot_date date, status string")
 STATUS_CHANGES = KeyedTable(
     "status_changes",
     [NUMBER, "snapshot_date"],
@@ -40,7 +43,11 @@ STATUS_CHANGES = KeyedTable(
 def start_fiche_upsert(records: DataFrame, store: Store, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep `LATEST_FICHES` at the newest record of each number. A late record never overwrites a newer one."""
     winner = F.max(F.struct("snapshot_date", *LOAD_ORDER, "intitule", "actif"))
-    latest = numbered_records(records, "intitule", "actif").groupBy(NUMBER).agg(winner.alias("winner"), F.count("*").alias("records_seen"))
+    latest = (
+        numbered_records(records, "intitule", "actif")
+        .groupBy(NUMBER)
+        .agg(winner.alias("winner"), F.count("*").alias("records_seen"))
+    )
     rows = latest.select(NUMBER, "winner.*", "records_seen").drop("registry")
     return start_into_store(rows, store, checkpoint, LATEST_FICHES.upsert, every)
 
@@ -95,19 +102,25 @@ def start_status_changes(
 def stream_fiche_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a table of each certification's latest title and status."""
     store = new_store(spark)
-    start_fiche_upsert(stream_table(spark, data_dir, "feed_records"), store, new_folder(spark, "checkpoint")).awaitTermination()
+    start_fiche_upsert(
+        stream_table(spark, data_dir, "feed_records"), store, new_folder(spark, "checkpoint")
+    ).awaitTermination()
     return LATEST_FICHES.read(store.current())
 
 
 def stream_hourly_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the arriving feed: records, rejects, late records and partners per hour and registry."""
     store = new_store(spark)
-    start_hourly_volumes(stream_table(spark, data_dir, "feed_records"), store, new_folder(spark, "checkpoint")).awaitTermination()
+    start_hourly_volumes(
+        stream_table(spark, data_dir, "feed_records"), store, new_folder(spark, "checkpoint")
+    ).awaitTermination()
     return HOURLY_VOLUMES.read(store.current())
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and report the certifications that were withdrawn or reactivated."""
     store, records = new_store(spark), stream_table(spark, data_dir, "feed_records")
-    start_status_changes(records, read_table(spark, data_dir, FICHES), store, new_folder(spark, "checkpoint")).awaitTermination()
+    start_status_changes(
+        records, read_table(spark, data_dir, FICHES), store, new_folder(spark, "checkpoint")
+    ).awaitTermination()
     return STATUS_CHANGES.read(store.current())

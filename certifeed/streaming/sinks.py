@@ -45,7 +45,12 @@ def start_into_store(
             after()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(write).outputMode("update").trigger(**trigger).start(checkpointLocation=checkpoint)
+    return (
+        stream.writeStream.foreachBatch(write)
+        .outputMode("update")
+        .trigger(**trigger)
+        .start(checkpointLocation=checkpoint)
+    )
 
 
 @dataclass(frozen=True)
@@ -72,7 +77,9 @@ class KeyedTable:
 
     def staged(self, draft: Draft) -> DataFrame:
         """Return the rows that were upserted into this draft."""
-        return draft.table(self.name).where(f"_version = {draft.number} AND NOT _withdrawn").drop("_version", "_withdrawn")
+        return (
+            draft.table(self.name).where(f"_version = {draft.number} AND NOT _withdrawn").drop("_version", "_withdrawn")
+        )
 
     def read(self, version: Version, only: DataFrame | None = None) -> DataFrame:
         """Return the current rows, or just those whose leading key columns match a row of `only`."""

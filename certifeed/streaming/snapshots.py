@@ -37,14 +37,16 @@ _APPLIED, _SETTLED = "last_snapshot", "settled_snapshots"
 
 def snapshot_manifests(records: DataFrame) -> DataFrame:
     """Describe fully delivered snapshots by their `record_count` and the time at which they were `completed_at`."""
-    return records.groupBy("snapshot_date").agg(F.count("*").alias("record_count"), F.max("received_at").alias("completed_at"))
+    return records.groupBy("snapshot_date").agg(
+        F.count("*").alias("record_count"), F.max("received_at").alias("completed_at")
+    )
 
 
 def _stage_snapshot(store: Store, day: date, arrived: Row) -> Draft:
     started = time.monotonic()
     with temporary_tables(store.spark):
         rows = store.table(INBOX).where(F.col("snapshot_date") == day)
-        if arrived.deliveries > arrived.records:
+        if arrived.deliveries > arrived.unique:
             rows = materialize(dedupe_first(rows, ["record_id"], ["received_at"]))
             arrived = total_by(rows).first()
         draft = stage_export(store, Export(rows, LOAD_ORDER, arrived.asDict(), started), last_snapshot=day)
@@ -61,18 +63,24 @@ def apply_complete_snapshots(store: Store, manifests: DataFrame) -> None:
     version = store.current()
     if INBOX not in version:
         return
-    totals = total_by(version.table(INBOX), "snapshot_date", deliveries=F.count("*"), records=F.count_distinct("record_id"))
+    totals = total_by(
+        version.table(INBOX), "snapshot_date", deliveries=F.count("*"), unique=F.count_distinct("record_id")
+    )
     inbox = {row.snapshot_date: row for row in totals.collect()}
     applied, settled = version.marks.get(_APPLIED, ""), version.marks.get(_SETTLED, [])
-    for manifest in sorted(manifests.withColumn("at", F.unix_micros("completed_at")).collect(), key=lambda row: (row.at, row.snapshot_date)):
+    for manifest in sorted(
+        manifests.withColumn("at", F.unix_micros("completed_at")).collect(), key=lambda row: (row.at, row.snapshot_date)
+    ):
         day, arrived = manifest.snapshot_date, inbox.get(manifest.snapshot_date)
         if str(day) in settled:
             continue
         too_late = str(day) < applied
-        if not too_late and (arrived.records if arrived else 0) < manifest.record_count:
+        if not too_late and (arrived.unique if arrived else 0) < manifest.record_count:
             break
         if too_late or not (arrived and arrived.fiches):
-            logging.getLogger(__name__).warning("snapshot %s skipped: %s", day, "too late" if too_late else "no loadable record")
+            logging.getLogger(__name__).warning(
+                "snapshot %s skipped: %s", day, "too late" if too_late else "no loadable record"
+            )
             draft = store.begin()
         else:
             draft, applied = _stage_snapshot(store, day, arrived), str(day)
