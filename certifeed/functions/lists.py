@@ -1,5 +1,7 @@
 """Expressions on arrays and other nested values."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +11,13 @@ def length_of(items: Column | str) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")
 
 
+def using(value: Column, build: Callable[[Column], Column]) -> Column:
+    """Apply `build` to a value that is computed only once, however often `build` mentions it."""
+    return F.transform(F.array(value), build)[0]
+
+
 def null_if_empty(items: Column) -> Column:
-    """Turn an empty list into null, evaluating `items` only once."""
-    return F.get(F.filter(F.array(items), lambda found: F.array_size(found) > 0), 0)
+    return using(items, lambda found: F.when(F.array_size(found) > 0, found))
 
 
 def concat_lists(*lists: Column) -> Column:
@@ -30,6 +36,16 @@ def sort_array_stable_desc(items: Column, field: str) -> Column:
     return F.sort_array(keyed, asc=False)["item"]
 
 
+def first_per_key(items: Column, key: str) -> Column:
+    """Keep the first struct for each value of the non-null field `key`, in order of that field."""
+    keyed = F.transform(items, lambda item, place: F.struct(item[key].alias("key"), place, item.alias("item")))
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, place: ~entry["key"].eqNullSafe(F.get(ordered, place - 1)["key"]))
+
+    return using(F.sort_array(keyed), firsts)["item"]
+
+
 def join_items(items: Column, separator: str = " | ") -> Column:
     """Join a list of texts; a list without entries gives null."""
     return F.array_join(null_if_empty(items), separator)

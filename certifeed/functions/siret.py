@@ -12,10 +12,14 @@ COMPANY_LENGTH = 9
 UNKNOWN_SIRET = "UNKNOWN"
 
 
+def _is_clean(text: Column | str) -> Column:
+    return F.rlike(text, F.lit(rf"\A[0-9]{{{SIRET_LENGTH}}}\z"))
+
+
 def usable_siret(text: Column | str) -> Column:
     """Reduce a SIRET to its digits; null unless exactly 14 remain."""
-    digits = digits_only(text)
-    return F.when(F.octet_length(digits) == SIRET_LENGTH, digits)
+    raw, digits = F.col(text) if isinstance(text, str) else text, digits_only(text)
+    return F.when(_is_clean(raw), raw).when(F.octet_length(digits) == SIRET_LENGTH, digits)
 
 
 def siret_quality(text: Column | str) -> Column:
@@ -23,7 +27,7 @@ def siret_quality(text: Column | str) -> Column:
     digits = F.octet_length(digits_only(text))
     return (
         F.when(fill_then_strip(text, UNKNOWN_SIRET).isin("", UNKNOWN_SIRET), "missing")
-        .when((F.octet_length(text) == SIRET_LENGTH) & (digits == SIRET_LENGTH), "clean")
+        .when(_is_clean(text), "clean")
         .when(digits == SIRET_LENGTH, "punctuated")
         .when(digits == COMPANY_LENGTH, "company_only")
         .otherwise("invalid")

@@ -20,10 +20,10 @@ _OPTIONS = {
     "excludeAttribute": "true",
 }
 
-# What follows '<' in a CDATA section, a comment or a processing instruction.
-_NOT_A_TAG = r"!\[CDATA\[.*?\]\]>|!--.*?-->|\?.*?\?>|!"
-# Any stretch of a document in which no tag name has a lower-case letter.
-_UPPER_CASE_RUN = rf"(?:[^<]*<(?:[/A-Z_0-9]+[^/A-Za-z_0-9]|{_NOT_A_TAG}))*+[^<]*+"
+# Stretches in which '<' starts no tag: CDATA sections, comments and processing instructions.
+_VERBATIM = r"<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>"
+_NOT_UPPER_CASE = r"[A-Z_0-9]*+[a-z]\w*"
+# What may stand before the root.
 _PROLOG = r"(?s)\A\ufeff?(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>)*+"
 
 
@@ -69,19 +69,27 @@ def _ends_with_its_root(xml: Column, root: str) -> Column:
     )
 
 
-def _hide_lower_case_tags(xml: Column) -> Column:
-    """Rename tags that have a lower-case letter, so that they can't pass for their upper-case namesakes."""
-    renamed = F.regexp_replace(xml, rf"(?s)\G({_UPPER_CASE_RUN}</?)(?=[A-Za-z])", "$1_")
-    return F.when(xml.rlike(rf"(?s)\A{_UPPER_CASE_RUN}\z"), xml).otherwise(renamed)
+def _declared_tags(kind: DataType) -> set[str]:
+    if not isinstance(kind, StructType):
+        return set()
+    return set(kind.names).union(*[_declared_tags(field.dataType.elementType) for field in kind])
+
+
+def _hide_namesakes(xml: Column, schema: StructType) -> Column:
+    """Keep a tag such as `intitule` from passing for `INTITULE`, by doubling its name."""
+    has_namesake = xml.rlike(rf"<(?={_NOT_UPPER_CASE})(?i:{'|'.join(sorted(_declared_tags(schema)))})\b")
+    renamed = F.regexp_replace(xml, rf"(?s)({_VERBATIM})|(</?)({_NOT_UPPER_CASE})", "$1$2$3$3")
+    return F.when(has_namesake, renamed).otherwise(xml)
 
 
 def parse_record(xml: Column, root: str, schema: StructType, case_sensitive_session: bool = False) -> Column:
     """Parse a record whose known tags are upper case. An ill-formed record gives null, never a part.
 
     The result is a generator of exactly one row. Spark pushes no filter through a generator, so the
-    record is parsed once however many filters and columns use it.
+    record is parsed once however many filters and columns use it. Spark matches tags by the
+    session's case rule; where that ignores case, an extra pass over the text keeps the result exact.
     """
-    exact = xml if case_sensitive_session else _hide_lower_case_tags(xml)
+    exact = xml if case_sensitive_session else _hide_namesakes(xml, schema)
     flagged = StructType([*schema.fields, StructField(_CORRUPT, StringType())])
     parsed = F.from_xml(F.when(_ends_with_its_root(xml, root), exact), flagged, _OPTIONS)
     return F.explode_outer(F.filter(F.array(parsed), lambda record: record[_CORRUPT].isNull()))

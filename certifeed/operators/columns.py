@@ -37,6 +37,11 @@ def union_feeds(feeds: Sequence[DataFrame], position: str = "feed_no") -> DataFr
     return union_all(feed.withColumn(position, F.lit(number)) for number, feed in enumerate(feeds, start=1))
 
 
+def computed_once(expression: Column) -> Column:
+    """Select a costly expression so that Spark can't copy it into the filters and lambdas that follow."""
+    return F.explode(F.array(expression))
+
+
 def explode_entries(table: DataFrame, items: Column | str, *keep: Column | str) -> DataFrame:
     """Give one row per list entry: the `keep` columns, `entry_no` from 1, and the `entry`.
 

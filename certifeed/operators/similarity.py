@@ -2,8 +2,11 @@
 
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from certifeed.operators.numbering import number_within
 from certifeed.operators.skew import skew_join, skew_join_both, spread
@@ -20,22 +23,23 @@ def trigrams(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(.{3}))."), 1))
 
 
+def _minhash_bands(hashed_sets: pa.Array) -> pa.Array:
+    """Turn non-empty lists of 64-bit hashes into lists of `BANDS` band keys."""
+    members = hashed_sets.flatten().to_numpy().view(np.uint64)
+    offsets = hashed_sets.offsets.to_numpy()
+    # Multiplying by an odd number permutes the 64-bit integers.
+    permutations = np.random.default_rng(0).integers(2**63, size=(BANDS, HASHES_PER_BAND), dtype=np.uint64) * 2 + 1
+    keys = np.zeros((len(hashed_sets), BANDS), np.uint64)
+    for (band, _), factor in np.ndenumerate(permutations):
+        keys[:, band] += np.minimum.reduceat(members * factor, offsets[:-1] - offsets[0])
+    return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * BANDS, keys.view(np.int64).ravel())
+
+
 def _banded(texts: DataFrame) -> DataFrame:
     """Give each distinct `text` that has a trigram its MinHash `bands`."""
-    distinct = spread(materialize(texts.toDF("text").where(F.length("text") >= 3).distinct()), "text")
-    hashed = distinct.select(
-        "text",
-        F.explode(
-            F.array(F.transform(trigrams("text"), lambda gram: F.shiftright(F.xxhash64(gram), 1)))
-        ).alias("grams"),
-    )
-    minima = ", ".join(
-        f"array_min(transform(grams, gram -> xxhash64(gram + band * {HASHES_PER_BAND} + {row})))"
-        for row in range(HASHES_PER_BAND)
-    )
-    return materialize(
-        hashed.selectExpr("text", f"transform(sequence(1, {BANDS}), band -> xxhash64({minima})) AS bands")
-    )
+    distinct = spread(texts.toDF("text").where(F.length("text") >= 3).distinct(), "text")
+    hashed = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
+    return materialize(distinct.withColumn("bands", F.arrow_udf(_minhash_bands, ArrayType(LongType()))(hashed)))
 
 
 def similar_texts(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:

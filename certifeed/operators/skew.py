@@ -10,31 +10,35 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 20_000
 # At most this many keys are split. Any further key holds less than 1/256 of the rows.
 MAX_HOT_KEYS = 256
-# A scan with fewer splits per core than this leaves cores idle once a filter has skipped most of them.
-MIN_SPLITS_PER_CORE = 4
 
 
-def has_few_splits(scan: DataFrame) -> bool:
-    return scan.rdd.getNumPartitions() < MIN_SPLITS_PER_CORE * scan.sparkSession.sparkContext.defaultParallelism
+def _estimated_bytes(table: DataFrame) -> int:
+    """Return the optimizer's size estimate, which costs no job."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def fills_all_cores(scan: DataFrame, share: float = 1) -> bool:
+    """Tell whether the selected `share` of a scan's files makes a full split for every core."""
+    spark = scan.sparkSession
+    return share * _estimated_bytes(
+        scan
+    ) >= spark.sparkContext.defaultParallelism * spark._jconf.filesMaxPartitionBytes()
 
 
 def over_all_cores(table: DataFrame, key: str) -> DataFrame:
     return table.repartition(table.sparkSession.sparkContext.defaultParallelism, key)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a small scan out over all cores ahead of costly work on each row.
+def spread(scan: DataFrame, key: str, share: float = 1) -> DataFrame:
+    """Deal a small scan out over all cores ahead of costly work on each row. A large one is not shuffled.
 
-    XML compresses so well that minutes of parsing fit in one file split. A scan that already has
-    enough splits, as every large one does, is not shuffled.
+    XML compresses so well that minutes of parsing fit in one file split.
     """
-    return over_all_cores(scan, key) if has_few_splits(scan) else scan
-
-
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """Tell whether Spark's size estimate lies within the session's broadcast threshold."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return scan if fills_all_cores(scan, share) else over_all_cores(scan, key)
 
 
 def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:

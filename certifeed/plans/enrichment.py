@@ -21,7 +21,7 @@ from certifeed.registry.records import WELL_FORMED, filter_required_key, read_fi
 from certifeed.registry.schema import DATA_TABLES, DETAIL_COLUMNS, FICHES, NUMBER, SCHEMAS
 from certifeed.session import concurrently
 from certifeed.sinks.store import Draft, Store
-from certifeed.sources.catalog import RNCP_EXPORT, first_for_date, newest_listing
+from certifeed.sources.catalog import RNCP_EXPORT, choose_urls, first_for_date
 from certifeed.sources.documents import (
     DOCUMENT_ORDER,
     balance_records,
@@ -86,10 +86,10 @@ def enrich_for_day(store: Store, responses: DataFrame, files: DataFrame, day: da
     """
     _prepared(store).publish()
     run_day = F.lit(day) if day else utc_day("fetched_at")
-    chosen = newest_listing(responses).select(first_for_date("entries", RNCP_EXPORT, run_day).alias("url")).first()
-    if chosen is None or chosen.url is None:
+    (url,) = choose_urls(responses, first_for_date("entries", RNCP_EXPORT, run_day))
+    if url is None:
         return None
-    archives = files.where(F.col("url") == chosen.url).select("file_id", "path", "content")
+    archives = files.where(F.col("url") == url).select("file_id", "path", "content")
     return _enrich_from_documents(store, scan_xml_archives(archives, any_depth=False, first_only=False))
 
 

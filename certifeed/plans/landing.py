@@ -10,7 +10,7 @@ from certifeed.registry.records import read_fields
 from certifeed.registry.schema import FICHES, NUMBER
 from certifeed.sinks.outputs import write_output
 from certifeed.sources.archives import scan_zip_members
-from certifeed.sources.catalog import RNCP_EXPORT, latest_by_created_at, newest_listing
+from certifeed.sources.catalog import RNCP_EXPORT, choose_urls, latest_by_created_at
 from certifeed.sources.csv_files import HEADERS, header_names, read_csv_files, route_csv_files
 from certifeed.sources.documents import balance_records, head_records, is_record, scan_xml_archives, scan_xml_files
 from certifeed.sources.files import landed_files
@@ -80,9 +80,9 @@ def xml_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_export_preview(spark: SparkSession, data_dir: str, records: int = 3) -> DataFrame:
     """Look into each archive of the most recently created RNCP export before loading it."""
-    listing = newest_listing(read_table(spark, data_dir, "catalog_responses"))
-    chosen = listing.select(latest_by_created_at("entries", RNCP_EXPORT).alias("url")).first()
-    return preview_archives(landed_files(spark, data_dir).where(F.col("url") == F.lit(chosen and chosen.url)), records)
+    responses = read_table(spark, data_dir, "catalog_responses")
+    (url,) = choose_urls(responses, latest_by_created_at("entries", RNCP_EXPORT))
+    return preview_archives(landed_files(spark, data_dir).where(F.col("url") == F.lit(url)), records)
 
 
 def csv_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from certifeed.functions.dates import iso_to_dmy
-from certifeed.functions.lists import concat_lists, distinct_in_order, length_of, null_if_empty, sort_array_stable_desc
+from certifeed.functions.lists import (
+    concat_lists,
+    distinct_in_order,
+    first_per_key,
+    length_of,
+    null_if_empty,
+    sort_array_stable_desc,
+    using,
+)
 from certifeed.functions.text import digits_to_int, map_with_passthrough, null_to_empty
 from certifeed.functions.xml import TEXT, child, children_of_all, group, raw_value, value
 from certifeed.registry.schema import (
@@ -103,7 +111,7 @@ def access_flags(*routes: Column) -> Column:
         fields = [is_open[place].alias(route) for place, route in enumerate(ACCESS_ROUTES)]
         return F.when(F.array_contains(is_open, True), F.struct(*fields))
 
-    return F.transform(F.array(flags), named)[0]
+    return using(flags, named)
 
 
 def first_composition(*routes: Column) -> Column:
@@ -147,11 +155,13 @@ def concat_publications(*lists: Column) -> Column:
 
 
 def _certifiers(listed: Column) -> Column:
+    """List the first entry of each SIRET, whole. Entries without one count as the SIRET ''."""
+
     def row(entry: Column) -> Column:
         siret = null_to_empty(value(entry["SIRET_CERTIFICATEUR"]))
         return F.struct(siret.alias("siret_certificateur"), *_values(entry, CERTIFIER_TAGS))
 
-    return F.transform(child(listed, "CERTIFICATEUR"), row)
+    return first_per_key(F.transform(child(listed, "CERTIFICATEUR"), row), "siret_certificateur")
 
 
 def _certifier_count(listed: Column) -> Column:

@@ -1,6 +1,7 @@
 """From rows of record XML to rows of the four tables."""
 
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from certifeed.functions.xml import parse_record
 from certifeed.operators.columns import explode_entries
-from certifeed.operators.dedupe import dedupe_first, dedupe_last
+from certifeed.operators.dedupe import dedupe_last
 from certifeed.operators.merge import upsert_coalesce
 from certifeed.operators.numbering import assign_surrogate_id
 from certifeed.registry.fields import RECORD_SCHEMA, Field, stored
@@ -19,15 +20,19 @@ WELL_FORMED = "well_formed"
 NO_NUMBER = "no_number"
 
 
+@lru_cache
+def _column_of(field: Field) -> Column:
+    """Build a field's expression. All of them take thousands of calls to the JVM, which a stream would repeat."""
+    return field.build(*[F.col(f"_record.{tag}") for tag in field.tags])
+
+
 def read_fields(records: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Parse the `xml` column once, and add `well_formed` and the fields. An ill-formed record has no values."""
     tags = dict.fromkeys(tag for field in fields.values() for tag in field.tags)
     schema = StructType([StructField(tag, RECORD_SCHEMA[tag]) for tag in tags])
     case_sensitive = records.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
     parsed = records.withColumn("_record", parse_record(F.col("xml"), RECORD_TAG, schema, case_sensitive))
-    columns = [
-        field.build(*[F.col(f"_record.{tag}") for tag in field.tags]).alias(name) for name, field in fields.items()
-    ]
+    columns = [_column_of(field).alias(name) for name, field in fields.items()]
     return parsed.select(*records.columns, F.col("_record").isNotNull().alias(WELL_FORMED), *columns)
 
 
@@ -58,14 +63,10 @@ def explode_children(records: DataFrame, table: str, *keep: str) -> DataFrame:
 
 
 def certifier_rows(records: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Build the certifier table.
-
-    Within a record only the first entry of a SIRET counts. Across the records of one number, the
-    first name stays and a later website replaces an earlier one.
-    """
-    counted = dedupe_first(explode_children(records, CERTIFIERS, *order), [*order, *CERTIFIER_KEY], ["entry_no"])
+    """Build the certifier table. Over the records of one number, the first name and the last known website count."""
+    entries = explode_children(records, CERTIFIERS, *order)
     return upsert_coalesce(
-        counted, CERTIFIER_KEY, order, keep_first=["nom_certificateur"], fill_latest=["site_internet"]
+        entries, CERTIFIER_KEY, order, keep_first=["nom_certificateur"], fill_latest=["site_internet"]
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certifeed.functions.siret import usable_siret
-from certifeed.operators.columns import union_all
+from certifeed.operators.columns import computed_once, union_all
 from certifeed.registry.schema import ACTIVE, CHILD_TABLES, FICHES, LEVEL, NUMBER
 from certifeed.sinks.store import Version
 
@@ -28,7 +28,7 @@ def occupation_codes() -> Column:
 
 def establishments(rows: DataFrame, siret_column: str) -> DataFrame:
     """Give the number and the 14-digit `siret` of each child row that has both, repeats included."""
-    return rows.select(NUMBER, usable_siret(siret_column).alias("siret")).dropna()
+    return rows.select(NUMBER, computed_once(usable_siret(siret_column)).alias("siret")).dropna()
 
 
 def with_child_counts(fiches: DataFrame, certifiers: DataFrame, partners: DataFrame, blocks: DataFrame) -> DataFrame:

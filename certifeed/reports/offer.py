@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from certifeed.functions.dates import parse_dmy
 from certifeed.functions.text import comparison_key
+from certifeed.operators.columns import computed_once
 from certifeed.operators.dedupe import top_per_key
 from certifeed.operators.skew import skew_join
 from certifeed.registry.relations import establishments, is_active, level_or_unknown, occupation_codes
@@ -116,7 +117,7 @@ def top_fiches_per_occupation(spark: SparkSession, data_dir: str, count: int = 5
 def shared_skill_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the skill blocks that several certifications have in common, as bridges for learners."""
     blocks, fiches = read_tables(spark, data_dir, BLOCKS, FICHES)
-    labelled = blocks.select(NUMBER, comparison_key("bloc_competences_libelle").alias("label")).dropna()
+    labelled = blocks.select(NUMBER, computed_once(comparison_key("bloc_competences_libelle")).alias("label")).dropna()
     uses = labelled.groupBy("label", NUMBER).agg(F.count("*").alias("blocks"))
     return (
         skew_join(uses, fiches.select(NUMBER, "actif", LEVEL), [NUMBER])

@@ -47,9 +47,11 @@ def listings(responses: DataFrame) -> DataFrame:
     return successful(responses).select("response_id", "fetched_at", listed_entries("body").alias("entries"))
 
 
-def newest_listing(responses: DataFrame) -> DataFrame:
-    """Give the listing of the last successful response, or no row."""
-    return listings(successful(responses).orderBy(F.desc("fetched_at"), F.desc("response_id")).limit(1))
+def choose_urls(responses: DataFrame, *rules: Column) -> list[str | None]:
+    """Apply each rule to the listing of the last successful response. Without one, no rule finds a url."""
+    last = F.max_by(F.struct(*responses.columns), F.struct("fetched_at", "response_id"))
+    chosen = listings(successful(responses).agg(last.alias("last")).select("last.*")).select(*rules).first()
+    return list(chosen or [None] * len(rules))
 
 
 def resources(responses: DataFrame) -> DataFrame:

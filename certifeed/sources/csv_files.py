@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certifeed.functions.text import empty_to_null
-from certifeed.operators.columns import conform_columns
+from certifeed.operators.columns import computed_once, conform_columns
+from certifeed.operators.skew import spread
 from certifeed.registry.schema import BLOCKS, CERTIFIERS, FICHES, PARTNERS
 from certifeed.sources.files import route_files_by_name
 
@@ -81,9 +82,8 @@ def read_csv_files(files: DataFrame, header: Sequence[str]) -> DataFrame:
     Missing columns, missing cells and empty cells are null. Nothing is trimmed or converted.
     """
     places = F.transform(F.lit(list(header)), lambda name: F.array_position("names", name).cast("int") - 1)
-    bound = files.select(
-        "file_id", "content", F.explode(F.array(header_names())).alias("names")
-    ).withColumn("places", places)
+    headed = spread(files, "file_id").withColumn("names", computed_once(header_names()))
+    bound = headed.withColumn("places", places)
     lines = F.posexplode_outer(F.regexp_extract_all(_text("content"), F.lit(_LINE), 0)).alias("line_no", "line")
     # The lines of one huge file are shared out among tasks before their cells are cut.
     data = bound.select("file_id", "places", lines).where(F.col("line_no") > 0).repartition(*LINE_ORDER)

@@ -22,14 +22,16 @@ def snapshot_dates(spark: SparkSession, data_dir: str) -> list[date]:
     return sorted(row.snapshot_date for row in days.collect())
 
 
-def snapshot(spark: SparkSession, data_dir: str, day: date | None) -> DataFrame:
-    """Read one snapshot. The day reaches the scan as a constant, which skips the other snapshots."""
-    return all_snapshots(spark, data_dir).where(F.col("snapshot_date") == F.lit(day))
+def _one_snapshot(spark: SparkSession, data_dir: str, place: int) -> DataFrame:
+    """Read a snapshot by its place in time. Its day reaches the scan as a constant, which skips the others."""
+    days = snapshot_dates(spark, data_dir) or [None]
+    records = read_table(spark, data_dir, "feed_records").where(F.col("snapshot_date") == F.lit(days[place]))
+    return spread(records, "record_id", share=1 / len(days))
 
 
 def newest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot(spark, data_dir, max(snapshot_dates(spark, data_dir), default=None))
+    return _one_snapshot(spark, data_dir, -1)
 
 
 def oldest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot(spark, data_dir, min(snapshot_dates(spark, data_dir), default=None))
+    return _one_snapshot(spark, data_dir, 0)

@@ -18,21 +18,25 @@ _CELL_BYTES = 16
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "landed_files"), "file_id")
+    return read_table(spark, data_dir, "landed_files")
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Number the named files in the order given, as `file_id` and `path`."""
-    numbered = [(number, Location(spark, path).qualified()) for number, path in enumerate(paths, start=1)]
-    return spark.createDataFrame(numbered, "file_id bigint, path string")
+    qualified = pa.array([Location(spark, path).qualified() for path in paths], pa.string())
+    return spark.createDataFrame(
+        pa.table({"file_id": pa.array(range(1, len(paths) + 1), pa.int64()), "path": qualified})
+    )
 
 
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read the named files, of up to 2 GiB each, numbered in the order given. A missing file is an error."""
-    contents = spark.read.format("binaryFile").load([str(path) for path in paths]).select("path", "content")
+    listed = list_files(spark, paths)
+    contents = spark.read.format("binaryFile").load(sorted({Location(spark, path).qualified() for path in paths}))
     # Spark's reader passes over empty files, but a job must learn that they arrived empty.
-    listed = list_files(spark, paths).join(contents.dropDuplicates(["path"]), "path", "left")
-    return listed.select("file_id", "path", F.coalesce("content", F.lit(b"")).alias("content"))
+    empty = listed.join(contents, "path", "left_anti").withColumn("content", F.lit(b""))
+    # The list is no larger than the arguments it was made from.
+    return contents.join(F.broadcast(listed), "path").select("file_id", "path", "content").unionByName(empty)
 
 
 def folder_of(path: Column | str) -> Column:
@@ -71,4 +75,4 @@ def expand_content(files: DataFrame, read: Callable[[bytes], Iterable[tuple]], s
             if rows:
                 yield to_batch(sources, origins, rows)
 
-    return files.mapInArrow(expand, StructType([*kept, *found.fields]))
+    return spread(files, "file_id").mapInArrow(expand, StructType([*kept, *found.fields]))

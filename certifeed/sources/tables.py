@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from certifeed.filesystem import Location
 from certifeed.operators.columns import add_missing_columns
-from certifeed.operators.skew import has_few_splits, over_all_cores
+from certifeed.operators.skew import fills_all_cores, over_all_cores
 from certifeed.registry.schema import SCHEMAS, STORE_TABLES
 from certifeed.sinks.store import Store, Version
 from certifeed.workspace import new_folder
@@ -33,7 +33,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
     # A pattern lets the source follow a single file as well as a folder.
     pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir)) + f"/{{{name}.parquet}}"
     stream = spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
-    return over_all_cores(stream, stream.columns[0]) if has_few_splits(read_table(spark, data_dir, name)) else stream
+    return stream if fills_all_cores(read_table(spark, data_dir, name)) else over_all_cores(stream, stream.columns[0])
 
 
 def existing_tables(spark: SparkSession, data_dir: str, names: Sequence[str] = STORE_TABLES) -> Version:

@@ -55,7 +55,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return them as a table without lineage."""
     spark, parent = rows.sparkSession, _temporary_folder.get()
     path = f"{parent}/{uuid.uuid4().hex}" if parent else new_folder(spark, "table")
-    rows.write.parquet(path)
+    # Dictionaries cost more to build than they save on a table that is read a few times.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

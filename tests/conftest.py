@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from certifeed.operators import graph, skew
 from certifeed.session import create_session
 from certifeed.sinks.store import Store
-from tests.support.compare import settings
+from tests.support.compare import treated_as_large
 from tests.support.folders import AwkwardData, write_folder
 
 
@@ -60,12 +59,8 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Treat small tables like large ones: nothing is broadcast or coalesced, and modest keys count as hot."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(graph, "RESIDUAL_EDGES", 10)
-    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, changed):
+def as_if_large(spark):
+    with treated_as_large(spark):
         yield
 
 

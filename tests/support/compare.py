@@ -1,11 +1,15 @@
-"""Comparing Spark results with expected rows, as bags."""
+"""Comparing Spark results with expected rows, as bags, and steering the plans that produce them."""
 
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
+from unittest.mock import patch
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from certifeed.operators import graph, skew
+
 
 def _comparable(cell):
     if isinstance(cell, float):
@@ -15,12 +19,13 @@ def _comparable(cell):
     return tuple(map(_comparable, cell)) if isinstance(cell, (list, tuple)) else cell
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Collect rows as tuples, nested values as tuples too, with timestamps that know their zone."""
-    return [_comparable(row) for row in result.toArrow().to_pylist()]
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return [_comparable(row) for row in table.to_pylist()]
 
 
-def assert_rows(result: DataFrame, expected: Iterable) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable) -> None:
     found, wanted = Counter(rows_of(result)), Counter(map(_comparable, expected))
     unexpected, missing = sorted((found - wanted).elements(), key=repr), sorted((wanted - found).elements(), key=repr)
     assert not unexpected and not missing, (
@@ -42,3 +47,14 @@ def settings(spark, changed: dict[str, str]):
     finally:
         for name, setting in before.items():
             spark.conf.set(name, setting)
+
+
+@contextmanager
+def treated_as_large(spark):
+    """Treat small tables like large ones: nothing is broadcast or coalesced, and modest keys count as hot."""
+    changed = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, changed), patch.object(skew, "HOT_KEY_ROWS", 5), patch.object(graph, "RESIDUAL_EDGES", 10):
+        yield

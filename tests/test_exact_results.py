@@ -1,31 +1,51 @@
 """Every query with one right answer, against its SQL or a brute-force version, on ordinary, awkward and empty data."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from pathlib import Path
+
 import duckdb
 import pytest
 
 from certifeed.directory import available_queries, equivalent_sql
-from certifeed.registry.schema import SCHEMAS
 from tests.support.brute_force import EXPECTED
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, treated_as_large
 from tests.support.plain_reading import open_folder
 
 QUERIES, SQL = available_queries(), equivalent_sql()
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def results(request, spark):
+    """Provide a data folder and the outcome of each selected query on it.
+
+    On small data a query mostly waits for planning, so several run at a time.
+    """
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with treated_as_large(spark) if request.param == "awkward" else nullcontext(), ThreadPoolExecutor(6) as pool:
+        outcomes = {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in selected
+        }
+    return data_dir, outcomes
+
+
 def run_sql(statement: str, data_dir: str):
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_equals_its_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(SQL[name], data_dir)
-    assert result.columns == expected.column_names
-    assert_rows(result, expected.to_pylist())
+def test_query_equals_its_sql(results, name):
+    data_dir, outcomes = results
+    found, expected = outcomes[name].result(), run_sql(SQL[name], data_dir)
+    assert found.column_names == expected.column_names
+    assert_rows(found, expected.to_pylist())
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_query_equals_brute_force(spark, data_dir, name):
-    assert_rows(QUERIES[name](spark, data_dir), EXPECTED[name](open_folder(data_dir)))
+def test_query_equals_brute_force(results, name):
+    data_dir, outcomes = results
+    assert_rows(outcomes[name].result(), EXPECTED[name](open_folder(data_dir)))

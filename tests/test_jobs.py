@@ -187,7 +187,8 @@ def test_csv_files_reconcile_all_tables(loaded, files, sync):
     export = {
         "Partenaires.csv": b"Nom_Partenaire;Numero_Fiche;Siret_Partenaire\r\n"
         b'"a;""b""";RNCP1;\r\nP;RNCP1; 012 345\r\nQ;RS2;1\r\nR;;\r\n',
-        "Standard.csv": '\ufeffId_Fiche;Numero_Fiche;Intitule\n001;RNCP1;"deux\nlignes"\n\n007;RS7;NA\n;RS8;\n'.encode(),
+        "Standard.csv": b"\xef\xbb\xbfId_Fiche;Numero_Fiche;Intitule\n"
+        b'001;RNCP1;"deux\nlignes"\n\n007;RS7;NA\n;RS8;\n',
         "Metiers.csv": b"Id_Fiche\n9\n",
     }
     report = sync(loaded, files(export))
