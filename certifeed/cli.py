@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from certifeed.directory import available_queries
 from certifeed.plans import csv_sync, database_sync, enrichment, lookups, maintenance, xml_sync
+from certifeed.plans.refusal import SyncRefused
+from certifeed.plans.run_log import DEFAULT_SOURCE
 from certifeed.registry.schema import FICHES, STORE_TABLES
 from certifeed.session import create_session
 from certifeed.sinks.database import Database
@@ -20,6 +22,7 @@ from certifeed.sources import feed
 from certifeed.sources.catalog import scan_resource_catalog
 from certifeed.sources.tables import existing_tables, read_table, stream_table
 from certifeed.streaming import arrivals, records, snapshots
+from certifeed.workspace import temporary_tables
 
 Options = argparse.Namespace
 
@@ -166,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         "--landing": {"required": True, "help": "table of landed files"},
         "--checkpoint": {"required": True, "help": "shared folder in which the stream keeps its progress"},
         "--tables": {"metavar": "DATA_DIR", "help": "folder whose Parquet tables the store starts with"},
-        "--source": {"default": xml_sync.DEFAULT_SOURCE, "help": "label for the run log"},
+        "--source": {"default": DEFAULT_SOURCE, "help": "label for the run log"},
         "--large": {"action": "store_true", "help": "stream the files, as those over 2 GiB require"},
         "--day": {"type": date.fromisoformat, "help": "YYYY-MM-DD; by default the day of the last catalog response"},
         "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
@@ -209,13 +212,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("certifeed").setLevel(logging.INFO)
-    try:
-        result = options.run(spark or create_session(), options)
-    except xml_sync.SyncRefused as refusal:
-        print(f"refused: {refusal}", file=sys.stderr)
-        return 1
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(truncate=60)
+    spark = spark or create_session()
+    with temporary_tables(spark):
+        try:
+            result = options.run(spark, options)
+        except SyncRefused as refusal:
+            print(f"refused: {refusal}", file=sys.stderr)
+            return 1
+        if result is not None and options.output:
+            result.write.parquet(options.output)
+        elif result is not None:
+            result.show(truncate=60)
     return 0

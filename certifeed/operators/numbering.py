@@ -25,6 +25,8 @@ def _in_ranges(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def _total_before_range(ranges: DataFrame, measure: Column) -> Column:
+    if len(ranges.inputFiles()) <= 1:
+        return F.lit(0)
     totals = dict(ranges.groupBy("_range").agg(measure).collect())
     offsets = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
     return F.expr("array({})[_range]".format(", ".join(f"{offset}L" for offset in offsets)))

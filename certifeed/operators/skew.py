@@ -1,9 +1,8 @@
 """Keeping work even when one key or one file holds much of the data."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 # A join key with more rows than this is split over several tasks.
@@ -24,9 +23,8 @@ def _will_be_broadcast(table: DataFrame) -> bool:
 def fills_all_cores(scan: DataFrame, share: float = 1) -> bool:
     """Tell whether the selected `share` of a scan's files makes a full split for every core."""
     spark = scan.sparkSession
-    return share * _estimated_bytes(
-        scan
-    ) >= spark.sparkContext.defaultParallelism * spark._jconf.filesMaxPartitionBytes()
+    enough = spark.sparkContext.defaultParallelism * spark._jconf.filesMaxPartitionBytes()
+    return share * _estimated_bytes(scan) >= enough
 
 
 def over_all_cores(table: DataFrame, key: str) -> DataFrame:
@@ -41,17 +39,30 @@ def spread(scan: DataFrame, key: str, share: float = 1) -> DataFrame:
     return scan if fills_all_cores(scan, share) else over_all_cores(scan, key)
 
 
-def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each key that is too frequent for one task to the number of tasks it needs."""
-    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = table.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > HOT_KEY_ROWS)
-    hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return {key: min(math.ceil(count / HOT_KEY_ROWS), tasks) for key, count in hottest}
+def _shuffle_tasks(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _pieces(hot: dict[int, int], keys: Sequence[str]) -> Column:
-    lookup = F.expr("map({})".format(", ".join(f"{key}L, {pieces}" for key, pieces in hot.items())))
-    return F.coalesce(F.try_element_at(lookup, F.xxhash64(*keys)), F.lit(1))
+def _hottest(loads: DataFrame) -> list[Row]:
+    """Collect the keys whose `rows` are too many for one task, with the number of `pieces` to cut them into."""
+    pieces = F.least(F.ceil(F.col("rows") / HOT_KEY_ROWS), F.lit(_shuffle_tasks(loads)))
+    hot = loads.where(F.col("rows") > HOT_KEY_ROWS).withColumn("pieces", pieces)
+    return hot.orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
+
+
+def _salt(
+    split: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Sequence[Row], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Send each hot row of `split` to one piece of its key, and each hot row of `copied` to all of them.
+
+    The piece is a hash of the row, so a retried task sends every row to the same place.
+    """
+    lookup = F.expr("map({})".format(", ".join(f"{row.key}L, {row.pieces}L" for row in hot)))
+    pieces = F.coalesce(F.try_element_at(lookup, F.xxhash64(*keys)), F.lit(1))
+    return (
+        split.withColumn(name, F.pmod(F.xxhash64(*split.columns), pieces)),
+        copied.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
@@ -71,26 +82,33 @@ def skew_join(
     If `few` is small, Spark broadcasts it and skew is harmless. Otherwise the hot keys of `many` are
     counted first: their rows are salted, and only their matches in `few` are copied to each salt.
     Adaptive execution alone would not do, as it splits no join whose other side is an aggregate.
-    The salt is a hash of the row, so a retried task sends every row to the same place.
     """
-    hot = {} if _will_be_broadcast(few) else hot_keys(many, keys)
+    if _will_be_broadcast(few):
+        return join_on(many, few, keys, how, null_safe)
+    hot = _hottest(many.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("rows")))
     if not hot:
         return join_on(many, few, keys, how, null_safe)
-    pieces = _pieces(hot, keys)
-    salted = many.withColumn("_salt", F.pmod(F.xxhash64(*many.columns), pieces).cast("int"))
-    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join_on(salted, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
+    return join_on(*_salt(many, few, keys, hot, "_salt"), [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
 def skew_join_both(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join two tables that may each have dominant keys, by salting each side for its own."""
-    if _will_be_broadcast(right) or _will_be_broadcast(left):
-        return left.join(right, list(keys))
-    sides, salts = [left, right], []
-    for side, hot in enumerate([hot_keys(left, keys), hot_keys(right, keys)]):
-        if hot:
-            pieces, salt = _pieces(hot, keys), f"_salt_{side}"
-            sides[side] = sides[side].withColumn(salt, F.pmod(F.xxhash64(*sides[side].columns), pieces).cast("int"))
-            sides[1 - side] = sides[1 - side].withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
-            salts.append(salt)
-    return sides[0].join(sides[1], [*keys, *salts]).drop(*salts)
+    """Inner-join two tables that both repeat keys.
+
+    Here a key is hot by the rows it yields, the product of its two counts. That may be large even
+    if both tables are small, so it is always checked. Each hot key is split on its larger side.
+    """
+    key = F.xxhash64(*keys).alias("key")
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    counts = sides.groupBy("key").agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+    hot = _hottest(counts.selectExpr("key", "double(lefts) * rights AS rows", "lefts >= rights AS split_left"))
+    salts = []
+    if on_left := [row for row in hot if row.split_left]:
+        salts.append("_left_salt")
+        left, right = _salt(left, right, keys, on_left, salts[-1])
+    if on_right := [row for row in hot if not row.split_left]:
+        salts.append("_right_salt")
+        right, left = _salt(right, left, keys, on_right, salts[-1])
+    if salts:
+        # Spark sizes tasks by their input, and would merge the pieces again.
+        left, right = (side.repartition(_shuffle_tasks(side), *keys, *salts) for side in (left, right))
+    return left.join(right, [*keys, *salts]).drop(*salts)

@@ -1,6 +1,6 @@
 """The batch jobs: everything that loads, changes or lays out a store.
 
-Each module has two layers. The jobs take a store and DataFrames or paths. The functions of
-`(spark, data_dir)` below them run a job on a scratch copy of a data folder's store and return the
-outcome as a table, which makes them safe for trial runs.
+There are two layers. The jobs take a store and DataFrames or paths. The functions of
+`(spark, data_dir)` run a job on a scratch copy of a data folder's store and return the outcome as a
+table, which makes them safe for trial runs.
 """

@@ -34,8 +34,8 @@ from certifeed.registry.layout import ensure_tables, stage_changes, stage_table
 from certifeed.registry.relations import with_child_counts
 from certifeed.registry.schema import (
     BLOCKS,
-    CERTIFIER_KEY,
     CERTIFIERS,
+    CERTIFIER_KEY,
     CHILD_TABLES,
     DATA_TABLES,
     DETAIL_COLUMNS,

@@ -14,26 +14,20 @@ from pyspark.sql.types import StructType
 from certifeed.functions.dates import utc_day
 from certifeed.operators.columns import union_all
 from certifeed.operators.merge import ACTION, KEEP, UPDATE, split_by_existence, update_matched
-from certifeed.plans.xml_sync import SyncRefused, reporting_refusal
+from certifeed.plans.refusal import materialize_unless_broken, reporting_refusal
 from certifeed.registry.fields import raw
 from certifeed.registry.layout import ensure_tables, stage_changes
 from certifeed.registry.records import WELL_FORMED, filter_required_key, read_fields
 from certifeed.registry.schema import DATA_TABLES, DETAIL_COLUMNS, FICHES, NUMBER, SCHEMAS
 from certifeed.session import concurrently
 from certifeed.sinks.store import Draft, Store
+from certifeed.sources.archives import NO_XML
 from certifeed.sources.catalog import RNCP_EXPORT, choose_urls, first_for_date
-from certifeed.sources.documents import (
-    DOCUMENT_ORDER,
-    balance_records,
-    is_broken,
-    is_record,
-    scan_xml_archives,
-    scan_xml_files,
-)
+from certifeed.sources.documents import DOCUMENT_ORDER, records_and_faults, scan_xml_archives, scan_xml_files
 from certifeed.sources.feed import newest_snapshot
 from certifeed.sources.files import landed_files, read_files
 from certifeed.sources.tables import read_table, working_copy
-from certifeed.workspace import materialize, materialize_measured, temporary_tables
+from certifeed.workspace import materialize, temporary_tables
 
 FOUND_RECORDS, NOT_FOUND_RECORDS = "enrichment_found", "enrichment_not_found"
 
@@ -66,10 +60,7 @@ def enrich_existing(store: Store, details: DataFrame, order: Sequence[str]) -> D
 
 def _enrich_from_documents(store: Store, documents: DataFrame) -> DataFrame:
     with temporary_tables(store.spark):
-        rows = project_raw_details(balance_records(documents.where(is_record() | is_broken())))
-        details, measured = materialize_measured(rows, fault=F.min(F.concat("path", F.lit(": "), "status")))
-        if measured["fault"]:
-            raise SyncRefused(f"a file can't be loaded: {measured['fault']}")
+        details, _ = materialize_unless_broken(project_raw_details(records_and_faults(documents)))
         return enrich_existing(store, details, DOCUMENT_ORDER)
 
 
@@ -90,7 +81,9 @@ def enrich_for_day(store: Store, responses: DataFrame, files: DataFrame, day: da
     if url is None:
         return None
     archives = files.where(F.col("url") == url).select("file_id", "path", "content")
-    return _enrich_from_documents(store, scan_xml_archives(archives, any_depth=False, first_only=False))
+    documents = scan_xml_archives(archives, any_depth=False, first_only=False)
+    # Enrichment removes nothing, so an archive that merely holds no XML does no harm.
+    return _enrich_from_documents(store, documents.where(~F.col("status").eqNullSafe(NO_XML)))
 
 
 def match_counts(store: Store, records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from certifeed.functions.text import digits_only
-from certifeed.registry.schema import BLOCKS, CERTIFIER_KEY, CERTIFIERS, NUMBER, PARTNERS, SCHEMAS, STORE_TABLES
+from certifeed.registry.schema import BLOCKS, CERTIFIERS, CERTIFIER_KEY, NUMBER, PARTNERS, SCHEMAS, STORE_TABLES
 from certifeed.session import concurrently
 from certifeed.sinks.store import Draft
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -13,7 +14,7 @@ from certifeed.operators.dedupe import dedupe_last
 from certifeed.operators.merge import upsert_coalesce
 from certifeed.operators.numbering import assign_surrogate_id
 from certifeed.registry.fields import RECORD_SCHEMA, Field, stored
-from certifeed.registry.schema import BLOCKS, CERTIFIER_KEY, CERTIFIERS, NUMBER, PARTNERS, SCHEMAS
+from certifeed.registry.schema import BLOCKS, CERTIFIERS, CERTIFIER_KEY, NUMBER, PARTNERS, SCHEMAS
 from certifeed.sources.documents import ILL_FORMED, RECORD_TAG
 
 WELL_FORMED = "well_formed"
@@ -21,8 +22,8 @@ NO_NUMBER = "no_number"
 
 
 @lru_cache
-def _column_of(field: Field) -> Column:
-    """Build a field's expression. All of them take thousands of calls to the JVM, which a stream would repeat."""
+def _column_of(field: Field, _context: SparkContext) -> Column:
+    """Build a field's expression once per application: together they take thousands of calls to the JVM."""
     return field.build(*[F.col(f"_record.{tag}") for tag in field.tags])
 
 
@@ -30,9 +31,10 @@ def read_fields(records: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Parse the `xml` column once, and add `well_formed` and the fields. An ill-formed record has no values."""
     tags = dict.fromkeys(tag for field in fields.values() for tag in field.tags)
     schema = StructType([StructField(tag, RECORD_SCHEMA[tag]) for tag in tags])
-    case_sensitive = records.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
+    spark = records.sparkSession
+    case_sensitive = spark.conf.get("spark.sql.caseSensitive").lower() == "true"
     parsed = records.withColumn("_record", parse_record(F.col("xml"), RECORD_TAG, schema, case_sensitive))
-    columns = [_column_of(field).alias(name) for name, field in fields.items()]
+    columns = [_column_of(field, spark.sparkContext).alias(name) for name, field in fields.items()]
     return parsed.select(*records.columns, F.col("_record").isNotNull().alias(WELL_FORMED), *columns)
 
 

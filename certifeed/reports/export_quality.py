@@ -11,7 +11,7 @@ from certifeed.operators.columns import union_all
 from certifeed.operators.constraints import find_key_violations, find_orphans
 from certifeed.operators.dedupe import dedupe_last
 from certifeed.registry.records import filter_required_key, last_per_number
-from certifeed.registry.schema import BASE_COLUMNS, CERTIFIER_KEY, CERTIFIERS, DETAIL_COLUMNS, FICHES, NUMBER, PARTNERS
+from certifeed.registry.schema import BASE_COLUMNS, CERTIFIERS, CERTIFIER_KEY, DETAIL_COLUMNS, FICHES, NUMBER, PARTNERS
 from certifeed.sources.feed import LOAD_ORDER, newest_snapshot
 from certifeed.sources.tables import read_table, read_tables
 

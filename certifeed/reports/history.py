@@ -19,8 +19,8 @@ from certifeed.registry.schema import (
     DETAIL_COLUMNS,
     LEVEL,
     NUMBER,
-    PARTNER_COLUMNS,
     PARTNERS,
+    PARTNER_COLUMNS,
     TEXT_COLUMNS,
 )
 from certifeed.sinks.outputs import write_output

@@ -148,9 +148,9 @@ def is_record() -> Column:
     return F.col("record_no").isNotNull()
 
 
-def is_broken() -> Column:
-    """Tell whether a row reports an archive or document that can't be loaded."""
-    return F.col("status").isNotNull() & ~F.col("status").isin(OK, NO_RECORDS)
+def records_and_faults(rows: DataFrame) -> DataFrame:
+    """Keep the records, balanced, and the document rows that report something that can't be loaded."""
+    return balance_records(rows.where(is_record() | ~F.col("status").isin(OK, NO_RECORDS)))
 
 
 def head_records(rows: DataFrame, count: int = 5) -> DataFrame:

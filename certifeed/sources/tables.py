@@ -50,12 +50,12 @@ def new_store(spark: SparkSession) -> Store:
     return Store(spark, new_folder(spark, "store"))
 
 
-def working_copy(spark: SparkSession, data_dir: str) -> Store:
-    """Return a scratch store that starts out with the folder's store tables.
+def working_copy(spark: SparkSession, data_dir: str, root: str | None = None) -> Store:
+    """Return a new store, by default a scratch one, that starts out with the folder's store tables.
 
     Jobs never rewrite a file, so the copy can share the original's files and costs nothing.
     """
-    original, copy = existing_tables(spark, data_dir), new_store(spark)
+    original, copy = existing_tables(spark, data_dir), Store(spark, root) if root else new_store(spark)
     draft = copy.begin()
     for name in original.names():
         draft.share(name, original)

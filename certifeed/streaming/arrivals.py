@@ -14,7 +14,7 @@ from certifeed.registry.schema import NUMBER
 from certifeed.session import concurrently
 from certifeed.sinks.store import Draft, Store
 from certifeed.sources.catalog import listings, successful
-from certifeed.sources.documents import balance_records, is_broken, is_record, scan_xml_archives
+from certifeed.sources.documents import is_record, records_and_faults, scan_xml_archives
 from certifeed.sources.tables import new_store, stream_table
 from certifeed.streaming.sinks import KeyedTable, start_into_store
 from certifeed.workspace import materialize, new_folder
@@ -41,7 +41,7 @@ def start_archive_ingest(files: DataFrame, store: Store, checkpoint: str, every:
     """Append the records of each landed archive to `RAW_RECORDS`, or the archive to `REFUSED_ARCHIVES`."""
 
     def stage(draft: Draft, archives: DataFrame) -> None:
-        cut = balance_records(scan_xml_archives(archives).where(is_record() | is_broken()))
+        cut = records_and_faults(scan_xml_archives(archives))
         rows = materialize(read_fields(cut, stored(NUMBER, "intitule")).withColumnRenamed("status", "reason"))
         concurrently(
             store.spark,

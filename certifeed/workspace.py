@@ -35,12 +35,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/certifeed-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    parent = _temporary_folder.get() or f"{shared_folder(spark)}/certifeed-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Keep the tables materialized inside the block in a new folder, and remove that folder afterwards."""
+    """Keep all scratch data that the block writes in a new folder, and remove that folder afterwards."""
     path = new_folder(spark, "temporary")
     folder = ScratchFolder(spark, path)
     token = _temporary_folder.set(path)
@@ -53,8 +54,8 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return them as a table without lineage."""
-    spark, parent = rows.sparkSession, _temporary_folder.get()
-    path = f"{parent}/{uuid.uuid4().hex}" if parent else new_folder(spark, "table")
+    spark = rows.sparkSession
+    path = new_folder(spark, "table")
     # Dictionaries cost more to build than they save on a table that is read a few times.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
     """Provide a session with Spark's default case rules, in a time zone far from UTC."""
     overrides = {
         "spark.driver.memory": "6g",
+        # Hundreds of tiny jobs gain nothing from the JVM's slow, optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.caseSensitive": "false",
         "spark.sql.session.timeZone": "Asia/Kathmandu",

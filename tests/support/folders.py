@@ -295,11 +295,12 @@ class AwkwardData:
                 "correspondances": entries(lambda: self.pick(NUMBERS)),
                 "publications_jo": entries(lambda: {"titre": self.pick(TEXTS), "date": self.pick(DATES)}),
             }
-            for number in [*dict.fromkeys(NUMBERS[:-3]), "RNCP99"]
+            for number in [*dict.fromkeys(NUMBERS[:-3]), "RNCP99", "RS8 ", "RS5000 "]
         ]
 
     def certifiers(self) -> list[dict]:
         drawn = [self.cells("certificateurs") for _ in range(60)]
+        drawn += [{"numero_fiche": "RS5000", "siret_certificateur": siret} for siret in ("", " ")]
         keyed = {(row["numero_fiche"], row["siret_certificateur"]): row for row in drawn}
         return [row for key, row in keyed.items() if None not in key]
 
@@ -338,7 +339,7 @@ class AwkwardData:
             ],
             ("in/cut.zip", archive({"a.xml": sound()})[:-30], "d"),
             ("in/empty.zip", b"", "d"),
-            ("in/none.zip.zip", archive({"A.XML": sound()}), "d"),
+            ("in/none.zip.zip", archive({"A.XML": sound()}), "a"),
             ("half.zip.zip", archive({"a.xml": cut, "b.xml": b"", "c.xml": document()}), None),
             ("in/other.ZIP", archive({"a.xml": sound()}), None),
             *[(path, sound(), None) for path in ("good/a.xml", "good/b.xml", "top.xml", "bad/deep/a.xml", "x/a.XML")],

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from certifeed.plans import csv_sync, enrichment, landing, lookups, search, xml_sync
-from certifeed.plans.xml_sync import SyncRefused
+from certifeed.plans.refusal import SyncRefused
 from certifeed.registry.schema import DATA_TABLES, SCHEMAS
 from certifeed.reports.feed_quality import feed_lost_records
 from certifeed.sinks.store import Store

@@ -39,8 +39,9 @@ def test_salting_changes_no_join_result(spark, lopsided, how, null_safe):
 
 
 def test_salting_shares_a_hot_key_out(lopsided):
-    joined = skew.skew_join(lopsided, lopsided.groupBy("key").count(), ["key"], "left")
-    assert largest_partition(materialize(joined)) < 300
+    counts = lopsided.groupBy("key").count()
+    assert largest_partition(lopsided.join(counts, "key", "left").where("NOT id <=> count")) >= 300
+    assert largest_partition(skew.skew_join(lopsided, counts, ["key"], "left").where("NOT id <=> count")) < 300
 
 
 def test_both_sides_of_a_join_may_have_hot_keys(spark, lopsided):
