@@ -1,5 +1,6 @@
 """Estimating the share of graduates who work in their trade after two years."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,19 +55,23 @@ def cohorts(fiches: DataFrame) -> DataFrame:
     )
 
 
+def _regression() -> Pipeline:
+    return Pipeline(
+        stages=[
+            FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=CATEGORY_SLOTS),
+            VectorAssembler(inputCols=[*_NUMBERS, "categories"], outputCol="features"),
+            LinearRegression(labelCol="actual_rate", regParam=RIDGE_PENALTY, solver="normal"),
+        ]
+    )
+
+
 def estimate_rates(fiches: DataFrame) -> tuple[DataFrame, Evaluation]:
     """Fit a ridge regression on the training entries and estimate all others. The baseline is the training mean."""
     label = F.when(F.col("trains"), F.col("actual_rate"))
     entries, known = materialize_measured(cohorts(fiches), mean=F.avg(label), varies=F.max(label) > F.min(label))
     if known["varies"]:
-        hashed = FeatureHasher(
-            inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=CATEGORY_SLOTS
-        ).transform(entries)
-        encoded = VectorAssembler(inputCols=[*_NUMBERS, "categories"], outputCol="features").transform(hashed)
-        model = LinearRegression(
-            labelCol="actual_rate", regParam=RIDGE_PENALTY, solver="normal"
-        ).fit(encoded.where("trains"))
-        predicted = model.transform(encoded).withColumn("prediction", F.expr("least(greatest(prediction, 0), 100)"))
+        unbounded = _regression().fit(entries.where("trains")).transform(entries)
+        predicted = unbounded.withColumn("prediction", F.expr("least(greatest(prediction, 0), 100)"))
     else:
         predicted = entries.withColumn("prediction", F.lit(known["mean"]).cast("double"))
     estimates = predicted.where("NOT trains").select(

@@ -32,86 +32,73 @@ def _terms(column: str) -> Column:
 
 
 def _train_votes(examples: DataFrame, label_shares: DataFrame) -> DataFrame:
+    """Give each term's `vote` for a label: by how much the term raises that label's share."""
     terms = examples.select("labels", F.explode("terms").alias("term"))
-    together = (
-        terms.select("term", F.explode("labels").alias("label"))
-        .groupBy("term", "label")
-        .agg(F.count("*").alias("together"))
-    )
+    together = terms.select("term", F.explode("labels").alias("label")).groupBy("term", "label").count()
     with_term = skew_join(together, terms.groupBy("term").agg(F.count("*").alias("fiches")), ["term"])
-    shares = with_term.selectExpr("term", "label", f"together / (fiches + {SMOOTHING}) AS share").where(
-        F.col("share") >= MIN_VOTE
-    )
-    votes = skew_join(shares, label_shares, ["label"]).selectExpr("term", "label", "share - label_share AS vote")
+    shares = with_term.selectExpr("term", "label", f"count / (fiches + {SMOOTHING}) AS share")
+    compared = skew_join(shares.where(F.col("share") >= MIN_VOTE), label_shares, ["label"])
+    votes = compared.selectExpr("term", "label", "share - label_share AS vote")
     return materialize(votes.where(F.col("vote") >= MIN_VOTE))
 
 
+def _rank_labels(asked: DataFrame, votes: DataFrame, commonest: Column, count: int) -> DataFrame:
+    """Add up each fiche's votes. The commonest labels come last, so that a fiche without known words gets some too."""
+    cast = skew_join(asked.select(NUMBER, F.explode("terms").alias("term")), votes, ["term"]).drop("term")
+    reserve = asked.select(NUMBER, F.posexplode(commonest).alias("rank", "label"))
+    ballots = cast.unionByName(reserve.selectExpr(NUMBER, "label", "-1e-9 * rank AS vote"))
+    # Decimals add up alike in any order, so that ties fall the same way in every run.
+    scores = ballots.groupBy(NUMBER, "label").agg(F.sum(F.col("vote").cast("decimal(10, 9)")).alias("score"))
+    return top_per_key(scores, [NUMBER], [F.desc("score"), "label"], count).select(NUMBER, "place", "label")
+
+
+def _evaluate(suggestions: DataFrame, commonest: Column, count: int) -> Evaluation:
+    outcomes = (
+        suggestions.where(length_of("labels") > 0)
+        .groupBy(NUMBER)
+        .agg(
+            F.bool_or(F.array_contains("labels", F.col("label"))).alias("hit"),
+            F.bool_or(F.arrays_overlap("labels", commonest)).alias("naive_hit"),
+        )
+    )
+    scored = outcomes.selectExpr("count(*)", "avg(int(hit))", "avg(int(naive_hit))").first()
+    return Evaluation("accuracy" if count == 1 else f"hit rate of {count} suggestions", *scored)
+
+
 def suggest_labels(fiches: DataFrame, labels: Column, count: int) -> tuple[DataFrame, Evaluation]:
     """Learn the list `labels` from the training fiches, and rank the `count` best for every other fiche.
 
     Gives the number, the true `labels`, `place` and `label`. The evaluation is the share of held-out
     fiches with a true label among their suggestions; the baseline suggests the commonest labels.
     """
-    described = spread(fiches, NUMBER).select(
-        NUMBER, labels.alias("labels"), concat_lists(*map(_terms, TEXT_INPUTS)).alias("terms")
-    )
     trains = may_train() & (length_of("labels") > 0)
-    described, measured = materialize_measured(described, examples=F.count_if(trains))
+    inputs = NUMBER, labels.alias("labels"), concat_lists(*map(_terms, TEXT_INPUTS)).alias("terms")
+    described, measured = materialize_measured(spread(fiches, NUMBER).select(*inputs), examples=F.count_if(trains))
     examples, asked = described.where(trains), described.where(~trains)
 
-    label_counts = examples.select(F.explode("labels").alias("label")).groupBy("label").count()
-    label_shares = materialize(
-        label_counts.select("label", (F.col("count") / measured["examples"]).alias("label_share"))
-    )
-    commonest = [row.label for row in label_shares.orderBy(F.desc("label_share"), "label").take(count)]
-    fallback = F.lit(commonest).cast("array<string>")
-
-    votes = skew_join(
-        asked.select(NUMBER, F.explode("terms").alias("term")), _train_votes(examples, label_shares), ["term"]
-    )
-    # The commonest labels stand last in every ranking, so that a fiche without known words gets answers too.
-    standing = asked.select(NUMBER, F.posexplode(fallback).alias("rank", "label")).selectExpr(
-        NUMBER, "label", "-1e-9 * rank AS vote"
-    )
-    scores = (
-        votes.drop("term")
-        .unionByName(standing)
-        .groupBy(NUMBER, "label")
-        .agg(F.sum(F.col("vote").cast("decimal(10, 9)")).alias("score"))
-    )
-    ranked = top_per_key(scores, [NUMBER], [F.desc("score"), "label"], count)
-    suggestions = materialize(
-        asked.select(NUMBER, "labels").join(ranked, NUMBER).select(NUMBER, "labels", "place", "label")
-    )
+    by_label = examples.select(F.explode("labels").alias("label")).groupBy("label")
+    label_shares = materialize(by_label.agg((F.count("*") / measured["examples"]).alias("label_share")))
+    leaders = label_shares.orderBy(F.desc("label_share"), "label").take(count)
+    commonest = F.lit([row.label for row in leaders]).cast("array<string>")
 
-    outcomes = (
-        suggestions.where(length_of("labels") > 0)
-        .groupBy(NUMBER)
-        .agg(
-            F.bool_or(F.array_contains("labels", F.col("label"))).alias("hit"),
-            F.bool_or(F.arrays_overlap("labels", fallback)).alias("naive"),
-        )
-    )
-    scored = outcomes.selectExpr("count(*)", "avg(int(hit))", "avg(int(naive))").first()
-    return suggestions, Evaluation("accuracy" if count == 1 else f"hit rate of {count} suggestions", *scored)
+    ranked = _rank_labels(asked, _train_votes(examples, label_shares), commonest, count)
+    suggestions = materialize(asked.select(NUMBER, "labels").join(ranked, NUMBER))
+    return suggestions, _evaluate(suggestions, commonest, count)
 
 
 def predict_fiche_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a certification's European level from its text, and propose one for fiches that have none."""
-    suggestions, evaluation = suggest_labels(
-        read_table(spark, data_dir, FICHES), F.array_compact(F.array(LEVEL)), count=1
-    )
+    fiches = read_table(spark, data_dir, FICHES)
+    suggestions, evaluation = suggest_labels(fiches, F.array_compact(F.array(LEVEL)), count=1)
     evaluation.report()
-    asked = read_table(spark, data_dir, FICHES).where(~may_train() | F.col(LEVEL).isNull())
-    return asked.join(suggestions, NUMBER, "left").selectExpr(
-        NUMBER, f"{LEVEL} AS actual_level", "label AS predicted_level"
-    )
+    # Without any training fiche there is no suggestion, but every fiche still gets its row.
+    asked = fiches.where(~may_train() | F.col(LEVEL).isNull()).join(suggestions, NUMBER, "left")
+    return asked.selectExpr(NUMBER, f"{LEVEL} AS actual_level", "label AS predicted_level")
 
 
 def suggest_occupation_codes(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Learn occupation codes from a certification's text, and suggest some for fiches that have none."""
     suggestions, evaluation = suggest_labels(read_table(spark, data_dir, FICHES), occupation_codes(), count)
     evaluation.report()
-    return suggestions.select(
-        NUMBER, "place", F.col("label").alias("rome_code"), (length_of("labels") > 0).alias("held_out")
-    )
+    held_out = length_of("labels") > 0
+    return suggestions.select(NUMBER, "place", F.col("label").alias("rome_code"), held_out.alias("held_out"))

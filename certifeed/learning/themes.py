@@ -66,9 +66,8 @@ def assign_themes(blocks: DataFrame, theme_count: int) -> DataFrame:
 
     encoded = materialize(_encoder(frequencies, block_count).transform(described).select(*shown, "features"))
     has_words = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
-    model = KMeans(
-        k=theme_count, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, seed=SEED
-    ).fit(encoded.where(has_words))
+    k_means = KMeans(k=theme_count, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, seed=SEED)
+    model = k_means.fit(encoded.where(has_words))
     vocabulary = list(frequencies)
     labels = [
         ", ".join(vocabulary[slot] for slot in np.argsort(-centre, kind="stable")[:WORDS_PER_LABEL] if centre[slot] > 0)

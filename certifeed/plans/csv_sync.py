@@ -49,7 +49,7 @@ from certifeed.sinks.store import Draft, Store
 from certifeed.sources.csv_files import HEADERS, LINE_ORDER, read_csv_files, route_csv_files, scan_csv_strings
 from certifeed.sources.files import landed_files, list_files, read_files
 from certifeed.sources.tables import read_table, working_copy
-from certifeed.workspace import materialize, materialize_counted, temporary_tables
+from certifeed.workspace import materialize, materialize_measured, temporary_tables
 
 # The landing table that holds each store table's export, already cut into lines.
 LINE_TABLES = {
@@ -90,48 +90,58 @@ def merge_lines(
     return sync_additive(stored, lines, BLOCK_KEY, order, last_id)
 
 
+def _changes(
+    table: str, stored: DataFrame, screened: DataFrame | None, order: Sequence[str], removed: DataFrame | None
+) -> DataFrame:
+    changes, survivors = [], stored
+    if removed is not None:
+        lost, survivors = split_by_existence(stored, removed, [NUMBER])
+        changes.append(lost.withColumn(ACTION, F.lit(DELETE)))
+    if screened is None:
+        return union_all([*changes, survivors.withColumn(ACTION, F.lit(KEEP))])
+    # New ids follow all stored ones, so that the id of a deleted row is not given out again.
+    last_id = greatest_id(stored) if table in (PARTNERS, BLOCKS) else None
+    accepted = screened.where("reason IS NULL").drop("reason")
+    return union_all([*changes, merge_lines(table, survivors, accepted, order, last_id)])
+
+
+def _stage_rejected(draft: Draft, table: str, screened: DataFrame | None) -> None:
+    if screened is None:
+        draft.drop(rejected_table(table))
+    else:
+        draft.replace(rejected_table(table), screened.where("reason IS NOT NULL"))
+
+
 def _stage_lines(
     draft: Draft, table: str, screened: DataFrame | None, order: Sequence[str], removed: DataFrame | None = None
 ) -> DataFrame:
     """Stage a table after the loss of the `removed` fiches and the merge of its lines; return the change set."""
+    changes, _ = concurrently(
+        draft.spark,
+        lambda: stage_changes(draft, table, _changes(table, draft.table(table), screened, order, removed)),
+        lambda: _stage_rejected(draft, table, screened),
+    )
+    return changes
+
 
-    def stage_merged() -> DataFrame:
-        stored = survivors = draft.table(table)
-        changes = []
-        if removed is not None:
-            lost, survivors = split_by_existence(stored, removed, [NUMBER])
-            changes.append(lost.withColumn(ACTION, F.lit(DELETE)))
-        if screened is None:
-            changes.append(survivors.withColumn(ACTION, F.lit(KEEP)))
-        else:
-            # New ids follow all stored ones, so that the id of a deleted row is not given out again.
-            last_id = greatest_id(stored) if table in (PARTNERS, BLOCKS) else None
-            changes.append(
-                merge_lines(table, survivors, screened.where("reason IS NULL").drop("reason"), order, last_id)
-            )
-        return stage_changes(draft, table, union_all(changes))
-
-    def stage_rejected() -> None:
-        if screened is None:
-            draft.drop(rejected_table(table))
-        else:
-            draft.replace(rejected_table(table), screened.where("reason IS NOT NULL"))
-
-    return concurrently(draft.spark, stage_merged, stage_rejected)[0]
-
-
-def _summary(draft: Draft, table: str, changes: DataFrame, lines_read: int) -> DataFrame:
-    events = [changes.select(ACTION)]
-    if rejected_table(table) in draft:
-        events.append(draft.table(rejected_table(table)).select(F.lit("reject").alias(ACTION)))
-    return union_all(events).selectExpr(
+def _sync_table(
+    draft: Draft, table: str, lines: DataFrame | None, order: Sequence[str], removed: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Screen and merge one table's lines, if it has any. Return its change set and a row that sums it up."""
+    screened, lines_read, lines_rejected = None, 0, 0
+    if lines is not None:
+        screened = screen_lines(table, lines, draft.table(FICHES))
+        screened, counted = materialize_measured(screened, read=F.count("*"), rejected=F.count("reason"))
+        lines_read, lines_rejected = counted["read"], counted["rejected"]
+    changes = _stage_lines(draft, table, screened, order, removed)
+    return changes, changes.selectExpr(
         f"'{table}' AS table_name",
         f"{lines_read}L AS lines_read",
-        f"count_if({ACTION} = 'reject') AS lines_rejected",
+        f"{lines_rejected}L AS lines_rejected",
         f"count_if({ACTION} = '{INSERT}') AS rows_inserted",
         f"count_if({ACTION} = '{UPDATE}') AS rows_updated",
         f"count_if({ACTION} = '{DELETE}') AS rows_deleted",
-        f"count_if({ACTION} IN ('{INSERT}', '{UPDATE}', '{KEEP}')) AS rows_after",
+        f"count_if({ACTION} != '{DELETE}') AS rows_after",
     )
 
 
@@ -143,22 +153,16 @@ def sync_lines(store: Store, lines: Mapping[str, DataFrame], order: Sequence[str
     spark, draft = store.spark, store.begin()
     ensure_tables(draft, DATA_TABLES)
     with temporary_tables(spark):
-        read = dict(zip(lines, concurrently(spark, *[partial(materialize_counted, rows) for rows in lines.values()])))
-        fiche_changes = _stage_lines(
-            draft, FICHES, screen_lines(FICHES, read[FICHES][0]) if FICHES in read else None, order
-        )
+        # The children's lines are parsed while the fiches, against which they are checked, are merged.
+        readers = {table: partial(materialize, rows) for table, rows in lines.items() if table != FICHES}
+        sync_fiches = partial(_sync_table, draft, FICHES, lines.get(FICHES), order)
+        (fiche_changes, fiche_summary), *read = concurrently(spark, sync_fiches, *readers.values())
+        parsed = dict(zip(readers, read))
         removed = fiche_changes.where(F.col(ACTION) == DELETE).select(NUMBER).dropna()
-
-        def stage_child(table: str) -> DataFrame:
-            screened = materialize(screen_lines(table, read[table][0], draft.table(FICHES))) if table in read else None
-            return _stage_lines(draft, table, screened, order, removed)
-
-        changes = [fiche_changes, *concurrently(spark, *[partial(stage_child, table) for table in CHILD_TABLES])]
+        syncs = [partial(_sync_table, draft, table, parsed.get(table), order, removed) for table in CHILD_TABLES]
+        summaries = [summary for _, summary in concurrently(spark, *syncs)]
     draft.publish()
-    counts = {table: count for table, (_, count) in read.items()}
-    return union_all(
-        _summary(draft, table, changed, counts.get(table, 0)) for table, changed in zip(DATA_TABLES, changes)
-    )
+    return union_all([fiche_summary, *summaries])
 
 
 def sync_landed_csv(store: Store, files: DataFrame) -> DataFrame:

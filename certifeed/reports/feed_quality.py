@@ -16,7 +16,7 @@ from certifeed.registry.schema import NUMBER
 from certifeed.sinks.outputs import write_output
 from certifeed.sources.feed import LOAD_ORDER, all_snapshots
 from certifeed.sources.tables import read_table
-from certifeed.workspace import materialize, temporary_tables
+from certifeed.workspace import materialize, new_folder, temporary_tables
 
 SUPERSEDED = "superseded"
 # A quantile's rank is off by at most the group's size divided by this.
@@ -103,8 +103,9 @@ def tag_census(records: DataFrame) -> DataFrame:
 
 def feed_lost_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the ill-formed, numberless and superseded records with their XML, and list them for the publisher."""
+    path = output or new_folder(spark, "quarantine")
     with temporary_tables(spark):
-        return write_output(lost_records(all_snapshots(spark, data_dir)), output).drop("xml")
+        return write_output(lost_records(all_snapshots(spark, data_dir)), path).drop("xml")
 
 
 def feed_tag_census(spark: SparkSession, data_dir: str) -> DataFrame:

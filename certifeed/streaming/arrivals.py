@@ -16,8 +16,8 @@ from certifeed.sinks.store import Draft, Store
 from certifeed.sources.catalog import listings, successful
 from certifeed.sources.documents import is_record, records_and_faults, scan_xml_archives
 from certifeed.sources.tables import new_store, stream_table
-from certifeed.streaming.sinks import KeyedTable, start_into_store
-from certifeed.workspace import materialize, new_folder
+from certifeed.streaming.sinks import KeyedTable, start_into_store, work_off
+from certifeed.workspace import materialize
 
 RAW_RECORDS, REFUSED_ARCHIVES, DOWNLOAD_QUEUE = "raw_records", "refused_archives", "download_queue"
 _APPENDED_COLUMNS = {
@@ -85,17 +85,11 @@ def start_resource_watch(
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack archives into a raw record table as they land, setting broken ones aside, and list the records."""
-    store = new_store(spark)
-    start_archive_ingest(
-        stream_table(spark, data_dir, "landed_files"), store, new_folder(spark, "checkpoint")
-    ).awaitTermination()
-    return store.table(RAW_RECORDS).drop("xml")
+    start = partial(start_archive_ingest, stream_table(spark, data_dir, "landed_files"))
+    return work_off(start, new_store(spark)).table(RAW_RECORDS).drop("xml")
 
 
 def stream_new_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the catalog polls, queue each resource for download once, and list when each was seen."""
-    store = new_store(spark)
-    start_resource_watch(
-        stream_table(spark, data_dir, "catalog_responses"), store, new_folder(spark, "checkpoint")
-    ).awaitTermination()
-    return RESOURCES.read(store.current())
+    start = partial(start_resource_watch, stream_table(spark, data_dir, "catalog_responses"))
+    return RESOURCES.read(work_off(start, new_store(spark)))

@@ -4,6 +4,8 @@ All three are streaming aggregations whose result doesn't depend on arrival orde
 combines its records before the shuffle, and the state holds one small row per key.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +18,7 @@ from certifeed.registry.schema import ACTIVE, FICHES, INACTIVE, NUMBER
 from certifeed.sinks.store import Draft, Store
 from certifeed.sources.feed import LOAD_ORDER
 from certifeed.sources.tables import new_store, read_table, stream_table
-from certifeed.streaming.sinks import KeyedTable, start_into_store
-from certifeed.workspace import new_folder
+from certifeed.streaming.sinks import KeyedTable, start_into_store, work_off
 
 LATEST_FICHES = KeyedTable(
     "latest_fiches",
@@ -101,26 +102,17 @@ def start_status_changes(
 
 def stream_fiche_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a table of each certification's latest title and status."""
-    store = new_store(spark)
-    start_fiche_upsert(
-        stream_table(spark, data_dir, "feed_records"), store, new_folder(spark, "checkpoint")
-    ).awaitTermination()
-    return LATEST_FICHES.read(store.current())
+    start = partial(start_fiche_upsert, stream_table(spark, data_dir, "feed_records"))
+    return LATEST_FICHES.read(work_off(start, new_store(spark)))
 
 
 def stream_hourly_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the arriving feed: records, rejects, late records and partners per hour and registry."""
-    store = new_store(spark)
-    start_hourly_volumes(
-        stream_table(spark, data_dir, "feed_records"), store, new_folder(spark, "checkpoint")
-    ).awaitTermination()
-    return HOURLY_VOLUMES.read(store.current())
+    start = partial(start_hourly_volumes, stream_table(spark, data_dir, "feed_records"))
+    return HOURLY_VOLUMES.read(work_off(start, new_store(spark)))
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and report the certifications that were withdrawn or reactivated."""
-    store, records = new_store(spark), stream_table(spark, data_dir, "feed_records")
-    start_status_changes(
-        records, read_table(spark, data_dir, FICHES), store, new_folder(spark, "checkpoint")
-    ).awaitTermination()
-    return STATUS_CHANGES.read(store.current())
+    records, fiches = stream_table(spark, data_dir, "feed_records"), read_table(spark, data_dir, FICHES)
+    return STATUS_CHANGES.read(work_off(partial(start_status_changes, records, fiches), new_store(spark)))

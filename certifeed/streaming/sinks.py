@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from certifeed.operators.columns import empty_table, union_all
 from certifeed.operators.dedupe import dedupe_last
 from certifeed.sinks.store import Draft, Store, Version
-from certifeed.workspace import temporary_tables
+from certifeed.workspace import new_folder, temporary_tables
 
 # A keyed table is rewritten as one part when this many have piled up.
 MAX_PARTS = 16
@@ -53,6 +53,12 @@ def start_into_store(
     )
 
 
+def work_off(start: Callable[[Store, str], StreamingQuery], store: Store) -> Version:
+    """Run a stream from its beginning, with a scratch checkpoint, until nothing is left; return the store's state."""
+    start(store, new_folder(store.spark, "checkpoint")).awaitTermination()
+    return store.current()
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A store table with one row per key, to which each batch adds only the rows that it changed."""

@@ -10,6 +10,7 @@ import logging
 import time
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from certifeed.registry.schema import FICHES
 from certifeed.sinks.store import Draft, Store
 from certifeed.sources.feed import LOAD_ORDER
 from certifeed.sources.tables import read_table, stream_table, working_copy
-from certifeed.streaming.sinks import start_into_store
-from certifeed.workspace import materialize, new_folder, temporary_tables
+from certifeed.streaming.sinks import start_into_store, work_off
+from certifeed.workspace import materialize, temporary_tables
 
 INBOX = "snapshot_inbox"
 SOURCE = "xml-stream"
@@ -54,6 +55,12 @@ def _stage_snapshot(store: Store, day: date, arrived: Row) -> Draft:
     return draft
 
 
+def _in_completion_order(manifests: DataFrame) -> list[tuple[date, int]]:
+    """List each snapshot's day and record count. The calendar bounds their number."""
+    timed = manifests.select(F.unix_micros("completed_at"), "snapshot_date", "record_count")
+    return [(day, count) for _, day, count in sorted(timed.collect())]
+
+
 def apply_complete_snapshots(store: Store, manifests: DataFrame) -> None:
     """Sync the waiting snapshots in the order of their completion, as far as their records have arrived.
 
@@ -63,33 +70,35 @@ def apply_complete_snapshots(store: Store, manifests: DataFrame) -> None:
     version = store.current()
     if INBOX not in version:
         return
-    totals = total_by(
-        version.table(INBOX), "snapshot_date", deliveries=F.count("*"), unique=F.count_distinct("record_id")
-    )
-    inbox = {row.snapshot_date: row for row in totals.collect()}
+    arrivals = {"deliveries": F.count("*"), "unique": F.count_distinct("record_id")}
+    inbox = {row.snapshot_date: row for row in total_by(version.table(INBOX), "snapshot_date", **arrivals).collect()}
     applied, settled = version.marks.get(_APPLIED, ""), version.marks.get(_SETTLED, [])
-    for manifest in sorted(
-        manifests.withColumn("at", F.unix_micros("completed_at")).collect(), key=lambda row: (row.at, row.snapshot_date)
-    ):
-        day, arrived = manifest.snapshot_date, inbox.get(manifest.snapshot_date)
+    for day, record_count in _in_completion_order(manifests):
         if str(day) in settled:
             continue
-        too_late = str(day) < applied
-        if not too_late and (arrived.unique if arrived else 0) < manifest.record_count:
+        arrived, too_late = inbox.get(day), str(day) < applied
+        if not too_late and (arrived.unique if arrived else 0) < record_count:
             break
         if too_late or not (arrived and arrived.fiches):
-            logging.getLogger(__name__).warning(
-                "snapshot %s skipped: %s", day, "too late" if too_late else "no loadable record"
-            )
+            reason = "a later one is already applied" if too_late else "it has no loadable record"
+            logging.getLogger(__name__).warning("snapshot %s is skipped: %s", day, reason)
             draft = store.begin()
         else:
             draft, applied = _stage_snapshot(store, day, arrived), str(day)
         settled = [*settled, str(day)]
         draft.publish(**{_APPLIED: applied, _SETTLED: settled})
-    if all(str(day) in settled for day in inbox):
-        draft = store.begin()
+    waiting = [day for day in inbox if str(day) not in settled]
+    if not waiting or len(waiting) < len(inbox):
+        _shrink_inbox(store, waiting)
+
+
+def _shrink_inbox(store: Store, waiting: list[date]) -> None:
+    draft = store.begin()
+    if waiting:
+        draft.replace(INBOX, draft.table(INBOX).where(F.col("snapshot_date").isin(waiting)))
+    else:
         draft.drop(INBOX)
-        draft.publish()
+    draft.publish()
 
 
 def start_snapshot_sync(
@@ -114,7 +123,6 @@ def start_snapshot_sync(
 
 def stream_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the store snapshot by snapshot, and list the fiches with their last snapshot."""
-    store, manifests = working_copy(spark, data_dir), snapshot_manifests(read_table(spark, data_dir, "feed_records"))
-    records = stream_table(spark, data_dir, "feed_records")
-    start_snapshot_sync(records, lambda: manifests, store, new_folder(spark, "checkpoint")).awaitTermination()
-    return overview(store.current(), "last_snapshot")
+    manifests = partial(snapshot_manifests, read_table(spark, data_dir, "feed_records"))
+    start = partial(start_snapshot_sync, stream_table(spark, data_dir, "feed_records"), manifests)
+    return overview(work_off(start, working_copy(spark, data_dir)), "last_snapshot")

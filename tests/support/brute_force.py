@@ -243,9 +243,8 @@ def enrich_fiche_details(data):
 @expected
 def enrich_match_report(data):
     known = {row.numero_fiche for row in data.fiches}
-    for name, rows in grouped(
-        [row for row in data.newest if row.registry == "RNCP"], lambda row: row.file_name
-    ).items():
+    records = [row for row in data.newest if row.registry == "RNCP"]
+    for name, rows in grouped(records, lambda row: row.file_name).items():
         numbers = [row.node.raw("NUMERO_FICHE") for row in rows]
         found, skipped = sum(number in known for number in numbers), numbers.count(None)
         yield name, len(rows), found, len(rows) - found - skipped, skipped
@@ -618,9 +617,8 @@ def stream_fiche_upsert(data):
 
 @expected
 def stream_hourly_volumes(data):
-    for key, rows in grouped(
-        data.feed, lambda row: (row.received_at.replace(minute=0, second=0, microsecond=0), row.registry)
-    ).items():
+    hours = grouped(data.feed, lambda row: (row.received_at.replace(minute=0, second=0, microsecond=0), row.registry))
+    for key, rows in hours.items():
         late = sum(row.received_at.date() > row.snapshot_date for row in rows)
         yield *key, len(rows), len(rows) - len(loadable(rows)), late, child_sizes(loadable(rows))[1]
 

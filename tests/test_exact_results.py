@@ -9,7 +9,7 @@ import pytest
 
 from certifeed.directory import available_queries, equivalent_sql
 from tests.support.brute_force import EXPECTED
-from tests.support.compare import assert_rows, treated_as_large
+from tests.support.compare import assert_rows, settings, treated_as_large
 from tests.support.plain_reading import open_folder
 
 QUERIES, SQL = available_queries(), equivalent_sql()
@@ -23,10 +23,13 @@ def results(request, spark):
     """
     data_dir = request.getfixturevalue(f"{request.param}_dir")
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    with treated_as_large(spark) if request.param == "awkward" else nullcontext(), ThreadPoolExecutor(6) as pool:
-        outcomes = {
-            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in selected
-        }
+    conditions = {"sample": settings(spark, {"spark.sql.caseSensitive": "true"}), "awkward": treated_as_large(spark)}
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with conditions.get(request.param, nullcontext()), ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(run, name) for name in selected}
     return data_dir, outcomes
 
 

@@ -112,7 +112,7 @@ def test_rates_beat_the_training_mean_without_seeing_held_out_rates(spark, large
         fiches.withColumn("statistiques", F.when(may_train(), F.col("statistiques")).otherwise(falsified))
     )
     assert {row[:2]: row[3] for row in rows_of(misled)} == pytest.approx(
-        {row[:2]: row[3] for row in rows_of(estimates)}, abs=1e-3
+        {row[:2]: row[3] for row in rows_of(estimates)}, abs=1e-6
     )
 
 

@@ -16,9 +16,8 @@ def target_of(spark, rows):
 
 
 def source_of(spark, rows):
-    return spark.createDataFrame(
-        [(line, *row) for line, row in enumerate(rows)], "line int, key int, value string"
-    ).coalesce(2)
+    numbered = [(line, *row) for line, row in enumerate(rows)]
+    return spark.createDataFrame(numbered, "line int, key int, value string").coalesce(2)
 
 
 @pytest.fixture

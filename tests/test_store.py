@@ -85,9 +85,8 @@ def test_truncation_keeps_types_and_is_all_or_nothing(spark, awkward_dir):
 def test_a_store_can_be_read_as_a_data_folder(spark, store, awkward_dir):
     maintenance.set_up(store, existing_tables(spark, awkward_dir))
     assert read_table(spark, store.root, "fiches").columns == SCHEMAS["fiches"].names
-    assert working_copy(spark, store.root).table("partenaires").count() == read_table(
-        spark, awkward_dir, "partenaires"
-    ).count()
+    copied = working_copy(spark, store.root).table("partenaires")
+    assert copied.count() == read_table(spark, awkward_dir, "partenaires").count()
 
 
 def test_clustered_files_cover_separate_ranges_and_share_a_hot_key(spark, as_if_large):
