@@ -26,6 +26,14 @@ from certifeed.workspace import temporary_tables
 
 Options = argparse.Namespace
 
+_KEYED_TABLES = (
+    records.LATEST_FICHES,
+    records.HOURLY_VOLUMES,
+    records.OBSERVATIONS,
+    records.STATUS_CHANGES,
+    arrivals.RESOURCES,
+)
+
 
 def _catalog_and_landing(spark: SparkSession, options: Options) -> tuple[DataFrame, DataFrame]:
     is_json = options.catalog.endswith(".json")
@@ -102,6 +110,16 @@ def _status(spark: SparkSession, options: Options) -> DataFrame:
     return maintenance.table_status(version, list(dict.fromkeys([*STORE_TABLES, *version.names()])))
 
 
+def _show(spark: SparkSession, options: Options) -> DataFrame:
+    """Show one table of a store, as it is now or was in an earlier version."""
+    store = Store(spark, options.store)
+    version = store.version(options.version) if options.version else store.current()
+    if options.table not in version:
+        sys.exit(f"version {version.number} has no table {options.table}, only: {', '.join(version.names())}")
+    keyed = {table.name: table for table in _KEYED_TABLES}
+    return keyed[options.table].read(version) if options.table in keyed else version.table(options.table)
+
+
 def _children(spark: SparkSession, options: Options) -> DataFrame:
     """Show the certifiers, partners and skill blocks of some fiches."""
     return lookups.children_of(Store(spark, options.store).current(), options.numbers)
@@ -160,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         "data_dir": {"help": "folder of <table>.parquet tables"},
         "files": {"nargs": "+", "help": "files, in load order"},
         "url": {"help": "JDBC url"},
+        "table": {"help": "a name shown by the status command"},
         "names": {"nargs": "+", "metavar": "table"},
         "numbers": {"nargs": "+", "metavar": "number"},
         "prefix": {"help": "first digits of the SIRET"},
@@ -172,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
         "--source": {"default": DEFAULT_SOURCE, "help": "label for the run log"},
         "--large": {"action": "store_true", "help": "stream the files, as those over 2 GiB require"},
         "--day": {"type": date.fromisoformat, "help": "YYYY-MM-DD; by default the day of the last catalog response"},
+        "--version": {"type": int, "help": "number of the version; by default the newest"},
         "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
         "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
         "--output": {"help": "write the whole result to this new Parquet folder instead of showing its beginning"},
@@ -187,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
         "enrich-day": (_enrich_day, "store --catalog --landing --day"),
         "follow": (_follow, "stream store data_dir --checkpoint --every"),
         "status": (_status, "store --output"),
+        "show": (_show, "store table --version --output"),
         "children": (_children, "store numbers --output"),
         "partners": (_partners, "store prefix --output"),
         "truncate": (_truncate, "store names"),

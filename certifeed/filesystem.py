@@ -1,5 +1,9 @@
 """Small metadata operations on any file system that Spark can read."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -42,14 +46,12 @@ class Location:
         return not target.exists() and self._fs.rename(self._path, target._path)
 
 
-class ScratchFolder(Location):
-    """A folder that this object creates, and that it may therefore remove again."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        if self.exists():
-            raise FileExistsError(path)
-        self._fs.mkdirs(self._path)
-
-    def discard(self) -> None:
-        self._fs.delete(self._path, True)
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name inside `parent`, and remove that folder, and only that, after the block."""
+    folder = Location(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+    folder._fs.mkdirs(folder._path)
+    try:
+        yield folder.qualified()
+    finally:
+        folder._fs.delete(folder._path, True)

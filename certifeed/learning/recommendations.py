@@ -38,9 +38,9 @@ def _group_scores(pairs: DataFrame) -> DataFrame:
     delivered = skew_join(pairs, signatures, ["siret"]).select(NUMBER, F.posexplode("hashes").alias(*_GROUP))
     favourites = top_per_key(delivered.groupBy(*_GROUP, NUMBER).count(), _GROUP, [F.desc("count"), NUMBER], FAVOURITES)
     sizes = members.groupBy(*_GROUP).agg(F.count("*").alias("size")).where("size > 1")
-    model = materialize(
-        favourites.join(sizes, _GROUP).selectExpr(*_GROUP, NUMBER, f"count * 1000000 DIV (size + {SMOOTHING}) AS share")
-    )
+    # Shares are whole millionths, so that they add up alike in any order.
+    share = f"count * 1000000 DIV (size + {SMOOTHING}) AS share"
+    model = materialize(favourites.join(sizes, _GROUP).selectExpr(*_GROUP, NUMBER, share))
     scores = skew_join(members, model, _GROUP).groupBy(*_PAIR).agg(F.sum("share").alias("score"))
     return scores.join(pairs, _PAIR, "left_anti")
 
@@ -52,6 +52,7 @@ def most_popular(pairs: DataFrame, count: int) -> DataFrame:
     """
     ranking = assign_surrogate_id(pairs.groupBy(NUMBER).count(), [F.desc("count"), NUMBER], "rank").drop("count")
     needs = pairs.groupBy("siret").agg((F.count("*") + count).alias("depth"))
+    # The ranks are listed block by block, so that no single list grows with k.
     blocks = needs.selectExpr("*", f"explode(sequence(1, depth, {_RANK_BLOCK})) AS start")
     wanted = blocks.selectExpr("siret", f"explode(sequence(start, least(start + {_RANK_BLOCK} - 1, depth))) AS rank")
     eligible = skew_join(wanted, ranking, ["rank"]).join(pairs, _PAIR, "left_anti")
@@ -70,27 +71,19 @@ def recommend(partners: DataFrame, count: int = 5) -> tuple[DataFrame, Evaluatio
     scores, popular = concurrently(
         partners.sparkSession, lambda: _group_scores(training), lambda: most_popular(training, count)
     )
-    # A score is positive, so the negated places of the popular ones rank behind every score.
-    offers = (
-        union_all([scores, popular.selectExpr(*_PAIR, "-place AS score")])
-        .groupBy(*_PAIR)
-        .agg(F.max("score").alias("score"))
-    )
-    chosen = materialize(
-        top_per_key(offers, ["siret"], [F.desc("score"), NUMBER], count).select("siret", "place", NUMBER)
-    )
+    # No score is negative, so the negated places of the popular ones rank behind every score.
+    candidates = union_all([scores, popular.selectExpr(*_PAIR, "-place AS score")])
+    offers = candidates.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+    best = top_per_key(offers, ["siret"], [F.desc("score"), NUMBER], count)
+    chosen = materialize(best.select("siret", "place", NUMBER))
 
     outcomes = (
         pairs.where(is_held_out)
         .join(chosen.withColumnRenamed("place", "by_model"), _PAIR, "left")
         .join(popular.withColumnRenamed("place", "by_baseline"), _PAIR, "left")
     )
-    return (
-        chosen,
-        Evaluation(
-            "recommended pairs", *outcomes.selectExpr("count(*)", "count(by_model)", "count(by_baseline)").first()
-        ),
-    )
+    hits = outcomes.selectExpr("count(*)", "count(by_model)", "count(by_baseline)").first()
+    return chosen, Evaluation("recommended pairs", *hits)
 
 
 def recommend_fiches_to_partners(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -18,6 +18,7 @@ from certifeed.workspace import materialize, materialize_counted, materialize_me
 # Contraction goes on until at most this many edges are left, a few megabytes, which one task then joins up.
 RESIDUAL_EDGES = 100_000
 
+# A route this long only goes in circles. Dropping it keeps the doubling of its length from overflowing.
 _MAX_HOPS = 2**31 - 1
 
 
@@ -59,10 +60,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, levels, remaining = materialize(_undirected(edges)), [], None
     while remaining is None or remaining > RESIDUAL_EDGES:
-        levels.append(materialize(_choose_leaders(edges, seed=len(levels))))
-        edges, remaining = materialize_counted(
-            _undirected(_follow(_follow(edges, "src", levels[-1]), "dst", levels[-1]))
-        )
+        leaders = materialize(_choose_leaders(edges, seed=len(levels)))
+        levels.append(leaders)
+        edges, remaining = materialize_counted(_undirected(_follow(_follow(edges, "src", leaders), "dst", leaders)))
     if remaining:
         levels.append(materialize(edges.coalesce(1).mapInArrow(_join_up, levels[-1].schema)))
     labels = levels.pop()
@@ -96,36 +96,45 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return union_all(found)
 
 
+def _shortest_routes(routes: DataFrame) -> DataFrame:
+    """Keep each node's best route to any target, and its shortest open route to each other node.
+
+    Of two equal routes the older is kept, so a route that is still `fresh` is an improvement.
+    """
+    competing = routes.groupBy("src", "arrives", F.expr("if(arrives, NULL, dst) AS via"))
+    return competing.agg(F.expr("min(struct(hops, dst, fresh)) AS best")).select("src", "arrives", "best.*")
+
+
+def _extended_routes(routes: DataFrame) -> DataFrame:
+    """Prolong each open route by the best route of the node that it leads to.
+
+    The open route itself ends if that node has no way on, jumps over it if it has just one, and else stays.
+    """
+    nodes = routes.groupBy("src").agg(
+        F.expr("min(struct(hops, dst)) FILTER (WHERE arrives) AS best"),
+        F.expr("min(struct(hops, dst)) FILTER (WHERE NOT arrives) AS way_on"),
+        F.expr("count_if(NOT arrives) AS ways_on"),
+    )
+    onward = """inline(array(
+        struct(best.dst AS dst, hops + best.hops AS hops, true AS arrives),
+        CASE WHEN ways_on = 1 THEN struct(way_on.dst AS dst, hops + way_on.hops AS hops, false AS arrives)
+             WHEN ways_on > 1 THEN struct(dst, hops, false AS arrives) END))"""
+    reached = skew_join(routes.where("NOT arrives"), nodes.withColumnRenamed("src", "dst"), ["dst"])
+    return reached.selectExpr("src", onward, "true AS fresh").where(f"src != dst AND hops <= {_MAX_HOPS}")
+
+
 def nearest_targets(edges: DataFrame) -> DataFrame:
     """Give each `src` from which a target can be reached the nearest `target`, the smallest on a tie, and its `hops`.
 
     The boolean `arrives` marks the edges that end at a target. No edge may start at one.
 
-    Each node keeps its best route to a target and its open routes to other nodes. A pass offers it
-    the best routes of those nodes, and jumps over any of them that has just one way on.
+    This is Bellman-Ford with pointer jumping. It ends with the first pass that improves no node's best route.
     """
     routes = edges.where("src != dst").selectExpr("src", "dst", "1L AS hops", "arrives", "true AS fresh")
+    progress = {"improved": F.expr("count_if(arrives AND fresh)"), "open": F.expr("count_if(NOT arrives)")}
     while True:
-        routes, measured = materialize_measured(
-            routes.groupBy("src", "arrives", F.expr("if(arrives, NULL, dst) AS via"))
-            .agg(F.expr("min(struct(hops, dst, fresh)) AS best"))
-            .select("src", "arrives", "best.*"),
-            improved=F.expr("count_if(arrives AND fresh)"),
-            open=F.expr("count_if(NOT arrives)"),
-        )
+        routes, measured = materialize_measured(_shortest_routes(routes), **progress)
         arrived = routes.where("arrives")
         if not (measured["improved"] and measured["open"]):
             return arrived.selectExpr("src", "dst AS target", "int(hops) AS hops")
-        nodes = routes.groupBy(F.col("src").alias("dst")).agg(
-            F.expr("min(struct(hops, dst)) FILTER (WHERE arrives) AS best"),
-            F.expr("min(struct(hops, dst)) FILTER (WHERE NOT arrives) AS way_on"),
-            F.expr("count_if(NOT arrives) AS ways_on"),
-        )
-        steps = """inline(array(
-            struct(best.dst AS dst, hops + best.hops AS hops, true AS arrives),
-            CASE WHEN ways_on = 1 THEN struct(way_on.dst AS dst, hops + way_on.hops AS hops, false AS arrives)
-                 WHEN ways_on > 1 THEN struct(dst, hops, false AS arrives) END))"""
-        offered = skew_join(routes.where("NOT arrives"), nodes, ["dst"]).selectExpr("src", steps, "true AS fresh")
-        routes = offered.where(f"src != dst AND hops <= {_MAX_HOPS}").unionByName(
-            arrived.withColumn("fresh", F.lit(False))
-        )
+        routes = _extended_routes(routes).unionByName(arrived.withColumn("fresh", F.lit(False)))

@@ -89,10 +89,11 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     )
 
     # `rest` counts a set's members from this one on: the most it can share if this is the first it shares.
-    smaller = ranked.where(_reaches(threshold, "rest", "2 * size")).toDF("member", "small", "small_size", "small_rest")
-    larger = ranked.where(_reaches(threshold, "rest", "size + rest")).toDF(
-        "member", "large", "large_size", "large_rest"
-    )
+    # At best the smaller set of a pair meets one of its own size, and the larger meets one of just that rest.
+    smaller = ranked.where(_reaches(threshold, shared="rest", total="2 * size"))
+    larger = ranked.where(_reaches(threshold, shared="rest", total="size + rest"))
+    smaller = smaller.toDF("member", "small", "small_size", "small_rest")
+    larger = larger.toDF("member", "large", "large_size", "large_rest")
     candidates = materialize(
         skew_join_both(smaller, larger, ["member"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")

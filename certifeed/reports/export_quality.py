@@ -97,10 +97,9 @@ def approx_heavy_partner_keys(spark: SparkSession, data_dir: str, share: float =
     lines = read_table(spark, data_dir, "csv_partenaires").select(*columns)
     sketches = lines.freqItems(columns, share / 2).toDF(*columns).unpivot([], columns, "column_name", "values")
     candidates = sketches.select("column_name", F.explode("values").alias("key_value"))
-    cells = lines.unpivot([], columns, "column_name", "key_value").join(
-        F.broadcast(candidates), candidates.columns, "left_semi"
-    )
-    counted = cells.groupBy(*candidates.columns).agg(F.count("*").alias("line_estimate"))
+    cells = lines.unpivot([], columns, "column_name", "key_value")
+    nominated = cells.join(F.broadcast(candidates), candidates.columns, "left_semi")
+    counted = nominated.groupBy(*candidates.columns).agg(F.count("*").alias("line_estimate"))
     return counted.where(F.col("line_estimate") >= math.ceil(share * lines.count()))
 
 

@@ -67,17 +67,20 @@ def _last_states(records: DataFrame, state: Column) -> DataFrame:
     return records.groupBy(NUMBER, "step").agg(F.max_by(state, F.struct(*LOAD_ORDER)).alias("state"))
 
 
+def _comparable(name: str) -> Column:
+    """Shorten a column that is only compared: a long text travels as its digest."""
+    if name not in DETAIL_COLUMNS:
+        return F.col(name)
+    return F.expr(f"if(octet_length({name}) < 64, {name}, sha2({name}, 256)) AS {name}")
+
+
 def snapshot_fiche_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn successive full snapshots into a feed of added, removed and changed certifications."""
     feed, calendar = _stepped_feed(spark, data_dir)
     compared = sorted(set(TEXT_COLUMNS) - {NUMBER})
-    # Long texts are only compared, so their digests travel instead.
-    values = [
-        f"if(octet_length({name}) < 64, {name}, sha2({name}, 256)) AS {name}" if name in DETAIL_COLUMNS else name
-        for name in compared
-    ]
-    states = _with_neighbours(_last_states(numbered_records(feed, *compared), F.expr(f"struct({', '.join(values)})")))
+    states = _with_neighbours(_last_states(numbered_records(feed, *compared), F.struct(*map(_comparable, compared))))
     differing = ", ".join(f"if(state.{name} <=> before.{name}, NULL, '{name}')" for name in compared)
+    # Each listing gives up to two events: how it differs from the step before, and a removal at the step after.
     events = f"""stack(2,
         step, CASE WHEN before IS NULL AND step > 1 THEN 'added' WHEN before != state THEN 'changed' END,
               if(before IS NULL, NULL, concat_ws(',', {differing})),
@@ -95,9 +98,8 @@ def fiche_version_history(spark: SparkSession, data_dir: str, output: str | None
     feed, calendar = _stepped_feed(spark, data_dir)
     state = F.struct("intitule", F.col(LEVEL).alias("niveau"), "actif")
     states = _with_neighbours(_last_states(numbered_records(feed, "intitule", LEVEL, "actif"), state))
-    version_no = F.count_if(~F.col("before").eqNullSafe(F.col("state"))).over(
-        Window.partitionBy(NUMBER).orderBy("step")
-    )
+    begins_version = ~F.col("before").eqNullSafe(F.col("state"))
+    version_no = F.count_if(begins_version).over(Window.partitionBy(NUMBER).orderBy("step"))
     versions = (
         states.withColumn("version_no", version_no.cast("int"))
         .groupBy(NUMBER, "version_no", "state")
@@ -118,6 +120,7 @@ def partner_churn(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(NUMBER, "siret")
         .agg(F.collect_set("step").alias("steps"))
     )
+    # A SIRET matters at each step that lists it, and at the step after.
     touched = presence.selectExpr("*", "explode(array_union(steps, transform(steps, step -> step + 1))) AS step")
     moves = touched.selectExpr(
         NUMBER,
@@ -153,8 +156,7 @@ def stale_fiches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored certifications that have left the feed, and the children that the next sync takes from them."""
     fiches, *children = read_tables(spark, data_dir, *DATA_TABLES)
     newest = max(snapshot_dates(spark, data_dir), default=None)
-    sightings = (
-        numbered_records(all_snapshots(spark, data_dir)).groupBy(NUMBER).agg(F.max("snapshot_date").alias("last_seen"))
-    )
+    records = numbered_records(all_snapshots(spark, data_dir))
+    sightings = records.groupBy(NUMBER).agg(F.max("snapshot_date").alias("last_seen"))
     dated = fiches.select(NUMBER, "intitule", "actif").join(sightings, NUMBER, "left")
     return with_child_counts(dated.where(F.col("last_seen").isNull() | (F.col("last_seen") < F.lit(newest))), *children)

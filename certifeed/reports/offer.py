@@ -26,9 +26,8 @@ def expiring_certifications(
     active = fiches.where(is_active()).select(
         NUMBER, parse_dmy(F.col("date_fin_enregistrement")).alias("end_date"), "correspondances"
     )
-    expiring = active.withColumn("days_left", F.datediff("end_date", F.lit(report_day))).where(
-        F.col("days_left") <= horizon_days
-    )
+    days_left = F.datediff("end_date", F.lit(report_day))
+    expiring = active.withColumn("days_left", days_left).where(days_left <= horizon_days)
     links = expiring.select(NUMBER, F.explode("correspondances").alias("linked"))
     linked_ends = skew_join(links, active.selectExpr(f"{NUMBER} AS linked", "end_date AS linked_end"), ["linked"])
     return (

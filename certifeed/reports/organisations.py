@@ -12,6 +12,7 @@ from certifeed.operators.similarity import similar_texts
 from certifeed.operators.skew import skew_join, skew_join_both
 from certifeed.registry.relations import establishments, is_active
 from certifeed.registry.schema import CERTIFIERS, FICHES, NUMBER, PARTNERS
+from certifeed.session import concurrently
 from certifeed.sources.tables import read_table, read_tables
 from certifeed.workspace import materialize
 
@@ -62,20 +63,14 @@ def organisation_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def certifier_partner_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map which partners deliver each certifier's active certifications, and what share of its offer they carry."""
     certifiers, partners, fiches = read_tables(spark, data_dir, CERTIFIERS, PARTNERS, FICHES)
-    certified = (
-        establishments(certifiers, "siret_certificateur").distinct().withColumnRenamed("siret", "certifier_siret")
-    )
+    certified = establishments(certifiers, "siret_certificateur").distinct().toDF(NUMBER, "certifier_siret")
+    delivered = establishments(partners, "siret_partenaire").distinct().toDF(NUMBER, "partner_siret")
     offers = skew_join(certified, fiches.where(is_active()).select(NUMBER), [NUMBER], "left_semi")
     # The size of each offer joins in before the partners multiply the rows.
-    sized = skew_join(
-        offers, offers.groupBy("certifier_siret").agg(F.count("*").alias("offer_size")), ["certifier_siret"]
-    )
-    delivered = establishments(partners, "siret_partenaire").distinct().withColumnRenamed("siret", "partner_siret")
-    shared = (
-        skew_join_both(delivered, materialize(sized), [NUMBER])
-        .groupBy("certifier_siret", "partner_siret", "offer_size")
-        .count()
-    )
+    sizes = offers.groupBy("certifier_siret").agg(F.count("*").alias("offer_size"))
+    sized = skew_join(offers, sizes, ["certifier_siret"])
+    pairs = skew_join_both(*concurrently(spark, lambda: materialize(delivered), lambda: materialize(sized)), [NUMBER])
+    shared = pairs.groupBy("certifier_siret", "partner_siret", "offer_size").count()
     return shared.selectExpr(
         "certifier_siret", "partner_siret", "count AS shared_fiches", "count / offer_size AS offer_share"
     )
@@ -110,9 +105,9 @@ def partner_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame
     The graph's nodes are the distinct SIRETs and names, not the rows, so a name on a third of all
     rows is still one node.
     """
-    rows = _identifiers(read_table(spark, data_dir, PARTNERS)).selectExpr(
-        "id", "'#' || siret AS src", "'@' || name AS dst"
-    )
+    identifiers = materialize(_identifiers(read_table(spark, data_dir, PARTNERS)))
+    # The marks keep a SIRET, a name and a lone row's id from ever being the same node.
+    rows = identifiers.selectExpr("id", "'#' || siret AS src", "'@' || name AS dst")
     nodes = rows.selectExpr("id", "src AS siret", "coalesce(src, dst, string(id)) AS node")
     placed = skew_join(nodes, connected_components(rows.select("src", "dst")), ["node"], "left")
     members = materialize(placed.selectExpr("id", "siret", "coalesce(component, node) AS component"))
@@ -130,9 +125,6 @@ def partner_siret_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     lacking = named.where("siret IS NULL").selectExpr("id", "name AS left_text")
     known = named.where("siret IS NOT NULL").selectExpr("siret", "name AS right_text").distinct()
     alike = materialize(similar_texts(lacking.select("left_text"), known.select("right_text"), SIMILAR_NAMES))
-    best = (
-        skew_join_both(known, alike, ["right_text"])
-        .groupBy("left_text", "siret")
-        .agg(F.max("similarity").alias("similarity"))
-    )
+    matches = skew_join_both(known, alike, ["right_text"])
+    best = materialize(matches.groupBy("left_text", "siret").agg(F.max("similarity").alias("similarity")))
     return skew_join_both(lacking, best, ["left_text"]).select("id", "siret", "similarity")

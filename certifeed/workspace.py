@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from certifeed.filesystem import ScratchFolder
+from certifeed.filesystem import scratch_folder
 from certifeed.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,23 +33,28 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def working_folder(spark: SparkSession) -> str:
+    """Return the part of the shared folder in which this application currently keeps scratch data."""
+    return _temporary_folder.get() or f"{shared_folder(spark)}/certifeed-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the shared folder."""
-    parent = _temporary_folder.get() or f"{shared_folder(spark)}/certifeed-{spark.sparkContext.applicationId}"
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    """Return an unused path for scratch data."""
+    return f"{working_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Keep all scratch data that the block writes in a new folder, and remove that folder afterwards."""
-    path = new_folder(spark, "temporary")
-    folder = ScratchFolder(spark, path)
-    token = _temporary_folder.set(path)
-    try:
-        yield
-    finally:
-        _temporary_folder.reset(token)
-        folder.discard()
+    """Keep all scratch data that the block writes in a new folder, and remove that folder afterwards.
+
+    For data that must outlast the block, take a `new_folder` before it.
+    """
+    with scratch_folder(spark, working_folder(spark)) as folder:
+        token = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ def test_from_a_saved_catalog_to_published_tables(run, store, awkward_dir, tmp_p
     assert "partenaires_by_siret" in capsys.readouterr().out
     assert run("truncate", store.root, "partenaires") == run("compact", store.root, "sync_status") == 0
     assert store.table("partenaires_by_siret").isEmpty()
+    assert run("show", store.root, "partenaires", "--version", 1, "--output", tmp_path / "before") == 0
+    assert store.spark.read.parquet(str(tmp_path / "before")).count() == len(data.partenaires)
 
 
 def test_a_refused_sync_exits_with_an_error(run, store, tmp_path, capsys):

@@ -1,5 +1,6 @@
 """Every query with one right answer, against its SQL or a brute-force version, on ordinary, awkward and empty data."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from pathlib import Path
@@ -9,11 +10,14 @@ import pytest
 
 from certifeed.directory import available_queries, equivalent_sql
 from tests.support.brute_force import EXPECTED
-from tests.support.compare import assert_rows, settings, treated_as_large
+from tests.support.compare import assert_rows, executed_plan, settings, treated_as_large
 from tests.support.plain_reading import open_folder
 
 QUERIES, SQL = available_queries(), equivalent_sql()
 
+# Joins of all rows with all rows, Python called row by row, and windows without partitions.
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\(\w+#\w+ (?:ASC|DESC)"
+
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def results(request, spark):
@@ -26,7 +30,9 @@ def results(request, spark):
     conditions = {"sample": settings(spark, {"spark.sql.caseSensitive": "true"}), "awkward": treated_as_large(spark)}
 
     def run(name: str):
-        return QUERIES[name](spark, data_dir).toArrow()
+        result = QUERIES[name](spark, data_dir)
+        assert not re.findall(UNSCALABLE, executed_plan(result))
+        return result.toArrow()
 
     with conditions.get(request.param, nullcontext()), ThreadPoolExecutor(6) as pool:
         outcomes = {name: pool.submit(run, name) for name in selected}
