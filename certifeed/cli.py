@@ -142,8 +142,8 @@ def _compact(spark: SparkSession, options: Options) -> None:
 
 
 def _unused(spark: SparkSession, options: Options) -> None:
-    """List the run folders that a store's current version no longer needs."""
-    for folder in Store(spark, options.store).unused_runs():
+    """List the folders that a store's newest versions no longer need."""
+    for folder in Store(spark, options.store).unused_folders(options.keep):
         print(folder)
 
 
@@ -192,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         "--large": {"action": "store_true", "help": "stream the files, as those over 2 GiB require"},
         "--day": {"type": date.fromisoformat, "help": "YYYY-MM-DD; by default the day of the last catalog response"},
         "--version": {"type": int, "help": "number of the version; by default the newest"},
+        "--keep": {"type": int, "default": 2, "help": "how many versions must stay readable"},
         "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
         "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
         "--output": {"help": "write the whole result to this new Parquet folder instead of showing its beginning"},
@@ -212,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
         "partners": (_partners, "store prefix --output"),
         "truncate": (_truncate, "store names"),
         "compact": (_compact, "store names"),
-        "unused": (_unused, "store"),
+        "unused": (_unused, "store --keep"),
         "query": (_query, "query data_dir --set --output"),
     }
     parser = argparse.ArgumentParser(prog="certifeed", description=__doc__)

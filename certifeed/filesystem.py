@@ -21,6 +21,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def file_size(self) -> int | None:
+        """Return the length in bytes, or None for a folder or a missing file."""
+        return self._fs.getFileStatus(self._path).getLen() if self._fs.isFile(self._path) else None
+
     def children(self) -> list[str]:
         """Return the sorted names inside a folder; a missing folder has none."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path)) if self.exists() else []

@@ -62,6 +62,7 @@ def _ends_with_its_root(xml: Column, root: str) -> Column:
     closing = f"</{root}>"
     before_closing = F.octet_length(F.substring_index(xml, closing[:-1], 1))
     plainly_so = xml.startswith(f"<{root}>") & (before_closing + len(closing) == F.octet_length(xml))
+    # Any other text is read again inside a wrapper, where it must be one element and no text.
     wrapped = F.concat(F.lit("<whole.record>"), F.regexp_replace(xml, _PROLOG, ""), F.lit("</whole.record>"))
     parts = F.from_xml(wrapped, f"xs_any array<string>, _VALUE array<string>, {_CORRUPT} string", _OPTIONS)
     return plainly_so | F.exists(

@@ -6,7 +6,7 @@
 A run stages its tables in a folder of its own and publishes them by adding one version file.
 Readers go through the newest version, so they see neither a half-written table nor a mix of two
 runs. Whatever a stopped run staged is named by no version: the next run's fresh staging takes its
-place. The store deletes nothing; `Store.unused_runs` lists what an operator may remove.
+place. The store deletes nothing; `Store.unused_folders` lists what an operator may remove.
 """
 
 import json
@@ -102,17 +102,26 @@ class Draft(Version):
         self.replace(name, union_all([empty_table(self.spark, self.schema(name)), rows]) if name in self else rows)
         self._register(name, [*earlier, *self.paths(name)], self.schema(name))
 
+    def _write_split(self, folder: str, rows: DataFrame, column: str, cluster_by: Sequence[str] = ()) -> dict[str, str]:
+        """Write one subfolder per value of a column of plain names, and return the path for each name."""
+        path = f"{self._folder}/{folder}"
+        write_clustered(rows, path, cluster_by, split_by=[column])
+        parts = [part for part in Location(self.spark, path).children() if part.startswith(f"{column}=")]
+        return {part.partition("=")[2]: f"{path}/{part}" for part in parts}
+
+    def append_routed(self, rows: DataFrame, column: str) -> None:
+        """Append each row to the existing table that its `column` names, all in one write."""
+        for name, path in self._write_split("routed", rows, column).items():
+            self._register(name, [*self.paths(name), path], self.schema(name))
+
     def apply(self, name: str, changes: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
         """Stage the table that a change set leaves behind, and return the change set as written.
 
         One write serves both: each action gets a subfolder, and the table is all but the deleted one.
         """
-        path = f"{self._folder}/{name}"
-        write_clustered(changes, path, cluster_by, split_by=[ACTION])
-        folders = [folder for folder in Location(self.spark, path).children() if folder.startswith(f"{ACTION}=")]
-        surviving = [f"{path}/{folder}" for folder in folders if folder != f"{ACTION}={DELETE}"]
-        self._register(name, surviving, self.schema(name))
-        return self.spark.read.schema(changes.schema).parquet(path)
+        parts = self._write_split(name, changes, ACTION, cluster_by)
+        self._register(name, [path for action, path in parts.items() if action != DELETE], self.schema(name))
+        return self.spark.read.schema(changes.schema).parquet(f"{self._folder}/{name}")
 
     def drop(self, name: str) -> None:
         """Leave the table out of the next version. Its files stay for the readers of earlier ones."""
@@ -157,13 +166,18 @@ class Store:
     def begin(self) -> Draft:
         return Draft(self.root, self.current())
 
-    def unused_runs(self) -> list[str]:
-        """List the folders of stopped or outdated runs, from which the current version reads nothing.
+    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+        """List the table folders that none of the newest `kept_versions` reads: outdated ones, and leftovers.
 
-        A run that could still publish is not listed.
+        What a run that could still publish has staged is not listed.
         """
-        current = self.current()
-        used = [path for name in current.names() for path in current.paths(name)]
+        if kept_versions < 1:
+            raise ValueError("at least the current version must be kept")
+        newest = self.current().number
+        kept = map(self.version, range(max(newest - kept_versions, 0) + 1, newest + 1))
+        paths = {path for version in kept for name in version.names() for path in version.paths(name)}
+        used = paths | {path.rpartition("/")[0] for path in paths}
         runs = Location(self.spark, f"{self.root}/runs").children()
-        over = [f"{self.root}/runs/{run}" for run in runs if int(run.partition("-")[0]) <= current.number]
-        return [folder for folder in over if not any(path.startswith(f"{folder}/") for path in used)]
+        ended = [f"{self.root}/runs/{run}" for run in runs if int(run.partition("-")[0]) <= newest]
+        folders = [f"{run}/{table}" for run in ended for table in Location(self.spark, run).children()]
+        return [folder for folder in folders if folder not in used]

@@ -21,22 +21,34 @@ def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_files")
 
 
+def _described(spark: SparkSession, paths: Sequence[str]) -> pa.Table:
+    """Check that each path is one file that Spark will read. Anything else would pass for an empty file."""
+    files = []
+    for file_id, path in enumerate(paths, start=1):
+        location = Location(spark, path)
+        files.append({"file_id": file_id, "path": location.qualified(), "size": location.file_size()})
+        if files[-1]["size"] is None:
+            raise FileNotFoundError(f"{path} is not a file")
+        if files[-1]["path"].rpartition("/")[2].startswith(("_", ".")):
+            raise ValueError(f"Spark skips {path}, as its name starts with '_' or '.'")
+    return pa.Table.from_pylist(files)
+
+
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Number the named files in the order given, as `file_id` and `path`."""
-    qualified = pa.array([Location(spark, path).qualified() for path in paths], pa.string())
-    return spark.createDataFrame(
-        pa.table({"file_id": pa.array(range(1, len(paths) + 1), pa.int64()), "path": qualified})
-    )
+    return spark.createDataFrame(_described(spark, paths)).drop("size")
 
 
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read the named files, of up to 2 GiB each, numbered in the order given. A missing file is an error."""
-    listed = list_files(spark, paths)
-    contents = spark.read.format("binaryFile").load(sorted({Location(spark, path).qualified() for path in paths}))
-    # Spark's reader passes over empty files, but a job must learn that they arrived empty.
-    empty = listed.join(contents, "path", "left_anti").withColumn("content", F.lit(b""))
+    """Read the named files, of up to 2 GiB each, numbered in the order given."""
+    described = _described(spark, paths)
+    listed = spark.createDataFrame(described)
+    contents = spark.read.format("binaryFile").load(described["path"].unique().to_pylist()).select("path", "content")
     # The list is no larger than the arguments it was made from.
-    return contents.join(F.broadcast(listed), "path").select("file_id", "path", "content").unionByName(empty)
+    filled = contents.join(F.broadcast(listed.where("size > 0")), "path")
+    # Spark's reader passes over empty files, but a job must learn that they arrived empty.
+    empty = listed.where("size = 0").withColumn("content", F.lit(b""))
+    return filled.unionByName(empty).select("file_id", "path", "content")
 
 
 def folder_of(path: Column | str) -> Column:

@@ -11,13 +11,11 @@ from certifeed.operators.columns import explode_entries
 from certifeed.registry.fields import stored
 from certifeed.registry.records import read_fields
 from certifeed.registry.schema import NUMBER
-from certifeed.session import concurrently
 from certifeed.sinks.store import Draft, Store
 from certifeed.sources.catalog import listings, successful
 from certifeed.sources.documents import is_record, records_and_faults, scan_xml_archives
 from certifeed.sources.tables import new_store, stream_table
 from certifeed.streaming.sinks import KeyedTable, start_into_store, work_off
-from certifeed.workspace import materialize
 
 RAW_RECORDS, REFUSED_ARCHIVES, DOWNLOAD_QUEUE = "raw_records", "refused_archives", "download_queue"
 _APPENDED_COLUMNS = {
@@ -41,15 +39,10 @@ def start_archive_ingest(files: DataFrame, store: Store, checkpoint: str, every:
     """Append the records of each landed archive to `RAW_RECORDS`, or the archive to `REFUSED_ARCHIVES`."""
 
     def stage(draft: Draft, archives: DataFrame) -> None:
-        cut = records_and_faults(scan_xml_archives(archives))
-        rows = materialize(read_fields(cut, stored(NUMBER, "intitule")).withColumnRenamed("status", "reason"))
-        concurrently(
-            store.spark,
-            partial(draft.append, RAW_RECORDS, rows.where(is_record()).select(draft.schema(RAW_RECORDS).names)),
-            partial(
-                draft.append, REFUSED_ARCHIVES, rows.where(~is_record()).select(draft.schema(REFUSED_ARCHIVES).names)
-            ),
-        )
+        rows = read_fields(records_and_faults(scan_xml_archives(archives)), stored(NUMBER, "intitule"))
+        table = F.when(is_record(), RAW_RECORDS).otherwise(REFUSED_ARCHIVES)
+        columns = dict.fromkeys([*draft.schema(RAW_RECORDS).names, *draft.schema(REFUSED_ARCHIVES).names])
+        draft.append_routed(rows.withColumnRenamed("status", "reason").select(*columns, table.alias("table")), "table")
 
     _ensure(store, RAW_RECORDS, REFUSED_ARCHIVES)
     archives = files.where(F.col("path").endswith(".zip")).select("file_id", "url", "path", "content")

@@ -1,4 +1,5 @@
 import json
+import random
 import sys
 from datetime import UTC, date, datetime
 
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from certifeed.functions import dates, lists, siret, text, xml
 from tests.support.compare import rows_of, settings
+from tests.support.plain_reading import Node
 
 
 def evaluate(spark, function, inputs, kind="string") -> list:
@@ -138,3 +140,33 @@ def test_records_are_parsed_strictly_in_any_session(spark, case_sensitive):
         parsed = records.withColumn("root", xml.parse_record(F.col("xml"), "F", schema, case_sensitive))
         found = parsed.select("xml", F.col("root").isNotNull(), xml.raw_value(F.col("root.A"))).collect()
     assert {row[0]: row[1:] for row in found} == RECORDS
+
+
+def random_element(draw: random.Random, name: str, depth: int) -> str:
+    def node() -> str:
+        if depth and draw.random() < 0.6:
+            return random_element(draw, draw.choice(["A", "A", "L", "E", "E", "U", "F", "a"]), depth - 1)
+        return draw.choice(["x", " ", "\n", "&lt;", "<!--<A>-->", "<?p ?>", "<![CDATA[]]>", "<![CDATA[<E>]]>"])
+
+    opening, content = name + draw.choice(["", "", ' A="1"']), "".join(node() for _ in range(draw.randint(0, 4)))
+    return f"<{opening}>{content}</{name}>" if content or draw.random() < 0.5 else f"<{opening}/>"
+
+
+def test_random_and_damaged_records_are_read_as_the_standard_library_reads_them(spark):
+    draw = random.Random(11)
+    whole = [random_element(draw, "F", 3) for _ in range(3000)]
+    cuts = [draw.randrange(len(record)) for record in whole]
+    records = whole + [text[:cut] + draw.choice(["", "<", "/"]) + text[cut + 1 :] for text, cut in zip(whole, cuts)]
+    schema = xml.group("A", L=xml.group(E=xml.group("A"))).elementType
+    parsed = spark.createDataFrame([(record,) for record in records], "xml string").select(
+        "xml", xml.parse_record(F.col("xml"), "F", schema).alias("root")
+    )
+    entries = F.transform(xml.child(F.col("root.L"), "E"), lambda entry: xml.raw_value(entry["A"]))
+    for text, well_formed, value, values in rows_of(
+        parsed.select("xml", F.col("root").isNotNull(), xml.raw_value(F.col("root.A")), entries)
+    ):
+        root = Node.parse(text)
+        assert well_formed == bool(root), text
+        for parent, found in zip([root, *root.at("L").every("E")], [value, *(values or [])], strict=True):
+            # The text of a value that has child elements is left open.
+            assert parent.at("A").every("*") or found == parent.raw("A"), text

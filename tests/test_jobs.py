@@ -147,7 +147,7 @@ def test_a_failure_before_publishing_leaves_the_store_as_it_was(loaded, files, m
     assert [loaded.table(name).count() for name in ("fiches", "partenaires", "sync_status")] == [2, 2, 1]
     xml_sync.sync_xml(loaded, later)
     assert [loaded.table(name).count() for name in ("fiches", "partenaires", "sync_status")] == [3, 5, 2]
-    assert len(loaded.unused_runs()) == 1
+    assert len({Path(folder).parent for folder in loaded.unused_folders(kept_versions=2)}) == 1
 
 
 def test_splitting_a_file_among_tasks_changes_nothing(spark, store, files, tmp_path, as_if_large):
@@ -216,6 +216,13 @@ def test_csv_files_reconcile_all_tables(loaded, files, sync):
     assert_rows(version.table("rejected_fiches").select("numero_fiche", "reason"), [("RS8", "no_id")])
 
 
+@pytest.mark.parametrize("name", ["Standard*.csv", "_Standard.csv", "no_Standard.csv"])
+def test_a_path_that_spark_would_not_read_as_one_file_is_an_error(store, files, tmp_path, name):
+    files({"Standard.csv": b"Id_Fiche\n1\n", "_Standard.csv": b"Id_Fiche\n1\n"})
+    with pytest.raises((FileNotFoundError, ValueError)):
+        csv_sync.sync_csv(store, [str(tmp_path / name)])
+
+
 def test_without_a_file_of_fiches_none_is_deleted(loaded, files):
     csv_sync.sync_csv(loaded, files({"Certificateurs.csv": b"Numero_Fiche\nRS2\n"}))
     assert loaded.table("fiches").count() == 2

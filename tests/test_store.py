@@ -48,9 +48,18 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
 def test_leftovers_are_listed_once_a_later_run_has_replaced_them(spark, store):
     stopped = store.begin()
     stopped.replace("one", spark.range(9))
-    assert store.unused_runs() == []
+    assert store.unused_folders() == []
     publish(store, one=spark.range(1))
-    assert [f"{folder}/one" for folder in store.unused_runs()] == stopped.paths("one")
+    assert store.unused_folders() == stopped.paths("one")
+
+
+def test_an_outdated_table_is_listed_although_its_run_is_still_in_use(spark, store):
+    first = publish(store, replaced=spark.range(1), kept=spark.range(1))
+    draft = store.begin()
+    draft.apply("replaced", spark.sql("SELECT 1L AS id, 'insert' AS action"))
+    draft.publish()
+    assert store.unused_folders() == first.paths("replaced")
+    assert store.unused_folders(kept_versions=2) == []
 
 
 def test_appends_may_add_and_widen_columns_and_leave_earlier_files_alone(spark, store):
