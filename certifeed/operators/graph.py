@@ -29,10 +29,16 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.expr(f"min(least({', '.join(bids)})).leader AS leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders; a node without one stays."""
-    joined = skew_join(rows, leaders.toDF(column, "_leader"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
+def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns by their leaders; a node without one stays.
+
+    They are replaced only after the last join. Until then the rows differ, and a hub's can be salted.
+    """
+    joined = rows
+    for column in columns:
+        joined = skew_join(joined, leaders.toDF(column, f"_{column}_leader"), [column], "left")
+    led = {column: F.coalesce(f"_{column}_leader", column) for column in columns}
+    return joined.withColumns(led).select(*rows.columns)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -62,12 +68,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining is None or remaining > RESIDUAL_EDGES:
         leaders = materialize(_choose_leaders(edges, seed=len(levels)))
         levels.append(leaders)
-        edges, remaining = materialize_counted(_undirected(_follow(_follow(edges, "src", leaders), "dst", leaders)))
+        edges, remaining = materialize_counted(_undirected(_follow(edges, leaders, "src", "dst")))
     if remaining:
         levels.append(materialize(edges.coalesce(1).mapInArrow(_join_up, levels[-1].schema)))
     labels = levels.pop()
     while levels:
-        labels = materialize(_follow(levels.pop(), "leader", labels))
+        labels = materialize(_follow(levels.pop(), labels, "leader"))
     return labels.toDF("node", "component")
 
 

@@ -82,6 +82,8 @@ def skew_join(
     If `few` is small, Spark broadcasts it and skew is harmless. Otherwise the hot keys of `many` are
     counted first: their rows are salted, and only their matches in `few` are copied to each salt.
     Adaptive execution alone would not do, as it splits no join whose other side is an aggregate.
+
+    Identical rows get the same salt, so merge copies first or keep a column that tells them apart.
     """
     if _will_be_broadcast(few):
         return join_on(many, few, keys, how, null_safe)
