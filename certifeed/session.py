@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.caseSensitive": "true",
     # Cells hold whole records and archives, so the default of 4,096 rows makes huge batches.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # One sync generates more than the default 100 classes, so a stream would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
