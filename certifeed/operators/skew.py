@@ -28,7 +28,8 @@ def fills_all_cores(scan: DataFrame, share: float = 1) -> bool:
 
 
 def over_all_cores(table: DataFrame, key: str) -> DataFrame:
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, key)
+    # By the bare key, Spark would take this for a repeat of an earlier shuffle on that key and drop it.
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, F.xxhash64(key))
 
 
 def spread(scan: DataFrame, key: str, share: float = 1) -> DataFrame:
