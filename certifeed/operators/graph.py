@@ -4,19 +4,15 @@ None of these limits the length of a path, and on a chain all take a logarithmic
 Every pass ends in a written table, so plans stay short and a lost executor costs at most one pass.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certifeed.operators.columns import union_all
 from certifeed.operators.skew import skew_join, skew_join_both
-from certifeed.workspace import materialize, materialize_counted, materialize_measured
+from certifeed.workspace import materialize, materialize_counted, materialize_measured, passes, tidily
 
-# Contraction goes on until at most this many edges are left, a few megabytes, which one task then joins up.
-RESIDUAL_EDGES = 100_000
+# Under unchanged priorities a star collapses in two passes, but a chain shrinks fast only under fresh ones.
+_PASSES_PER_SEED = 3
 
 # A route this long only goes in circles. Dropping it keeps the doubling of its length from overflowing.
 _MAX_HOPS = 2**31 - 1
@@ -45,35 +41,25 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
-def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give every node of a small edge list one leader per component."""
-    edges = pa.Table.from_batches(list(batches))
-    ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
-    src, dst = ends.indices.to_numpy().reshape(2, -1)
-    leader = np.arange(len(ends.dictionary))
-    while (leader[src] != leader[dst]).any():
-        np.minimum.at(leader, np.maximum(leader[src], leader[dst]), np.minimum(leader[src], leader[dst]))
-        while (leader != leader[leader]).any():
-            leader = leader[leader]
-    yield pa.record_batch([ends.dictionary, ends.dictionary.take(leader)], ["node", "leader"])
-
-
+@tidily
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that has an edge with its `component`: one of that component's nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass merges every node
-    into a neighbour and so shrinks any graph by a constant factor, on average.
+    into a neighbour, until no edge is left. Fresh priorities shrink any graph by a constant factor, on average.
     """
-    edges, levels, remaining = materialize(_undirected(edges)), [], None
-    while remaining is None or remaining > RESIDUAL_EDGES:
-        leaders = materialize(_choose_leaders(edges, seed=len(levels)))
-        levels.append(leaders)
-        edges, remaining = materialize_counted(_undirected(_follow(edges, leaders, "src", "dst")))
-    if remaining:
-        levels.append(materialize(edges.coalesce(1).mapInArrow(_join_up, levels[-1].schema)))
+    levels, remaining = [], None
+    with passes(edges.sparkSession) as next_pass:
+        with next_pass():
+            edges = materialize(_undirected(edges))
+        while remaining != 0:
+            levels.append(materialize(_choose_leaders(edges, seed=len(levels) // _PASSES_PER_SEED)))
+            with next_pass():
+                edges, remaining = materialize_counted(_undirected(_follow(edges, levels[-1], "src", "dst")))
     labels = levels.pop()
     while levels:
-        labels = materialize(_follow(levels.pop(), labels, "leader"))
+        labels = _follow(levels.pop(), labels, "leader")
+        labels = materialize(labels) if levels else labels
     return labels.toDF("node", "component")
 
 
@@ -138,9 +124,12 @@ def nearest_targets(edges: DataFrame) -> DataFrame:
     """
     routes = edges.where("src != dst").selectExpr("src", "dst", "1L AS hops", "arrives", "true AS fresh")
     progress = {"improved": F.expr("count_if(arrives AND fresh)"), "open": F.expr("count_if(NOT arrives)")}
-    while True:
-        routes, measured = materialize_measured(_shortest_routes(routes), **progress)
-        arrived = routes.where("arrives")
-        if not (measured["improved"] and measured["open"]):
-            return arrived.selectExpr("src", "dst AS target", "int(hops) AS hops")
-        routes = _extended_routes(routes).unionByName(arrived.withColumn("fresh", F.lit(False)))
+    with passes(edges.sparkSession) as next_pass:
+        with next_pass():
+            routes, measured = materialize_measured(_shortest_routes(routes), **progress)
+        while measured["improved"] and measured["open"]:
+            with next_pass():
+                arrived = routes.where("arrives").withColumn("fresh", F.lit(False))
+                competing = _extended_routes(routes).unionByName(arrived)
+                routes, measured = materialize_measured(_shortest_routes(competing), **progress)
+        return materialize(routes.where("arrives").selectExpr("src", "dst AS target", "int(hops) AS hops"))

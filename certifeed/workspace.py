@@ -4,11 +4,14 @@ A result that several steps read is written once and read back. Unlike a cache,
 the loss of executors, lets each reader prune columns and tells the optimizer its true size.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,13 +26,18 @@ _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """Return the folder named by `spark.checkpoint.dir`. Only a local session may leave it unset.
+
+    Such a session gets a new temporary folder, which is removed when the program ends.
+    """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="certifeed-"))
+    own_folder = tempfile.mkdtemp(prefix="certifeed-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(own_folder)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -43,27 +51,59 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{working_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _working_in(folder: str) -> Iterator[None]:
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Keep all scratch data that the block writes in a new folder, and remove that folder afterwards.
 
     For data that must outlast the block, take a `new_folder` before it.
     """
-    with scratch_folder(spark, working_folder(spark)) as folder:
-        token = _temporary_folder.set(folder)
-        try:
-            yield
-        finally:
-            _temporary_folder.reset(token)
+    with scratch_folder(spark, working_folder(spark)) as folder, _working_in(folder):
+        yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and return them as a table without lineage."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
+@contextmanager
+def passes(spark: SparkSession) -> Iterator[Callable[[], AbstractContextManager]]:
+    """Provide a context for each pass of an iteration. A pass's scratch data goes when the next pass ends."""
+    with ExitStack() as latest:
+
+        @contextmanager
+        def next_pass() -> Iterator[None]:
+            with latest.pop_all(), _working_in(latest.enter_context(scratch_folder(spark, working_folder(spark)))):
+                yield
+
+        yield next_pass
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     # Dictionaries cost more to build than they save on a table that is read a few times.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and return them as a table without lineage."""
+    return _written(rows, new_folder(rows.sparkSession, "table"))
+
+
+def tidily(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator materialize its result and remove all other scratch data that it wrote."""
+
+    @wraps(operator)
+    def tidy(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        path = new_folder(rows.sparkSession, "table")
+        with temporary_tables(rows.sparkSession):
+            return _written(operator(rows, *arguments, **options), path)
+
+    return tidy
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from certifeed.operators import graph, skew
+from certifeed.operators import skew
 
 
 def _comparable(cell):
@@ -56,5 +56,5 @@ def treated_as_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, changed), patch.object(skew, "HOT_KEY_ROWS", 5), patch.object(graph, "RESIDUAL_EDGES", 10):
+    with settings(spark, changed), patch.object(skew, "HOT_KEY_ROWS", 5):
         yield
