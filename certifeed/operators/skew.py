@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from certifeed.workspace import materialize
+
 # A join key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = 20_000
-# At most this many keys are split. Any further key holds less than 1/256 of the rows.
-MAX_HOT_KEYS = 256
+
+_SCAN_NODES = {"LogicalRelation", "LocalRelation", "Project", "Filter", "Union"}
 
 
 def _estimated_bytes(table: DataFrame) -> int:
@@ -40,29 +44,47 @@ def spread(scan: DataFrame, key: str, share: float = 1) -> DataFrame:
     return scan if fills_all_cores(scan, share) else over_all_cores(scan, key)
 
 
-def _shuffle_tasks(table: DataFrame) -> int:
+def shuffle_tasks(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hottest(loads: DataFrame) -> list[Row]:
-    """Collect the keys whose `rows` are too many for one task, with the number of `pieces` to cut them into."""
-    pieces = F.least(F.ceil(F.col("rows") / HOT_KEY_ROWS), F.lit(_shuffle_tasks(loads)))
+def _rereadable(table: DataFrame) -> DataFrame:
+    """Materialize a table that is more than a scan, so that counting its keys doesn't compute it twice."""
+    nodes = [table._jdf.queryExecution().optimizedPlan()]
+    for node in nodes:
+        if node.nodeName() not in _SCAN_NODES:
+            return materialize(table)
+        nodes.extend(node.children().apply(place) for place in range(node.children().size()))
+    return table
+
+
+def _hottest(loads: DataFrame) -> pa.Table:
+    """Collect the keys whose `rows` are too many for one task, with the number of `pieces` to cut them into.
+
+    Only as many keys as there are tasks can each exceed a task's share of the rows, so none of those is missed.
+    """
+    tasks = shuffle_tasks(loads)
+    pieces = F.least(F.ceil(F.col("rows") / HOT_KEY_ROWS), F.lit(tasks))
     hot = loads.where(F.col("rows") > HOT_KEY_ROWS).withColumn("pieces", pieces)
-    return hot.orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
+    return hot.orderBy(F.desc("rows")).limit(tasks).toArrow()
 
 
 def _salt(
-    split: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Sequence[Row], name: str
+    split: DataFrame, copied: DataFrame, keys: Sequence[str], hot: pa.Table, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Send each hot row of `split` to one piece of its key, and each hot row of `copied` to all of them.
 
     The piece is a hash of the row, so a retried task sends every row to the same place.
     """
-    lookup = F.expr("map({})".format(", ".join(f"{row.key}L, {row.pieces}L" for row in hot)))
-    pieces = F.coalesce(F.try_element_at(lookup, F.xxhash64(*keys)), F.lit(1))
+
+    def with_pieces(side: DataFrame) -> DataFrame:
+        lookup = side.sparkSession.createDataFrame(hot.select(["key", "pieces"])).toDF("_hot_key", "_pieces")
+        return side.join(F.broadcast(lookup), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+
+    pieces = F.coalesce("_pieces", F.lit(1))
     return (
-        split.withColumn(name, F.pmod(F.xxhash64(*split.columns), pieces)),
-        copied.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
+        with_pieces(split).select(*split.columns, F.pmod(F.xxhash64(*split.columns), pieces).alias(name)),
+        with_pieces(copied).select(*copied.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias(name)),
     )
 
 
@@ -88,6 +110,7 @@ def skew_join(
     """
     if _will_be_broadcast(few):
         return join_on(many, few, keys, how, null_safe)
+    many = _rereadable(many)
     hot = _hottest(many.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("rows")))
     if not hot:
         return join_on(many, few, keys, how, null_safe)
@@ -100,18 +123,18 @@ def skew_join_both(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     Here a key is hot by the rows it yields, the product of its two counts. That may be large even
     if both tables are small, so it is always checked. Each hot key is split on its larger side.
     """
-    key = F.xxhash64(*keys).alias("key")
+    left, right, key = _rereadable(left), _rereadable(right), F.xxhash64(*keys).alias("key")
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     counts = sides.groupBy("key").agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
     hot = _hottest(counts.selectExpr("key", "double(lefts) * rights AS rows", "lefts >= rights AS split_left"))
     salts = []
-    if on_left := [row for row in hot if row.split_left]:
+    if on_left := hot.filter(pc.field("split_left")):
         salts.append("_left_salt")
         left, right = _salt(left, right, keys, on_left, salts[-1])
-    if on_right := [row for row in hot if not row.split_left]:
+    if on_right := hot.filter(~pc.field("split_left")):
         salts.append("_right_salt")
         right, left = _salt(right, left, keys, on_right, salts[-1])
     if salts:
         # Spark sizes tasks by their input, and would merge the pieces again.
-        left, right = (side.repartition(_shuffle_tasks(side), *keys, *salts) for side in (left, right))
+        left, right = (side.repartition(shuffle_tasks(side), *keys, *salts) for side in (left, right))
     return left.join(right, [*keys, *salts]).drop(*salts)
