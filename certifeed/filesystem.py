@@ -1,9 +1,12 @@
 """Small metadata operations on any file system that Spark can read."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -50,12 +53,27 @@ class Location:
         return not target.exists() and self._fs.rename(self._path, target._path)
 
 
+class OwnFolder(Location):
+    """A folder under a random name that this object chose. No other kind of location can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a random name inside `parent`, and remove that folder, and only that, after the block."""
-    folder = Location(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+    folder = OwnFolder(spark, parent, "temporary")
     folder._fs.mkdirs(folder._path)
     try:
         yield folder.qualified()
     finally:
-        folder._fs.delete(folder._path, True)
+        folder.remove()
+
+
+def locate_in_task(qualified_path: str) -> tuple[FileSystem, str]:
+    """Return the PyArrow file system and path by which a Python task reaches a location."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", qualified_path), safe=":/@"))

@@ -83,15 +83,15 @@ def passes(spark: SparkSession) -> Iterator[Callable[[], AbstractContextManager]
         yield next_pass
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
     # Dictionaries cost more to build than they save on a table that is read a few times.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and return them as a table without lineage."""
-    return _written(rows, new_folder(rows.sparkSession, "table"))
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    """Compute `rows` now and return them as a table without lineage, with a subfolder per value of `split_by`."""
+    return _written(rows, new_folder(rows.sparkSession, "table"), split_by)
 
 
 def tidily(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -118,3 +118,20 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize `rows` and count them during the same pass."""
     table, measured = materialize_measured(rows, count=F.count("*"))
     return table, measured["count"]
+
+
+@contextmanager
+def bucketed_table(spark: SparkSession, *keys: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Provide a function that adds rows to a scratch table and returns it, ready to join on `keys` unshuffled."""
+    name, buckets = f"certifeed_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with scratch_folder(spark, working_folder(spark)) as folder:
+
+        def add(rows: DataFrame) -> DataFrame:
+            writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+            writer.saveAsTable(name, format="parquet", mode="append", path=folder)
+            return spark.table(name)
+
+        try:
+            yield add
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")

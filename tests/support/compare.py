@@ -3,8 +3,10 @@
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -33,6 +35,13 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable) -> None:
     )
 
 
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
+        return connection.sql(statement).to_arrow_table()
+
+
 def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

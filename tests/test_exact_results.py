@@ -3,14 +3,12 @@
 import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
-from pathlib import Path
 
-import duckdb
 import pytest
 
 from certifeed.directory import available_queries, equivalent_sql
 from tests.support.brute_force import EXPECTED
-from tests.support.compare import assert_rows, executed_plan, settings, treated_as_large
+from tests.support.compare import assert_rows, executed_plan, run_sql, settings, treated_as_large
 from tests.support.plain_reading import open_folder
 
 QUERIES, SQL = available_queries(), equivalent_sql()
@@ -39,13 +37,6 @@ def results(request, spark):
     return data_dir, outcomes
 
 
-def run_sql(statement: str, data_dir: str):
-    with duckdb.connect() as connection:
-        for table in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(table)).create_view(table.stem)
-        return connection.sql(statement).to_arrow_table()
-
-
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_equals_its_sql(results, name):
     data_dir, outcomes = results
