@@ -17,7 +17,7 @@ from certifeed.llm.packing import cut_pieces, place_pieces
 from certifeed.llm.pii import pseudonymise
 from certifeed.llm.sharding import assign_shards
 from certifeed.llm.token_counts import count_tokens
-from certifeed.llm.token_records import read_index, read_records, write_records
+from certifeed.llm.token_records import read_records, write_records
 from certifeed.llm.top_k import quantized, top_k
 from certifeed.llm.toxicity import toxicity_score, train_classifier
 from certifeed.operators.skew import spread
@@ -67,7 +67,7 @@ def exported_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids as record files in the shared folder, and describe each document as read back."""
     folder = new_folder(spark, "records")
     write_records(_texts(spark, data_dir), folder, TOKENIZER, end_id=2)
-    records = read_records(read_index(spark, folder))
+    records = read_records(spark, folder)
     return records.selectExpr("doc_id", "start", "octet_length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 

@@ -13,21 +13,18 @@ Every task attempt writes under a name of its own, and Spark commits the manifes
 lost executor left behind are therefore never read. Tasks open the folder through PyArrow.
 """
 
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import chain, pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certifeed.filesystem import Location
+from certifeed.filesystem import Location, locate_in_task
 from certifeed.llm.batches import offsets_of, spans, text_slices
 from certifeed.llm.corpus import one_per_id, texts_of
 from certifeed.llm.tokenizing import SLICE_BYTES, Encoder, Tokens, shared_encoder
@@ -39,7 +36,8 @@ INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("size", "<i8"), (
 _LONG_BYTES, _CHECKSUM_BYTES = 8, 4
 # The offset that the Snappy framing format and TFRecord files add to their rotated checksums.
 _MASK_DELTA = 0xA282EAD8
-_READ_BYTES = 4 << 20
+_READ_BYTES = 2 << 20
+_RECORD = "doc_id long, start long, ids binary"
 
 
 class CorruptRecord(ValueError):
@@ -68,15 +66,11 @@ def unframe(framed: bytes) -> bytes:
     return payload
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
-
-
 def _write_files(slices: Iterator[pa.RecordBatch], folder: str, encoder: Encoder, end_id: int) -> dict:
     """Write one pair of files and return its row of the manifest."""
     name = f"tokens-{TaskContext.get().partitionId():05}-{uuid.uuid4().hex}"
     id_bytes = 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4
-    files, path = _locate(folder)
+    files, path = locate_in_task(folder)
     files.create_dir(path)
     n_records = n_tokens = 0
     with (
@@ -115,32 +109,32 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     manifest.write.parquet(f"{folder}/manifest")
 
 
-def _index_entries(listed: dict, folder: str) -> Iterator[pa.RecordBatch]:
-    files, path = _locate(f"{folder}/{listed['name']}.index")
-    with files.open_input_file(path) as index:
-        if index.size() != listed["n_records"] * INDEX_ENTRY.itemsize:
-            raise CorruptRecord(f"{path} doesn't have the {listed['n_records']} entries that the manifest lists")
-        while data := index.read(INDEX_ENTRY.itemsize << 14):
-            entries = np.frombuffer(data, INDEX_ENTRY)
-            columns = {name: entries[name] for name in INDEX_ENTRY.names}
-            columns["start"] = entries["start"] + listed["end"] - listed["n_tokens"]
-            columns["file"] = pa.repeat(f"{folder}/{listed['name']}.records", len(entries))
-            columns["id_bytes"] = pa.repeat(listed["id_bytes"], len(entries))
-            yield pa.record_batch(columns)
+def _listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each task one row of the manifest, with the `stem` of its paths and the ids up to its `end`."""
+    folder = Location(spark, folder).qualified()
+    manifest = spark.read.parquet(f"{folder}/manifest").withColumn("stem", F.concat(F.lit(f"{folder}/"), "name"))
+    return running_total(manifest, ["last_id"], "n_tokens", "end").repartition(max(manifest.count(), 1))
 
 
-def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """List a data set's records: `doc_id`, the ids before it in the whole set (`start`), and where it lies."""
-    folder = Location(spark, folder).qualified()
+def _index_batches(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for listed in (row for batch in listings for row in batch.to_pylist()):
+        files, path = locate_in_task(f"{listed['stem']}.index")
+        with files.open_input_file(path) as index:
+            if index.size() != listed["n_records"] * INDEX_ENTRY.itemsize:
+                raise CorruptRecord(f"{path} doesn't have the {listed['n_records']} entries that the manifest lists")
+            while data := index.read(INDEX_ENTRY.itemsize << 14):
+                entries = np.frombuffer(data, INDEX_ENTRY)
+                columns = {name: entries[name] for name in INDEX_ENTRY.names}
+                columns["start"] = entries["start"] + listed["end"] - listed["n_tokens"]
+                columns["file"] = pa.repeat(f"{listed['stem']}.records", len(entries))
+                columns["id_bytes"] = pa.repeat(listed["id_bytes"], len(entries))
+                yield pa.record_batch(columns)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for listed in batch.to_pylist():
-                yield from _index_entries(listed, folder)
 
-    manifest = spark.read.parquet(f"{folder}/manifest")
-    one_per_task = running_total(manifest, ["last_id"], "n_tokens", "end").repartition(max(manifest.count(), 1))
-    return one_per_task.mapInArrow(read, "doc_id long, offset long, size long, start long, file string, id_bytes long")
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """List a data set's records: `doc_id`, the ids before it in the whole set (`start`), and where it lies."""
+    schema = "doc_id long, offset long, size long, start long, file string, id_bytes long"
+    return _listed_files(spark, folder).mapInArrow(_index_batches, schema)
 
 
 def _fetch(entries: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -149,7 +143,7 @@ def _fetch(entries: pa.RecordBatch) -> Iterator[np.ndarray]:
     doc_ids, offsets, sizes = (entries[name].to_numpy() for name in ("doc_id", "offset", "size"))
     jumps = np.flatnonzero((uris[1:] != uris[:-1]) | (offsets[1:] != (offsets + sizes)[:-1])) + 1
     for first, end in pairwise([0, *jumps.tolist(), len(entries)]):
-        files, path = _locate(uris[first])
+        files, path = locate_in_task(uris[first])
         with files.open_input_file(path) as records:
             data = records.read_at(sizes[first:end].sum(), offsets[first])
         id_type = f"<u{entries['id_bytes'][first].as_py()}"
@@ -160,23 +154,28 @@ def _fetch(entries: pa.RecordBatch) -> Iterator[np.ndarray]:
             yield np.frombuffer(payload, id_type, offset=_LONG_BYTES)
 
 
-def read_records(entries: DataFrame) -> DataFrame:
-    """Fetch `doc_id`, `start` and `ids` for rows of `read_index`, filtered or shuffled at will, in their order.
+def _record_batches(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in entries:
+        for first, end in spans(batch["size"].to_numpy(), _READ_BYTES):
+            some = batch.slice(first, end - first)
+            sequences = list(_fetch(some))
+            tokens = Tokens(np.concatenate(sequences), offsets_of([len(ids) for ids in sequences]))
+            yield some.select(["doc_id", "start"]).append_column("ids", tokens.as_binary())
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every record's `doc_id`, `start` and `ids`, as little-endian unsigned 32-bit integers, file by file.
 
-    `ids` holds little-endian unsigned 32-bit integers. A damaged record fails the job.
+    A damaged record fails the job.
     """
+    return _listed_files(spark, folder).mapInArrow(lambda listed: _record_batches(_index_batches(listed)), _RECORD)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, end in spans(batch["size"].to_numpy(), _READ_BYTES):
-                some = batch.slice(first, end - first)
-                sequences = list(_fetch(some))
-                tokens = Tokens(np.concatenate(sequences), offsets_of([len(ids) for ids in sequences]))
-                yield some.select(["doc_id", "start"]).append_column("ids", tokens.as_binary())
 
-    return entries.mapInArrow(read, "doc_id long, start long, ids binary")
+def fetch_records(entries: DataFrame) -> DataFrame:
+    """Read the records for rows of `read_index`, filtered or shuffled at will, in the order of those rows."""
+    return entries.mapInArrow(_record_batches, _RECORD)
 
 
 def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
     """Read all records in an order that `seed` decides. Only index entries are shuffled."""
-    return read_records(read_index(spark, folder).orderBy(F.xxhash64(F.lit(seed), "doc_id")))
+    return fetch_records(read_index(spark, folder).orderBy(F.xxhash64(F.lit(seed), "doc_id")))

@@ -1,7 +1,9 @@
 """Token ids for batches of texts, from a file of the `tokenizers` library."""
 
 import os
-from collections.abc import Callable
+import re
+import struct
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -16,11 +18,14 @@ from certifeed.llm.batches import offsets_of
 
 ID_TYPE = np.dtype("<u4")
 # Larger slices repeat more words, and each distinct word of a slice costs one lookup.
-SLICE_BYTES = 4 << 20
-# A worker remembers the ids of this many words, in about 100 MB.
-REMEMBERED_WORDS = 600_000
+SLICE_BYTES = 2 << 20
+# A worker remembers the ids of this many words, in about 50 MB.
+REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 48
 _WORDS_PER_CALL = 500
+# The Latin, Greek and Cyrillic alphabets end before this code point.
+_ALPHABETS_END = 0x500
+_CLOSING_MARKS = ".,;:!?"
 _PROBE = " It's  a\ttest,\n\n12 \r\x0b\x0ćÉΣ 'd 文 . "
 
 
@@ -43,11 +48,18 @@ class Tokens(NamedTuple):
         return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers).cast(pa.binary())
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
     """Gives the ids that the library gives, without begin or end tokens, truncation or padding.
 
     A tokenizer that drops white space encodes a text word by word. Each word then goes through the
     library once and is remembered, which is several times faster. Others get whole texts.
+
+    Most new words are a run of plain letters: ones that the tokenizer was seen to rewrite one by one and to
+    keep in one pre-token. Such a run skips the normalizer and the pre-tokenizer and goes straight to the model.
     """
 
     def __init__(self, definition: str):
@@ -60,6 +72,14 @@ class Encoder:
         spaceless_specials = all(special.split() == [special] for special in self.special_strings)
         self.drops_white_space = spaceless_specials and by_words == self._ids(_PROBE)
         self._remembered: dict[str, bytes] = {}
+        self._spellings = self._plain_letters()
+        self._marks = {
+            mark: _packed(self._ids(mark))
+            for mark in ["", *_CLOSING_MARKS]
+            if self._ids(f"a{mark}") == self._ids("a") + self._ids(mark)
+        }
+        letters, marks = "".join(map(chr, self._spellings)), "|".join(map(re.escape, self._marks))
+        self._plain_word = re.compile(f"([{letters}]+)({marks})" if letters else "(?!)")
 
     def encode(self, texts: pa.Array) -> Tokens:
         """Encode texts that are not null."""
@@ -76,6 +96,23 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, pre_tokenizer = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normalized = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in pre_tokenizer.pre_tokenize_str(normalized)] if pre_tokenizer else []
+
+    def _plain_letters(self) -> dict[int, str]:
+        """Tell how the model gets to see each plain letter. There are none if a word could hide a special string."""
+        if any(special.strip(_CLOSING_MARKS).isalpha() for special in self.special_strings):
+            return {}
+        letters = filter(str.isalpha, map(chr, range(_ALPHABETS_END)))
+        alone = {letter: "".join(self._pre_tokens(letter)) for letter in letters}
+        return {
+            ord(letter): spelling
+            for letter, spelling in alone.items()
+            if self._pre_tokens(f"a{letter}{letter}a") == [alone["a"] + 2 * spelling + alone["a"]]
+        }
+
     def _look_up(self, words: np.ndarray) -> pa.Array:
         if len(self._remembered) > REMEMBERED_WORDS:
             # Frequent words are met early, so the younger half is the one to forget.
@@ -92,11 +129,20 @@ class Encoder:
                     self._remembered[word] = ids
         return pa.array(found, pa.large_binary())
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        matches, tokenize = list(map(self._plain_word.fullmatch, words)), self.tokenizer.model.tokenize
+        others = self._encode_fully([word for word, match in zip(words, matches) if not match])
+        for match in matches:
+            if match:
+                tokens = tokenize(match[1].translate(self._spellings))
+                yield _packed([token.id for token in tokens]) + self._marks[match[2]]
+            else:
+                yield next(others)
+
+    def _encode_fully(self, words: list[str]) -> Iterator[bytes]:
         encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, ID_TYPE).tobytes()
-        ends = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [data[start:end] for start, end in pairwise(ends.tolist())]
+        ids, ends = encoding.ids, np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        yield from (_packed(ids[start:end]) for start, end in pairwise(ends.tolist()))
 
 
 def tokenizer_path(file: str) -> Path:
