@@ -8,6 +8,7 @@ the model that goes to the executors is small. Scoring is a plain pass over the
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +26,8 @@ HASH_BITS = 21
 BIAS = 2 << HASH_BITS
 # Pairs are many and mostly seen once. A smaller value makes them need more evidence than a word.
 PAIR_VALUE = 0.25
+# The weights of frequent words keep wavering, so the model is the mean of this many states from late in training.
+AVERAGED_STATES = 16
 
 
 @dataclass(frozen=True)
@@ -91,9 +94,34 @@ class _Learner:
         self._z[coordinates] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self._training.alpha * weights
         self._n[coordinates] = grown
 
-    def model(self) -> pa.RecordBatch:
+    def weights(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return the coordinates whose weight is not zero, and those weights."""
         used = np.flatnonzero(np.abs(self._z) > self._training.l1)
-        return pa.record_batch({"feature": used, "weight": self._weights(self._z[used], self._n[used]).astype(float)})
+        return used, self._weights(self._z[used], self._n[used])
+
+
+def _examples(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Give each row's coordinates and values after dropout, and its label."""
+    chance = np.random.default_rng(training.seed)
+    for batch in text_slices(batches):
+        features = _once_per_row(*_features(batch["text"]))
+        shown = (chance.random(len(features[0])) >= training.dropout) | (features[1] == BIAS)
+        rows, coordinates, values = (column[shown] for column in features)
+        bounds = pairwise(np.searchsorted(rows, np.arange(len(batch) + 1)))
+        for label, (start, end) in zip(batch["toxic"].to_pylist(), bounds):
+            yield coordinates[start:end], values[start:end], label
+
+
+def _learn(batches: Iterator[pa.RecordBatch], training: Training, updates: int) -> Iterator[pa.RecordBatch]:
+    learner, mean = _Learner(training), np.zeros(BIAS + 1)
+    averaged = set(np.linspace(updates, updates // 2 + 1, AVERAGED_STATES, dtype=int).tolist())
+    for update, example in enumerate(_examples(batches, training), start=1):
+        learner.update(*example)
+        if update in averaged:
+            coordinates, weights = learner.weights()
+            mean[coordinates] += weights / len(averaged)
+    used = np.flatnonzero(mean)
+    yield pa.record_batch({"feature": used, "weight": mean[used]})
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
@@ -102,18 +130,6 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     Labels that are null or have no document are ignored, and a document is toxic if any of its labels
     says so. Of documents that share an id the greatest text counts. Without labels the model is empty.
     """
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner, chance = _Learner(training), np.random.default_rng(training.seed)
-        for batch in text_slices(batches):
-            features = _once_per_row(*_features(batch["text"]))
-            shown = (chance.random(len(features[0])) >= training.dropout) | (features[1] == BIAS)
-            rows, coordinates, values = (column[shown] for column in features)
-            bounds = pairwise(np.searchsorted(rows, np.arange(len(batch) + 1)))
-            for label, (start, end) in zip(batch["toxic"].to_pylist(), bounds):
-                learner.update(coordinates[start:end], values[start:end], label)
-        yield learner.model()
-
     texts = one_per_id(texts_of(docs))
     marks = labels.groupBy("doc_id").agg(F.expr("max(int(toxic) > 0) AS toxic")).where("toxic IS NOT NULL")
     drawn = marks.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64(F.lit(training.seed), "doc_id"))
@@ -122,6 +138,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     examples = texts.join(F.broadcast(sample), "doc_id").repartition(1)
     passes = examples.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     ordered = passes.sortWithinPartitions("epoch", F.xxhash64("doc_id", "epoch"))
+    learn = partial(_learn, training=training, updates=size * epochs)
     return materialize(ordered.select("text", "toxic").mapInArrow(learn, "feature long, weight double"))
 
 
