@@ -114,6 +114,12 @@ def _confirm(tiles: DataFrame, texts: DataFrame, shingle_words: int, threshold:
     return materialize(map_tiles(filled, link, "src long, dst long"))
 
 
+def _settled(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """Mark the members that a star has linked with their home, and such homes themselves."""
+    ends = stars.selectExpr("explode(array(src, dst)) AS node", "dst AS home", "true AS settled").distinct()
+    return members.join(ends, ["node", "home"], "left").fillna(False, ["settled"])
+
+
 def _smallest_reachable(links: DataFrame) -> DataFrame:
     labels = connected_components(links)
     smallest = side_table(labels.groupBy("component").agg(F.min("node").alias("smallest")))
@@ -131,9 +137,7 @@ def _groups(texts: DataFrame, shingle_words: int, similarity: float, miss_rate:
     members = neighbourhoods(nodes.drop("fingerprint"), layout)
 
     stars = _confirm(star_tiles(members), texts, shingle_words, threshold)
-    marked = members.join(stars.selectExpr("src AS node", "dst AS home", "true AS linked"), ["node", "home"], "left")
-    marked = marked.withColumn("settled", F.col("linked").isNotNull())
-    tiles = within_radius(covering_tiles(marked), members, layout)
+    tiles = within_radius(covering_tiles(_settled(members, stars)), members, layout)
     links = stars.union(_confirm(tiles, texts, shingle_words, threshold))
 
     labelled = nodes.join(_smallest_reachable(links), "node", "left")
