@@ -8,12 +8,14 @@ so bins from different groups can still be merged. Only lengths take part; token
 import math
 from bisect import bisect_left, insort
 from collections import defaultdict
+from collections.abc import Sequence
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from certifeed.llm.batches import offsets_of, owners, ranges
 from certifeed.llm.corpus import map_texts, one_per_id, side_table, texts_of
@@ -68,67 +70,62 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def _pack_level(rows: DataFrame, n_groups: int, first_id: int, capacity: int) -> DataFrame:
-    """Pack each group's items: the rows that share a `sequence_id`, or single rows while they have none.
-
-    A row comes back with its new sequence and offset, that sequence's `load`, and whether it heads an
-    item that was `merged` into another.
-    """
-    are_single = "sequence_id" not in rows.columns
+def _pack_groups(items: DataFrame, keys: Sequence[str], n_groups: int, first_id: int, capacity: int) -> DataFrame:
+    """Deal items (`keys`, `length`) into groups, and give each its `bin` there, its `offset` and the bin's `load`."""
 
     def pack_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-        lengths = group["length"].to_numpy()
-        item = np.arange(len(group)) if are_single else np.unique(group["sequence_id"], return_inverse=True)[1]
-        inner = 0 if are_single else group["offset"].to_numpy()
-        bins, offsets = (placed[item] for placed in best_fit(np.bincount(item, lengths).astype(np.int64), capacity))
-        return pa.table(
-            {
-                **{name: group[name] for name in ("doc_id", "piece", "length")},
-                "sequence_id": first_id + bins * n_groups + group["group"].to_numpy(),
-                "offset": offsets + inner,
-                "load": np.bincount(bins, lengths).astype(np.int64)[bins],
-                "merged": (offsets > 0) & (inner == 0),
-            }
-        )
-
-    item_hash = F.xxhash64("doc_id", "piece") if are_single else F.xxhash64("sequence_id")
-    grouped = rows.withColumn("group", F.pmod(item_hash, F.lit(n_groups)).cast("int"))
-    schema = "doc_id long, piece int, length long, sequence_id long, offset long, load long, merged boolean"
+        group = group.sort_by([(key, "ascending") for key in keys])
+        lengths = group["length"].to_numpy().astype(np.int64)
+        bins, offsets = best_fit(lengths, capacity)
+        loads = np.bincount(bins, lengths).astype(np.int64)
+        ids = first_id + bins * n_groups + group["group"].to_numpy()
+        return pa.table({**{key: group[key] for key in keys}, "bin": ids, "offset": offsets, "load": loads[bins]})
+
+    grouped = items.select(*keys, "length", F.pmod(F.xxhash64(*keys), F.lit(n_groups)).cast("int").alias("group"))
+    schema = StructType([*items.select(*keys).schema, *StructType.fromDDL("bin long, offset long, load long")])
     return grouped.repartitionById(n_groups, "group").groupBy("group").applyInArrow(pack_group, schema)
 
 
+def _pack(
+    items: DataFrame, keys: Sequence[str], n_items: int, first_id: int, capacity: int, group_rows: int, full_load: float
+) -> DataFrame:
+    """Pack one level, and its underfull bins as the next. Return each item's final `bin` and `offset`."""
+    n_groups = max(math.ceil(n_items / group_rows), 1)
+    opens_bin = F.col("offset") == 0
+    opens_underfull = opens_bin & (F.col("load") < full_load)
+    level, measured = materialize_measured(
+        _pack_groups(items, keys, n_groups, first_id, capacity),
+        merged=F.count_if(~opens_bin),
+        underfull=F.count_if(opens_underfull),
+        last_id=F.max("bin"),
+    )
+    if n_groups == 1 or measured["underfull"] < 2 or measured["merged"] < _MIN_GAIN * n_items:
+        return level.drop("load")
+
+    residue = level.where(opens_underfull).selectExpr("bin AS item", "load AS length")
+    above = _pack(residue, ["item"], measured["underfull"], measured["last_id"] + 1, capacity, group_rows, full_load)
+    moved = level.join(above.selectExpr("item AS bin", "bin AS outer_bin", "offset AS shift"), "bin", "left")
+    return moved.selectExpr(*keys, "coalesce(outer_bin, bin) AS bin", "offset + coalesce(shift, 0) AS offset")
+
+
 def place_pieces(pieces: DataFrame, capacity: int, group_rows: int = 100_000, full_share: float = 0.995) -> DataFrame:
     """Add to each row of `cut_pieces` a `sequence_id` and its `offset` there, gapless from 0.
 
     `doc_id`, `piece` and `length` are needed; other columns are kept, except that the two new ones replace
-    any of their names. A task packs about `group_rows` pieces, and a bin filled to `full_share` is final.
+    any of their names. A task packs about `group_rows` items, and a bin filled to `full_share` is final.
     Equal lengths are placed in order of `doc_id` and `piece`, so the result doesn't depend on how the
     input is split. No rows give no rows.
     """
     pieces, measured = materialize_measured(
         pieces.drop("sequence_id", "offset"),
-        open=F.count("*"),
+        pieces=F.count("*"),
         unfit=F.expr(f"count_if((length BETWEEN 1 AND {capacity}) IS NOT TRUE)"),
     )
     if measured["unfit"]:
         raise ValueError(f"{measured['unfit']} pieces don't have a length from 1 to {capacity}")
-    is_full = F.col("load") >= full_share * capacity
-    rows, final, first_id = pieces.select("doc_id", "piece", "length"), [], 0
-    while True:
-        n_groups = max(math.ceil(measured["open"] / group_rows), 1)
-        level, measured = materialize_measured(
-            _pack_level(rows, n_groups, first_id, capacity),
-            open=F.count_if(~is_full),
-            bins=F.expr("count_if(offset = 0)"),
-            merged=F.count_if("merged"),
-            last_id=F.max("sequence_id"),
-        )
-        if n_groups == 1 or not measured["open"] or measured["merged"] < _MIN_GAIN * measured["bins"]:
-            places = union_all([*final, level]).select("doc_id", "piece", "sequence_id", "offset")
-            return pieces.join(side_table(places), ["doc_id", "piece"])
-        final.append(level.where(is_full))
-        rows, first_id = level.where(~is_full), measured["last_id"] + 1
+    keys = ["doc_id", "piece"]
+    places = _pack(pieces, keys, measured["pieces"], 0, capacity, group_rows, full_share * capacity)
+    return pieces.join(side_table(places.withColumnRenamed("bin", "sequence_id")), keys)
 
 
 def pack_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
