@@ -91,6 +91,8 @@ def propose(key: bytes, kind: str, value: str, gender: str | None, attempt: int)
         case "iban":
             account = dice.like(value[4:], _ALPHANUMERIC) + more_digits
             return f"{value[:2]}{98 - iban_remainder(value[:2] + '00' + account):02}{account}"
+        case "phone":
+            return value[0] + dice.like(value[1:]) + more_digits
         case "ssn":
             area, group, serial = (dice.pick(range(1, end)) for end in (666, 100, 10_000))
             return f"{area:03}{group:02}{serial:04}{more_digits}"
