@@ -1,7 +1,7 @@
 """Estimating the share of graduates who work in their trade after two years."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,13 @@ from certifeed.registry.schema import FICHES, NUMBER
 from certifeed.sources.tables import read_table
 from certifeed.workspace import materialize_measured
 
-# Levels and occupations share this many coefficients. The model's size is thus fixed, and small
-# enough for the normal equations, which need one pass over the data.
-CATEGORY_SLOTS = 512
+# Levels and occupations are hashed into this many coefficients. The model's size is thus fixed, and
+# small enough for the normal equations, which need one pass over the data.
+LEVEL_SLOTS, OCCUPATION_SLOTS = 64, 512
 RIDGE_PENALTY = 0.1
 
 _NUMBERS = ("early_rate", "early_rate_missing", "usual_rate", "usual_rate_missing", "log_graduates")
-_CATEGORIES = ("niveau", "occupation")
+_CATEGORIES = ("niveau", "occupations")
 
 
 def _percentage(rate: Column) -> Column:
@@ -36,7 +36,7 @@ def cohorts(fiches: DataFrame) -> DataFrame:
         NUMBER,
         "statistiques",
         level_or_unknown(),
-        F.get(occupation_codes(), 0).alias("occupation"),
+        F.coalesce(occupation_codes(), F.array()).alias("occupations"),
         usual_rate.alias("usual"),
     )
     entries = explode_entries(described, "statistiques", NUMBER, *_CATEGORIES, "usual").where("entry IS NOT NULL")
@@ -58,8 +58,11 @@ def cohorts(fiches: DataFrame) -> DataFrame:
 def _regression() -> Pipeline:
     return Pipeline(
         stages=[
-            FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=CATEGORY_SLOTS),
-            VectorAssembler(inputCols=[*_NUMBERS, "categories"], outputCol="features"),
+            FeatureHasher(inputCols=["niveau"], outputCol="level", numFeatures=LEVEL_SLOTS),
+            HashingTF(inputCol="occupations", outputCol="listed", numFeatures=OCCUPATION_SLOTS),
+            # The occupations of a fiche share one unit of weight, so their effects are averaged.
+            Normalizer(inputCol="listed", outputCol="trades", p=1.0),
+            VectorAssembler(inputCols=[*_NUMBERS, "level", "trades"], outputCol="features"),
             LinearRegression(labelCol="actual_rate", regParam=RIDGE_PENALTY, solver="normal"),
         ]
     )

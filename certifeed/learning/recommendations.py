@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from certifeed.learning.evaluation import Evaluation
 from certifeed.operators.columns import union_all
 from certifeed.operators.dedupe import top_per_key
-from certifeed.operators.numbering import assign_surrogate_id
+from certifeed.operators.numbering import assign_surrogate_id, number_within
 from certifeed.operators.skew import skew_join
 from certifeed.registry.relations import establishments
 from certifeed.registry.schema import NUMBER, PARTNERS
@@ -19,9 +19,8 @@ from certifeed.session import concurrently
 from certifeed.sources.tables import read_table
 from certifeed.workspace import materialize
 
-# Every establishment joins this many groups, and the model of a group is this many of its favourites.
+# Every establishment joins this many groups.
 GROUPINGS = 4
-FAVOURITES = 12
 # A group counts as if it had this many more members, which mutes the smallest groups.
 SMOOTHING = 2
 
@@ -30,19 +29,30 @@ _GROUP = ["grouping", "group_hash"]
 _RANK_BLOCK = 10_000
 
 
-def _group_scores(pairs: DataFrame) -> DataFrame:
-    """Score for each establishment the favourites of its groups that it doesn't deliver yet."""
+def _ranks_to_depth(needs: DataFrame) -> DataFrame:
+    """Repeat each row for every `rank` from 1 to its `depth`, block by block so that no single list grows with it."""
+    blocks = needs.selectExpr("*", f"explode(sequence(1, depth, {_RANK_BLOCK})) AS start")
+    ranks = blocks.selectExpr("*", f"explode(sequence(start, least(start + {_RANK_BLOCK} - 1, depth))) AS rank")
+    return ranks.drop("start", "depth")
+
+
+def _group_scores(pairs: DataFrame, count: int) -> DataFrame:
+    """Score for each establishment the favourites of its groups that it doesn't deliver yet.
+
+    One that delivers k certifications reads each group's ranking to depth k + `count`, so every group that
+    has `count` new ones to offer does.
+    """
     hashes = F.array(*[F.min(F.xxhash64(F.lit(grouping), NUMBER)) for grouping in range(GROUPINGS)])
-    signatures = materialize(pairs.groupBy("siret").agg(hashes.alias("hashes")))
-    members = signatures.select("siret", F.posexplode("hashes").alias(*_GROUP))
+    signatures = materialize(pairs.groupBy("siret").agg(hashes.alias("hashes"), (F.count("*") + count).alias("depth")))
+    members = signatures.select("siret", "depth", F.posexplode("hashes").alias(*_GROUP))
     delivered = skew_join(pairs, signatures, ["siret"]).select(NUMBER, F.posexplode("hashes").alias(*_GROUP))
-    favourites = top_per_key(delivered.groupBy(*_GROUP, NUMBER).count(), _GROUP, [F.desc("count"), NUMBER], FAVOURITES)
-    sizes = members.groupBy(*_GROUP).agg(F.count("*").alias("size")).where("size > 1")
+    sizes = materialize(members.groupBy(*_GROUP).agg(F.count("*").alias("size")).where("size > 1"))
+    favourites = skew_join(delivered.groupBy(*_GROUP, NUMBER).count(), sizes, _GROUP)
     # Shares are whole millionths, so that they add up alike in any order.
-    share = f"count * 1000000 DIV (size + {SMOOTHING}) AS share"
-    model = materialize(favourites.join(sizes, _GROUP).selectExpr(*_GROUP, NUMBER, share))
-    scores = skew_join(members, model, _GROUP).groupBy(*_PAIR).agg(F.sum("share").alias("score"))
-    return scores.join(pairs, _PAIR, "left_anti")
+    shares = favourites.selectExpr(*_GROUP, NUMBER, f"count * 1000000 DIV (size + {SMOOTHING}) AS share")
+    model = materialize(number_within(shares, _GROUP, [F.desc("share"), NUMBER]).withColumnRenamed("place", "rank"))
+    offers = skew_join(_ranks_to_depth(members), model, [*_GROUP, "rank"])
+    return offers.groupBy(*_PAIR).agg(F.sum("share").alias("score")).join(pairs, _PAIR, "left_anti")
 
 
 def most_popular(pairs: DataFrame, count: int) -> DataFrame:
@@ -52,10 +62,7 @@ def most_popular(pairs: DataFrame, count: int) -> DataFrame:
     """
     ranking = assign_surrogate_id(pairs.groupBy(NUMBER).count(), [F.desc("count"), NUMBER], "rank").drop("count")
     needs = pairs.groupBy("siret").agg((F.count("*") + count).alias("depth"))
-    # The ranks are listed block by block, so that no single list grows with k.
-    blocks = needs.selectExpr("*", f"explode(sequence(1, depth, {_RANK_BLOCK})) AS start")
-    wanted = blocks.selectExpr("siret", f"explode(sequence(start, least(start + {_RANK_BLOCK} - 1, depth))) AS rank")
-    eligible = skew_join(wanted, ranking, ["rank"]).join(pairs, _PAIR, "left_anti")
+    eligible = skew_join(_ranks_to_depth(needs), ranking, ["rank"]).join(pairs, _PAIR, "left_anti")
     return materialize(top_per_key(eligible, ["siret"], ["rank"], count).select(*_PAIR, "place"))
 
 
@@ -69,7 +76,7 @@ def recommend(partners: DataFrame, count: int = 5) -> tuple[DataFrame, Evaluatio
     is_held_out = F.substring("siret", 8, 1) == F.substring(NUMBER, -1, 1)
     training = pairs.where(~is_held_out)
     scores, popular = concurrently(
-        partners.sparkSession, lambda: _group_scores(training), lambda: most_popular(training, count)
+        partners.sparkSession, lambda: _group_scores(training, count), lambda: most_popular(training, count)
     )
     # No score is negative, so the negated places of the popular ones rank behind every score.
     candidates = union_all([scores, popular.selectExpr(*_PAIR, "-place AS score")])

@@ -22,8 +22,6 @@ TEXT_INPUTS = ("intitule", "activites_visees", "capacites_attestees", "type_empl
 
 # A word counts as if this many more fiches had it, with no label. That mutes rare words.
 SMOOTHING = 5
-# A word that raises a label's share by less than this is noise and casts no vote.
-MIN_VOTE = 0.02
 
 
 def _terms(column: str) -> Column:
@@ -31,15 +29,15 @@ def _terms(column: str) -> Column:
     return F.transform(F.array_distinct(words(column)), lambda word: F.xxhash64(F.lit(column), word))
 
 
-def _train_votes(examples: DataFrame, label_shares: DataFrame) -> DataFrame:
+def _train_votes(examples: DataFrame, label_shares: DataFrame, min_vote: float) -> DataFrame:
     """Give each term's `vote` for a label: by how much the term raises that label's share."""
     terms = examples.select("labels", F.explode("terms").alias("term"))
     together = terms.select("term", F.explode("labels").alias("label")).groupBy("term", "label").count()
     with_term = skew_join(together, terms.groupBy("term").agg(F.count("*").alias("fiches")), ["term"])
     shares = with_term.selectExpr("term", "label", f"count / (fiches + {SMOOTHING}) AS share")
-    compared = skew_join(shares.where(F.col("share") >= MIN_VOTE), label_shares, ["label"])
+    compared = skew_join(shares.where(F.col("share") >= min_vote), label_shares, ["label"])
     votes = compared.selectExpr("term", "label", "share - label_share AS vote")
-    return materialize(votes.where(F.col("vote") >= MIN_VOTE))
+    return materialize(votes.where(F.col("vote") >= min_vote))
 
 
 def _rank_labels(asked: DataFrame, votes: DataFrame, commonest: Column, count: int) -> DataFrame:
@@ -65,11 +63,14 @@ def _evaluate(suggestions: DataFrame, commonest: Column, count: int) -> Evaluati
     return Evaluation("accuracy" if count == 1 else f"hit rate of {count} suggestions", *scored)
 
 
-def suggest_labels(fiches: DataFrame, labels: Column, count: int) -> tuple[DataFrame, Evaluation]:
+def suggest_labels(
+    fiches: DataFrame, labels: Column, count: int, min_vote: float = 0.02
+) -> tuple[DataFrame, Evaluation]:
     """Learn the list `labels` from the training fiches, and rank the `count` best for every other fiche.
 
     Gives the number, the true `labels`, `place` and `label`. The evaluation is the share of held-out
     fiches with a true label among their suggestions; the baseline suggests the commonest labels.
+    A word that raises a label's share by less than `min_vote` counts as noise and casts no vote for it.
     """
     trains = may_train() & (length_of("labels") > 0)
     inputs = NUMBER, labels.alias("labels"), concat_lists(*map(_terms, TEXT_INPUTS)).alias("terms")
@@ -81,7 +82,7 @@ def suggest_labels(fiches: DataFrame, labels: Column, count: int) -> tuple[DataF
     leaders = label_shares.orderBy(F.desc("label_share"), "label").take(count)
     commonest = F.lit([row.label for row in leaders]).cast("array<string>")
 
-    ranked = _rank_labels(asked, _train_votes(examples, label_shares), commonest, count)
+    ranked = _rank_labels(asked, _train_votes(examples, label_shares, min_vote), commonest, count)
     suggestions = materialize(asked.select(NUMBER, "labels").join(ranked, NUMBER))
     return suggestions, _evaluate(suggestions, commonest, count)
 

@@ -1,23 +1,21 @@
 """Finding themes in the skill blocks, so that skills can be browsed across certifications."""
 
-import math
-
-import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from certifeed.functions.text import words
+from certifeed.operators.dedupe import top_per_key
 from certifeed.operators.skew import spread
 from certifeed.registry.schema import BLOCKS, NUMBER
 from certifeed.sources.tables import read_table
-from certifeed.workspace import materialize, materialize_counted
+from certifeed.workspace import materialize, materialize_measured
 
-# The model holds one weight per theme and word, so the vocabulary bounds its size.
-VOCABULARY_SIZE = 16_384
+# All words are hashed into this many slots by default. The model holds one weight per theme and slot.
+WORD_SLOTS = 1 << 15
+# Even a word that every block has must weigh something, or a block with no other would have no direction.
+MIN_WEIGHT = 0.01
 MIN_WORD_LENGTH = 3
 WORDS_PER_LABEL = 5
 MAX_ITERATIONS = 15
@@ -38,46 +36,43 @@ def _described(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _encoder(frequencies: dict[str, int], block_count: int) -> PipelineModel:
-    """Turn `words` into unit-length `features`, weighted by inverse document frequency."""
-    weights = Vectors.dense([math.log((block_count + 1) / blocks) for blocks in frequencies.values()])
-    return PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(list(frequencies), inputCol="words", outputCol="present"),
-            ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-    )
+def _encoded(worded: DataFrame, word_slots: int) -> DataFrame:
+    """Add unit-length `features`: the hashed words, weighted by inverse document frequency."""
+    hashed = HashingTF(numFeatures=word_slots, binary=True, inputCol="words", outputCol="present").transform(worded)
+    weights = IDF(inputCol="present", outputCol="weighted").fit(hashed).idf + MIN_WEIGHT
+    weighted = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="weighted").transform(hashed)
+    return Normalizer(inputCol="weighted", outputCol="features").transform(weighted).drop("present", "weighted")
+
 
+def _theme_names(themed: DataFrame, block_count: int) -> DataFrame:
+    """Name each theme by the words that are frequent in it and rare overall."""
+    uses = themed.select("theme_id", F.explode("words").alias("word")).groupBy("theme_id", "word").count()
+    # A word has at most one row per theme.
+    rarity = F.log((block_count + 1) / F.sum("count").over(Window.partitionBy("word")))
+    weighted = uses.withColumn("weight", F.col("count") * rarity)
+    best = top_per_key(weighted, ["theme_id"], [F.desc("weight"), "word"], WORDS_PER_LABEL)
+    name = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", ")
+    return best.groupBy("theme_id").agg(name.alias("theme_words"))
 
-def assign_themes(blocks: DataFrame, theme_count: int) -> DataFrame:
+
+def assign_themes(blocks: DataFrame, theme_count: int, word_slots: int = WORD_SLOTS) -> DataFrame:
     """Cluster the blocks by spherical k-means on their words, and give each its `theme_id` and `theme_words`.
 
-    Themes count from 1 and are named by their weightiest words. A block that shares no word with
-    another gets `NO_THEME` and no words.
+    Themes count from 1 and are named by their weightiest words. Only a block without any content word gets
+    `NO_THEME` and no words.
     """
-    described, block_count = materialize_counted(_described(spread(blocks, "id")))
+    has_words = F.size("words") > 0
+    described, measured = materialize_measured(_described(spread(blocks, "id")), worded=F.count_if(has_words))
     shown = described.drop("words").columns
-    counts = described.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1")
-    frequencies = dict(counts.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE))
     without_theme = [*shown, F.lit(NO_THEME).alias("theme_id"), F.lit(None).cast("string").alias("theme_words")]
-    if not frequencies:
+    if not measured["worded"]:
         return described.select(without_theme)
 
-    encoded = materialize(_encoder(frequencies, block_count).transform(described).select(*shown, "features"))
-    has_words = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
-    k_means = KMeans(k=theme_count, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, seed=SEED)
-    model = k_means.fit(encoded.where(has_words))
-    vocabulary = list(frequencies)
-    labels = [
-        ", ".join(vocabulary[slot] for slot in np.argsort(-centre, kind="stable")[:WORDS_PER_LABEL] if centre[slot] > 0)
-        for centre in model.clusterCenters()
-    ]
-    cluster = F.col("prediction")
-    themed = model.transform(encoded.where(has_words)).select(
-        *shown, (cluster + 1).alias("theme_id"), F.lit(labels)[cluster].alias("theme_words")
-    )
-    return themed.unionByName(encoded.where(~has_words).select(without_theme))
+    encoded = materialize(_encoded(described.where(has_words), word_slots))
+    model = KMeans(k=theme_count, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, seed=SEED).fit(encoded)
+    themed = materialize(model.transform(encoded).selectExpr(*shown, "words", "prediction + 1 AS theme_id"))
+    named = themed.join(F.broadcast(_theme_names(themed, measured["worded"])), "theme_id").drop("words")
+    return described.where(~has_words).select(without_theme).unionByName(named)
 
 
 def skill_block_themes(spark: SparkSession, data_dir: str, theme_count: int = 20) -> DataFrame:

@@ -145,6 +145,34 @@ def test_held_out_pairs_do_not_change_recommendations(spark, sample_dir):
     assert_rows(recommend(training)[0], rows_of(recommend_fiches_to_partners(spark, sample_dir)))
 
 
+def test_a_large_establishment_still_gets_offers_from_its_group(spark):
+    shared = [(siret, f"RS{number}1") for siret in range(3) for number in range(60)]
+    rarer = [(siret, "RS991") for siret in (1, 2)]
+    popular = [(siret, "RNCP1") for siret in range(10, 30)]
+    rows = [(f"{siret:014}", number) for siret, number in shared + rarer + popular]
+    offers, _ = recommend(spark.createDataFrame(rows, "siret_partenaire string, numero_fiche string"), count=2)
+    assert_rows(offers.where(F.col("siret") == "0" * 14).drop("siret"), [(1, "RS991"), (2, "RNCP1")])
+
+
+def test_later_occupation_codes_count_towards_a_rate(spark, tmp_path):
+    fiches = [
+        {
+            "numero_fiche": f"RS{number}",
+            "codes_rome": [{"code": "A1"}, {"code": f"B{number % 2}"}],
+            "statistiques": [{"insertion_2ans": 20 + 60 * (number % 2)}],
+        }
+        for number in range(40)
+    ]
+    estimates = rows_of(estimate_employment_rate(spark, write_folder(tmp_path, fiches=fiches)))
+    assert len(estimates) == 8 and all(abs(row[2] - row[3]) < 2 for row in estimates)
+
+
+def test_no_block_goes_without_a_theme_however_many_words_there_are(spark, tmp_path):
+    blocks = [{"id": place, "bloc_competences_libelle": f"mot{place // 2}"} for place in range(40_001)]
+    themed = skill_block_themes(spark, write_folder(tmp_path, bloc_competences=blocks))
+    assert themed.where("theme_id > 0 AND theme_words IS NOT NULL").count() == len(blocks)
+
+
 def test_every_block_gets_exactly_one_theme(spark, data_dir):
     themed = skill_block_themes(spark, data_dir)
     assert_rows(themed.select("id"), [(block.id,) for block in open_folder(data_dir).bloc_competences])
