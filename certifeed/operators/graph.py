@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from certifeed.operators.columns import union_all
 from certifeed.operators.skew import skew_join, skew_join_both
-from certifeed.workspace import materialize, materialize_counted, materialize_measured, passes, tidily
+from certifeed.workspace import bucketed_table, materialize, materialize_counted, materialize_measured, passes, tidily
 
 # Under unchanged priorities a star collapses in two passes, but a chain shrinks fast only under fresh ones.
 _PASSES_PER_SEED = 3
@@ -63,6 +63,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
+@tidily
+def _new_paths(frontier: DataFrame, onward: DataFrame, known: DataFrame, depth: int) -> DataFrame:
+    reached = skew_join_both(frontier, onward, ["via"]).where("src != dst")
+    nearest = reached.groupBy("src", "dst").agg((F.min("hops") + depth).alias("hops"))
+    return nearest.join(known, ["src", "dst"], "left_anti")
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Give every pair of different nodes `src` and `dst` that a directed path joins, with its least `hops`.
 
@@ -72,19 +79,16 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     links, width = materialize_counted(edges.where("src != dst").distinct().withColumn("hops", F.lit(1)))
     found, depth, stride = [links], 1, 1
-    while width:
-        known = union_all(found)
-        frontier = found[-1].where(F.col("hops") == depth).selectExpr("src", "dst AS via")
-        onward = known.where(F.col("hops") <= stride).withColumnRenamed("src", "via")
-        reached = skew_join_both(frontier, onward, ["via"]).where("src != dst")
-        nearest = reached.groupBy("src", "dst").agg((F.min("hops") + depth).alias("hops"))
-        depth += stride
-        new, measured = materialize_measured(
-            nearest.join(known, ["src", "dst"], "left_anti"), width=F.expr(f"count_if(hops = {depth})")
-        )
-        found.append(new)
-        stride = 1 if measured["width"] > width else min(2 * stride, depth)
-        width = measured["width"]
+    # The known pairs are bucketed, so each is shuffled once and not again by every later pass.
+    with bucketed_table(edges.sparkSession, "src", "dst") as add_to_known:
+        while width:
+            known = add_to_known(found[-1].drop("hops"))
+            frontier = found[-1].where(F.col("hops") == depth).selectExpr("src", "dst AS via")
+            onward = union_all(found).where(F.col("hops") <= stride).withColumnRenamed("src", "via")
+            found.append(_new_paths(frontier, onward, known, depth))
+            depth += stride
+            previous_width, width = width, found[-1].where(F.col("hops") == depth).count()
+            stride = 1 if width > previous_width else min(2 * stride, depth)
     return union_all(found)
 
 

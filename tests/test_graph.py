@@ -1,11 +1,14 @@
 import random
+from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 
+from certifeed import workspace
 from certifeed.operators import graph
-from certifeed.workspace import materialize_measured
 from tests.support.brute_force import components, distances
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, executed_plan, rows_of
 from tests.support.plain_reading import grouped
 
 
@@ -66,14 +69,28 @@ def test_nearest_targets(spark, name):
     check_nearest(spark, GRAPHS[name], {0, 20, 21, 40, 60, 80})
 
 
-def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    passes = []
+def test_a_long_chain_takes_few_passes(spark):
+    with (
+        patch.object(graph, "_new_paths", wraps=graph._new_paths) as extensions,
+        patch.object(graph, "_shortest_routes", wraps=graph._shortest_routes) as relaxations,
+    ):
+        check_paths(spark, CHAIN)
+        check_nearest(spark, CHAIN, {0})
+    assert 0 < extensions.call_count + relaxations.call_count <= 20
 
-    def counting(rows, **measures):
-        passes.append(rows)
-        return materialize_measured(rows, **measures)
 
-    monkeypatch.setattr(graph, "materialize_measured", counting)
-    check_paths(spark, CHAIN)
-    check_nearest(spark, CHAIN, {0})
-    assert len(passes) <= 20
+def test_known_pairs_are_joined_without_a_shuffle(spark, as_if_large):
+    with workspace.bucketed_table(spark, "src", "dst") as add:
+        add(table_of(spark, CHAIN[:100]))
+        new = table_of(spark, CHAIN).join(add(table_of(spark, CHAIN[100:200])), ["src", "dst"], "left_anti")
+        assert executed_plan(new).count("Exchange") == 1
+        assert_rows(new, CHAIN[200:])
+
+
+@pytest.mark.parametrize("operator", [graph.connected_components, graph.shortest_paths, graph.nearest_targets])
+def test_only_the_tables_behind_the_result_are_left(spark, as_if_large, operator):
+    edges = table_of(spark, CHAIN[:6])
+    with workspace.temporary_tables(spark):
+        result = operator(edges.withColumn("arrives", edges.dst == 0) if operator is graph.nearest_targets else edges)
+        left = Path(urlparse(workspace.working_folder(spark)).path).rglob("part-*")
+        assert set(left) == {Path(urlparse(file).path) for file in result.inputFiles()}

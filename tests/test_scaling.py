@@ -11,7 +11,7 @@ from certifeed.operators import skew
 from certifeed.operators.numbering import assign_surrogate_id, number_within, running_total
 from certifeed.operators.timeline import join_next_event
 from certifeed.workspace import materialize
-from tests.support.compare import assert_rows, executed_plan, rows_of
+from tests.support.compare import assert_rows, executed_plan, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 QUERIES = available_queries()
@@ -44,6 +44,27 @@ def test_salting_shares_a_hot_key_out(lopsided):
     assert largest_partition(skew.skew_join(lopsided, counts, ["key"], "left").where("NOT id <=> count")) < 300
 
 
+def test_hundreds_of_hot_keys_are_all_split(spark):
+    rows = spark.range(300 * 40).selectExpr("id", "id % 300 AS key")
+    loads = rows.groupBy(F.xxhash64("key").alias("key")).agg(F.count("*").alias("rows"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "320"}):
+        salted, _ = skew._salt(rows, rows, ["key"], skew._hottest(loads), "salt")
+    assert salted.groupBy("key").agg(F.count_distinct("salt").alias("pieces")).where("pieces > 1").count() == 300
+
+
+def test_a_derived_input_is_computed_once(spark, lopsided):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    derived = lopsided.mapInArrow(counting, lopsided.schema)
+    assert skew.skew_join(derived, spark.range(2).toDF("key"), ["key"]).count() == 301
+    assert computed.value == 900
+
+
 def test_both_sides_of_a_join_may_have_hot_keys(spark, lopsided):
     other = spark.range(120).selectExpr("id AS other", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE id - 1 END AS key")
     assert_rows(skew.skew_join_both(lopsided, other, ["key"]), rows_of(lopsided.join(other, "key")))
