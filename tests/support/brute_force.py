@@ -1,5 +1,6 @@
 """What the queries that SQL can't state must return, worked out naively. Each function bears its query's name."""
 
+import math
 import re
 import unicodedata
 from collections import Counter
@@ -510,16 +511,14 @@ def export_sync_lag(data):
         yield url, published, run and run[1], run and (run[0] - published) // timedelta(seconds=1)
 
 
+def terms(text):
+    decomposed = unicodedata.normalize("NFD", (text or "").lower())
+    kept = [letter for letter in decomposed if unicodedata.category(letter)[0] != "M"]
+    return "".join(letter if letter.isalpha() or letter in "0123456789" else " " for letter in kept).split()
+
+
 @expected
 def fiche_search_terms(data):
-    def terms(text):
-        kept = [
-            letter
-            for letter in unicodedata.normalize("NFD", (text or "").lower())
-            if unicodedata.category(letter)[0] != "M"
-        ]
-        return "".join(letter if letter.isalpha() or letter in "0123456789" else " " for letter in kept).split()
-
     blocks, postings = grouped(data.bloc_competences, lambda row: row.numero_fiche), []
     for row in data.fiches:
         texts = [
@@ -533,6 +532,20 @@ def fiche_search_terms(data):
     return [(*posting, holders[posting[0]]) for posting in postings]
 
 
+@expected
+def fiche_search_results(data):
+    postings, titles = fiche_search_terms(data), {row.numero_fiche: row.intitule for row in data.fiches}
+    lengths = Counter(number for _, number, count, *_ in postings for _ in range(count))
+    by_term, mean = grouped(postings, lambda posting: posting[0]), lengths.total() / max(len(titles), 1)
+    for text in {entry["libelle"] for row in data.fiches for entry in row.codes_rome or [] if entry} - {None}:
+        scores = Counter()
+        for _, number, f, _, n in (posting for term in set(terms(text)) for posting in by_term[term]):
+            rarity = math.log(1 + (len(titles) - n + 0.5) / (n + 0.5))
+            scores[number] += rarity * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * lengths[number] / mean))
+        best = sorted(scores, key=lambda number: (-round(scores[number], 6), number))[:10]
+        yield from counted_from_one([(number, titles[number], scores[number]) for number in best], text)
+
+
 def distances(start, neighbours: dict) -> dict:
     found, queue = {start: 0}, [start]
     for node in queue:
