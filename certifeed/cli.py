@@ -11,7 +11,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from certifeed.directory import available_queries
-from certifeed.plans import csv_sync, database_sync, enrichment, lookups, maintenance, xml_sync
+from certifeed.plans import csv_sync, database_sync, enrichment, inspection, lookups, maintenance, xml_sync
 from certifeed.plans.refusal import SyncRefused
 from certifeed.plans.run_log import DEFAULT_SOURCE
 from certifeed.registry.schema import FICHES, STORE_TABLES
@@ -52,9 +52,8 @@ def _sync_catalog(spark: SparkSession, options: Options) -> None:
 
 
 def _sync_xml(spark: SparkSession, options: Options) -> None:
-    """Sync the XML files that together make one export."""
-    job = xml_sync.sync_large_xml if options.large else xml_sync.sync_xml
-    job(Store(spark, options.store), options.files, options.source)
+    """Sync the XML files or ZIP archives that together make one export."""
+    xml_sync.sync_xml(Store(spark, options.store), options.files, options.source)
 
 
 def _sync_feed(spark: SparkSession, options: Options) -> None:
@@ -65,8 +64,7 @@ def _sync_feed(spark: SparkSession, options: Options) -> None:
 
 def _sync_csv(spark: SparkSession, options: Options) -> DataFrame:
     """Reconcile the store with the files of a CSV export."""
-    job = csv_sync.sync_large_csv if options.large else csv_sync.sync_csv
-    return job(Store(spark, options.store), options.files)
+    return csv_sync.sync_csv(Store(spark, options.store), options.files)
 
 
 def _sync_database(spark: SparkSession, options: Options) -> None:
@@ -84,6 +82,16 @@ def _enrich_day(spark: SparkSession, options: Options) -> None:
     enrichment.enrich_for_day(Store(spark, options.store), *_catalog_and_landing(spark, options), options.day)
 
 
+def _preview(spark: SparkSession, options: Options) -> DataFrame:
+    """Show the feed version, record count and first records of XML files or ZIP archives."""
+    return inspection.preview_files(spark, options.files, options.records)
+
+
+def _look_up(spark: SparkSession, options: Options) -> DataFrame:
+    """Show one certification as XML files or ZIP archives publish it."""
+    return inspection.look_up_in_files(spark, options.files, options.number)
+
+
 def _follow(spark: SparkSession, options: Options) -> None:
     """Work off what has landed in a data folder since the last run with this checkpoint."""
     sink = Store(spark, options.store), options.checkpoint, options.every
@@ -180,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
         "url": {"help": "JDBC url"},
         "table": {"help": "a name shown by the status command"},
         "names": {"nargs": "+", "metavar": "table"},
+        "number": {"help": "number of a fiche"},
         "numbers": {"nargs": "+", "metavar": "number"},
         "prefix": {"help": "first digits of the SIRET"},
         "query": {"choices": available_queries(), "metavar": "query", "help": "a name shown by the list command"},
@@ -189,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
         "--checkpoint": {"required": True, "help": "shared folder in which the stream keeps its progress"},
         "--tables": {"metavar": "DATA_DIR", "help": "folder whose Parquet tables the store starts with"},
         "--source": {"default": DEFAULT_SOURCE, "help": "label for the run log"},
-        "--large": {"action": "store_true", "help": "stream the files, as those over 2 GiB require"},
+        "--records": {"type": int, "default": 3, "help": "how many records to show of each file"},
         "--day": {"type": date.fromisoformat, "help": "YYYY-MM-DD; by default the day of the last catalog response"},
         "--version": {"type": int, "help": "number of the version; by default the newest"},
         "--keep": {"type": int, "default": 2, "help": "how many versions must stay readable"},
@@ -200,12 +209,14 @@ def _parser() -> argparse.ArgumentParser:
     commands: dict[str, tuple[Callable, str]] = {
         "set-up": (_set_up, "store --tables"),
         "sync-catalog": (_sync_catalog, "store --catalog --landing --source"),
-        "sync-xml": (_sync_xml, "store files --large --source"),
+        "sync-xml": (_sync_xml, "store files --source"),
         "sync-feed": (_sync_feed, "store data_dir --source"),
-        "sync-csv": (_sync_csv, "store files --large --output"),
+        "sync-csv": (_sync_csv, "store files --output"),
         "sync-database": (_sync_database, "url files --source"),
         "enrich": (_enrich, "store files"),
         "enrich-day": (_enrich_day, "store --catalog --landing --day"),
+        "preview": (_preview, "files --records --output"),
+        "look-up": (_look_up, "number files --output"),
         "follow": (_follow, "stream store data_dir --checkpoint --every"),
         "status": (_status, "store --output"),
         "show": (_show, "store table --version --output"),

@@ -24,7 +24,7 @@ _OPTIONS = {
 _VERBATIM = r"<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>"
 _NOT_UPPER_CASE = r"[A-Z_0-9]*+[a-z]\w*"
 # What may stand before the root.
-_PROLOG = r"(?s)\A\ufeff?(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>)*+"
+PROLOG = r"(?s)\A\ufeff?(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>)*+"
 
 
 def group(*values: str, **groups: DataType) -> ArrayType:
@@ -63,7 +63,7 @@ def _ends_with_its_root(xml: Column, root: str) -> Column:
     before_closing = F.octet_length(F.substring_index(xml, closing[:-1], 1))
     plainly_so = xml.startswith(f"<{root}>") & (before_closing + len(closing) == F.octet_length(xml))
     # Any other text is read again inside a wrapper, where it must be one element and no text.
-    wrapped = F.concat(F.lit("<whole.record>"), F.regexp_replace(xml, _PROLOG, ""), F.lit("</whole.record>"))
+    wrapped = F.concat(F.lit("<whole.record>"), F.regexp_replace(xml, PROLOG, ""), F.lit("</whole.record>"))
     parts = F.from_xml(wrapped, f"xs_any array<string>, _VALUE array<string>, {_CORRUPT} string", _OPTIONS)
     return plainly_so | F.exists(
         F.array(parts), lambda top: top[_CORRUPT].isNull() & top["_VALUE"].isNull() & (F.array_size(top["xs_any"]) == 1)

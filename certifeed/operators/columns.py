@@ -19,11 +19,11 @@ def add_missing_columns(table: DataFrame, fields: Iterable[StructField]) -> Data
     return table.withColumns(missing) if missing else table
 
 
-def conform_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Select text columns by exact name and in order. Missing ones are null and others are dropped."""
+def conform_columns(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Select the `keep` columns and then text columns, by exact name and in order. Missing ones are null."""
     present = set(table.columns)
     return table.select(
-        *[(F.col(name) if name in present else F.lit(None)).cast("string").alias(name) for name in columns]
+        *keep, *[(F.col(name) if name in present else F.lit(None)).cast("string").alias(name) for name in columns]
     )
 
 

@@ -6,7 +6,7 @@ the target's columns plus an `action` for each row. Unless stated otherwise, a n
 null key, so reject beforehand the lines for which it shouldn't.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +43,17 @@ def _overwritten(target: DataFrame, columns: Sequence[str]) -> list[Column | str
 
 def split_by_existence(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Return the source rows whose key the target has, and those whose key it lacks."""
-    return _with_key_in(source, target, keys, present=True), _with_key_in(source, target, keys, present=False)
+    known = target.select(*keys, F.lit(True).alias("_known")).distinct()
+    marked = skew_join(source, known, keys, "left", null_safe=True)
+    return marked.where("_known").drop("_known"), marked.where("_known IS NULL").drop("_known")
 
 
-def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add every source row whose key the target lacks, repeated ones too."""
-    return union_all([target, _with_key_in(source, target, keys, present=False)]).select(*target.columns)
+def insert_missing(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], complete: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Add every source row whose key the target lacks, repeated ones too. `complete` may add columns to them."""
+    new = _with_key_in(source, target, keys, present=False)
+    return union_all([target, complete(new) if complete else new]).select(*target.columns)
 
 
 def delete_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -134,9 +139,11 @@ def sync_additive(
     Stored rows keep their `id`. New ones count on from `last_id`, by default the greatest stored id.
     """
     first_id = (greatest_id(target) if last_id is None else last_id) + 1
-    new = assign_surrogate_id(_with_key_in(source, target, keys, present=False), order, start=first_id)
-    changes = union_all([update_matched(target, source, keys, order), new.withColumn(ACTION, F.lit(INSERT))])
-    return changes.select(*target.columns, ACTION)
+
+    def numbered(new: DataFrame) -> DataFrame:
+        return assign_surrogate_id(new, order, start=first_id).withColumn(ACTION, F.lit(INSERT))
+
+    return insert_missing(update_matched(target, source, keys, order), source, keys, numbered)
 
 
 def next_state(changes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from certifeed.functions.siret import UNKNOWN_SIRET
 from certifeed.functions.text import fill_then_strip, null_to_empty
-from certifeed.operators.columns import union_all
+from certifeed.operators.columns import conform_columns, union_all
 from certifeed.operators.merge import (
     ACTION,
     DELETE,
@@ -47,7 +47,7 @@ from certifeed.registry.schema import (
 from certifeed.session import concurrently
 from certifeed.sinks.store import Draft, Store
 from certifeed.sources.csv_files import HEADERS, LINE_ORDER, read_csv_files, route_csv_files, scan_csv_strings
-from certifeed.sources.files import landed_files, list_files, read_files
+from certifeed.sources.files import landed_files, list_files, segment_table
 from certifeed.sources.tables import read_table, working_copy
 from certifeed.workspace import materialize, materialize_measured, temporary_tables
 
@@ -60,6 +60,10 @@ PARTNER_KEY = (NUMBER, "siret_partenaire", "nom_partenaire")
 BLOCK_KEY = (NUMBER, "bloc_competences_code")
 
 
+def _exported(table: str) -> list[str]:
+    return [name.lower() for name in HEADERS[table]]
+
+
 def rejected_table(table: str) -> str:
     return f"rejected_{table}"
 
@@ -148,18 +152,16 @@ def _sync_table(
 def sync_lines(store: Store, lines: Mapping[str, DataFrame], order: Sequence[str]) -> DataFrame:
     """Reconcile all four tables with the lines given for each, publish them together and count the changes.
 
-    A table for which no lines are given, not even an empty file, is left alone but for the cascade.
+    A table for which no lines are given, not even an empty file, is left alone but for the cascade. Columns
+    of the export that the lines lack are null, and others are ignored.
     """
+    lines = {table: conform_columns(rows, _exported(table), keep=order) for table, rows in lines.items()}
     spark, draft = store.spark, store.begin()
     ensure_tables(draft, DATA_TABLES)
     with temporary_tables(spark):
-        # The children's lines are parsed while the fiches, against which they are checked, are merged.
-        readers = {table: partial(materialize, rows) for table, rows in lines.items() if table != FICHES}
-        sync_fiches = partial(_sync_table, draft, FICHES, lines.get(FICHES), order)
-        (fiche_changes, fiche_summary), *read = concurrently(spark, sync_fiches, *readers.values())
-        parsed = dict(zip(readers, read))
+        fiche_changes, fiche_summary = _sync_table(draft, FICHES, lines.get(FICHES), order)
         removed = fiche_changes.where(F.col(ACTION) == DELETE).select(NUMBER).dropna()
-        syncs = [partial(_sync_table, draft, table, parsed.get(table), order, removed) for table in CHILD_TABLES]
+        syncs = [partial(_sync_table, draft, table, lines.get(table), order, removed) for table in CHILD_TABLES]
         summaries = [summary for _, summary in concurrently(spark, *syncs)]
     draft.publish()
     return union_all([fiche_summary, *summaries])
@@ -174,18 +176,15 @@ def sync_landed_csv(store: Store, files: DataFrame) -> DataFrame:
 
 
 def sync_csv(store: Store, paths: Sequence[str]) -> DataFrame:
-    """Sync the named CSV files, in any order of kinds, and count the changes to each table."""
-    return sync_landed_csv(store, read_files(store.spark, paths))
-
-
-def sync_large_csv(store: Store, paths: Sequence[str]) -> DataFrame:
-    """Sync a few CSV files of any size like `sync_csv`, streaming each."""
-    scans = defaultdict(list)
-    for file in route_csv_files(list_files(store.spark, paths)).dropna().collect():
-        scans[file.target].append(
-            scan_csv_strings(store.spark, file.path, HEADERS[file.target]).withColumn("file_id", F.lit(file.file_id))
-        )
-    return sync_lines(store, {table: union_all(files) for table, files in scans.items()}, LINE_ORDER)
+    """Sync the named CSV files, of any size and in any order of kinds, and count the changes to each table."""
+    spark, routed = store.spark, defaultdict(list)
+    files = list_files(spark, paths)
+    targets = dict(route_csv_files(segment_table(spark, files)).select("file_id", "target").collect())
+    for file in files:
+        routed[targets.get(file.file_id)].append(file)
+    tables = [table for table in DATA_TABLES if table in routed]
+    scans = concurrently(spark, *[partial(scan_csv_strings, spark, routed[table], HEADERS[table]) for table in tables])
+    return sync_lines(store, dict(zip(tables, scans)), LINE_ORDER)
 
 
 def remove_unlisted_fiches(store: Store, lines: DataFrame) -> DataFrame:
@@ -231,8 +230,8 @@ def _sync_one_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame
 
 def csv_sync_fiches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the CSV export into the fiches by publisher id, keeping the long texts, and show each action."""
-    exported = [name.lower() for name in HEADERS[FICHES]]
-    return _sync_one_table(spark, data_dir, FICHES).select(*exported, *DETAIL_COLUMNS, "previous_number", ACTION)
+    changes = _sync_one_table(spark, data_dir, FICHES)
+    return changes.select(*_exported(FICHES), *DETAIL_COLUMNS, "previous_number", ACTION)
 
 
 def csv_sync_certificateurs(spark: SparkSession, data_dir: str) -> DataFrame:

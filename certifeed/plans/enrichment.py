@@ -23,9 +23,10 @@ from certifeed.session import concurrently
 from certifeed.sinks.store import Draft, Store
 from certifeed.sources.archives import NO_XML
 from certifeed.sources.catalog import RNCP_EXPORT, choose_urls, first_for_date
-from certifeed.sources.documents import DOCUMENT_ORDER, records_and_faults, scan_xml_archives, scan_xml_files
+from certifeed.sources.documents import DOCUMENT_ORDER, balance_records, scan_xml_archives
 from certifeed.sources.feed import newest_snapshot
-from certifeed.sources.files import landed_files, read_files
+from certifeed.sources.files import landed_files
+from certifeed.sources.large_xml import scan_xml_records
 from certifeed.sources.tables import read_table, working_copy
 from certifeed.workspace import materialize, temporary_tables
 
@@ -33,8 +34,8 @@ FOUND_RECORDS, NOT_FOUND_RECORDS = "enrichment_found", "enrichment_not_found"
 
 
 def project_raw_details(records: DataFrame) -> DataFrame:
-    """Replace each record's XML by its number and long texts, untrimmed."""
-    return read_fields(records, raw(NUMBER, *DETAIL_COLUMNS)).drop("xml", WELL_FORMED)
+    """Replace each record's XML by its number and long texts, untrimmed, and whether it is well-formed."""
+    return read_fields(records, raw(NUMBER, *DETAIL_COLUMNS)).drop("xml")
 
 
 def _prepared(store: Store) -> Draft:
@@ -60,13 +61,13 @@ def enrich_existing(store: Store, details: DataFrame, order: Sequence[str]) -> D
 
 def _enrich_from_documents(store: Store, documents: DataFrame) -> DataFrame:
     with temporary_tables(store.spark):
-        details, _ = materialize_unless_broken(project_raw_details(records_and_faults(documents)))
+        details, _ = materialize_unless_broken(project_raw_details(balance_records(documents)), ~F.col(WELL_FORMED))
         return enrich_existing(store, details, DOCUMENT_ORDER)
 
 
 def enrich_from_xml(store: Store, paths: Sequence[str]) -> DataFrame:
-    """Enrich the fiches from XML files, unless one of them is broken. Returns the change set."""
-    return _enrich_from_documents(store, scan_xml_files(read_files(store.spark, paths), any_depth=False))
+    """Enrich the fiches from XML files or ZIP archives of any size, unless one is broken. Returns the change set."""
+    return _enrich_from_documents(store, scan_xml_records(store.spark, paths, any_depth=False, first_only=False))
 
 
 def enrich_for_day(store: Store, responses: DataFrame, files: DataFrame, day: date | None = None) -> DataFrame | None:
@@ -88,7 +89,7 @@ def enrich_for_day(store: Store, responses: DataFrame, files: DataFrame, day: da
 
 def match_counts(store: Store, records: DataFrame) -> DataFrame:
     """Publish the records that would update a fiche and those that find none, and count both per file."""
-    details, draft = materialize(project_raw_details(records)), store.begin()
+    details, draft = materialize(project_raw_details(records).drop(WELL_FORMED)), store.begin()
     found, not_found = split_by_existence(filter_required_key(details), draft.table(FICHES), [NUMBER])
     concurrently(
         store.spark, partial(draft.replace, FOUND_RECORDS, found), partial(draft.replace, NOT_FOUND_RECORDS, not_found)

@@ -17,7 +17,7 @@ from certifeed.sources.files import landed_files
 from certifeed.sources.tables import read_table
 
 _SHOWN_WHOLE = (NUMBER, "intitule", "secteurs_activite")
-_SHOWN_SHORT = ("activites_visees", "capacites_attestees", "type_emploi_accessibles")
+SHOWN_SHORT = ("activites_visees", "capacites_attestees", "type_emploi_accessibles")
 
 
 def _ending_in(files: DataFrame, suffix: str) -> DataFrame:
@@ -30,10 +30,11 @@ def validate_documents(files: DataFrame) -> DataFrame:
     zipped = scan_xml_archives(_ending_in(files, ".zip").select("file_id", "content"), first_only=False)
     rows = read_fields(balance_records(plain.unionByName(zipped.where("member_no > 0"))), stored(NUMBER))
     numberless = F.count_if(is_record() & F.col(NUMBER).isNull())
-    return rows.groupBy("file_id", "member_no").agg(
+    documents = rows.groupBy("file_id", "member_no").agg(
         *[F.max(name).alias(name) for name in ("status", "feed_version", "record_count")],
         F.when(F.max("record_count").isNotNull(), numberless).alias("numberless"),
     )
+    return documents.where(F.col("status").isNotNull())
 
 
 def preview_archives(archives: DataFrame, records: int = 3) -> DataFrame:
@@ -44,9 +45,10 @@ def preview_archives(archives: DataFrame, records: int = 3) -> DataFrame:
         F.max("feed_version").alias("feed_version"),
         F.sort_array(F.collect_list(F.when(is_record(), F.struct("record_no", "xml")))).alias("head"),
     )
-    head = explode_entries(documents, "head", "file_id", "record_count", "feed_version").select("*", "entry.*")
-    shortened = [preview_text(name).alias(name) for name in _SHOWN_SHORT]
-    return read_fields(head, raw(*_SHOWN_WHOLE, *_SHOWN_SHORT)).select(
+    sound = documents.where(F.col("record_count").isNotNull())
+    head = explode_entries(sound, "head", "file_id", "record_count", "feed_version").select("*", "entry.*")
+    shortened = [preview_text(name).alias(name) for name in SHOWN_SHORT]
+    return read_fields(head, raw(*_SHOWN_WHOLE, *SHOWN_SHORT)).select(
         "file_id", F.col("record_no").cast("int"), "record_count", "feed_version", *_SHOWN_WHOLE, *shortened
     )
 

@@ -12,7 +12,7 @@ from certifeed.operators.columns import union_all
 from certifeed.operators.skew import skew_join
 from certifeed.registry.fields import raw
 from certifeed.registry.layout import PARTNERS_BY_SIRET, stage_partners_by_siret, stage_table, with_siret_digits
-from certifeed.registry.records import read_fields
+from certifeed.registry.records import WELL_FORMED, read_fields
 from certifeed.registry.schema import BLOCKS, CERTIFIERS, CHILD_TABLES, DETAIL_COLUMNS, FICHES, NUMBER, PARTNERS
 from certifeed.session import concurrently
 from certifeed.sinks.store import Store, Version
@@ -29,18 +29,29 @@ _CHILD_VIEW = {
 
 def _spelt_out(codes: str) -> Column:
     items = F.transform(codes, lambda entry: F.concat_ws(": ", spell_null(entry["code"]), spell_null(entry["label"])))
-    return join_items(items).alias(codes)
+    return join_items(items)
+
+
+def may_have_number(number: str | None) -> Column:
+    """Tell without parsing that a record's `xml` holds this number, or one that is not spelt plainly."""
+    return F.contains("xml", F.lit(number)) | F.col("xml").rlike(rf"<{NUMBER.upper()}(?!>[^<&\r]*+</)")
+
+
+def with_number(records: DataFrame, number: str | None) -> DataFrame:
+    """Keep the records whose number, as published, is exactly this."""
+    parsed = read_fields(records.where(may_have_number(number)), raw(NUMBER))
+    return parsed.where(F.col(NUMBER) == F.lit(number)).select(*records.columns)
+
+
+def as_published(records: DataFrame) -> DataFrame:
+    """Replace each record's XML by its number, title, long texts and codes, untrimmed."""
+    shown = read_fields(records, raw(NUMBER, "intitule", *DETAIL_COLUMNS, "rome_codes", "nsf_codes"))
+    return shown.withColumns({name: _spelt_out(name) for name in ("rome_codes", "nsf_codes")}).drop("xml", WELL_FORMED)
 
 
 def lookup_by_key(records: DataFrame, number: str, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
-    """Show the title, long texts and codes, as published, of the first record with exactly this number.
-
-    Of all other records only the number is read.
-    """
-    matches = read_fields(records, raw(NUMBER)).where(F.col(NUMBER) == number)
-    found = matches.select(*order, "xml").orderBy(*order).limit(1)
-    shown = read_fields(found, raw("intitule", *DETAIL_COLUMNS, "rome_codes", "nsf_codes"))
-    return shown.select(*order, "intitule", *DETAIL_COLUMNS, _spelt_out("rome_codes"), _spelt_out("nsf_codes"))
+    """Show the title, long texts and codes, as published, of the first record with exactly this number."""
+    return as_published(with_number(records.select(*order, "xml"), number).orderBy(*order).limit(1)).drop(NUMBER)
 
 
 def cluster_children(store: Store) -> Version:

@@ -2,12 +2,9 @@
 
 import time
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 from itertools import islice
-from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +41,9 @@ from certifeed.registry.schema import (
     TEXT_COLUMNS,
 )
 from certifeed.session import MAX_CONCURRENT_JOBS, concurrently
+from certifeed.sinks.outputs import write_output
 from certifeed.sinks.store import Store, Version
-from certifeed.sources.documents import DOCUMENT_ORDER, records_and_faults, scan_xml_files
+from certifeed.sources.documents import DOCUMENT_ORDER, ILL_FORMED, balance_records, fault_of, is_record, scan_xml_files
 from certifeed.sources.feed import LOAD_ORDER, newest_snapshot, oldest_snapshot
 from certifeed.sources.files import folder_of, landed_files
 from certifeed.sources.tables import existing_tables, new_store, read_table, working_copy
@@ -69,38 +67,41 @@ def sync_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview(store.current())
 
 
-def _sizes(version: Version) -> dict[str, int]:
-    counts = dict(_row_counts(version, DATA_TABLES).collect())
-    return {size: counts[table] for size, table in zip(_SIZES, DATA_TABLES)}
+def _sizes(version: Version) -> DataFrame:
+    """Count the four tables, as one row."""
+    counts = _row_counts(version, DATA_TABLES).groupBy().pivot("table_name", list(DATA_TABLES))
+    return counts.sum("row_count").toDF(*_SIZES)
 
 
 def sync_from_xml_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try each folder of landed XML files as a run of its own, and show what the store holds after it.
 
-    Each run is that of `sync_xml`, except that all folders are checked and parsed in one pass. Only
-    an accepted folder costs further work.
+    Each run is that of `sync_xml`, except that all folders are checked and parsed in one pass, into one
+    partition each. Only an accepted folder costs further work, and it reads only its own partition.
     """
-    started, stores, outcomes = time.monotonic(), new_folder(spark, "stores"), []
+    started, stores, outcomes = time.monotonic(), new_folder(spark, "stores"), new_folder(spark, "outcomes")
     files = landed_files(spark, data_dir).where(F.col("path").endswith(".xml"))
     files = files.select("file_id", folder_of("path").alias("folder"), "content")
 
-    def run(rows: DataFrame, run_no: int, totals: Row) -> dict[str, Any]:
-        export = Export(rows.where(F.col("folder") == totals.folder), DOCUMENT_ORDER, totals.asDict(), started)
-        version = publish_export(working_copy(spark, data_dir, f"{stores}/{run_no}"), export)
-        return {"folder": totals.folder, "published": True, **_sizes(version)}
+    def run(rows: DataFrame, totals: Row) -> None:
+        records = rows.where((F.col("run") == totals.run) & is_record())
+        export = Export(records, DOCUMENT_ORDER, totals.asDict(), started)
+        version = publish_export(working_copy(spark, data_dir, f"{stores}/{totals.run}"), export)
+        _sizes(version).write.parquet(f"{outcomes}/run={totals.run}")
 
+    run_id = F.concat(F.lit("folder-"), F.md5("folder")).alias("run")
     with temporary_tables(spark):
-        rows = materialize(normalise(records_and_faults(scan_xml_files(files))))
-        accepted = total_by(rows, "folder", faults=F.count("status")).where("faults = 0 AND fiches > 0")
-        runs = (partial(run, rows, *numbered) for numbered in enumerate(accepted.toLocalIterator()))
+        rows = materialize(normalise(balance_records(scan_xml_files(files))).select("*", run_id), split_by="run")
+        faults = F.count(fault_of(unparsed=F.col("reason") == ILL_FORMED))
+        accepted = total_by(rows, "run", faults=faults).where("faults = 0 AND fiches > 0")
+        runs = (partial(run, rows, totals) for totals in accepted.toLocalIterator())
         while wave := list(islice(runs, MAX_CONCURRENT_JOBS)):
-            outcomes += concurrently(spark, *wave)
+            concurrently(spark, *wave)
 
-    columns = pa.schema({"folder": pa.string(), "published": pa.bool_(), **dict.fromkeys(_SIZES, pa.int64())})
-    published = spark.createDataFrame(pa.Table.from_pylist(outcomes, columns))
-    refused = {"published": False, **_sizes(existing_tables(spark, data_dir))}
-    folders = files.groupBy("folder").agg(F.count("*").alias("file_count"))
-    return folders.join(published, "folder", "left").fillna(refused)
+    unchanged = write_output(_sizes(existing_tables(spark, data_dir)), f"{outcomes}/run=refused").first()
+    published = spark.read.parquet(outcomes).select("run", F.lit(True).alias("published"), *_SIZES)
+    folders = files.groupBy("folder").agg(F.count("*").alias("file_count"), run_id)
+    return folders.join(published, "run", "left").drop("run").fillna({"published": False, **unchanged.asDict()})
 
 
 def sync_fiches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,13 +172,13 @@ def sync_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: stop a sync before it publishes, restart it, repeat it, and count what readers see."""
-    root, seen = working_copy(spark, data_dir).root, []
-    with temporary_tables(spark):
-        export = parse_export(newest_snapshot(spark, data_dir))
-        for phase, run in {"stopped": stage_export, "restarted": publish_export, "repeated": publish_export}.items():
-            # Each phase opens the store anew, and so knows of the earlier ones only what they left on disk.
-            with reporting_refusal():
-                run(Store(spark, root), replace(export, started=time.monotonic()))
-            counts = _row_counts(Store(spark, root).current(), STORE_TABLES)
-            seen.append(counts.select(F.lit(phase).alias("phase"), "*"))
+    root, stopped, seen = working_copy(spark, data_dir).root, None, []
+    for phase in ("stopped", "restarted", "repeated"):
+        with temporary_tables(spark), reporting_refusal():
+            store, export = Store(spark, root), parse_export(newest_snapshot(spark, data_dir))
+            if phase == "stopped":
+                stopped = stage_export(store, export)
+            else:
+                publish_export(store, export, stopped=stopped)
+        seen.append(_row_counts(Store(spark, root).current(), STORE_TABLES).select(F.lit(phase).alias("phase"), "*"))
     return union_all(seen)

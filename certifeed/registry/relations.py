@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from certifeed.functions.siret import usable_siret
 from certifeed.operators.columns import computed_once, union_all
-from certifeed.registry.schema import ACTIVE, CHILD_TABLES, FICHES, LEVEL, NUMBER
+from certifeed.registry.schema import ACTIVE, CHILD_TABLES, FICHES, LEVEL, NUMBER, PARTNERS
 from certifeed.sinks.store import Version
 
 UNKNOWN = "unknown"
@@ -46,3 +46,9 @@ def overview(version: Version, *columns: str) -> DataFrame:
     """Give each published fiche's number, title, status, further `columns` and child counts."""
     fiches = version.table(FICHES).select(NUMBER, "intitule", "actif", *columns)
     return with_child_counts(fiches, *map(version.table, CHILD_TABLES))
+
+
+def with_first_partner(fiches: DataFrame, version: Version) -> DataFrame:
+    """Add the smallest id among each fiche's published partners, which shows where it came in load order."""
+    firsts = version.table(PARTNERS).groupBy(NUMBER).agg(F.min("id").alias("first_partner_id"))
+    return fiches.join(firsts, NUMBER, "left")

@@ -5,19 +5,18 @@
 
 A run stages its tables in a folder of its own and publishes them by adding one version file.
 Readers go through the newest version, so they see neither a half-written table nor a mix of two
-runs. Whatever a stopped run staged is named by no version: the next run's fresh staging takes its
-place. The store deletes nothing; `Store.unused_folders` lists what an operator may remove.
+runs. Whatever a stopped run staged is named by no version. A program that starts its own attempt over
+replaces that staging. Nothing else is ever deleted: `Store.unused_folders` lists what an operator may remove.
 """
 
 import json
-import uuid
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from certifeed.filesystem import Location
+from certifeed.filesystem import Location, OwnFolder
 from certifeed.operators.columns import empty_table, union_all
 from certifeed.operators.merge import ACTION, DELETE
 from certifeed.sinks.outputs import write_clustered
@@ -31,6 +30,10 @@ def _version_file(spark: SparkSession, root: str, number: int) -> Location:
     return Location(spark, f"{root}/versions/{number:012d}.json")
 
 
+def _times_merged(path: str) -> int:
+    return int(path.rpartition("/")[2].partition(".merged-")[2] or 0)
+
+
 class Version:
     """The tables of a store at one moment, and the `marks` that jobs keep with them."""
 
@@ -66,7 +69,15 @@ class Draft(Version):
         super().__init__(base.spark, base.number + 1, dict(base._tables), dict(base.marks))
         self.base = base
         self._root = root
-        self._folder = f"{root}/runs/{self.number:012d}-{uuid.uuid4().hex[:12]}"
+        self._staging = OwnFolder(self.spark, f"{root}/runs", f"{self.number:012d}")
+        self._folder = self._staging.qualified()
+        self._may_be_published = False
+
+    def abandon(self) -> None:
+        """Remove and forget what this draft has staged, unless it went as far as trying to publish it."""
+        if not self._may_be_published:
+            self._staging.remove()
+            self._tables, self.marks = dict(self.base._tables), dict(self.base.marks)
 
     def _register(self, name: str, paths: Sequence[str], schema: StructType) -> None:
         self._tables[name] = {"paths": list(paths), "schema": schema.toNullable().jsonValue()}
@@ -109,10 +120,24 @@ class Draft(Version):
         parts = [part for part in Location(self.spark, path).children() if part.startswith(f"{column}=")]
         return {part.partition("=")[2]: f"{path}/{part}" for part in parts}
 
-    def append_routed(self, rows: DataFrame, column: str) -> None:
-        """Append each row to the existing table that its `column` names, all in one write."""
+    def append_routed(self, rows: DataFrame, column: str) -> DataFrame:
+        """Append each row to the table that its `column` names, new or not, in one write. Return the rows written."""
         for name, path in self._write_split("routed", rows, column).items():
-            self._register(name, [*self.paths(name), path], self.schema(name))
+            schema = self.schema(name) if name in self else rows.drop(column).schema
+            self._register(name, [*self.paths(name), path], schema)
+        return self.spark.read.schema(rows.schema).parquet(f"{self._folder}/routed")
+
+    def consolidate(self, name: str, fan_in: int) -> None:
+        """Merge a table's last `fan_in` folders into one whenever they have been merged equally often.
+
+        Done after every append, this keeps both the folders and the rewrites of a row logarithmic in the appends.
+        """
+        paths, schema = self.paths(name), self.schema(name)
+        while len(paths) >= fan_in and len({_times_merged(path) for path in paths[-fan_in:]}) == 1:
+            merged = f"{self._folder}/{name}.merged-{_times_merged(paths[-1]) + 1}"
+            write_clustered(self.spark.read.schema(schema).parquet(*paths[-fan_in:]), merged)
+            paths[-fan_in:] = [merged]
+            self._register(name, paths, schema)
 
     def apply(self, name: str, changes: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
         """Stage the table that a change set leaves behind, and return the change set as written.
@@ -132,6 +157,7 @@ class Draft(Version):
         self.marks.update(marks)
         if self._tables == self.base._tables and self.marks == self.base.marks:
             return self.base
+        self._may_be_published = True
         description = Location(self.spark, f"{self._folder}/version.json")
         description.write_text(json.dumps({"tables": self._tables, "marks": self.marks}))
         if not description.move_to(_version_file(self.spark, self._root, self.number)):
@@ -163,7 +189,10 @@ class Store:
     def table(self, name: str) -> DataFrame:
         return self.current().table(name)
 
-    def begin(self) -> Draft:
+    def begin(self, stopped: Draft | None = None) -> Draft:
+        """Start the next version, in place of the `stopped` draft of an earlier attempt if there is one."""
+        if stopped:
+            stopped.abandon()
         return Draft(self.root, self.current())
 
     def unused_folders(self, kept_versions: int = 1) -> list[str]:

@@ -1,58 +1,61 @@
 """ZIP archives. Spark has no codec for them, so each task unpacks its own archives as streams."""
 
-import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections import deque
+from collections.abc import Iterator
 from typing import IO, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from certifeed.sources.files import expand_content
+from certifeed.sources.files import chunks, expand_content
 
 OK, NO_XML, UNREADABLE = "ok", "no_xml", "unreadable"
 
-CHUNK_BYTES = 1 << 20
-
 # What `zipfile` raises for cut, damaged or encrypted archives and for unknown compression methods.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, ValueError, RuntimeError)
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, ValueError, RuntimeError)
 
 
 class Member(NamedTuple):
-    name: str
-    size: int
-    open: Callable[[], IO[bytes]]
+    archive: zipfile.ZipFile
+    info: zipfile.ZipInfo
 
     def chunks(self) -> Iterator[bytes]:
-        with self.open() as stream:
-            yield from iter(partial(stream.read, CHUNK_BYTES), b"")
+        """Unpack the member. Damage may show only at its end."""
+        with self.archive.open(self.info) as stream:
+            size = 0
+            for chunk in chunks(stream):
+                size += len(chunk)
+                yield chunk
+        if size != self.info.file_size:
+            raise zipfile.BadZipFile(f"{self.info.filename} is shorter than its directory entry says")
+
+    def check(self) -> None:
+        deque(self.chunks(), maxlen=0)
+
+
+def xml_members(stream: IO[bytes]) -> list[Member]:
+    """List an archive's XML members in order, without unpacking any."""
+    archive = zipfile.ZipFile(stream)
+    return [Member(archive, info) for info in archive.infolist() if info.filename.endswith(".xml")]
 
 
-def xml_members(content: bytes) -> tuple[str, list[Member]]:
-    """Return the archive's status and its XML members in order, once each has passed its checksum."""
+def _member_chunks(stream: IO[bytes]) -> Iterator[tuple]:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        listed = [info for info in archive.infolist() if info.filename.endswith(".xml")]
-        members = [Member(info.filename, info.file_size, partial(archive.open, info)) for info in listed]
-        whole = all(sum(map(len, member.chunks())) == member.size for member in members)
-    except _DAMAGE:
-        whole = False
-    if not whole:
-        return UNREADABLE, []
-    return OK if members else NO_XML, members
-
-
-def _member_chunks(content: bytes) -> Iterator[tuple]:
-    status, members = xml_members(content)
+        members = xml_members(stream)
+        for member in members:
+            member.check()
+    except DAMAGE:
+        yield 0, UNREADABLE, None, None, 1, None
+        return
     if not members:
-        yield 0, status, None, None, 1, None
+        yield 0, NO_XML, None, None, 1, None
     for member_no, member in enumerate(members, start=1):
-        for chunk_no, chunk in enumerate(member.chunks() if member.size else [b""], start=1):
-            yield member_no, status, member.name, member.size, chunk_no, chunk
+        for chunk_no, chunk in enumerate(member.chunks() if member.info.file_size else [b""], start=1):
+            yield member_no, OK, member.info.filename, member.info.file_size, chunk_no, chunk
 
 
 def scan_zip_members(archives: DataFrame) -> DataFrame:

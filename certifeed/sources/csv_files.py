@@ -1,19 +1,25 @@
 """The CSV export: ';'-separated files whose headers differ from one file to the next.
 
-Spark's CSV reader binds all files of a scan to one header and numbers no lines. Landed files are
-therefore cut into lines and cells by expressions, and each binds its cells by its own header.
+Spark's CSV reader binds all files of a scan to one header, numbers no lines and can't split a file whose
+cells may hold line breaks. So tasks only find where the lines end, in files of any size, and expressions
+cut the cells, which each file binds by its own header.
 """
 
-from collections.abc import Sequence
+import codecs
+import math
+import re
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
+from typing import IO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certifeed.functions.text import empty_to_null
-from certifeed.operators.columns import computed_once, conform_columns
-from certifeed.operators.skew import spread
 from certifeed.registry.schema import BLOCKS, CERTIFIERS, FICHES, PARTNERS
-from certifeed.sources.files import route_files_by_name
+from certifeed.sources.files import Segment, expand_content, route_files_by_name, segment_table, split_files
 
 # The word in a file's path that names its table. The first that occurs decides.
 ROUTES = {"Certificateurs": CERTIFIERS, "Standard": FICHES, "Partenaires": PARTNERS, "Blocs": BLOCKS}
@@ -49,6 +55,10 @@ LINE_ORDER = ("file_id", "line_no")
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^;\r\n]++|\r(?!\n))*+'
 _LINE = rf"(?=[^\r\n]|\r(?!\n)){_CELL}(?:;{_CELL})*+"
+_ENDS_IN_QUOTES = re.compile(rf'(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^;]*+;)*+"{_INSIDE_QUOTES}'.encode())
+
+_EMPTY_LINES = (b"\n", b"\r\n")
+_LINE_SCHEMA = "places array<int>, line_no bigint, line string"
 
 
 def route_csv_files(files: DataFrame) -> DataFrame:
@@ -76,29 +86,91 @@ def header_names(content: str = "content") -> Column:
     return F.flatten(F.transform(F.array_compact(F.array(line)), _cells))
 
 
+def _seek_line(stream: IO[bytes], start: int) -> int:
+    """Move to the first text line that begins at or after `start`, and return its position."""
+    stream.seek(max(start - 1, 0))
+    if start:
+        stream.readline()
+    elif stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        stream.seek(0)
+    return stream.tell()
+
+
+def _is_quoted_after(text_line: bytes, quoted: bool) -> bool:
+    return bool(_ENDS_IN_QUOTES.fullmatch(b'"' * quoted + text_line)) if b'"' in text_line else quoted
+
+
+def _decoded(line: bytes) -> str:
+    return line.removesuffix(b"\r\n").removesuffix(b"\n").decode(errors="replace")
+
+
+def _lines(stream: IO[bytes], start: int = 0, end: float = math.inf, quoted: bool = False) -> Iterator[str]:
+    """Give the non-empty lines that begin in a segment, which itself begins inside quotes if `quoted`."""
+    position, held = _seek_line(stream, start), []
+    for text_line in stream:
+        if position >= end and not held:
+            return
+        position += len(text_line)
+        if held or not (quoted or text_line in _EMPTY_LINES):
+            held.append(text_line)
+        quoted = _is_quoted_after(text_line, quoted)
+        if held and not quoted:
+            yield _decoded(b"".join(held))
+            held = []
+    # A quote that is never closed must not swallow the lines after it.
+    yield from (_decoded(text_line) for text_line in held if text_line not in _EMPTY_LINES)
+
+
+def _line_rows(stream: IO[bytes], lines_before: int = 0, *segment: int, header: Sequence[str]) -> Iterator[tuple]:
+    """Give each data line with its number and the place of each name of `header` in its file."""
+    cells = re.findall(f"({_CELL});", next(_lines(stream), "") + ";")
+    names = [re.sub(r'\A"([^"]*)"', r"\1", cell) for cell in cells]
+    places = [names.index(name) if name in names else -1 for name in header]
+    return ((places, *numbered) for numbered in enumerate(_lines(stream, *segment), lines_before) if numbered[0])
+
+
+def _bound_cells(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    columns = [f"nullif(get(cells, places[{place}]), '') AS `{name.lower()}`" for place, name in enumerate(header)]
+    return lines.withColumn("cells", _cells(F.col("line"))).selectExpr(*LINE_ORDER, *columns)
+
+
 def read_csv_files(files: DataFrame, header: Sequence[str]) -> DataFrame:
     """Give `file_id`, `line_no` from 1 and the columns named in `header`, in lower case, for each data line.
 
-    Missing columns, missing cells and empty cells are null. Nothing is trimmed or converted.
+    Of a repeated name the first counts. Missing columns, missing cells and empty cells are null. Nothing
+    is trimmed or converted.
     """
-    places = F.transform(F.lit(list(header)), lambda name: F.array_position("names", name).cast("int") - 1)
-    headed = spread(files, "file_id").withColumn("names", computed_once(header_names()))
-    bound = headed.withColumn("places", places)
-    lines = F.posexplode_outer(F.regexp_extract_all(_text("content"), F.lit(_LINE), 0)).alias("line_no", "line")
+    lines = expand_content(files.select("file_id", "content"), partial(_line_rows, header=header), _LINE_SCHEMA)
     # The lines of one huge file are shared out among tasks before their cells are cut.
-    data = bound.select("file_id", "places", lines).where(F.col("line_no") > 0).repartition(*LINE_ORDER)
-    return data.withColumn("cells", _cells(F.col("line"))).selectExpr(
-        "file_id",
-        "CAST(line_no AS BIGINT) AS line_no",
-        *[f"nullif(get(cells, places[{place}]), '') AS `{name.lower()}`" for place, name in enumerate(header)],
-    )
+    return _bound_cells(lines.repartition(*LINE_ORDER), header)
+
+
+def _outcomes(stream: IO[bytes], start: int, end: int) -> Iterator[tuple]:
+    """Tell how a segment ends and how many lines begin in it, were it to start outside or inside quotes."""
+    for assumed in (False, True):
+        position, quoted, lines = _seek_line(stream, start), assumed, 0
+        while position < end and (text_line := stream.readline()):
+            lines += not (quoted or text_line in _EMPTY_LINES)
+            position, quoted = position + len(text_line), _is_quoted_after(text_line, quoted)
+        yield end, assumed, quoted, lines
 
 
-def scan_csv_strings(spark: SparkSession, path: str, header: Sequence[str], separator: str = ";") -> DataFrame:
-    """Stream one file that is too large for a table cell through Spark's CSV reader.
+def scan_csv_strings(spark: SparkSession, files: Sequence[Segment], header: Sequence[str]) -> DataFrame:
+    """Read files from a file system exactly like `read_csv_files`, with many tasks reading each.
 
-    Gives `line_no`, which rises in file order, and the same columns as `read_csv_files`.
+    A segment can't tell whether it starts inside quotes. A first pass works out both cases for every
+    segment that another follows, and chaining those few rows settles it.
     """
-    cells = spark.read.csv(path, sep=separator, header=True, multiLine=True, escape='"')
-    conformed = conform_columns(cells, header).toDF(*[name.lower() for name in header])
-    return conformed.select(F.monotonically_increasing_id().alias("line_no"), "*")
+    segments, outcomes = split_files(spark, files), {}
+    if followed := [segment for segment, following in pairwise(segments) if following.start]:
+        schema = "until bigint, assumed boolean, quoted boolean, lines bigint"
+        tried = expand_content(segment_table(spark, followed), _outcomes, schema, "start", "end")
+        outcomes = {(row.file_id, row.until, row.assumed): row for row in tried.drop("path").collect()}
+    quoted, before = [], []
+    for segment in segments:
+        previous = outcomes[segment.file_id, segment.start, quoted[-1]] if segment.start else None
+        quoted.append(previous.quoted if previous else False)
+        before.append(before[-1] + previous.lines if previous else 0)
+    settled = segment_table(spark, segments, quoted=pa.array(quoted, pa.bool_()), before=pa.array(before, pa.int64()))
+    read = partial(_line_rows, header=header)
+    return _bound_cells(expand_content(settled, read, _LINE_SCHEMA, "before", "start", "end", "quoted"), header)

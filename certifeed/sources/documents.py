@@ -1,29 +1,28 @@
 """XML documents, plain or zipped, cut into one row per record.
 
 Spark's XML reader opens no ZIP archive and accepts a file that was cut between two records. So the
-tasks check each document to its end and find where its records lie; Spark then parses the records.
+tasks check each document to its end and cut out its records, in one pass; Spark then parses the records.
 
 The scans give two kinds of rows, both with the file's columns and `member_no` (0 for a plain file):
 
-- one *document row* with `status`, `feed_version` and `record_count`, and no `record_no`;
-- for a well-formed document, one *record row* per record, with `record_no` from 1 and `xml`.
+- one *record row* per record, with `record_no` from 1 and `xml`;
+- one *document row* with `status`, `feed_version` and `record_count`, and no `record_no`.
 
-An archive that yields no document gives one document row with `member_no` 0 that says why.
+An archive that yields no document gives one document row with `member_no` 0 that says why. Damage may
+show only after some records have left the task, so record rows count only if their document row is `OK`.
 """
 
-import codecs
-import io
-import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterable, Iterator
 from functools import partial
-from xml.etree import ElementTree
+from typing import IO
 from xml.parsers import expat
+from xml.sax.saxutils import quoteattr
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from certifeed.sources.archives import OK, Member, xml_members
-from certifeed.sources.files import expand_content
+from certifeed.sources.archives import DAMAGE, NO_XML, OK, UNREADABLE, xml_members
+from certifeed.sources.files import chunks, expand_content
 
 RECORD_TAG = "FICHE"
 VERSION_TAG = "VERSION_FLUX"
@@ -33,100 +32,111 @@ ILL_FORMED, NO_RECORDS = "ill_formed", "no_records"
 DOCUMENT_ORDER = ("file_id", "member_no", "record_no")
 
 _SCHEMA = "member_no int, status string, feed_version string, record_count bigint, record_no bigint, xml string"
-_SELF_CLOSING = re.compile(r"""<(?:[^>"']|"[^"]*"|'[^']*')*/>""")
-_WIDE_ENCODINGS = {codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
 
 
-def _refuse_entity(*_declaration) -> None:
-    raise ValueError("a record that uses its document's own entities can't be read by itself")
+def _refuse_entity(*_entity) -> None:
+    raise ValueError("the text of an entity is not in the document")
 
 
-def _is_well_formed(document: Member) -> bool:
-    parser = expat.ParserCreate()
-    parser.EntityDeclHandler = _refuse_entity
-    try:
-        for chunk in document.chunks():
-            parser.Parse(chunk, False)
-        parser.Parse(b"", True)
-    except (expat.ExpatError, LookupError, ValueError):
-        return False
-    return True
-
+class RecordCutter:
+    """Checks a document and writes each record out as a document of its own, holding about one at a time.
 
-class _RecordCutter:
-    """Slices the records out of a well-formed document, holding little more than one at a time."""
+    The document's own entities are expanded. Nothing outside it is ever fetched, so a document that uses
+    an entity from elsewhere counts as ill-formed.
+    """
 
     def __init__(self, any_depth: bool):
-        self.version, self.count = UNKNOWN_VERSION, 0
-        self._any_depth, self._depth, self._version_seen = any_depth, 0, False
-        self._buffer, self._buffer_offset, self._encoding = bytearray(), 0, None
-        self._open, self._finished = [], []
+        self.is_well_formed, self.has_version, self.version, self.count = True, False, UNKNOWN_VERSION, 0
+        self._any_depth, self._in_version = any_depth, False
+        self._ancestors, self._open, self._markup, self._finished = [], [], [], []
+        self._bytes_read, self._record_end = 0, None
         self._parser = expat.ParserCreate()
-        self._parser.XmlDeclHandler = self._declared
+        self._parser.buffer_text = True
         self._parser.StartElementHandler = self._started
+        self._parser.CharacterDataHandler = self._text
         self._parser.EndElementHandler = self._ended
+        self._parser.SkippedEntityHandler = self._parser.ExternalEntityRefHandler = _refuse_entity
 
-    def _declared(self, _version: str, encoding: str | None, _standalone: int) -> None:
-        self._encoding = self._encoding or encoding
-
-    def _started(self, tag: str, _attributes: dict) -> None:
-        self._depth += 1
-        if tag == RECORD_TAG and (self._any_depth or self._depth == 2):
+    def _started(self, tag: str, attributes: dict[str, str]) -> None:
+        self._in_version = tag == VERSION_TAG and len(self._ancestors) == 1 and not self.has_version
+        if self._in_version:
+            self.has_version, self.version = True, None
+        elif tag == RECORD_TAG and (self._any_depth or len(self._ancestors) == 1):
             self.count += 1
-            self._open.append((self._depth, self._parser.CurrentByteIndex, self.count))
-        elif tag == VERSION_TAG and self._depth == 2 and not self._version_seen:
-            self._version_seen = True
-            self._open.append((self._depth, self._parser.CurrentByteIndex, None))
+            self._open.append((len(self._ancestors), len(self._markup), self.count))
+        self._ancestors.append(tag)
+        if self._open:
+            spelt = "".join(f" {name}={quoteattr(text)}" for name, text in attributes.items()) if attributes else ""
+            self._markup.append(f"<{tag}{spelt}>")
+
+    def _text(self, text: str) -> None:
+        if self._open:
+            escaped = text.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace("\r", "&#13;")
+            self._markup.append(escaped)
+        if self._in_version:
+            self.version = (self.version or "") + text
 
     def _ended(self, tag: str) -> None:
-        self._depth -= 1
-        if not self._open or self._open[-1][0] <= self._depth:
+        self._in_version = False
+        self._ancestors.pop()
+        if self._open:
+            self._markup.append(f"</{tag}>")
+        if tag != RECORD_TAG:
             return
-        _, start, record_no = self._open.pop()
-        end = self._parser.CurrentByteIndex - self._buffer_offset
-        xml = self._buffer[start - self._buffer_offset : end].decode(self._encoding or "utf-8")
-        if not _SELF_CLOSING.fullmatch(xml):
-            xml += f"</{tag}>"
-        if record_no:
-            self._finished.append((record_no, xml))
-        else:
-            self.version = ElementTree.fromstring(xml).text
+        self._record_end = self._parser.CurrentByteIndex + len(f"</{tag}>")
+        if self._open and self._open[-1][0] == len(self._ancestors):
+            _, first, record_no = self._open.pop()
+            self._finished.append((record_no, "".join(self._markup[first:])))
         if not self._open:
-            del self._buffer[:end]
-            self._buffer_offset += end
-
-    def records(self, document: Member) -> Iterator[tuple[int, str]]:
-        for chunk_no, chunk in enumerate(document.chunks()):
-            if chunk_no == 0:
-                self._encoding = _WIDE_ENCODINGS.get(chunk[:2])
-            self._buffer += chunk
-            self._parser.Parse(chunk, False)
-            yield from self._finished
-            self._finished.clear()
-        self._parser.Parse(b"", True)
-        yield from self._finished
-
-
-def _document_rows(document: Member, member_no: int, any_depth: bool) -> Iterator[tuple]:
-    if not _is_well_formed(document):
-        yield member_no, ILL_FORMED, None, None, None, None
-        return
-    cutter = _RecordCutter(any_depth)
-    for record_no, xml in cutter.records(document):
+            self._markup.clear()
+
+    def _parse(self, chunk: bytes, is_last: bool) -> list[tuple[int, str]]:
+        self._finished = []
+        self._bytes_read += len(chunk)
+        try:
+            if self.is_well_formed:
+                self._parser.Parse(chunk, is_last)
+        except (expat.ExpatError, LookupError, ValueError):
+            self.is_well_formed = False
+        return self._finished
+
+    def records(self, content: Iterable[bytes], is_whole: bool = True) -> Iterator[tuple[int, str]]:
+        """Read all of `content`, which ends the document if it `is_whole`, and give the numbered records."""
+        for chunk in content:
+            yield from self._parse(chunk, False)
+        yield from self._parse(b"", is_whole)
+
+    def ancestors_between_records(self) -> list[str] | None:
+        """Return the open elements, provided the last bytes read closed a record that lies in no other."""
+        return list(self._ancestors) if self._record_end == self._bytes_read and not self._open else None
+
+
+def _record_rows(content: Iterable[bytes], member_no: int, any_depth: bool) -> Generator[tuple, None, tuple]:
+    """Yield a document's record rows and return its document row."""
+    cutter = RecordCutter(any_depth)
+    for record_no, xml in cutter.records(content):
         yield member_no, None, None, None, record_no, xml
-    yield member_no, OK if cutter.count else NO_RECORDS, cutter.version, cutter.count, None, None
+    if not cutter.is_well_formed:
+        return member_no, ILL_FORMED, None, None, None, None
+    return member_no, OK if cutter.count else NO_RECORDS, cutter.version, cutter.count, None, None
 
 
-def _plain_rows(content: bytes, any_depth: bool) -> Iterator[tuple]:
-    return _document_rows(Member("", len(content), partial(io.BytesIO, content)), 0, any_depth)
+def _plain_rows(stream: IO[bytes], any_depth: bool) -> Iterator[tuple]:
+    document_row = yield from _record_rows(chunks(stream), 0, any_depth)
+    yield document_row
 
 
-def _archive_rows(content: bytes, any_depth: bool, first_only: bool) -> Iterator[tuple]:
-    status, members = xml_members(content)
-    if not members:
-        yield 0, status, None, None, None, None
-    for member_no, member in enumerate(members[:1] if first_only else members, start=1):
-        yield from _document_rows(member, member_no, any_depth)
+def _archive_rows(stream: IO[bytes], any_depth: bool, first_only: bool) -> Iterator[tuple]:
+    document_rows = []
+    try:
+        for member_no, member in enumerate(xml_members(stream), start=1):
+            if first_only and member_no > 1:
+                member.check()
+            else:
+                document_rows.append((yield from _record_rows(member.chunks(), member_no, any_depth)))
+    except DAMAGE:
+        document_rows = [(0, UNREADABLE, None, None, None, None)]
+    yield from document_rows or [(0, NO_XML, None, None, None, None)]
 
 
 def scan_xml_files(files: DataFrame, any_depth: bool = True) -> DataFrame:
@@ -148,9 +158,10 @@ def is_record() -> Column:
     return F.col("record_no").isNotNull()
 
 
-def records_and_faults(rows: DataFrame) -> DataFrame:
-    """Keep the records, balanced, and the document rows that report something that can't be loaded."""
-    return balance_records(rows.where(is_record() | ~F.col("status").isin(OK, NO_RECORDS)))
+def fault_of(unparsed: Column | bool = False) -> Column:
+    """Tell why a row keeps its file from being loaded: a broken document, or a record that is `unparsed`."""
+    status = F.col("status")
+    return F.when(is_record() & unparsed, ILL_FORMED).when(~status.isin(OK, NO_RECORDS), status)
 
 
 def head_records(rows: DataFrame, count: int = 5) -> DataFrame:

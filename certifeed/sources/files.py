@@ -1,6 +1,12 @@
-"""Landed files as a table: `file_id` in load order, `path` and the bytes in `content`."""
+"""Files as a table: `file_id` in load order, `path` and, for landed files, the bytes in `content`.
 
+A file without `content` is streamed from its path by the task that needs it, so it may have any size.
+"""
+
+import io
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import IO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,47 +14,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from certifeed.filesystem import Location
+from certifeed.filesystem import Location, locate_in_task
 from certifeed.operators.skew import spread
 from certifeed.sources.tables import read_table
 
+CHUNK_BYTES = 1 << 20
 # A task hands its rows to Spark whenever they reach about this size, however large the file.
 BATCH_BYTES = 8 << 20
 _CELL_BYTES = 16
 
 
+class Segment(NamedTuple):
+    """The bytes of a file from `start` up to `end`."""
+
+    file_id: int
+    path: str
+    start: int
+    end: int
+
+
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_files")
 
 
-def _described(spark: SparkSession, paths: Sequence[str]) -> pa.Table:
-    """Check that each path is one file that Spark will read. Anything else would pass for an empty file."""
+def list_files(spark: SparkSession, paths: Sequence[str]) -> list[Segment]:
+    """Number the named files in the order given, each as one segment."""
     files = []
     for file_id, path in enumerate(paths, start=1):
         location = Location(spark, path)
-        files.append({"file_id": file_id, "path": location.qualified(), "size": location.file_size()})
-        if files[-1]["size"] is None:
+        if (size := location.file_size()) is None:
             raise FileNotFoundError(f"{path} is not a file")
-        if files[-1]["path"].rpartition("/")[2].startswith(("_", ".")):
-            raise ValueError(f"Spark skips {path}, as its name starts with '_' or '.'")
-    return pa.Table.from_pylist(files)
+        files.append(Segment(file_id, location.qualified(), 0, size))
+    return files
+
+
+def _segment_bytes(spark: SparkSession, total: int) -> int:
+    per_core = math.ceil(total / spark.sparkContext.defaultParallelism)
+    return min(max(per_core, CHUNK_BYTES), spark._jconf.filesMaxPartitionBytes())
 
 
-def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Number the named files in the order given, as `file_id` and `path`."""
-    return spark.createDataFrame(_described(spark, paths)).drop("size")
+def split_files(spark: SparkSession, files: Sequence[Segment]) -> list[Segment]:
+    """Cut files into segments no larger than Spark's own splits, and enough of them to fill all cores."""
+    step = _segment_bytes(spark, sum(file.end for file in files))
+    return [
+        file._replace(start=start, end=min(start + step, file.end))
+        for file in files
+        for start in range(0, max(file.end, 1), step)
+    ]
 
 
-def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read the named files, of up to 2 GiB each, numbered in the order given."""
-    described = _described(spark, paths)
-    listed = spark.createDataFrame(described)
-    contents = spark.read.format("binaryFile").load(described["path"].unique().to_pylist()).select("path", "content")
-    # The list is no larger than the arguments it was made from.
-    filled = contents.join(F.broadcast(listed.where("size > 0")), "path")
-    # Spark's reader passes over empty files, but a job must learn that they arrived empty.
-    empty = listed.where("size = 0").withColumn("content", F.lit(b""))
-    return filled.unionByName(empty).select("file_id", "path", "content")
+def segment_table(spark: SparkSession, segments: Sequence[Segment], **columns: pa.Array) -> DataFrame:
+    """Deal segments, with any further `columns`, out over as many tasks as their bytes call for."""
+    fields = pa.struct({"file_id": pa.int64(), "path": pa.string(), "start": pa.int64(), "end": pa.int64()})
+    table = pa.table({**dict(zip(Segment._fields, pa.array(segments, fields).flatten())), **columns})
+    splits = math.ceil(sum(segment.end - segment.start for segment in segments) / spark._jconf.filesMaxPartitionBytes())
+    tasks = min(max(splits, spark.sparkContext.defaultParallelism), max(len(segments), 1))
+    numbered = spark.createDataFrame(table.append_column("task", pa.array(range(len(segments)), pa.int32())))
+    return numbered.repartitionById(tasks, "task").drop("task")
+
+
+def chunks(stream: IO[bytes], length: float = math.inf) -> Iterator[bytes]:
+    """Read on in a stream, to its end or for `length` bytes."""
+    while length > 0 and (chunk := stream.read(min(CHUNK_BYTES, length))):
+        length -= len(chunk)
+        yield chunk
 
 
 def folder_of(path: Column | str) -> Column:
@@ -61,9 +90,19 @@ def route_files_by_name(path: Column, rules: Mapping[str, str]) -> Column:
     return F.coalesce(*[F.when(path.contains(word), target) for word, target in rules.items()])
 
 
-def expand_content(files: DataFrame, read: Callable[[bytes], Iterable[tuple]], schema: str) -> DataFrame:
-    """Replace each file by the rows that `read` finds in its content. The file's other columns are kept."""
-    kept = [field for field in files.schema if field.name != "content"]
+def _open(files: pa.RecordBatch, row: int) -> IO[bytes]:
+    if "content" in files.column_names:
+        return io.BufferedReader(pa.BufferReader(files["content"][row].as_buffer() or b""))
+    file_system, path = locate_in_task(files["path"][row].as_py())
+    return io.BufferedReader(file_system.open_input_file(path), CHUNK_BYTES)
+
+
+def expand_content(files: DataFrame, read: Callable[..., Iterable[tuple]], schema: str, *arguments: str) -> DataFrame:
+    """Replace each file by the rows that `read` finds, given its stream and the columns named as `arguments`.
+
+    The file's other columns are kept.
+    """
+    kept = [field for field in files.schema if field.name not in ("content", *arguments)]
     kept_names = [field.name for field in kept]
     found = StructType.fromDDL(schema)
     found_types = to_arrow_schema(found).types
@@ -76,15 +115,17 @@ def expand_content(files: DataFrame, read: Callable[[bytes], Iterable[tuple]], s
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sources, origins, rows, size = batch.select(kept_names), [], [], 0
-            for origin, content in enumerate(batch.column("content")):
-                for row in read(content.as_py() or b""):
-                    origins.append(origin)
-                    rows.append(row)
-                    size += sum(len(cell) if isinstance(cell, (str, bytes)) else _CELL_BYTES for cell in row)
-                    if size >= BATCH_BYTES:
-                        yield to_batch(sources, origins, rows)
-                        origins, rows, size = [], [], 0
+            for origin in range(len(batch)):
+                with _open(batch, origin) as stream:
+                    for row in read(stream, *[batch[name][origin].as_py() for name in arguments]):
+                        origins.append(origin)
+                        rows.append(row)
+                        size += sum(len(cell) if isinstance(cell, (str, bytes)) else _CELL_BYTES for cell in row)
+                        if size >= BATCH_BYTES:
+                            yield to_batch(sources, origins, rows)
+                            origins, rows, size = [], [], 0
             if rows:
                 yield to_batch(sources, origins, rows)
 
-    return spread(files, "file_id").mapInArrow(expand, StructType([*kept, *found.fields]))
+    dealt = spread(files, "file_id") if "content" in files.columns else files
+    return dealt.mapInArrow(expand, StructType([*kept, *found.fields]))

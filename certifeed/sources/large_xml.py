@@ -1,77 +1,107 @@
-"""Plain XML files of any size, read by many tasks at once.
+"""XML files and ZIP archives on a file system, of any size, as the rows of `documents`.
 
-A file is split wherever a record's closing tag stands. That is right only for a *flat* export: one
-root with the records as its children, and that tag in no comment or CDATA section. Any other file
-fails the checks here or yields ill-formed records, so it is refused rather than misread.
+A plain file is read by many tasks at once. Its segments are moved to end just after a record's closing
+tag, and each is parsed as if it followed the file's first record directly. That is right if every
+segment leaves the parser as that first record does, which each task checks for its own. A file that
+fails the check, with that tag in a comment just there for instance, is read again from start to end by
+one task. So the result never depends on how a file is split.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import IO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from certifeed.functions.text import empty_to_null
-from certifeed.functions.xml import TEXT, parse_record, raw_value
-from certifeed.operators.columns import union_feeds
+from certifeed.operators.columns import union_all
+from certifeed.operators.skew import over_all_cores
 from certifeed.sources.archives import OK
-from certifeed.sources.documents import ILL_FORMED, RECORD_TAG, UNKNOWN_VERSION, VERSION_TAG
-
-PIECE_ORDER = ("file_id", "split_start", "place")
-
-_RECORD_START = rf"<{RECORD_TAG}(?:\s[^>]*)?(?<!/)>"
-_ONLY_PADDING = rf"\A(?:\s++|<{RECORD_TAG}\s*/>)*+\z"
-
-
-def scan_xml_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Cut the files into pieces that `PIECE_ORDER` sorts into load order.
-
-    A piece has a record's `xml` and whatever markup stands `outside`, before it. The last piece of
-    a file has only the latter.
-    """
-    closing = f"</{RECORD_TAG}>"
-    pieces = union_feeds(
-        [
-            spark.read.text(str(path), lineSep=closing).select(
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.monotonically_increasing_id().alias("place"),
-                F.regexp_extract("value", rf"(?s)\A(.*?)(?:{_RECORD_START}|\z)", 1).alias("outside"),
-                "value",
-            )
-            for path in paths
-        ],
-        "file_id",
-    )
-    record = empty_to_null(F.substr("value", F.length("outside") + 1))
-    outside = F.when(~F.col("outside").rlike(_ONLY_PADDING), F.col("outside"))
-    return pieces.select(*PIECE_ORDER, outside.alias("outside"), F.concat(record, F.lit(closing)).alias("xml"))
-
-
-def scan_xml_header(pieces: DataFrame, files: DataFrame) -> DataFrame:
-    """Give each of the `files` its `status` and `feed_version`, from the markup around its records.
-
-    What stands before the first record and after the last must be a well-formed document by itself.
-    That catches a file cut between two records.
-    """
-    position = F.struct(*PIECE_ORDER)
-    frames = (
-        pieces.where("outside IS NOT NULL")
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("parts"),
-            F.min_by("outside", position).alias("head"),
-            F.max_by("outside", position).alias("tail"),
-        )
+from certifeed.sources.documents import (
+    NO_RECORDS,
+    RECORD_TAG,
+    RecordCutter,
+    is_record,
+    scan_xml_archives,
+    scan_xml_files,
+)
+from certifeed.sources.files import Segment, chunks, expand_content, list_files, segment_table, split_files
+from certifeed.workspace import materialize
+
+_CLOSING = f"</{RECORD_TAG}>".encode()
+# Every task reads the file up to the end of its first record, provided that is no more than this.
+_MAX_HEAD_BYTES = 64 << 20
+_SCHEMA = "segment bigint, has_version boolean, feed_version string, record_count bigint, record_no bigint, xml string"
+
+
+def _after_closing_tag(stream: IO[bytes], start: int, end: float = math.inf) -> int | None:
+    """Find the end of the first closing tag that begins from `start` up to `end`."""
+    stream.seek(start)
+    window = b""
+    for chunk in chunks(stream, end - start + len(_CLOSING) - 1):
+        window = window[1 - len(_CLOSING) :] + chunk
+        if _CLOSING in window:
+            return stream.tell() - len(window) + window.index(_CLOSING) + len(_CLOSING)
+    return None
+
+
+def _segment_rows(stream: IO[bytes], start: int, end: int, any_depth: bool) -> Iterator[tuple]:
+    """Give a segment's records, numbered from 1, and a summary that has a `record_count` if the check holds."""
+    first = _after_closing_tag(stream, start, end) if start else 0
+    if first is None:
+        return
+    head, last = _after_closing_tag(stream, 0, _MAX_HEAD_BYTES) or 0, _after_closing_tag(stream, end)
+    cutter = RecordCutter(any_depth)
+    stream.seek(0)
+    in_head = list(cutter.records(chunks(stream, head), is_whole=False))
+    assumed, skipped = cutter.ancestors_between_records(), cutter.count if start else 0
+    yield from ((start, None, None, None, *record) for record in in_head if not start)
+
+    stream.seek(max(first, head))
+    rest = chunks(stream, last - stream.tell()) if last else chunks(stream)
+    for record_no, xml in cutter.records(rest, is_whole=not last):
+        yield start, None, None, None, record_no - skipped, xml
+    holds = cutter.is_well_formed and (not last or assumed and assumed == cutter.ancestors_between_records())
+    yield start, cutter.has_version, cutter.version, cutter.count - skipped if holds else None, None, None
+
+
+def scan_xml_header(summaries: DataFrame) -> DataFrame:
+    """Add up the summaries of each file's segments to its document row."""
+    files = summaries.groupBy("file_id", "path").agg(
+        F.min_by("feed_version", F.struct(~F.col("has_version"), "segment")).alias("feed_version"),
+        F.sum("record_count").alias("record_count"),
     )
-    frame = F.expr("CASE parts WHEN 1 THEN head WHEN 2 THEN head || tail END")
-    root = parse_record(frame, RECORD_TAG, StructType([StructField(VERSION_TAG, TEXT)]))
-    version, sound = F.col(f"root.{VERSION_TAG}"), F.col("root").isNotNull()
-    return (
-        files.join(frames, "file_id", "left")
-        .withColumn("root", root)
-        .select(
-            *files.columns,
-            F.when(sound, OK).otherwise(ILL_FORMED).alias("status"),
-            F.when(sound & version.isNull(), UNKNOWN_VERSION).otherwise(raw_value(version)).alias("feed_version"),
-        )
+    return files.withColumn("status", F.when(F.col("record_count") > 0, OK).otherwise(NO_RECORDS))
+
+
+def _scan_in_segments(spark: SparkSession, files: Sequence[Segment], any_depth: bool) -> DataFrame:
+    segments = segment_table(spark, split_files(spark, files))
+    rows = materialize(expand_content(segments, partial(_segment_rows, any_depth=any_depth), _SCHEMA, "start", "end"))
+    file = Window.partitionBy("file_id")
+    summaries = rows.where(~is_record()).withColumns(
+        {
+            "holds": F.bool_and(F.col("record_count").isNotNull()).over(file),
+            "before": F.sum("record_count").over(file.orderBy("segment")) - F.col("record_count"),
+        }
     )
+    # There is one summary per segment, so this is no larger than the list of segments.
+    offsets = F.broadcast(summaries.where("holds").select("file_id", "segment", "before"))
+    records = rows.where(is_record()).join(offsets, ["file_id", "segment"])
+    records = records.selectExpr("file_id", "path", "before + record_no AS record_no", "xml")
+    split = union_all([records, scan_xml_header(summaries.where("holds"))]).withColumn("member_no", F.lit(0))
+    irregular = over_all_cores(summaries.where("NOT holds AND segment = 0").select("file_id", "path"), "file_id")
+    return scan_xml_files(irregular, any_depth).unionByName(split)
+
+
+def scan_xml_records(
+    spark: SparkSession, paths: Sequence[str], any_depth: bool = True, first_only: bool = True
+) -> DataFrame:
+    """Cut the named files into records, numbering the files in the order given. A '.zip' file is an archive."""
+    files = list_files(spark, paths)
+    archives = [file for file in files if file.path.endswith(".zip")]
+    plain = [file for file in files if not file.path.endswith(".zip")]
+    scans = [_scan_in_segments(spark, plain, any_depth)] if plain else []
+    if archives or not plain:
+        scans.append(scan_xml_archives(segment_table(spark, archives).select("file_id", "path"), any_depth, first_only))
+    return union_all(scans)

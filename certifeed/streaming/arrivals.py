@@ -8,14 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from certifeed.operators.columns import explode_entries
+from certifeed.operators.skew import skew_join
 from certifeed.registry.fields import stored
 from certifeed.registry.records import read_fields
 from certifeed.registry.schema import NUMBER
 from certifeed.sinks.store import Draft, Store
 from certifeed.sources.catalog import listings, successful
-from certifeed.sources.documents import is_record, records_and_faults, scan_xml_archives
+from certifeed.sources.documents import balance_records, fault_of, is_record, scan_xml_archives
 from certifeed.sources.tables import new_store, stream_table
-from certifeed.streaming.sinks import KeyedTable, start_into_store, work_off
+from certifeed.streaming.sinks import KeyedTable, append_batch, start_into_store, work_off
+from certifeed.workspace import materialize
 
 RAW_RECORDS, REFUSED_ARCHIVES, DOWNLOAD_QUEUE = "raw_records", "refused_archives", "download_queue"
 _APPENDED_COLUMNS = {
@@ -39,10 +41,11 @@ def start_archive_ingest(files: DataFrame, store: Store, checkpoint: str, every:
     """Append the records of each landed archive to `RAW_RECORDS`, or the archive to `REFUSED_ARCHIVES`."""
 
     def stage(draft: Draft, archives: DataFrame) -> None:
-        rows = read_fields(records_and_faults(scan_xml_archives(archives)), stored(NUMBER, "intitule"))
-        table = F.when(is_record(), RAW_RECORDS).otherwise(REFUSED_ARCHIVES)
-        columns = dict.fromkeys([*draft.schema(RAW_RECORDS).names, *draft.schema(REFUSED_ARCHIVES).names])
-        draft.append_routed(rows.withColumnRenamed("status", "reason").select(*columns, table.alias("table")), "table")
+        rows = materialize(read_fields(balance_records(scan_xml_archives(archives)), stored(NUMBER, "intitule")))
+        refused = materialize(rows.select("file_id", "url", "path", fault_of().alias("reason")).dropna(subset="reason"))
+        records = skew_join(rows.where(is_record()), refused.select("file_id"), ["file_id"], "left_anti")
+        append_batch(draft, RAW_RECORDS, records.select(*draft.schema(RAW_RECORDS).names))
+        append_batch(draft, REFUSED_ARCHIVES, refused)
 
     _ensure(store, RAW_RECORDS, REFUSED_ARCHIVES)
     archives = files.where(F.col("path").endswith(".zip")).select("file_id", "url", "path", "content")
@@ -70,7 +73,7 @@ def start_resource_watch(
     def stage(draft: Draft, batch: DataFrame) -> None:
         RESOURCES.upsert(draft, batch)
         new = RESOURCES.staged(draft).join(draft.table(DOWNLOAD_QUEUE), "url", "left_anti")
-        draft.append(DOWNLOAD_QUEUE, new.select("url", "title", F.current_timestamp().alias("queued_at")))
+        append_batch(draft, DOWNLOAD_QUEUE, new.select("url", "title", F.current_timestamp().alias("queued_at")))
 
     _ensure(store, DOWNLOAD_QUEUE)
     return start_into_store(resources, store, checkpoint, stage, every)

@@ -13,7 +13,7 @@ from certifeed.operators.dedupe import dedupe_last
 from certifeed.sinks.store import Draft, Store, Version
 from certifeed.workspace import new_folder, temporary_tables
 
-# A keyed table is rewritten as one part when this many have piled up.
+# The parts that batches add to a table are merged when this many have piled up.
 MAX_PARTS = 16
 
 
@@ -53,6 +53,12 @@ def start_into_store(
     )
 
 
+def append_batch(draft: Draft, name: str, rows: DataFrame) -> None:
+    """Add rows to a table that only grows, without letting its list of parts grow with every batch."""
+    draft.append(name, rows)
+    draft.consolidate(name, MAX_PARTS)
+
+
 def work_off(start: Callable[[Store, str], StreamingQuery], store: Store) -> Version:
     """Run a stream from its beginning, with a scratch checkpoint, until nothing is left; return the store's state."""
     start(store, new_folder(store.spark, "checkpoint")).awaitTermination()

@@ -1,13 +1,14 @@
 """Keeping the store in step with a stream of records, one whole snapshot at a time.
 
 A sync rebuilds the child tables from its input alone, so half a snapshot would erase the other
-half's children. Records are therefore parsed as they arrive and wait in an inbox table. A
-*manifest* says how many records a snapshot has and when it was complete; once all are in, the
-snapshot is synced like any export.
+half's children. Records are therefore parsed as they arrive and wait in one inbox table per day. A
+*manifest* says how many records a snapshot has and when it was complete. A batch only adds to a running
+count; an inbox is read once that count says that all may be in, and is then synced like any export.
 """
 
 import logging
 import time
+from collections import Counter
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -29,11 +30,12 @@ from certifeed.sources.tables import read_table, stream_table, working_copy
 from certifeed.streaming.sinks import start_into_store, work_off
 from certifeed.workspace import materialize, temporary_tables
 
-INBOX = "snapshot_inbox"
+INBOX = "snapshot_inbox_"
 SOURCE = "xml-stream"
 
-# The store's marks: the day last applied, and every day that was applied or skipped.
-_APPLIED, _SETTLED = "last_snapshot", "settled_snapshots"
+# The store's marks: the day last applied, every day that was applied or skipped, and for each other day
+# an upper bound on the distinct records that have arrived.
+_APPLIED, _SETTLED, _WAITING = "last_snapshot", "settled_snapshots", "waiting_records"
 
 
 def snapshot_manifests(records: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def snapshot_manifests(records: DataFrame) -> DataFrame:
 def _stage_snapshot(store: Store, day: date, arrived: Row) -> Draft:
     started = time.monotonic()
     with temporary_tables(store.spark):
-        rows = store.table(INBOX).where(F.col("snapshot_date") == day)
+        rows = store.table(f"{INBOX}{day}")
         if arrived.deliveries > arrived.unique:
             rows = materialize(dedupe_first(rows, ["record_id"], ["received_at"]))
             arrived = total_by(rows).first()
@@ -67,38 +69,27 @@ def apply_complete_snapshots(store: Store, manifests: DataFrame) -> None:
     One that is older than the last applied, or has no loadable record, is skipped. Each is published
     with the mark that settles it, so none is applied or logged twice.
     """
-    version = store.current()
-    if INBOX not in version:
-        return
-    arrivals = {"deliveries": F.count("*"), "unique": F.count_distinct("record_id")}
-    inbox = {row.snapshot_date: row for row in total_by(version.table(INBOX), "snapshot_date", **arrivals).collect()}
-    applied, settled = version.marks.get(_APPLIED, ""), version.marks.get(_SETTLED, [])
     for day, record_count in _in_completion_order(manifests):
+        draft, inbox, arrived = store.begin(), f"{INBOX}{day}", None
+        applied, settled = draft.marks.get(_APPLIED, ""), draft.marks.get(_SETTLED, [])
+        waiting, too_late = dict(draft.marks.get(_WAITING, {})), str(day) < applied
         if str(day) in settled:
             continue
-        arrived, too_late = inbox.get(day), str(day) < applied
-        if not too_late and (arrived.unique if arrived else 0) < record_count:
-            break
-        if too_late or not (arrived and arrived.fiches):
+        if waiting.pop(str(day), 0) < record_count and not too_late:
+            return
+        if inbox in draft and not too_late:
+            counts = {"deliveries": F.count("*"), "unique": F.count_distinct("record_id")}
+            arrived = total_by(draft.table(inbox), **counts).first()
+            if arrived.unique < record_count:
+                draft.publish(**{_WAITING: {**waiting, str(day): arrived.unique}})
+                return
+        if arrived and arrived.fiches:
+            draft, applied = _stage_snapshot(store, day, arrived), str(day)
+        else:
             reason = "a later one is already applied" if too_late else "it has no loadable record"
             logging.getLogger(__name__).warning("snapshot %s is skipped: %s", day, reason)
-            draft = store.begin()
-        else:
-            draft, applied = _stage_snapshot(store, day, arrived), str(day)
-        settled = [*settled, str(day)]
-        draft.publish(**{_APPLIED: applied, _SETTLED: settled})
-    waiting = [day for day in inbox if str(day) not in settled]
-    if not waiting or len(waiting) < len(inbox):
-        _shrink_inbox(store, waiting)
-
-
-def _shrink_inbox(store: Store, waiting: list[date]) -> None:
-    draft = store.begin()
-    if waiting:
-        draft.replace(INBOX, draft.table(INBOX).where(F.col("snapshot_date").isin(waiting)))
-    else:
-        draft.drop(INBOX)
-    draft.publish()
+        draft.drop(inbox)
+        draft.publish(**{_APPLIED: applied, _SETTLED: [*settled, str(day)], _WAITING: waiting})
 
 
 def start_snapshot_sync(
@@ -107,8 +98,11 @@ def start_snapshot_sync(
     """Apply each newly completed snapshot to the store once. The manifests are read anew after every batch."""
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        awaited = batch.where(~F.col("snapshot_date").cast("string").isin(draft.marks.get(_SETTLED, [])))
-        draft.append(INBOX, normalise(awaited))
+        day = F.col("snapshot_date").cast("string")
+        awaited = normalise(batch.where(~day.isin(draft.marks.get(_SETTLED, []))))
+        written = draft.append_routed(awaited.withColumn("inbox", F.concat(F.lit(INBOX), day)), "inbox")
+        arrivals = Counter(dict(written.groupBy(day).count().collect()))
+        draft.marks[_WAITING] = dict(Counter(draft.marks.get(_WAITING)) + arrivals)
 
     def apply() -> None:
         apply_complete_snapshots(store, read_manifests())
@@ -123,6 +117,6 @@ def start_snapshot_sync(
 
 def stream_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the store snapshot by snapshot, and list the fiches with their last snapshot."""
-    manifests = partial(snapshot_manifests, read_table(spark, data_dir, "feed_records"))
-    start = partial(start_snapshot_sync, stream_table(spark, data_dir, "feed_records"), manifests)
+    manifests = materialize(snapshot_manifests(read_table(spark, data_dir, "feed_records")))
+    start = partial(start_snapshot_sync, stream_table(spark, data_dir, "feed_records"), lambda: manifests)
     return overview(work_off(start, working_copy(spark, data_dir)), "last_snapshot")

@@ -7,7 +7,7 @@ from certifeed.directory import available_queries
 from certifeed.registry.relations import overview
 from tests.support import brute_force
 from tests.support.compare import assert_rows
-from tests.support.folders import JUNE, document, feed_record, fiche, write_folder
+from tests.support.folders import JUNE, archive, document, feed_record, fiche, write_folder
 from tests.support.plain_reading import open_folder
 
 
@@ -44,6 +44,12 @@ def test_a_refused_sync_exits_with_an_error(run, store, tmp_path, capsys):
     assert "no record" in capsys.readouterr().err
 
 
+def test_an_archive_is_previewed_and_searched(run, tmp_path, capsys):
+    (tmp_path / "a.zip").write_bytes(archive({"a.xml": document(fiche("RS1"), fiche("RS2", INTITULE="Second"))}))
+    assert run("preview", tmp_path / "a.zip", "--records", 1) == 0 and "Second" not in capsys.readouterr().out
+    assert run("look-up", "RS2", tmp_path / "a.zip") == 0 and "Second" in capsys.readouterr().out
+
+
 def test_following_snapshots_waits_for_their_manifest(run, store, tmp_path):
     feed = [feed_record(1, fiche("RS1"), day=2), feed_record(2, fiche("RS2"), day=9)]
     manifests = [{"snapshot_date": feed[0]["snapshot_date"], "record_count": 1, "completed_at": JUNE}]

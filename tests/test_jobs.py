@@ -1,18 +1,19 @@
 """The jobs on real files. All exports here are made up, and some are broken on purpose."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from certifeed.plans import csv_sync, enrichment, landing, lookups, search, xml_sync
+from certifeed.plans import csv_sync, enrichment, inspection, landing, lookups, search, xml_sync, xml_trials
 from certifeed.plans.refusal import SyncRefused
 from certifeed.registry.schema import DATA_TABLES, SCHEMAS
 from certifeed.reports.feed_quality import feed_lost_records
 from certifeed.sinks.store import Store
 from certifeed.sources.tables import read_table, read_tables
-from tests.support.compare import assert_rows, rows_of, settings
+from tests.support.compare import assert_rows, executed_plan, rows_of, settings
 from tests.support.folders import archive, document, fiche, landed, response, tag, write_folder
 from tests.support.plain_reading import open_folder
 
@@ -49,7 +50,6 @@ BAKERY = """<FICHE>
   <BLOCS_COMPETENCES><BLOC_COMPETENCES><CODE>BC01</CODE><LIBELLE>Cuire</LIBELLE></BLOC_COMPETENCES></BLOCS_COMPETENCES>
 </FICHE>"""
 EXPORT = document(BAKERY, fiche(" ", partners=1), fiche("RS2", "<CODES_ROME/>", ACTIF="oui"))
-XML_JOBS = pytest.mark.parametrize("sync", [xml_sync.sync_xml, xml_sync.sync_large_xml], ids=["whole", "split"])
 
 
 @pytest.fixture
@@ -70,9 +70,8 @@ def loaded(store, files):
     return store
 
 
-@XML_JOBS
-def test_an_export_becomes_four_tables_and_a_log_row(store, files, sync):
-    version = sync(store, files({"export é #1.xml": EXPORT}), source="by hand")
+def test_an_export_becomes_four_tables_and_a_log_row(store, files):
+    version = xml_sync.sync_xml(store, files({"export é #1.xml": EXPORT}), source="by hand")
     fiches = version.table("fiches")
     assert fiches.schema == SCHEMAS["fiches"]
     rows = [zip(fiches.columns, row) for row in rows_of(fiches.sort("numero_fiche"))]
@@ -118,22 +117,63 @@ def test_a_later_export_keeps_old_fiches_but_not_their_children(loaded, files):
     assert_rows(version.table("sync_status").select("id", "fiches"), [(1, 2), (2, 2)])
 
 
-@XML_JOBS
 @pytest.mark.parametrize(
     "damaged",
     [EXPORT[:-11], EXPORT[:700], EXPORT.replace(b"&amp;", b"&"), b""],
     ids=["between", "inside", "token", "empty"],
 )
-def test_one_broken_file_stops_the_whole_run(store, files, sync, damaged):
+def test_one_broken_file_stops_the_whole_run(store, files, damaged):
     with pytest.raises(SyncRefused, match="bad.xml"):
-        sync(store, files({"good.xml": EXPORT, "bad.xml": damaged}))
+        xml_sync.sync_xml(store, files({"good.xml": EXPORT, "bad.xml": damaged}))
     assert store.current().number == 0
 
 
-@XML_JOBS
-def test_an_export_without_records_is_refused(store, files, sync):
+def test_an_export_without_records_is_refused(store, files):
     with pytest.raises(SyncRefused, match="no record"):
-        sync(store, files({"void.xml": document()}))
+        xml_sync.sync_xml(store, files({"void.xml": document()}))
+
+
+@pytest.mark.parametrize(
+    ("prolog", "content"),
+    [('<!DOCTYPE FICHES SYSTEM "far.dtd">', "&nbsp;"), ("", "<A>" * 1100 + "</A>" * 1100)],
+    ids=["unknown_entity", "too_deep_for_spark"],
+)
+def test_no_run_is_published_with_a_numbered_record_left_out(store, files, prolog, content):
+    export = prolog + tag("FICHES", fiche("RS1"), fiche("RS2", content))
+    with pytest.raises(SyncRefused, match="ill_formed"):
+        xml_sync.sync_xml(store, files({"export.xml": export.encode()}))
+
+
+def test_archives_and_plain_files_make_one_export(store, files, caplog):
+    own_entity = '<!DOCTYPE R [<!ENTITY title "Pain &#38;amp; sel">]>' + tag("R", fiche("RS2", INTITULE="&title;"))
+    export = {"z.xml": EXPORT, "a.zip": archive({"b.xml": own_entity.encode(), "a.xml": document(fiche("RS3"))})}
+    with caplog.at_level("INFO", "certifeed"):
+        version = xml_sync.sync_xml(store, files(export))
+    assert_rows(version.table("fiches").select("intitule"), [("Pain & pâtisserie",), ("Pain & sel",)])
+    assert "read 4 records of feed version 4.1 to Unknown" in caplog.text
+
+
+def test_inspection_reports_bad_files_and_shows_the_others(spark, files, tmp_path, caplog):
+    paths = [str(tmp_path / "absent.xml"), *files({"cut.xml": EXPORT[:-11], "void.xml": document(), "a.xml": EXPORT})]
+    shown = inspection.preview_files(spark, paths, records=1).select("record_count", "feed_version", "activites_visees")
+    assert_rows(shown, [(3, "4.1", " <p>Pétrir</p> ...")])
+    for name, status in {"absent": "missing", "cut": "ill_formed", "void": "no_records"}.items():
+        assert f"{name}.xml is not shown: {status}" in caplog.text
+    found = inspection.look_up_in_files(spark, paths, " RNCP1 ").select("record_no", "activites_visees", "rome_codes")
+    assert_rows(found, [(1, " <p>Pétrir</p> ", "D1: None | None: sans code")])
+
+
+def test_the_run_of_a_folder_reads_only_its_own_partition(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def only_plan(store, export):
+        plans.append(executed_plan(export.rows))
+        return store.current()
+
+    monkeypatch.setattr(xml_trials, "publish_export", only_plan)
+    folder = write_folder(tmp_path, landed_files=[landed(1, "a/1.xml", EXPORT), landed(2, "2.xml", EXPORT)])
+    xml_trials.sync_from_xml_files(spark, folder)
+    assert len(plans) == 2 and all(re.search(r"PartitionFilters: \[[^]]*= folder-", plan) for plan in plans)
 
 
 def test_a_failure_before_publishing_leaves_the_store_as_it_was(loaded, files, monkeypatch):
@@ -155,7 +195,7 @@ def test_splitting_a_file_among_tasks_changes_nothing(spark, store, files, tmp_p
     paths = files({"large.xml": document(*records, "<FICHE/>", BAKERY)})
     whole = xml_sync.sync_xml(store, paths)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "150000"}):
-        split = xml_sync.sync_large_xml(Store(spark, str(tmp_path / "split")), paths)
+        split = xml_sync.sync_xml(Store(spark, str(tmp_path / "split")), paths)
     assert whole.table("fiches").count() == 901
     for name in DATA_TABLES:
         assert_rows(split.table(name), rows_of(whole.table(name)))
@@ -182,8 +222,8 @@ def test_one_registry_is_never_synced_without_the_other(spark, store, tmp_path,
         xml_sync.sync_latest_exports(store, *read_tables(spark, folder, "catalog_responses", "landed_files"))
 
 
-@pytest.mark.parametrize("sync", [csv_sync.sync_csv, csv_sync.sync_large_csv], ids=["whole", "streamed"])
-def test_csv_files_reconcile_all_tables(loaded, files, sync):
+@pytest.mark.parametrize("origin", ["landed", "named"])
+def test_csv_files_reconcile_all_tables(spark, loaded, files, origin):
     export = {
         "Partenaires.csv": b"Nom_Partenaire;Numero_Fiche;Siret_Partenaire\r\n"
         b'"a;""b""";RNCP1;\r\nP;RNCP1; 012 345\r\nQ;RS2;1\r\nR;;\r\n',
@@ -191,7 +231,11 @@ def test_csv_files_reconcile_all_tables(loaded, files, sync):
         b'001;RNCP1;"deux\nlignes"\n\n007;RS7;NA\n;RS8;\n',
         "Metiers.csv": b"Id_Fiche\n9\n",
     }
-    report = sync(loaded, files(export))
+    if origin == "named":
+        report = csv_sync.sync_csv(loaded, files(export))
+    else:
+        rows = [landed(place, *file) for place, file in enumerate(export.items())]
+        report = csv_sync.sync_landed_csv(loaded, spark.createDataFrame(rows, SCHEMAS["landed_files"]))
     assert_rows(
         report,
         [
@@ -216,13 +260,19 @@ def test_csv_files_reconcile_all_tables(loaded, files, sync):
     assert_rows(version.table("rejected_fiches").select("numero_fiche", "reason"), [("RS8", "no_id")])
 
 
-@pytest.mark.parametrize("name", ["Standard*.csv", "_Standard.csv", "no_Standard.csv"])
-def test_a_path_that_spark_would_not_read_as_one_file_is_an_error(store, files, tmp_path, name):
-    files({"Standard.csv": b"Id_Fiche\n1\n", "_Standard.csv": b"Id_Fiche\n1\n"})
-    with pytest.raises((FileNotFoundError, ValueError)):
+@pytest.mark.parametrize("name", ["Standard*.csv", "no_Standard.csv", ""])
+def test_a_path_that_is_not_one_file_is_an_error(store, files, tmp_path, name):
+    files({"Standard.csv": b"Id_Fiche\n1\n"})
+    with pytest.raises(FileNotFoundError):
         csv_sync.sync_csv(store, [str(tmp_path / name)])
 
 
+def test_a_repeated_header_name_or_a_hidden_file_name_deletes_nothing(loaded, files):
+    csv_sync.sync_csv(loaded, files({"_Standard.csv": b"Id_Fiche;Numero_Fiche;Id_Fiche\n001;RNCP1;9\n"}))
+    assert_rows(loaded.table("fiches").select("id_fiche", "composition_jury"), [("001", "Jury A")])
+    assert loaded.table("partenaires").count() == 2
+
+
 def test_without_a_file_of_fiches_none_is_deleted(loaded, files):
     csv_sync.sync_csv(loaded, files({"Certificateurs.csv": b"Numero_Fiche\nRS2\n"}))
     assert loaded.table("fiches").count() == 2
@@ -254,13 +304,16 @@ def test_documents_in_other_encodings_and_with_nested_records(spark, tmp_path):
         f'<?xml version="1.0" encoding="ISO-8859-1"?>{body}'.encode("latin-1"),
         body.encode("utf-16"),
         body.encode("utf-8-sig"),
-        body.encode("latin-1"),
         f'<!DOCTYPE FICHES [<!ENTITY own "x">]>{body}'.encode(),
+        f'<!DOCTYPE FICHES [<!ENTITY own "é">]>{body.replace("é", "&own;")}'.encode(),
+        body.encode("latin-1"),
+        f'<!DOCTYPE FICHES [<!ENTITY far SYSTEM "far.txt">]>{body.replace("é", "&far;")}'.encode(),
+        b'<FICHES xmlns:xsi="urn:example"><VERSION_FLUX xsi:nil="true"/><FICHE xsi:type="x"/></FICHES>',
     ]
     folder = write_folder(
         tmp_path, landed_files=[landed(place, "a.xml", content) for place, content in enumerate(contents)]
     )
-    expected = [("ok", "é", 3, 2)] * 3 + [("ill_formed", None, None, None)] * 2
+    expected = [("ok", "é", 3, 2)] * 5 + [("ill_formed", None, None, None)] * 2 + [("ok", None, 1, 1)]
     assert_rows(landing.xml_file_validation(spark, folder), [(place, 0, *row) for place, row in enumerate(expected)])
 
 

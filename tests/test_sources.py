@@ -1,62 +1,120 @@
 """Cutting files into records, lines and cells, against the standard library on made-up random content."""
 
+import io
 import random
 from xml.etree import ElementTree
 
 import pytest
 
-from certifeed.sources import archives, documents
-from certifeed.sources.csv_files import read_csv_files
-from tests.support.compare import assert_rows
+from certifeed.sources import archives, documents, files, large_xml
+from certifeed.sources.csv_files import read_csv_files, scan_csv_strings
+from tests.support.compare import assert_rows, executed_plan, rows_of
+from tests.support.folders import archive, document, fiche, tag
 from tests.support.plain_reading import csv_rows
 
 
 def random_markup(draw: random.Random, depth: int) -> str:
     if not depth or draw.random() < 0.3:
-        return draw.choice(["é", "/>", "<!--</FICHE>-->", "<![CDATA[<FICHE>]]>", "<FICHE/>", '<FICHE a="/>" />'])
+        leaves = ["é", "/>", "&#13;&lt;", "<!--</FICHE>-->", "<![CDATA[<FICHE>]]>", "<FICHE/>", '<FICHE a="/>&#10;" />']
+        return draw.choice(leaves)
     name = draw.choice(["FICHE", "FICHE", "FICHES", "LOT", "VERSION_FLUX"])
     content = "".join(random_markup(draw, depth - 1) for _ in range(draw.randint(0, 3)))
     return f"<{name}>{content}</{name}{draw.choice(['', ' '])}>"
 
 
+def random_document(draw: random.Random) -> bytes:
+    return f"<R>{''.join(random_markup(draw, 3) for _ in range(4))}</R>".encode()
+
+
 def spelt(element: ElementTree.Element) -> str:
     return ElementTree.tostring(element, encoding="unicode").rpartition(">")[0]
 
 
+def saved(folder, contents: list[bytes]) -> list[str]:
+    for place, content in enumerate(contents):
+        (folder / str(place)).write_bytes(content)
+    return [str(folder / str(place)) for place in range(len(contents))]
+
+
+def landed_table(spark, contents: list[bytes]):
+    return spark.createDataFrame(list(enumerate(contents, start=1)), "file_id bigint, content binary")
+
+
+@pytest.fixture
+def tiny_segments(monkeypatch):
+    monkeypatch.setattr(files, "_segment_bytes", lambda *_arguments: 40)
+
+
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 1000])
 @pytest.mark.parametrize("any_depth", [False, True])
 def test_records_are_cut_exactly_wherever_the_chunks_end(monkeypatch, chunk_bytes, any_depth):
-    monkeypatch.setattr(archives, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(files, "CHUNK_BYTES", chunk_bytes)
     draw = random.Random(chunk_bytes)
     for _ in range(300):
-        content = f"<R>{''.join(random_markup(draw, 3) for _ in range(4))}</R>".encode()
+        content = random_document(draw)
         root = ElementTree.fromstring(content)
         expected = root.findall(".//FICHE" if any_depth else "FICHE")
-        *records, summary = documents._plain_rows(content, any_depth)
+        *records, summary = documents._plain_rows(io.BytesIO(content), any_depth)
         assert [spelt(ElementTree.fromstring(row[5])) for row in sorted(records)] == list(map(spelt, expected))
         assert summary[2:4] == (root.findtext("VERSION_FLUX", "Unknown") or None, len(expected))
 
 
-def test_csv_cells_are_those_of_the_standard_library(spark):
+@pytest.mark.parametrize("any_depth", [False, True])
+def test_documents_read_in_tiny_segments_give_the_same_rows(spark, tmp_path, tiny_segments, any_depth):
+    draw, records = random.Random(5), [fiche(f"é{place}") for place in range(9)]
+    contents = [random_document(draw) for _ in range(200)]
+    contents += [document(*records), document(*records)[:-10], document(tag("LOT", *records), *records), b""]
+    contents += [tag("R", *records, tag("VERSION_FLUX", "late")).encode(encoding) for encoding in ("utf-8", "utf-16")]
+    whole = documents.scan_xml_files(landed_table(spark, contents), any_depth)
+    split = large_xml.scan_xml_records(spark, saved(tmp_path, contents), any_depth)
+    assert_rows(split.select(*whole.columns), rows_of(whole))
+
+
+def test_each_segment_of_a_regular_export_stands_by_itself():
+    records = [fiche(f"RS{place}", INTITULE="&own;") for place in range(50)]
+    content = ('<!DOCTYPE R [<!ENTITY own "é">]>' + tag("R", tag("LOT", *records))).encode()
+    starts = range(0, len(content), 300)
+    rows = [row for start in starts for row in large_xml._segment_rows(io.BytesIO(content), start, start + 300, True)]
+    assert [row[5] for row in rows if row[4]] == [record.replace("&own;", "é") for record in records]
+    assert all(row[3] in range(5) for row in rows if not row[4])
+
+
+def test_each_member_of_an_archive_is_unpacked_once(monkeypatch):
+    unpacked = []
+    monkeypatch.setattr(archives, "chunks", lambda stream: unpacked.append(stream.name) or files.chunks(stream))
+    content = archive({"a.xml": document(fiche("RS1")), "b.xml": document()})
+    assert len(list(documents._archive_rows(io.BytesIO(content), any_depth=True, first_only=True))) == 2
+    assert unpacked == ["a.xml", "b.xml"]
+
+
+def test_csv_cells_are_those_of_the_standard_library(spark, tmp_path, tiny_segments):
     draw = random.Random(4)
     cells = ["", "a", " ", 'a"b', '""', '""""', '"a;b"', '"a\r\n\nb"', '"a""b"', '"a"b', "NA", "\\"]
+    cells.append('"' + '\n;""' * 20 + '\n"')
 
     def lines() -> str:
         rows = [";".join(draw.choices(cells, k=draw.randint(0, 5))) for _ in range(draw.randint(0, 8))]
         return "".join(draw.choice(["\n", "\r\n"]) + row for row in rows)
 
-    files = [(file_id, f'C;"A";B;A{lines()}'.encode().replace(b"N", b"\xf0\x9f\xff")) for file_id in range(400)]
+    starts = ["", "\ufeff", "\n" * 50]
+    contents = [f'{draw.choice(starts)}C;"A";B;A{lines()}'.encode().replace(b"N", b"\xf0\x9f\xff") for _ in range(400)]
     expected = [
         (file_id, line_no, *[dict(enumerate(row)).get(place) or None for place in (1, 2, 0, None)])
-        for file_id, content in files
+        for file_id, content in enumerate(contents, start=1)
         for line_no, row in enumerate(csv_rows(content)[1:], start=1)
     ]
-    table = spark.createDataFrame(files, "file_id bigint, content binary")
-    assert_rows(read_csv_files(table, ["A", "B", "C", "D"]), expected)
+    header = ["A", "B", "C", "D"]
+    assert_rows(read_csv_files(landed_table(spark, contents), header), expected)
+    assert_rows(scan_csv_strings(spark, files.list_files(spark, saved(tmp_path, contents)), header), expected)
 
 
 def test_a_huge_cell_full_of_quotes_is_read_whole(spark):
     cell = 'é "mot";\n' * 100_000
     content = 'A;B\n"{}";a\rb'.format(cell.replace('"', '""')).encode()
-    table = spark.createDataFrame([(1, content)], "file_id bigint, content binary")
-    assert read_csv_files(table, ["A", "B"]).collect() == [(1, 1, cell, "a\rb")]
+    assert read_csv_files(landed_table(spark, [content]), ["A", "B"]).collect() == [(1, 1, cell, "a\rb")]
+
+
+def test_lines_are_streamed_and_an_unclosed_quote_swallows_none(spark):
+    lines = read_csv_files(landed_table(spark, [b'A\n"open\n\nb\n']), ["A"])
+    assert_rows(lines, [(1, 1, '"open'), (1, 2, "b")])
+    assert "Generate" not in executed_plan(lines)

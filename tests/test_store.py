@@ -53,6 +53,31 @@ def test_leftovers_are_listed_once_a_later_run_has_replaced_them(spark, store):
     assert store.unused_folders() == stopped.paths("one")
 
 
+def test_a_restart_replaces_its_own_staging_and_nothing_that_is_published(spark, store):
+    published = files_of(publish(store, one=spark.range(1)).table("one"))
+    stopped, foreign = store.begin(), store.begin()
+    for draft in (stopped, foreign):
+        draft.replace("one", spark.range(9))
+    leftovers = files_of(stopped.table("one"))
+    restarted = store.begin(stopped)
+    restarted.replace("one", spark.range(2))
+    published += files_of(restarted.publish().table("one"))
+    store.begin(restarted)
+    assert leftovers and not any(file.exists() for file in leftovers)
+    assert all(file.exists() for file in published) and store.unused_folders(kept_versions=2) == foreign.paths("one")
+
+
+def test_consolidation_keeps_the_parts_few(spark, store):
+    parts = []
+    for batch in range(6):
+        draft = store.begin()
+        draft.append("log", spark.range(batch, batch + 1))
+        draft.consolidate("log", fan_in=2)
+        parts.append(len(draft.publish().paths("log")))
+    assert parts == [1, 1, 2, 1, 2, 2]
+    assert_rows(store.table("log"), [(batch,) for batch in range(6)])
+
+
 def test_an_outdated_table_is_listed_although_its_run_is_still_in_use(spark, store):
     first = publish(store, replaced=spark.range(1), kept=spark.range(1))
     draft = store.begin()

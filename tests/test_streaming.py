@@ -122,7 +122,7 @@ def test_snapshots_apply_once_in_order_of_completion(spark, store, tmp_path, awk
     assert_rows(overview(store.current(), "last_snapshot"), brute_force.stream_snapshot_sync(open_folder(awkward_dir)))
     logged = store.table("sync_status").where("snapshot_date IS NOT NULL").sort("id").collect()
     assert [row.snapshot_date.day for row in logged] == [2, 12, 30]
-    assert snapshots.INBOX not in store.current()
+    assert not any(name.startswith(snapshots.INBOX) for name in store.current().names())
 
 
 def test_half_a_snapshot_waits_even_if_it_comes_twice(spark, store, tmp_path, monkeypatch):
@@ -139,3 +139,17 @@ def test_half_a_snapshot_waits_even_if_it_comes_twice(spark, store, tmp_path, mo
     delivery.run([rncp, rs])
     assert store.table("partenaires").count() == 5
     assert_rows(store.table("sync_status").select("id", "fiches", "partenaires"), [(1, 2, 5)])
+
+
+def test_an_inbox_is_read_only_once_its_snapshot_may_be_complete(spark, store, tmp_path, monkeypatch):
+    scanned, total_by = [], snapshots.total_by
+
+    def counting(rows, **aggregates):
+        scanned.append(rows.count())
+        return total_by(rows, **aggregates)
+
+    monkeypatch.setattr(snapshots, "total_by", counting)
+    feed = [feed_record(record_id, fiche("RS1"), day=(2, 9)[record_id % 2]) for record_id in range(6)]
+    delivery = snapshot_delivery(store, tmp_path, spark.createDataFrame(feed, SCHEMAS["feed_records"]))
+    delivery.run(feed[:2], feed[2:4], feed[4:5])
+    assert scanned == [3] and store.table(f"{snapshots.INBOX}2025-06-09").count() == 2
