@@ -17,15 +17,13 @@ from certifeed.sources.catalog import (
     latest_by_title,
     listings,
     resources,
-    successful,
 )
 from certifeed.sources.tables import read_table, read_tables
 
 
 def catalog_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the saved catalog responses into a table of resources in listing order."""
-    responses = successful(read_table(spark, data_dir, "catalog_responses")).distinct()
-    return resources(responses).drop("fetched_at")
+    return resources(read_table(spark, data_dir, "catalog_responses")).drop("fetched_at").distinct()
 
 
 def catalog_export_choice(spark: SparkSession, data_dir: str) -> DataFrame:
