@@ -1,7 +1,7 @@
 """Removing lines that many documents repeat, with DataFrame functions only.
 
-Only hashes of lines are shuffled. They are cut into ranges by hash, document and position, so the
-occurrences of a line follow each other, the owner's first, and those of a very common line simply
+Only hashes of lines are shuffled. They are cut into ranges and sorted by hash, document and position,
+so the occurrences of a line follow each other, the owner's first, and those of a very common line simply
 fill several ranges. What comes back to a document is a compressed bitmap of the lines that it keeps.
 """
 
@@ -36,7 +36,7 @@ def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
 def _surplus(occurrences: DataFrame, min_documents: int, keep_largest: bool) -> DataFrame:
     """Find the occurrences of common lines outside the document that comes first for each."""
     order = F.desc("doc_id") if keep_largest else F.asc("doc_id")
-    ranges = occurrences.repartitionByRange(*_HASH, order, "position").sortWithinPartitions(*_HASH, order, "position")
+    ranges = occurrences.repartitionByRange(*_HASH, order).sortWithinPartitions(*_HASH, order, "position")
     ranges = materialize(ranges.withColumn("range", F.spark_partition_id()))
 
     run = Window.partitionBy("range", *_HASH).orderBy(order)
@@ -48,11 +48,13 @@ def _surplus(occurrences: DataFrame, min_documents: int, keep_largest: bool) ->
     )
 
     # A run that crosses a border starts the next range, so there is at most one such hash per range.
-    borders = ranges.groupBy("range").agg(F.min("high").alias("high"))
-    crossing = ranges.join(F.broadcast(borders), "high", "left_semi").groupBy(*_HASH)
-    owner = (F.max if keep_largest else F.min)("doc_id")
-    overall = crossing.agg(owner.alias("overall_first"), F.count_distinct("doc_id").alias("overall_documents"))
-    return streamed.join(F.broadcast(overall), _HASH, "left").where(
+    borders = ranges.groupBy("range").agg(F.min("high").alias("border")).select("border").distinct()
+    marked = streamed.join(F.broadcast(borders), F.col("high") == F.col("border"), "left")
+    suspects = materialize(marked.where(f"border IS NOT NULL OR documents >= {min_documents}"))
+    parts = suspects.where("border IS NOT NULL").select("range", *_HASH, "first", "documents").distinct()
+    owner = (F.max if keep_largest else F.min)("first")
+    overall = parts.groupBy(*_HASH).agg(owner.alias("overall_first"), F.sum("documents").alias("overall_documents"))
+    return suspects.join(F.broadcast(overall), _HASH, "left").where(
         f"coalesce(overall_documents, documents) >= {min_documents} AND doc_id != coalesce(overall_first, first)"
     )
 
