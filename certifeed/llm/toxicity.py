@@ -26,7 +26,7 @@ HASH_BITS = 21
 BIAS = 2 << HASH_BITS
 # Pairs are many and mostly seen once. A smaller value makes them need more evidence than a word.
 PAIR_VALUE = 0.25
-# The weights of frequent words keep wavering, so the model is the mean of this many states from late in training.
+# Weights waver from one update to the next, so the model is the mean of this many states from late in training.
 AVERAGED_STATES = 16
 
 
@@ -37,16 +37,18 @@ class Training:
     FTRL learns from one example after the other, so one task fits it, on at most `max_examples` labelled
     documents chosen by a hash of their id. They are passed over until `min_updates` are made, but no more
     than `max_epochs` times. Each update hides the share `dropout` of a text's features, which makes
-    every telling word count by itself. `alpha`, `beta`, `l1` and `l2` are as in the paper.
+    every telling word count by itself. `alpha`, `beta`, `l1` and `l2` are as in the paper. A coordinate's L1
+    penalty also grows by `l1_growth` times the noise in its gradients, which keeps frequent words at zero.
     """
 
     max_examples: int = 20_000
     min_updates: int = 20_000
     max_epochs: int = 60
     dropout: float = 0.35
-    alpha: float = 2.0
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 8.0
+    l1: float = 4.0
+    l1_growth: float = 1.0
     l2: float = 0.01
     seed: int = 0
 
@@ -82,9 +84,9 @@ class _Learner:
         self._z, self._n = np.zeros((2, BIAS + 1), np.float32)
 
     def _weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        settings = self._training
-        shrunk = np.sign(z) * np.maximum(np.abs(z) - settings.l1, 0)
-        return -shrunk / ((settings.beta + np.sqrt(n)) / settings.alpha + settings.l2)
+        settings, noise = self._training, np.sqrt(n)
+        shrunk = np.sign(z) * np.maximum(np.abs(z) - settings.l1 - settings.l1_growth * noise, 0)
+        return -shrunk / ((settings.beta + noise) / settings.alpha + settings.l2)
 
     def update(self, coordinates: np.ndarray, values: np.ndarray, label: int) -> None:
         z, n = self._z[coordinates], self._n[coordinates]
@@ -95,7 +97,7 @@ class _Learner:
         self._n[coordinates] = grown
 
     def weights(self) -> tuple[np.ndarray, np.ndarray]:
-        """Return the coordinates whose weight is not zero, and those weights."""
+        """Return the coordinates whose weight may not be zero, and their weights."""
         used = np.flatnonzero(np.abs(self._z) > self._training.l1)
         return used, self._weights(self._z[used], self._n[used])
 
