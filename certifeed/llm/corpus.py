@@ -34,7 +34,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", by: str = "text") -> DataFr
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Select `doc_id` and `text` only, with a null text as the empty one."""
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
 def map_texts(

@@ -127,7 +127,9 @@ def covering_tiles(members: DataFrame) -> DataFrame:
     cells = meetings.selectExpr("*", "explode(sequence(0, other_blocks - 1)) AS block").selectExpr(
         "node", "struct(own AS nodes, pmod(xxhash64(node), blocks) AS block) AS a", "struct(other AS nodes, block) AS b"
     )
-    return cells.selectExpr("xxhash64(least(a, b), greatest(a, b)) AS tile", "node", "a <= b AS left", "a >= b AS right")
+    return cells.selectExpr(
+        "xxhash64(least(a, b), greatest(a, b)) AS tile", "node", "a <= b AS left", "a >= b AS right"
+    )
 
 
 def map_tiles(tiles: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:

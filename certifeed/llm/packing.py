@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 from certifeed.llm.batches import offsets_of, owners, ranges
 from certifeed.llm.corpus import map_texts, one_per_id, side_table, texts_of
 from certifeed.llm.tokenizing import SLICE_BYTES, Tokens, shared_encoder
-from certifeed.operators.columns import union_all
 from certifeed.workspace import materialize_measured
 
 # A level that merges away less than this share of its items is the last.

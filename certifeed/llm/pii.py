@@ -25,7 +25,7 @@ _MENTION = pa.struct(
 
 
 def detect_entities(docs: DataFrame) -> DataFrame:
-    """List each mention's `doc_id`, `start` and `end` in code points, `kind`, `value` and, for a given name, `gender`."""
+    """List each mention's `doc_id`, `start` and `end` in code points, `kind`, `value` and a given name's `gender`."""
 
     def detect(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [(batch["doc_id"][row].as_py(), *mention) for row, mention in find_mentions(batch["text"])]

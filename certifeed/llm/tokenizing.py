@@ -26,7 +26,7 @@ _WORDS_PER_CALL = 500
 # The Latin, Greek and Cyrillic alphabets end before this code point.
 _ALPHABETS_END = 0x500
 _CLOSING_MARKS = ".,;:!?"
-_PROBE = " It's  a\ttest,\n\n12 \r\x0b\x0ćÉΣ 'd 文 . "
+_PROBE = " It's  a\ttest,\n\n12 \r\x0b\x0c\u0301ÉΣ 'd 文 . "
 
 
 class Tokens(NamedTuple):

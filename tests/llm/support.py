@@ -17,7 +17,7 @@ STRANGE_TEXTS = [
     None,
     "",
     " \t\n\r\x0b\x0c",
-    "İstanbul'S ΟΔΟΣ it's é ́x ̣̈́ \x00\x1c ☃\U0001f600",
+    "İstanbul'S ΟΔΟΣ it's\u00a0e\u0301 \u0301x \u0344\u0323 \x00\x1c ☃\U0001f600",
     "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>",
     "中文没有空格，但是有标点。" * 40,
     "x" * 3000,

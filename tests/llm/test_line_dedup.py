@@ -37,7 +37,8 @@ def test_the_query_equals_its_sql_and_needs_no_python(spark, sample_dir):
 @pytest.mark.parametrize("keeper", [max, min])
 def test_lines_that_fill_several_ranges_and_odd_rows(spark, without_broadcasts, keeper):
     draw = random.Random(2)
-    common = [FOOTER, f"\t{FOOTER.upper()}\r", f" {FOOTER}", "é" * 19, "é" * 20, "É" * 20, "Aé" * 10, "aé" * 10, ""]
+    common = [FOOTER, f"\t{FOOTER.upper()}\r", f"\u00a0{FOOTER}", ""]
+    common += ["é" * 19, "é" * 20, "É" * 20, "Aé" * 10, "aé" * 10]
     pool = common * 20 + [prose(seed, 5) for seed in range(150)]
     texts = {doc_id: "\n".join(draw.choices(pool, k=draw.choice([1, 3, 9]))) for doc_id in range(-20, 80)}
     texts |= {100: "\n".join(draw.choices(pool, k=700)), **dict(enumerate(STRANGE_TEXTS, start=200))}

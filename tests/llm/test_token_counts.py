@@ -8,7 +8,7 @@ from tests.llm.support import STRANGE_TEXTS, documents, library_ids, prose, samp
 from tests.support.compare import assert_rows
 
 # Pieces of made-up text that are encoded differently when a chunk begins or ends inside them.
-HAZARDS = ["<|endoftext|>", "'re", "'", "İ", "é", "̣", "가", "!!", "12", "   ", "\n", "word", "文"]
+HAZARDS = ["<|endoftext|>", "'re", "'", "İ", "e\u0301", "\u0323", "\u1100\u1161", "!!", "12", "   ", "\n", "word", "文"]
 
 
 def test_the_query_counts_what_the_library_does(spark, sample_dir):
@@ -22,7 +22,7 @@ def test_the_query_counts_what_the_library_does(spark, sample_dir):
 def test_thousands_of_awkward_seams_change_no_count(spark, file):
     draw = random.Random(3)
     hazardous = ["".join(draw.choices(HAZARDS, k=draw.randint(1, 3000))) for _ in range(60)]
-    texts = dict(enumerate([*STRANGE_TEXTS, *hazardous, " " * 900 + "a", "a" + "́" * 500 + "̣ b"]))
+    texts = dict(enumerate([*STRANGE_TEXTS, *hazardous, " " * 900 + "a", "a" + "\u0301" * 500 + "\u0323 b"]))
     counts = count_tokens(untidy_documents(spark, texts), file, chunk_chars=100, overlap=45)
     expected = [(doc_id, len((text or "").encode()), len(library_ids(text, file))) for doc_id, text in texts.items()]
     assert_rows(counts.drop("n_chunks"), expected)
