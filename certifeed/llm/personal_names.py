@@ -27,6 +27,9 @@ TITLES = {
     None: "Dr Prof".split(),
 }
 
+# Words after which a person's name follows, as patterns.
+CUES = ("(?:my|his|her) name is", "full name:", "je m['’]appelle", "mein name ist", "me llamo", "меня зовут")
+
 # Forms of address in scripts without capitals: Arabic before the name, Chinese and Japanese after it.
 ARABIC_TITLES = ("السيد", "السيدة")
 CHINESE_TITLES = ("先生", "女士", "小姐")

@@ -82,9 +82,9 @@ def _edited(text: str, edits: list[dict]) -> str:
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace personal data in whole texts, however long, and add `n_entities` replaced and their distinct `kinds`.
 
-    Covered are e-mail and IP addresses, phone, card, IBAN and social security numbers, assigned secrets,
-    and names that a title or a listed given name introduces, with later uses of their parts. The same
-    corpus and secret `key` always give the same result.
+    Covered are e-mail, IP, MAC and street addresses, phone, card, IBAN and social security numbers,
+    passwords, access tokens and private keys, and names that their context gives away, with later uses of
+    their parts. The same corpus and secret `key` always give the same result.
 
     All columns are kept, except that the two new ones replace any of their names. Texts without personal
     data, null and empty ones included, don't change. Rows without a `doc_id` go, and of rows that share one

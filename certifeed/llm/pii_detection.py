@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import regex
 
 from certifeed.llm import personal_names as names
+from certifeed.llm import streets
 
 
 class Mention(NamedTuple):
@@ -59,11 +60,27 @@ class _Rule(NamedTuple):
 _BEGINS, _ENDS = r"(?<![0-9A-Za-z_]|[0-9][.-])", r"(?![0-9A-Za-z_]|[.-][0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _SECRET_LABEL = r"(?i:token|secret|password|passwd|api[_-]?key)[\"']? ?[:=] ?[\"']?"
+_SECRET_SIGN = r"[0-9A-Za-z_+/!#$%*?@^~-]"
+# How the keys of widely used services begin. The beginning only tells the issuer, and stays in the text.
+_KEY_PREFIX = r"A[KS]IA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_(?:live|test)_"
+_HEXTET = r"[0-9A-Fa-f]{1,4}"
+
+_CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]{1,40}\b"
+_HOUSE = r"[1-9][0-9]{0,4}[A-Za-z]?"
+_STREET_NAME = rf"(?:(?:{'|'.join(streets.PARTICLES)}) ){{0,2}}{_CAPITALISED}(?:[ -]{_CAPITALISED}){{0,2}}"
+_ENGLISH, _FRENCH, _SPANISH, _GERMAN = map("|".join, (streets.ENGLISH, streets.FRENCH, streets.SPANISH, streets.GERMAN))
 
 # Where two mentions overlap, the earlier rule wins.
 _RULES = (
+    _Rule("secret", "PRIVATE KEY-", r"PRIVATE KEY-----\s+\K[0-9A-Za-z][0-9A-Za-z+/=\s]*+(?=-----END)"),
+    _Rule("secret", "@", r"://[^\s:/@]{0,64}:\K(?=[^\s/@]{0,64}[0-9A-Za-z])[^\s/@]+(?=@)"),
     _Rule("email", "@", r"[\p{Latin}0-9_][\p{Latin}0-9_.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", str.lower),
-    _Rule("secret", _SECRET_LABEL, _SECRET_LABEL + r"\K(?=[A-Za-z_+/-]{0,64}[0-9])[0-9A-Za-z_+/-]{8,}"),
+    _Rule("secret", _KEY_PREFIX, _BEGINS + rf"(?:{_KEY_PREFIX})\K[0-9A-Za-z_-]{{15,}}[0-9A-Za-z]"),
+    _Rule("secret", "eyJ", _BEGINS + r"eyJ[0-9A-Za-z_-]{8,1000}\.eyJ\K[0-9A-Za-z_-]++\.[0-9A-Za-z_-]+"),
+    _Rule("secret", "Bearer ", r"\bBearer \K(?=[A-Za-z_.+/-]{0,64}[0-9])[0-9A-Za-z_.+/-]{15,}[0-9A-Za-z]"),
+    _Rule(
+        "secret", _SECRET_LABEL, _SECRET_LABEL + rf"\K(?={_SECRET_SIGN}{{0,64}}[0-9]){_SECRET_SIGN}{{7,}}[0-9A-Za-z]"
+    ),
     _Rule(
         "iban",
         r"[A-Z]{2}\d\d",
@@ -79,7 +96,14 @@ _RULES = (
     ),
     _Rule("ssn", r"\d-\d\d-\d", _BEGINS + r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}" + _ENDS, _bare),
     _Rule("ipv4", r"\d\.\d+\.\d", _BEGINS + rf"{_OCTET}(?:\.{_OCTET}){{3}}" + _ENDS),
-    _Rule("ipv6", r"(?::[0-9A-Fa-f]+){7}", _BEGINS + r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}" + _ENDS, str.lower),
+    _Rule("ipv6", r"(?::[0-9A-Fa-f]+){7}", _BEGINS + rf"{_HEXTET}(?::{_HEXTET}){{7}}" + _ENDS, str.lower),
+    _Rule(
+        "ipv6",
+        "::",
+        _BEGINS + rf"(?![A-Fa-f]{{4}})[0-9A-Fa-f]{{4}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}" + _ENDS,
+        str.lower,
+    ),
+    _Rule("mac", r"(?::[0-9A-Fa-f]+){5}", _BEGINS + r"[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}" + _ENDS, str.lower),
     _Rule(
         "phone",
         r"\+\d|\d\d[ .-]\d\d",
@@ -87,6 +111,13 @@ _RULES = (
         r"|(?:1-)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|0[1-9](?:[ .-][0-9]{2}){4})" + _ENDS,
         _phone,
     ),
+    _Rule(
+        "street",
+        rf" (?:{_ENGLISH})\b|\d\w?,? (?i:{_FRENCH}) |(?:{_SPANISH}) |(?:{_GERMAN}) \d",
+        _BEGINS + rf"(?:{_HOUSE} (?:{_CAPITALISED} ){{1,3}}(?:{_ENGLISH})|{_HOUSE},? (?i:{_FRENCH}) {_STREET_NAME}"
+        rf"|(?:{_SPANISH}) {_STREET_NAME},? {_HOUSE}|\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_GERMAN}) {_HOUSE})" + _ENDS,
+        str.lower,
+    ),
 )
 
 _GENDER_OF_NAME = {name.lower(): gender for gender, listed in names.GIVEN_NAMES.items() for name in listed}
@@ -95,12 +126,17 @@ _LISTED = "|".join(f"{name}|{name.upper()}" for listed in names.GIVEN_NAMES.valu
 _TITLE, _ARABIC, _CHINESE, _JAPANESE = map(
     "|".join, (_GENDER_OF_TITLE, names.ARABIC_TITLES, names.CHINESE_TITLES, names.JAPANESE_TITLES)
 )
-_NAME_HINT = rf"(?:{_LISTED}|(?:{_TITLE})\.?|{_ARABIC}) |{_CHINESE}|{_JAPANESE}"
-_CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]{1,40}\b"
+_CUE = f"(?i:{'|'.join(names.CUES)})"
+_NAME_HINT = rf"(?:{_LISTED}|(?:{_TITLE})\.?|{_CUE}|{_ARABIC}) |{_CHINESE}|{_JAPANESE}|[<(][\w.]+@"
 _INTRODUCTION = (
     rf"\b(?:(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? )*+(?:(?P<given>{_CAPITALISED}) )?"
     rf"|(?:(?P<given>{_LISTED})[ -]){{1,3}})(?:\p{{Lu}}\. )?(?P<family>{_CAPITALISED})(?:-(?P<family>{_CAPITALISED}))?"
 )
+_AFTER_CUE = rf"\b{_CUE} (?!(?:{_TITLE})\b)(?P<given>{_CAPITALISED})(?: (?P<family>{_CAPITALISED}))?"
+_BEFORE_OWN_ADDRESS = (
+    rf"\b(?!(?:{_TITLE})\b)(?P<given>(?=(?P<initial>\p{{Lu}})){_CAPITALISED}) (?P<family>{_CAPITALISED})"
+    r" [<(](?i:(?:\g<given>|\g<initial>)[._]?\g<family>)[0-9]*@"
+)
 _CASELESS = (
     rf"(?<=\b(?:{_ARABIC}) )[^\P{{Arabic}}\P{{L}}]+|\p{{Han}}(?={_CHINESE})|\p{{Han}}{{2}}(?={_JAPANESE})"
 )
@@ -112,13 +148,18 @@ def _stem(family_name: str) -> str:
 
 
 def _name_mentions(text: str) -> Iterator[Mention]:
-    """Find who is introduced by a title or a listed given name, and then every use of the parts of their names."""
+    """Find who is introduced in a text, and then every use of the parts of their names.
+
+    A name is introduced by a title, a listed given name, a cue such as "my name is", or an address that spells it.
+    """
     genders, stems = {}, set()
-    for match in regex.finditer(_INTRODUCTION, text):
-        stems.update(_stem(name).lower() for name in match.captures("family"))
-        for name in map(str.lower, match.captures("given")):
-            genders[name] = _GENDER_OF_NAME.get(name) or genders.get(name) or _GENDER_OF_TITLE.get(match["title"])
-    for match in regex.finditer(rf"\b{_CAPITALISED}", text) if stems else ():
+    for pattern in (_INTRODUCTION, _AFTER_CUE, _BEFORE_OWN_ADDRESS):
+        for match in regex.finditer(pattern, text):
+            stems.update(_stem(name).lower() for name in match.captures("family"))
+            implied = _GENDER_OF_TITLE.get(match.groupdict().get("title"))
+            for name in map(str.lower, match.captures("given")):
+                genders[name] = _GENDER_OF_NAME.get(name) or genders.get(name) or implied
+    for match in regex.finditer(rf"\b{_CAPITALISED}", text) if stems or genders else ():
         if (name := match[0].lower()) in genders:
             yield Mention(*match.span(), "given_name", name, genders[name])
         elif (stem := _stem(match[0])).lower() in stems:

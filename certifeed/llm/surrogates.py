@@ -6,12 +6,14 @@ can't be recomputed, so guessing the original doesn't help to confirm it.
 
 import hashlib
 import hmac
+import re
 import string
 import unicodedata
 from collections.abc import Sequence
 from itertools import count
 
 from certifeed.llm import personal_names as names
+from certifeed.llm import streets
 from certifeed.llm.pii_detection import iban_remainder, luhn_remainder
 
 # A character is replaced by another of its class: digits, then the vowels and consonants of three alphabets.
@@ -20,7 +22,9 @@ _HEXADECIMAL = (string.digits, "abcdef", "ABCDEF")
 _ALPHANUMERIC = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 
 _LAID_OUT = ("card", "iban", "phone", "ssn")
-_CASELESS = ("email", "ipv6", "given_name", "family_name")
+_CASELESS = ("email", "ipv6", "mac", "street", "given_name", "family_name")
+_STREET_WORDS = "|".join(streets.ENGLISH + streets.FRENCH + streets.SPANISH + streets.PARTICLES).lower()
+_STREET_PART = re.compile(rf"(?P<kept>\b(?:{_STREET_WORDS})\b|(?:{'|'.join(streets.GERMAN)})\b)|(?P<leading>\b\d)|.")
 # After this many attempts a surrogate grows by a character each time, so a crowded format can't run out.
 _WORD_ATTEMPTS, _NUMBER_ATTEMPTS = 3, 24
 
@@ -67,6 +71,15 @@ def _next_listed(key: bytes, name: str, gender: str | None) -> str | None:
     return pool[(pool.index(name) + 1) % len(pool)]
 
 
+def _street(dice: _Dice, address: str) -> str:
+    """Replace the name and the house number, which doesn't get a leading zero."""
+
+    def replace(part: re.Match) -> str:
+        return part["kept"] or (dice.pick("123456789") if part["leading"] else dice.like(part[0]))
+
+    return _STREET_PART.sub(replace, address)
+
+
 def propose(key: bytes, kind: str, value: str, gender: str | None, attempt: int) -> str:
     """Make up a value of the same kind, script, gender and shape. Check digits are valid."""
     dice = _Dice(key, kind, value, attempt)
@@ -74,11 +87,14 @@ def propose(key: bytes, kind: str, value: str, gender: str | None, attempt: int)
     more_digits = dice.like("0" * max(attempt + 1 - _NUMBER_ATTEMPTS, 0))
     match kind:
         case "given_name":
-            ending = names.GIVEN_ENDINGS.get(script_of(value), {}).get(gender, "")
+            # Where the gender is unknown, the last letter is the best sign of it.
+            ending = names.GIVEN_ENDINGS.get(script_of(value), {}).get(gender, value[-1])
             listed = None if attempt else _next_listed(key, value, gender)
             return listed or dice.like(more_letters + value[: max(len(value) - len(ending), 2)]) + ending
         case "family_name":
             return dice.like(more_letters + value)
+        case "street":
+            return _street(dice, re.sub(r"\d+", lambda house: house[0] + more_digits, value))
         case "email":
             mailbox, _, domain = value.partition("@")
             host, _, top_level = domain.rpartition(".")
