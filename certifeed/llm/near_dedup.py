@@ -6,7 +6,9 @@
 4. Connected components of those forests are the groups.
 
 In a crowd of near copies, members are first confirmed against its centre. Those that pass are not
-compared with each other; the others still meet everyone with whom they share a key, so no link is lost.
+compared with each other. In a crowd that merely shares boilerplate, a count of shingles proves which
+members have too much text of their own for any link. All others still meet everyone with whom they
+share a key, so no link is lost.
 """
 
 import hashlib
@@ -19,10 +21,20 @@ from pyspark.sql import functions as F
 
 from certifeed.llm.batches import offsets_of, owners, sorted_distinct
 from certifeed.llm.corpus import map_texts, one_per_id, side_table, texts_of, without_ids
-from certifeed.llm.hamming import Layout, covering_tiles, map_tiles, neighbourhoods, sides, star_tiles, within_radius
+from certifeed.llm.hamming import (
+    Layout,
+    covering_tiles,
+    loose_crowds,
+    map_tiles,
+    neighbourhoods,
+    sides,
+    star_tiles,
+    surroundings,
+    within_radius,
+)
 from certifeed.llm.words import mix, ngrams, spaced_words
 from certifeed.operators.graph import connected_components
-from certifeed.workspace import materialize, tidily
+from certifeed.workspace import materialize, materialize_counted, tidily
 
 _MATRIX_CELLS = 1 << 22
 
@@ -117,7 +129,32 @@ def _confirm(tiles: DataFrame, texts: DataFrame, shingle_words: int, threshold:
 def _settled(members: DataFrame, stars: DataFrame) -> DataFrame:
     """Mark the members that a star has linked with their home, and such homes themselves."""
     ends = stars.selectExpr("explode(array(src, dst)) AS node", "dst AS home", "true AS settled").distinct()
-    return members.join(ends, ["node", "home"], "left").fillna(False, ["settled"])
+    return materialize(members.drop("signature").join(ends, ["node", "home"], "left").fillna(False, ["settled"]))
+
+
+def _own_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Count for each `node` the shingles that none of the other texts has, as `own`."""
+
+    def holders(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = shingle_sets(batch["text"], shingle_words)
+        shingles, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        nodes = batch["doc_id"].take(owners([len(one) for one in sets])[first])
+        return pa.record_batch({"shingle": shingles.view(np.int64), "node": nodes, "holders": counts})
+
+    shingles = map_texts(texts, holders, "shingle long, node long, holders long").groupBy("shingle")
+    unshared = shingles.agg(F.min("node").alias("node"), F.sum("holders").alias("holders")).where("holders = 1")
+    return unshared.groupBy("node").agg(F.count("*").alias("own"))
+
+
+def _without_loners(members: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """Drop the members of loose crowds that share too little even with all their candidates taken together."""
+    crowds, size = materialize_counted(loose_crowds(members))
+    if not size:
+        return members
+    nearby = texts.join(side_table(surroundings(crowds, members).toDF("doc_id")), "doc_id", "left_semi")
+    too_few = threshold.denominator * (F.col("size") - F.col("own")) < threshold.numerator * F.col("size")
+    loners = crowds.join(_own_shingles(nearby, shingle_words), "node").where(too_few)
+    return materialize(members.join(loners, "node", "left_anti"))
 
 
 def _smallest_reachable(links: DataFrame) -> DataFrame:
@@ -137,7 +174,8 @@ def _groups(texts: DataFrame, shingle_words: int, similarity: float, miss_rate:
     members = neighbourhoods(nodes.drop("fingerprint"), layout)
 
     stars = _confirm(star_tiles(members), texts, shingle_words, threshold)
-    tiles = within_radius(covering_tiles(_settled(members, stars)), members, layout)
+    hopeful = _without_loners(_settled(members, stars), texts, shingle_words, threshold)
+    tiles = within_radius(covering_tiles(hopeful), members, layout)
     links = stars.union(_confirm(tiles, texts, shingle_words, threshold))
 
     labelled = nodes.join(_smallest_reachable(links), "node", "left")

@@ -67,6 +67,24 @@ def test_a_tight_crowd_costs_about_one_comparison_per_member(spark, monkeypatch)
     assert sum(compared) < 1.2 * 3000
 
 
+def test_documents_that_only_share_boilerplate_are_not_compared_with_each_other(spark, monkeypatch):
+    paired = []
+
+    def counting(members):
+        paired.append(members.count())
+        return hamming.covering_tiles(members)
+
+    monkeypatch.setattr(near_dedup, "covering_tiles", counting)
+    monkeypatch.setattr(hamming, "BLOCK_NODES", 16)
+    boilerplate = prose("footer", 4 + 80)
+    texts = {seed: f"{prose(seed, 30)} {boilerplate}" for seed in range(300)}
+    # A near copy within the crowd, and texts that have just few enough and just too many words of their own.
+    texts |= {-1: f"Re: {texts[7]}", -2: boilerplate, **{-n: f"{prose(-n, n)} {boilerplate}" for n in (20, 21)}}
+    expected = brute_force(texts, 5, 80)
+    assert_rows(near_duplicate_groups(documents(spark, texts)), expected)
+    assert sorted(row[0] for row in expected if not row[3]) == [-2, 7] and paired == [4]
+
+
 @pytest.mark.parametrize("layout", [hamming.Layout(4), hamming.Layout(3, symbols=8, bits=4, errors=2)])
 def test_the_join_brings_together_every_pair_within_the_radius(spark, monkeypatch, layout):
     monkeypatch.setattr(hamming, "BLOCK_NODES", 8)
