@@ -114,18 +114,19 @@ def star_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def loose_crowds(members: DataFrame) -> DataFrame:
-    """List the `node` and `size` of the unsettled members that hold a key with more than a block of others."""
-    entries = members.where("NOT settled").select("node", "size", F.explode("keys").alias("key"))
-    crowded = side_table(entries.groupBy("key").count().where(F.col("count") > BLOCK_NODES))
-    return entries.join(crowded, "key").select("node", "size").distinct()
+def keys_of(members: DataFrame) -> DataFrame:
+    """List each `key` that the members hold, with the `count` of its holders among them."""
+    return members.select(F.explode("keys").alias("key")).groupBy("key").count()
 
 
-def surroundings(nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """List every `node` that shares a key with one of the given nodes, themselves included."""
+def crowded_keys(members: DataFrame) -> DataFrame:
+    return keys_of(members).where(F.col("count") > BLOCK_NODES)
+
+
+def holders_of(keys: DataFrame, members: DataFrame) -> DataFrame:
+    """List each `node` that holds one of the keys."""
     entries = members.select("node", F.explode("keys").alias("key"))
-    keys = side_table(entries.join(nodes, "node", "left_semi").select("key").distinct())
-    return entries.join(keys, "key").select("node").distinct()
+    return entries.join(side_table(keys), "key").select("node").distinct()
 
 
 def covering_tiles(members: DataFrame) -> DataFrame:

@@ -24,12 +24,13 @@ from certifeed.llm.corpus import map_texts, one_per_id, side_table, texts_of, wi
 from certifeed.llm.hamming import (
     Layout,
     covering_tiles,
-    loose_crowds,
+    crowded_keys,
+    holders_of,
+    keys_of,
     map_tiles,
     neighbourhoods,
     sides,
     star_tiles,
-    surroundings,
     within_radius,
 )
 from certifeed.llm.words import mix, ngrams, spaced_words
@@ -148,10 +149,13 @@ def _own_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 def _without_loners(members: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Drop the members of loose crowds that share too little even with all their candidates taken together."""
-    crowds, size = materialize_counted(loose_crowds(members))
-    if not size:
+    unsettled = members.where("NOT settled")
+    crowded, n_crowded = materialize_counted(crowded_keys(unsettled))
+    if not n_crowded:
         return members
-    nearby = texts.join(side_table(surroundings(crowds, members).toDF("doc_id")), "doc_id", "left_semi")
+    crowds = materialize(unsettled.join(holders_of(crowded, unsettled), "node"))
+    candidates = side_table(holders_of(keys_of(crowds), members).toDF("doc_id"))
+    nearby = texts.join(candidates, "doc_id", "left_semi")
     too_few = threshold.denominator * (F.col("size") - F.col("own")) < threshold.numerator * F.col("size")
     loners = crowds.join(_own_shingles(nearby, shingle_words), "node").where(too_few)
     return materialize(members.join(loners, "node", "left_anti"))
