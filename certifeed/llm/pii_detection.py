@@ -73,7 +73,7 @@ _ENGLISH, _FRENCH, _SPANISH, _GERMAN = map("|".join, (streets.ENGLISH, streets.F
 # Where two mentions overlap, the earlier rule wins.
 _RULES = (
     _Rule("secret", "PRIVATE KEY-", r"PRIVATE KEY-----\s+\K[0-9A-Za-z][0-9A-Za-z+/=\s]*+(?=-----END)"),
-    _Rule("secret", "@", r"://[^\s:/@]{0,64}:\K(?=[^\s/@]{0,64}[0-9A-Za-z])[^\s/@]+(?=@)"),
+    _Rule("secret", "@", r"://[^\s:/?#@]{0,64}:\K(?=[^\s/?#@]{0,64}[0-9A-Za-z])[^\s/?#@]+(?=@)"),
     _Rule("email", "@", r"[\p{Latin}0-9_][\p{Latin}0-9_.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", str.lower),
     _Rule("secret", _KEY_PREFIX, _BEGINS + rf"(?:{_KEY_PREFIX})\K[0-9A-Za-z_-]{{15,}}[0-9A-Za-z]"),
     _Rule("secret", "eyJ", _BEGINS + r"eyJ[0-9A-Za-z_-]{8,1000}\.eyJ\K[0-9A-Za-z_-]++\.[0-9A-Za-z_-]+"),
