@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certifeed.llm.batches import SLICE_BYTES, text_slices
-from certifeed.operators.skew import spread
+from certifeed.operators.skew import shuffle_tasks, spread
 from certifeed.workspace import materialize_measured
 
 # A side table is broadcast only if it was measured to take no more memory than this.
@@ -52,10 +52,13 @@ def side_table(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
     """Write out the narrow side of a join, and mark it for broadcast if it turns out small.
 
     Beyond `BROADCAST_BYTES` both sides are shuffled. The written table then is a plain input of the
-    join, which lets adaptive execution split the partitions of hot keys.
+    join, which lets adaptive execution split the partitions of hot keys. A hash join saves sorting the
+    other side but can't spill, so it is asked for only while a task's share stays within the same limit.
     """
     table, measured = materialize_measured(rows, size=F.sum(F.lit(_ROW_OVERHEAD) + payload_bytes))
-    return F.broadcast(table) if (measured["size"] or 0) <= BROADCAST_BYTES else table.hint("shuffle_hash")
+    if (size := measured["size"] or 0) <= BROADCAST_BYTES:
+        return F.broadcast(table)
+    return table.hint("shuffle_hash") if size <= BROADCAST_BYTES * shuffle_tasks(table) else table
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
