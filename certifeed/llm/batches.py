@@ -39,6 +39,27 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def packed_runs(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Return the bytes of each run of numbers as one binary value, without copying them."""
+    buffers = [None, pa.py_buffer(offsets * numbers.itemsize), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def as_numbers(runs: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Undo `packed_runs`: return the numbers that binary values hold, and the offsets of the runs."""
+    runs = runs.cast(pa.large_binary())
+    _, ends, data = runs.buffers()
+    offsets = np.frombuffer(ends, np.int64)[runs.offset : runs.offset + len(runs) + 1]
+    held = memoryview(data or b"")[offsets[0] : offsets[-1]]
+    return np.frombuffer(held, kind), (offsets - offsets[0]) // kind.itemsize
+
+
+def regrouped(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Concatenate each run of consecutive binary values."""
+    data, ends = as_numbers(values, np.dtype(np.uint8))
+    return packed_runs(data, ends[offsets])
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about `limit` bytes of `text`."""
     for batch in batches:

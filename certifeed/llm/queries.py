@@ -1,7 +1,8 @@
 """The operators with their production settings, on the tables of a data folder.
 
-The folder holds `documents` (`doc_id`, `text`), `labels` (`doc_id`, `toxic`), `benchmark` (`item_id`, `text`)
-and `embeddings` (`vec_id`, `embedding`). Where an operator's output is bulky, a query returns checksums of it.
+The folder holds `documents` (`doc_id`, `text`), `labels` (`doc_id`, `toxic`, `quality`), `benchmark` (`item_id`,
+`text`) and `embeddings` (`vec_id`, `embedding`, `label`). Where an operator's output is bulky, a query returns
+checksums of it.
 """
 
 from importlib.resources import files
@@ -9,23 +10,36 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from certifeed.llm.alignment import align_tokens
 from certifeed.llm.corpus import read_corpus_table, texts_of
 from certifeed.llm.decontamination import as_questions, contamination_report
+from certifeed.llm.hard_negatives import mine_hard_negatives
 from certifeed.llm.line_dedup import drop_repeated_lines
+from certifeed.llm.link_counts import rate_links
 from certifeed.llm.near_dedup import near_duplicate_groups
 from certifeed.llm.packing import cut_pieces, place_pieces
 from certifeed.llm.pii import pseudonymise
+from certifeed.llm.quality import (
+    binary_labels,
+    calibrated_line,
+    fit_ranker,
+    preferences_from_labels,
+    quality_score,
+    strengths,
+)
 from certifeed.llm.sharding import assign_shards
 from certifeed.llm.token_counts import count_tokens
 from certifeed.llm.token_records import read_records, write_records
-from certifeed.llm.top_k import quantized, top_k
+from certifeed.llm.top_k import top_k
 from certifeed.llm.toxicity import toxicity_score, train_classifier
+from certifeed.llm.vectors import quantized
 from certifeed.operators.skew import spread
 from certifeed.workspace import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
-TOXIC_FROM = 0.3
+TOXIC_FROM = GOOD_FROM = 0.3
 # Spark hides settings whose name holds "secret" from its logs.
 SURROGATE_KEY_SETTING = "spark.certifeed.surrogates.secret"
 
@@ -114,3 +128,28 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = spark.conf.get(SURROGATE_KEY_SETTING, "trial run").encode()
     return pseudonymise(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def hard_negative_triplets(embeddings: DataFrame) -> DataFrame:
+    """Mine ten hard negatives for each of the five best positives of every hundredth embedding, in steps of 1/256."""
+    vectors = embeddings.select("vec_id", quantized("embedding", 256).alias("vector"), "label")
+    anchors = vectors.where("vec_id % 100 = 0")
+    return mine_hard_negatives(anchors, vectors, positives=5, negatives=10, min_percent=30, max_percent=90)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizers on every document, and give its counts, how typical its links are and a digest."""
+    digest = F.expr("if(groups = '', '', sha2(groups, 256))")
+    aligned = align_tokens(_texts(spark, data_dir), *ALIGNED_TOKENIZERS)
+    rated = rate_links(aligned.with_rows(lambda rows: rows.withColumn("groups_sha256", digest).drop("groups")))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality by a ranker fitted to four fifths of the labels, and mark the other fifth."""
+    texts, held_out = _texts(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    marks = binary_labels(read_corpus_table(spark, data_dir, "labels"), "quality").where(~held_out)
+    rated = strengths(texts, fit_ranker(texts, preferences_from_labels(marks.join(texts, "doc_id", "left_semi"))))
+    score = quality_score(calibrated_line(rated, marks), at_line=GOOD_FROM)
+    scored = rated.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))

@@ -6,65 +6,33 @@ which bin holds each query's kth score; the next pass looks inside that bin. Onc
 known exactly, a last pass emits the scores that reach it.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from certifeed.llm.corpus import one_per_id
-from certifeed.operators.skew import shuffle_tasks
-from certifeed.workspace import materialize, materialize_measured, tidily
+from certifeed.llm.vectors import LARGEST_SCORE, as_scores, matrices, over_tiles, rows_at_a_time, usable_vectors
+from certifeed.workspace import materialize, tidily
 
-# A block or a lane holds about this many vector components, and a task about this many scores at a time.
-TILE_CELLS = 1 << 21
 # Each pass settles this many bits of the kth score.
 BIN_BITS = 11
-SCORE_LIMIT = 1 << 60
-_EXCLUDED = -2 * SCORE_LIMIT
+_EXCLUDED = -LARGEST_SCORE - 1
 
 
-def quantized(vector: Column | str, scale: int) -> Column:
-    """Turn each component x into floor(scale * x), and one that is null or not finite into null."""
-    return F.transform(vector, lambda x: F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale)))
-
-
-def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
-    """Return the vectors that take part, the number of tiles they fill, and a bound on their norms."""
-    rows = one_per_id(vectors.selectExpr("bigint(vec_id)", "cast(vector AS array<bigint>)"), "vec_id", "vector")
-    table, measured = materialize_measured(
-        rows.where("forall(vector, x -> x IS NOT NULL)"),
-        cells=F.expr("coalesce(sum(size(vector) + 1), 1)"),
-        norm=F.expr("coalesce(sqrt(max(aggregate(vector, 0D, (total, x) -> total + double(x) * x))), 0D)"),
-    )
-    return table, math.ceil(measured["cells"] / TILE_CELLS), math.ceil(measured["norm"] * 1.001)
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    padded = pc.list_slice(vectors, 0, width, return_fixed_size_list=True)
-    return pc.list_flatten(padded).fill_null(0).to_numpy().reshape(-1, width)
-
-
-def _scores(queries: pa.Table, candidates: pa.Table, skip_own: bool) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Give a few queries at a time, with their exact scores for all candidates."""
-    longest = (pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, candidates))
-    width = max(min(longest), 1)
-    asked, offered = _matrix(queries["vector"], width), _matrix(candidates["vector"], width).T
-    as_floats, ids = offered.astype(float), candidates["vec_id"].to_numpy()
-    floats_are_exact = width * np.abs(as_floats).max() * np.abs(asked.astype(float)).max() < 2**53
-    step = max(TILE_CELLS // (len(candidates) + (1 << BIN_BITS)), 1)
+def _digests(queries: pa.Table, candidates: pa.Table, skip_own: bool, digest: Callable) -> Iterator[pa.Table]:
+    """Score a few queries at a time against all candidates, and give what `digest` makes of the scores."""
+    (asked, offered), ids = matrices(queries, candidates), candidates["vec_id"].to_numpy()
+    step = rows_at_a_time(len(candidates) + (1 << BIN_BITS))
     for start in range(0, len(queries), step):
-        some, vectors = queries.slice(start, step), asked[start : start + step]
-        scores = np.clip(vectors.astype(float) @ as_floats, -SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)
-        if not floats_are_exact:
-            scores = np.where(np.abs(scores) < SCORE_LIMIT, vectors @ offered, scores).clip(-SCORE_LIMIT, SCORE_LIMIT)
-        if skip_own:
-            scores[some["query_id"].to_numpy()[:, None] == ids] = _EXCLUDED
-        yield some, scores
+        some, products = queries.slice(start, step), asked[start : start + step] @ offered.T
+        own = np.nonzero((some["query_id"].to_numpy()[:, None] == ids) & skip_own)
+        products[own] = 0
+        scores = as_scores(products)
+        scores[own] = _EXCLUDED
+        yield digest(some, scores, ids)
 
 
 def _histograms(queries: pa.Table, scores: np.ndarray, ids: np.ndarray, k: int, shift: int) -> pa.Table:
@@ -73,7 +41,9 @@ def _histograms(queries: pa.Table, scores: np.ndarray, ids: np.ndarray, k: int,
     Bins under the one in which this lane alone reaches k scores can't hold the kth, and are not sent.
     """
     slots = (1 << BIN_BITS) + 2
-    slot = np.clip((scores - queries["low"].to_numpy()[:, None]) >> shift, -1, 1 << BIN_BITS) + 1
+    low = queries["low"].to_numpy()[:, None]
+    # A score may exceed `low` by more than a signed integer holds.
+    slot = (np.minimum((scores - low).view(np.uint64) >> shift, 1 << BIN_BITS).view(np.int64) + 1) * (scores >= low)
     slot += slots * np.arange(len(queries))[:, None]
     counts = np.bincount(slot.ravel(), minlength=slots * len(queries)).reshape(-1, slots)[:, 1:]
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
@@ -89,30 +59,6 @@ def _finalists(queries: pa.Table, scores: np.ndarray, ids: np.ndarray, k: int) -
     return pa.table({"query_id": queries["query_id"].take(query), "vec_id": ids[hit], "score": scores[query, hit]})
 
 
-def _over_tiles(
-    queries: DataFrame, lanes: DataFrame, shape: tuple[int, int], skip_own: bool, digest: Callable, *columns: str
-) -> DataFrame:
-    """Score every block of queries against every lane, and return what `digest` makes of the scores."""
-    n_blocks, n_lanes = shape
-
-    def score_tile(block: pa.Table, lane: pa.Table) -> pa.Table:
-        if not (len(block) and len(lane)):
-            return pa.table({name: pa.array([], pa.int64()) for name in columns})
-        lane = lane.sort_by("vec_id")
-        ids = lane["vec_id"].to_numpy()
-        return pa.concat_tables(digest(some, scores, ids) for some, scores in _scores(block, lane, skip_own))
-
-    first_of_block = f"pmod(xxhash64(query_id), {n_blocks}) * {n_lanes}"
-    tiles_of_query = f"explode(sequence({first_of_block}, {first_of_block} + {n_lanes - 1}))"
-    tiles_of_candidate = f"explode(sequence(pmod(xxhash64(vec_id), {n_lanes}), {n_blocks * n_lanes - 1}, {n_lanes}))"
-    tasks = min(n_blocks * n_lanes, shuffle_tasks(queries))
-    left, right = (
-        side.withColumn("tile", F.expr(tiles)).repartition(tasks, "tile").groupBy("tile")
-        for side, tiles in ((queries, tiles_of_query), (lanes, tiles_of_candidate))
-    )
-    return left.cogroup(right).applyInArrow(score_tile, ", ".join(f"{name} long" for name in columns))
-
-
 def _bin_of_kth(histograms: DataFrame, k: int) -> DataFrame:
     """Find the bin of each query's kth score, or of its last if it has fewer."""
     totals = histograms.groupBy("query_id", "bin").agg(F.sum("scores").alias("scores"))
@@ -129,27 +75,26 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, skip_own: bool = Tr
 
     Ties go to the smaller `vec_id`. A query with fewer than `k` candidates gets them all, so an empty
     table gives no rows. Rows with a null id, vector or component take no part, and of rows that share
-    an id the greatest vector counts. Components that a shorter vector lacks are zero. Scores beyond
-    `SCORE_LIMIT` in either direction count as that limit.
+    an id the greatest vector counts. Components that a shorter vector lacks are zero. Scores are exact;
+    one that doesn't fit 64 bits is an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, n_blocks, query_norm = _usable(queries)
-    candidates, n_lanes, candidate_norm = _usable(candidates)
-    shape = n_blocks, max(n_lanes, queries.sparkSession.sparkContext.defaultParallelism // n_blocks)
-    bound = min(query_norm * candidate_norm, SCORE_LIMIT)
+    asked, offered = usable_vectors(queries), usable_vectors(candidates)
+    bound = min(asked.norm * offered.norm, LARGEST_SCORE)
+
+    def scored(brackets: DataFrame, digest: Callable, *columns: str) -> DataFrame:
+        return over_tiles(brackets, asked.tiles, offered, partial(_digests, skip_own=skip_own, digest=digest), *columns)
 
     # The kth score lies in [low, low + 2**open_bits).
-    brackets = queries.select(F.col("vec_id").alias("query_id"), "vector", F.lit(-bound).cast("long").alias("low"))
+    brackets = asked.table.select(F.col("vec_id").alias("query_id"), "vector", F.lit(-bound).cast("long").alias("low"))
     open_bits = (2 * bound).bit_length()
     while open_bits:
         open_bits = max(open_bits - BIN_BITS, 0)
-        count = partial(_histograms, k=k, shift=open_bits)
-        histograms = _over_tiles(brackets, candidates, shape, skip_own, count, "query_id", "bin", "scores")
+        histograms = scored(brackets, partial(_histograms, k=k, shift=open_bits), "query_id", "bin", "scores")
         narrowed = brackets.join(_bin_of_kth(histograms, k), "query_id")
-        brackets = materialize(narrowed.selectExpr("query_id", "vector", f"low + shiftleft(bin, {open_bits}) AS low"))
+        brackets = materialize(narrowed.selectExpr("query_id", "vector", f"bigint(low + bin * {1 << open_bits}BD) low"))
 
-    select = partial(_finalists, k=k)
-    finalists = _over_tiles(brackets, candidates, shape, skip_own, select, "query_id", "vec_id", "score")
+    finalists = scored(brackets, partial(_finalists, k=k), "query_id", "vec_id", "score")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return finalists.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

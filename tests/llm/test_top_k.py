@@ -1,6 +1,8 @@
 import math
 import random
 
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from certifeed.llm import queries, top_k
@@ -14,8 +16,7 @@ def table_of(spark, rows):
 def brute_force(asked: dict, offered: dict, k: int) -> list[tuple]:
     found = []
     for query_id, query in asked.items():
-        products = {vec_id: sum(a * b for a, b in zip(query, vector)) for vec_id, vector in offered.items()}
-        scores = {vec_id: max(min(score, top_k.SCORE_LIMIT), -top_k.SCORE_LIMIT) for vec_id, score in products.items()}
+        scores = {vec_id: sum(a * b for a, b in zip(query, vector)) for vec_id, vector in offered.items()}
         best = sorted(scores.keys() - {query_id}, key=lambda vec_id: (-scores[vec_id], vec_id))[:k]
         found += [(query_id, rank, vec_id, scores[vec_id]) for rank, vec_id in enumerate(best, start=1)]
     return found
@@ -27,7 +28,7 @@ def test_the_query_equals_its_sql(spark, sample_dir):
 
 
 def test_many_tiles_many_ties_and_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(top_k, "TILE_CELLS", 150)
+    monkeypatch.setattr("certifeed.llm.vectors.TILE_CELLS", 150)
     draw = random.Random(1)
     vectors = {vec_id: [draw.randint(-40, 40) for _ in range(draw.randint(0, 4))] for vec_id in range(-20, 130)}
     vectors |= dict.fromkeys(range(130, 200), [30, 30, -30])
@@ -37,11 +38,18 @@ def test_many_tiles_many_ties_and_odd_rows(spark, monkeypatch):
     assert_rows(found, brute_force(asked, vectors, 7))
 
 
-def test_scores_beyond_floating_point_stay_exact(spark, monkeypatch):
+def test_scores_are_exact_over_all_64_bits(spark, monkeypatch):
     monkeypatch.setattr(top_k, "BIN_BITS", 16)
-    vectors = {1: [2**29, 1], 2: [2**29, 2], 3: [2**29, 3], 4: [2**62, 0], 5: [-(2**62), 0]}
+    large = math.isqrt(2**63) - 1
+    vectors = {1: [large, 1], 2: [large, 2], 3: [large, 3], 4: [large // 2, 0], 5: [-large, 0], 6: [0, 2**61]}
     table = table_of(spark, vectors.items())
-    assert_rows(top_k.top_k(table, table, k=2), brute_force(vectors, vectors, 2))
+    assert_rows(top_k.top_k(table, table, k=4), brute_force(vectors, vectors, 4))
+
+
+def test_a_score_beyond_64_bits_is_an_error(spark):
+    table = table_of(spark, [(1, [2**32]), (2, [2**31])])
+    with pytest.raises(PythonException, match="does not fit 64 bits"):
+        top_k.top_k(table, table, k=1)
 
 
 def test_few_candidates_and_components_that_are_not_finite(spark, tmp_path):
