@@ -5,7 +5,7 @@ import pytest
 
 from certifeed.session import create_session
 from certifeed.sinks.store import Store
-from tests.support.compare import treated_as_large
+from tests.support.compare import treated_as_large, writes_observable
 from tests.support.folders import AwkwardData, write_folder
 
 
@@ -24,7 +24,8 @@ def spark(tmp_path_factory):
     }
     session = create_session("local[*]", overrides)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with writes_observable():
+        yield session
     session.stop()
 
 

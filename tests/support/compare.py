@@ -1,14 +1,16 @@
 """Comparing Spark results with expected rows, as bags, and steering the plans that produce them."""
 
+import uuid
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from certifeed.operators import skew
 
@@ -46,6 +48,47 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+_plans: ContextVar[list[str] | None] = ContextVar("plans", default=None)
+
+
+def _recording(write):
+    def record(writer: DataFrameWriter, *arguments, **options):
+        if (plans := _plans.get()) is not None:
+            plans.append(executed_plan(writer._df))
+        return write(writer, *arguments, **options)
+
+    return record
+
+
+def writes_observable():
+    """Let `written_plans` see the writes made within this context."""
+    writes = {name: _recording(getattr(DataFrameWriter, name)) for name in ("parquet", "saveAsTable")}
+    return patch.multiple(DataFrameWriter, **writes)
+
+
+@contextmanager
+def written_plans():
+    """Provide a list of the plans of all tables that the block writes, intermediate ones included."""
+    token = _plans.set([])
+    try:
+        yield _plans.get()
+    finally:
+        _plans.reset(token)
+
+
+@contextmanager
+def started_jobs(spark):
+    """Provide a list that afterwards holds the ids of the Spark jobs that the block started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, group)
+    try:
+        yield jobs
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 @contextmanager
 def settings(spark, changed: dict[str, str]):
     before = {name: spark.conf.get(name) for name in changed}
