@@ -4,6 +4,7 @@ A signature is split into chunks. If two differ in at most `radius` symbols, the
 principle one of their chunks differs in at most `errors`. Each chunk is indexed once for every choice
 of `errors` symbols to blank out, so the two are sure to share a key.
 
+The index is shuffled once, and leaves a table of *postings*: the `node` and `key` of each shared key.
 Pairs are never listed. Signatures that share keys are gathered into groups, groups are cut into blocks,
 and a tile holds the two blocks that one task compares. A table of tiles has one row per `tile` and `node`,
 and says whether the node is on the tile's `left`, its `right` or both.
@@ -27,6 +28,8 @@ from certifeed.workspace import materialize
 # A block holds about this many nodes, and nodes of about this total `size`.
 BLOCK_NODES = 256
 BLOCK_SIZE = 1 << 19
+# More holders of one key than this are a crowd, in which not everyone may simply meet everyone.
+CROWD_NODES = 32
 _MAX_CHUNKS = 256
 
 
@@ -80,63 +83,73 @@ class Layout:
         return (symbols & largest).astype(np.min_scalar_type(largest)).reshape(-1, self.length)
 
 
-def neighbourhoods(nodes: DataFrame, layout: Layout) -> DataFrame:
-    """Add to the nodes (`node`, `size`, `signature`) that share a key those `keys` and a `home`.
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the sorted rows whose key a neighbour has too, or may have in another batch."""
+    for batch in filter(len, batches):
+        same = np.diff(batch["key"].to_numpy()) == 0
+        yield batch.filter(np.append(True, same) | np.append(same, True))
 
-    A node is the more central the fuller its buckets are, and its home is the most central node with which
-    it shares one. A cloud of near copies thus gets its most typical member as its home.
-    """
+
+def shared_keys(nodes: DataFrame, layout: Layout) -> DataFrame:
+    """Index the `signature` of each `node`, and return the postings. Ranges share a hot key out among tasks."""
     tasks = shuffle_tasks(nodes)
     chunks = nodes.repartition(tasks, "node").select("node", F.posexplode("signature").alias("place", "chunk"))
     masked = chunks.withColumn("mask", F.explode(F.lit(layout.masks())))
     index = masked.selectExpr("node", "xxhash64(place, mask, chunk & mask) AS key")
+    ordered = index.repartitionByRange(tasks, "key", "node").sortWithinPartitions("key")
+    return materialize(ordered.mapInArrow(_repeated, index.schema))
+
 
-    shared = index.join(side_table(index.groupBy("key").count().where("count > 1")), "key").groupBy("node")
-    members = materialize(shared.agg(F.collect_list("key").alias("keys"), F.sum("count").alias("centrality")))
-    entries = members.select("node", "centrality", F.explode("keys").alias("key"))
-    hubs = side_table(entries.groupBy("key").agg(F.max(F.struct("centrality", "node")).alias("hub")))
-    homes = entries.join(hubs, "key").groupBy("node").agg(F.expr("max(hub).node AS home"))
-    return materialize(homes.join(members.drop("centrality"), "node").join(nodes, "node"))
+def in_crowds(postings: DataFrame) -> DataFrame:
+    """Keep the postings of the keys that a crowd holds, and add the `count` of its nodes."""
+    counts = postings.groupBy("key").count().where(F.col("count") > CROWD_NODES)
+    return materialize(postings.join(side_table(counts), "key"))
+
+
+def _homes(postings: DataFrame, merit: Column) -> DataFrame:
+    """Give each node a `home`: the node of the greatest `merit` with which it shares a key, itself included."""
+    hubs = side_table(postings.groupBy("key").agg(F.max(F.struct(merit, "node")).alias("hub")))
+    return postings.join(hubs, "key").groupBy("node").agg(F.expr("max(hub).node AS home"))
 
 
 def _blocks(nodes_per_block: int) -> Column:
     return F.ceil(F.greatest(F.count("*") / nodes_per_block, F.sum("size") / BLOCK_SIZE)).alias("blocks")
 
 
-def star_tiles(members: DataFrame) -> DataFrame:
-    """Set each home of more than a block of members against them, which takes one comparison per member."""
-    sizes = members.groupBy("home").agg(_blocks(math.isqrt(BLOCK_NODES)), F.count("*").alias("members"))
-    crowds = side_table(sizes.where(F.col("members") > BLOCK_NODES))
-    centres = crowds.selectExpr("home", "home AS node", "explode(sequence(0, blocks - 1)) AS block")
-    rays = members.where("node != home").join(crowds, "home").selectExpr("home", "node", "pmod(xxhash64(node), blocks)")
+def star_tiles(crowds: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Set the nodes `in_crowds` against their home, which takes one comparison each.
+
+    The fuller a node's keys, the better it serves as a home. A cloud of near copies thus gets its most
+    typical member.
+    """
+    centrality = side_table(crowds.groupBy("node").agg(F.sum("count").alias("centrality")))
+    homes = _homes(crowds.join(centrality, "node"), F.col("centrality"))
+    members = materialize(homes.where("node != home").join(nodes.select("node", "size"), "node"))
+    stars = side_table(members.groupBy("home").agg(_blocks(math.isqrt(BLOCK_NODES))))
+    centres = stars.selectExpr("home", "home AS node", "explode(sequence(0, blocks - 1)) AS block")
+    rays = members.join(stars, "home").selectExpr("home", "node", "pmod(xxhash64(node), blocks)")
     return centres.union(rays).selectExpr(
         "xxhash64(home, block) AS tile", "node", "node = home AS left", "node != home AS right"
     )
 
 
-def keys_of(members: DataFrame) -> DataFrame:
-    """List each `key` that the members hold, with the `count` of its holders among them."""
-    return members.select(F.explode("keys").alias("key")).groupBy("key").count()
-
-
-def crowded_keys(members: DataFrame) -> DataFrame:
-    return keys_of(members).where(F.col("count") > BLOCK_NODES)
-
-
-def holders_of(keys: DataFrame, members: DataFrame) -> DataFrame:
-    """List each `node` that holds one of the keys."""
-    entries = members.select("node", F.explode("keys").alias("key"))
-    return entries.join(side_table(keys), "key").select("node").distinct()
+def loose_keys(crowds: DataFrame, settled: DataFrame) -> DataFrame:
+    """List each `key` that has a crowd even without its largest group of nodes `settled` with one `anchor`."""
+    groups = crowds.join(settled, "node", "left").groupBy("key", "anchor").agg(F.count("*").alias("holders"))
+    others = F.expr("sum(holders) - max(if(anchor IS NULL, 0, holders)) AS others")
+    return groups.groupBy("key").agg(others).where(F.col("others") > CROWD_NODES).select("key")
 
 
-def covering_tiles(members: DataFrame) -> DataFrame:
-    """Bring every two members that share a key together in one tile, however many keys they share.
+def covering_tiles(postings: DataFrame, nodes: DataFrame, settled: DataFrame) -> DataFrame:
+    """Bring every two nodes that share a key together in one tile, however many keys they share.
 
-    Members marked `settled` are known to belong with their home, so those of one home needn't meet.
+    Nodes that are `settled` with the same `anchor` are known to belong together, and needn't meet.
     """
-    grouped = members.select("node", "size", "keys", F.struct("home", "settled").alias("own"))
+    members = _homes(postings, F.xxhash64("node")).join(nodes, "node").join(settled, "node", "left")
+    own = "struct(coalesce(anchor, home) AS home, anchor IS NOT NULL AS settled) AS own"
+    grouped = materialize(members.selectExpr("node", "size", own))
     sizes = side_table(grouped.groupBy("own").agg(_blocks(BLOCK_NODES)))
-    entries = grouped.join(sizes, "own").select("node", "own", "blocks", F.explode("keys").alias("key"))
+    entries = postings.join(side_table(grouped.join(sizes, "own").drop("size"), 32), "node")
     present = side_table(entries.selectExpr("key", "own AS other", "blocks AS other_blocks").distinct(), 32)
     meetings = entries.join(present, "key").where("own != other OR NOT own.settled").drop("key").distinct()
     cells = meetings.selectExpr("*", "explode(sequence(0, other_blocks - 1)) AS block").selectExpr(

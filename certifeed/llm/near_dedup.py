@@ -6,9 +6,9 @@
 4. Connected components of those forests are the groups.
 
 In a crowd of near copies, members are first confirmed against its centre. Those that pass are not
-compared with each other. In a crowd that merely shares boilerplate, a count of shingles proves which
-members have too much text of their own for any link. All others still meet everyone with whom they
-share a key, so no link is lost.
+compared with each other. A crowd that merely shares boilerplate is split by a prefix filter (Xiao and
+others, 2008): two sets can only be linked if they share one of their rarest shingles, so those take the
+place of the crowded keys. Both steps are exact, and no link is lost.
 """
 
 import hashlib
@@ -16,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from certifeed.llm.batches import offsets_of, owners, sorted_distinct
@@ -24,18 +24,17 @@ from certifeed.llm.corpus import map_texts, one_per_id, side_table, texts_of, wi
 from certifeed.llm.hamming import (
     Layout,
     covering_tiles,
-    crowded_keys,
-    holders_of,
-    keys_of,
+    in_crowds,
+    loose_keys,
     map_tiles,
-    neighbourhoods,
+    shared_keys,
     sides,
     star_tiles,
     within_radius,
 )
 from certifeed.llm.words import mix, ngrams, spaced_words
 from certifeed.operators.graph import connected_components
-from certifeed.workspace import materialize, materialize_counted, tidily
+from certifeed.workspace import materialize, tidily
 
 _MATRIX_CELLS = 1 << 22
 
@@ -127,38 +126,47 @@ def _confirm(tiles: DataFrame, texts: DataFrame, shingle_words: int, threshold:
     return materialize(map_tiles(filled, link, "src long, dst long"))
 
 
-def _settled(members: DataFrame, stars: DataFrame) -> DataFrame:
-    """Mark the members that a star has linked with their home, and such homes themselves."""
-    ends = stars.selectExpr("explode(array(src, dst)) AS node", "dst AS home", "true AS settled").distinct()
-    return materialize(members.drop("signature").join(ends, ["node", "home"], "left").fillna(False, ["settled"]))
+def _prefix_postings(texts: DataFrame, nodes: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """Post each text under those of its shingles that could be the rarest that it shares with a linked text.
 
+    All shingles that the two share then lie in the `rest`: that one and the commoner ones. So the rest must be
+    large enough for a link with any set, and also for one with the shingle's smallest holder.
+    """
 
-def _own_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Count for each `node` the shingles that none of the other texts has, as `own`."""
-
-    def holders(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def invert(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch["text"], shingle_words)
-        shingles, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-        nodes = batch["doc_id"].take(owners([len(one) for one in sets])[first])
-        return pa.record_batch({"shingle": shingles.view(np.int64), "node": nodes, "holders": counts})
-
-    shingles = map_texts(texts, holders, "shingle long, node long, holders long").groupBy("shingle")
-    unshared = shingles.agg(F.min("node").alias("node"), F.sum("holders").alias("holders")).where("holders = 1")
-    return unshared.groupBy("node").agg(F.count("*").alias("own"))
-
-
-def _without_loners(members: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Drop the members of loose crowds that share too little even with all their candidates taken together."""
-    unsettled = members.where("NOT settled")
-    crowded, n_crowded = materialize_counted(crowded_keys(unsettled))
-    if not n_crowded:
-        return members
-    crowds = materialize(unsettled.join(holders_of(crowded, unsettled), "node"))
-    candidates = side_table(holders_of(keys_of(crowds), members).toDF("doc_id"))
-    nearby = texts.join(candidates, "doc_id", "left_semi")
-    too_few = threshold.denominator * (F.col("size") - F.col("own")) < threshold.numerator * F.col("size")
-    loners = crowds.join(_own_shingles(nearby, shingle_words), "node").where(too_few)
-    return materialize(members.join(loners, "node", "left_anti"))
+        shingles, sizes = np.concatenate(sets).view(np.int64), np.array([len(one) for one in sets])
+        order = np.argsort(shingles)
+        (keys, starts), rows = np.unique(shingles[order], return_index=True), owners(sizes)[order]
+        holders = pa.ListArray.from_arrays(np.append(starts, len(rows)), batch["doc_id"].take(rows))
+        return pa.record_batch({"key": keys, "holders": holders, "least": np.minimum.reduceat(sizes[rows], starts)})
+
+    holdings = materialize(map_texts(texts, invert, "key long, holders array<long>, least long"))
+    counts = holdings.groupBy("key").agg(F.sum(F.size("holders")).alias("count"), F.min("least").alias("smallest"))
+    shared = holdings.join(side_table(counts.where("count > 1")), "key").withColumn("node", F.explode("holders"))
+    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "key")).cast("long")
+    ranked = shared.select("node", "key", "smallest", rest.alias("rest")).join(nodes, "node")
+    part, whole = threshold.as_integer_ratio()
+    enough = f"{whole} * rest >= {part} * size AND {whole + part} * rest >= {part} * (size + smallest)"
+    return ranked.where(enough).select("key", "node")
+
+
+def _links(nodes: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction, layout: Layout) -> DataFrame:
+    """Return enough of the links between nodes to connect all that any chain of links connects."""
+    postings = shared_keys(nodes, layout)
+    crowds = in_crowds(postings)
+    stars = _confirm(star_tiles(crowds, nodes), texts, shingle_words, threshold)
+    settled = side_table(stars.selectExpr("explode(array(src, dst)) AS node", "dst AS anchor").distinct())
+
+    loose = side_table(loose_keys(crowds, settled))
+    crowded = side_table(crowds.join(loose, "key").selectExpr("node AS doc_id").distinct())
+    prefixes = _prefix_postings(texts.join(crowded, "doc_id", "left_semi"), nodes, shingle_words, threshold)
+    # The prefixes bring the members of crowds together. A key is still needed if anyone else holds it.
+    needed = side_table(postings.join(crowded.toDF("node"), "node", "left_anti").select("key").distinct())
+    postings = materialize(postings.join(needed, "key").unionByName(prefixes))
+
+    tiles = within_radius(covering_tiles(postings, nodes, settled), nodes, layout)
+    return stars.union(_confirm(tiles, texts, shingle_words, threshold))
 
 
 def _smallest_reachable(links: DataFrame) -> DataFrame:
@@ -175,12 +183,7 @@ def _groups(texts: DataFrame, shingle_words: int, similarity: float, miss_rate:
     sketches = _sketches(texts, shingle_words, layout)
     equal_sets = sketches.where("size > 0").groupBy("fingerprint", "size", "signature")
     nodes = materialize(equal_sets.agg(F.min("doc_id").alias("node")))
-    members = neighbourhoods(nodes.drop("fingerprint"), layout)
-
-    stars = _confirm(star_tiles(members), texts, shingle_words, threshold)
-    hopeful = _without_loners(_settled(members, stars), texts, shingle_words, threshold)
-    tiles = within_radius(covering_tiles(hopeful), members, layout)
-    links = stars.union(_confirm(tiles, texts, shingle_words, threshold))
+    links = _links(nodes.drop("fingerprint"), texts, shingle_words, threshold, layout)
 
     labelled = nodes.join(_smallest_reachable(links), "node", "left")
     labels = side_table(labelled.selectExpr("fingerprint", "coalesce(smallest, node) AS label"), 16)

@@ -40,6 +40,7 @@ def test_the_query_equals_brute_force(spark, sample_dir):
 
 def test_crowds_chains_ties_and_odd_rows(spark, without_broadcasts, monkeypatch):
     monkeypatch.setattr(hamming, "BLOCK_NODES", 16)
+    monkeypatch.setattr(hamming, "CROWD_NODES", 8)
     crowd = [mutated(prose("crowd", 200), seed, edits=seed % 7) for seed in range(120)]
     outskirts = [mutated(text, seed=-1, edits=2) for text in crowd[6::7]]
     road = prose("chain", 300).split()
@@ -67,22 +68,49 @@ def test_a_tight_crowd_costs_about_one_comparison_per_member(spark, monkeypatch)
     assert sum(compared) < 1.2 * 3000
 
 
-def test_documents_that_only_share_boilerplate_are_not_compared_with_each_other(spark, monkeypatch):
-    paired = []
+@pytest.fixture
+def tiled(monkeypatch) -> list[dict]:
+    """Record, for each run, the rows of each tile whose signatures are compared."""
+    runs = []
 
-    def counting(members):
-        paired.append(members.count())
-        return hamming.covering_tiles(members)
+    def recording(tiles, *arguments):
+        runs.append(grouped(tiles.collect(), lambda row: row.tile))
+        return hamming.within_radius(tiles, *arguments)
 
-    monkeypatch.setattr(near_dedup, "covering_tiles", counting)
-    monkeypatch.setattr(hamming, "BLOCK_NODES", 16)
+    monkeypatch.setattr(near_dedup, "within_radius", recording)
+    return runs
+
+
+def test_documents_that_only_share_boilerplate_are_not_compared_with_each_other(spark, tiled):
     boilerplate = prose("footer", 4 + 80)
     texts = {seed: f"{prose(seed, 30)} {boilerplate}" for seed in range(300)}
     # A near copy within the crowd, and texts that have just few enough and just too many words of their own.
     texts |= {-1: f"Re: {texts[7]}", -2: boilerplate, **{-n: f"{prose(-n, n)} {boilerplate}" for n in (20, 21)}}
     expected = brute_force(texts, 5, 80)
     assert_rows(near_duplicate_groups(documents(spark, texts)), expected)
-    assert sorted(row[0] for row in expected if not row[3]) == [-2, 7] and paired == [4]
+    assert sorted(row[0] for row in expected if not row[3]) == [-2, 7]
+    assert {row.node for rows in tiled[0].values() for row in rows if len(rows) > 1} <= {-1, 7, -2, -20}
+
+
+def test_comparisons_grow_with_a_loose_crowd_and_not_with_its_square(spark, tiled):
+    footer = prose("footer", 84)
+    for pairs in (500, 2500):
+        texts = {doc_id: f"{'Re: ' * (doc_id % 2)}{prose(doc_id // 2, 30)} {footer}" for doc_id in range(2 * pairs)}
+        found = near_duplicate_groups(documents(spark, texts)).select("doc_id", "component_id")
+        assert_rows(found, [(doc_id, doc_id - doc_id % 2) for doc_id in texts])
+    small, large = (
+        sum(sum(row.left for row in rows) * sum(row.right for row in rows) for rows in run.values()) for run in tiled
+    )
+    assert large <= 6 * small and large < 10 * 5000, (small, large)
+
+
+def test_the_prefix_filter_loses_no_link_between_sets_of_any_sizes(spark, monkeypatch):
+    monkeypatch.setattr(hamming, "CROWD_NODES", 1)
+    draw, words = random.Random(3), prose("pool", 14).split()
+    texts = {doc_id: " ".join(draw.sample(words, draw.randint(3, 10))) for doc_id in range(250)}
+    expected = brute_force(texts, 1, 80)
+    assert 30 < sum(not kept for *_, kept in expected) < 200
+    assert_rows(near_duplicate_groups(documents(spark, texts), shingle_words=1), expected)
 
 
 @pytest.mark.parametrize("layout", [hamming.Layout(4), hamming.Layout(3, symbols=8, bits=4, errors=2)])
@@ -92,8 +120,8 @@ def test_the_join_brings_together_every_pair_within_the_radius(spark, monkeypatc
     symbols = np.repeat(draw.integers(1 << layout.bits, size=(10, layout.length)), 20, axis=0)
     symbols = np.where(draw.random(symbols.shape) < 0.25, draw.integers(1 << layout.bits, size=symbols.shape), symbols)
     nodes = spark.createDataFrame(pa.table({"node": range(200), "size": [1] * 200, "signature": layout.pack(symbols)}))
-    members = hamming.neighbourhoods(nodes, layout).selectExpr("*", "false AS settled")
-    tiles = hamming.within_radius(hamming.covering_tiles(members), nodes, layout).collect()
+    postings, settled = hamming.shared_keys(nodes, layout), spark.createDataFrame([], "node long, anchor long")
+    tiles = hamming.within_radius(hamming.covering_tiles(postings, nodes, settled), nodes, layout).collect()
     met = Counter(
         pair
         for rows in grouped(tiles, lambda row: row.tile).values()
