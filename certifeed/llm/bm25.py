@@ -39,37 +39,49 @@ class Index(NamedTuple):
     run_maxima: np.ndarray
 
 
-def build_index(terms: np.ndarray, lengths: np.ndarray, min_terms: int) -> Index:
-    """Index units given as concatenated term hashes and their positive `lengths`.
+class Collection(NamedTuple):
+    """Figures of all units, for an index of some of them. `holders` counts the units with each given term."""
 
-    A unit's floor is the score of its `min_terms` lightest terms, or of the lighter half if that is
-    fewer. A query that shares so many distinct terms with the unit is therefore sure to retrieve it.
+    n_units: int
+    mean_length: float
+    holders: np.ndarray
+
+
+def build_index(
+    terms: np.ndarray, lengths: np.ndarray, collection: Collection, min_terms: int, searchable: np.ndarray
+) -> Index:
+    """Index the `searchable` terms of units that are given as concatenated term hashes and positive `lengths`.
+
+    A unit's floor is the score of its `min_terms` lightest searchable terms, or of the lighter half if that
+    is fewer. A query that shares so many distinct ones with the unit is therefore sure to retrieve it.
     """
     n_units = len(lengths)
     vocabulary, numbered = np.unique(terms, return_inverse=True)
-    keys, frequency = np.unique(numbered * n_units + owners(lengths), return_counts=True)
+    occurrences = numbered * n_units + owners(lengths)
+    keys, first, frequency = np.unique(occurrences, return_index=True, return_counts=True)
+    posted = np.isin(keys, occurrences[searchable])
+    keys, holders, frequency = keys[posted], collection.holders[first[posted]], frequency[posted]
     term, unit = np.divmod(keys, n_units)
-    holders = np.bincount(term)[term]
-    idf = np.log1p((n_units - holders + 0.5) / (holders + 0.5))
-    weights = idf * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths[unit] / lengths.mean()))
+    idf = np.log1p((collection.n_units - holders + 0.5) / (holders + 0.5))
+    weights = idf * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths[unit] / collection.mean_length))
 
     distinct = np.bincount(unit)
     needed = np.minimum((distinct + 1) // 2, min_terms)
     lightest = np.lexsort((weights, unit))[ranges(offsets_of(distinct)[:-1], needed)]
-    floors = np.bincount(unit[lightest], weights[lightest])
+    floors = np.bincount(unit[lightest], weights[lightest], n_units)
     weights /= floors[unit]
 
     block = unit // BLOCK_UNITS
     starts = np.flatnonzero(np.diff(term * n_units + block, prepend=-1))
     may_be_known = np.zeros(1 << _FILTER_BITS, bool)
-    may_be_known[vocabulary >> (64 - _FILTER_BITS)] = True
+    may_be_known[vocabulary[term] >> (64 - _FILTER_BITS)] = True
     return Index(
         vocabulary=vocabulary,
         may_be_known=may_be_known,
         floors=floors,
         posting_keys=keys,
         posting_weights=weights,
-        runs_of_term=offsets_of(np.bincount(term[starts])),
+        runs_of_term=offsets_of(np.bincount(term[starts], minlength=len(vocabulary))),
         run_offsets=np.append(starts, len(keys)),
         run_blocks=block[starts],
         run_maxima=np.maximum.reduceat(weights, starts),

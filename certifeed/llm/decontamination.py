@@ -3,12 +3,17 @@
 The items form a BM25 index whose terms are pairs of adjacent words. Every passage of every document
 is a query, and each item that it retrieves is then compared with the whole document. The corpus is
 scanned and never shuffled. A benchmark too large for one broadcast is indexed part by part, with one
-scan for each.
+scan for each; its statistics are always those of all items, so the parts change no score.
+
+Benchmarks repeat instructions and templates from item to item. Such words are evidence of nothing: they
+are neither searched for nor counted as copied.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certifeed.llm import bm25
-from certifeed.llm.batches import owners, ranges
-from certifeed.llm.corpus import map_texts, one_per_id, texts_of, without_ids
-from certifeed.llm.words import Words, bare_words, ngrams
+from certifeed.llm.batches import offsets_of, owners, ranges, sorted_distinct, spans, text_slices
+from certifeed.llm.corpus import map_texts, one_per_id, side_table, texts_of, without_ids
+from certifeed.llm.words import Words, bare_words, chained, mix, ngrams
 from certifeed.operators.columns import union_all
 from certifeed.workspace import materialize, materialize_measured
 
 # One broadcast index covers about this many bytes of items.
 INDEX_BYTES = 4 << 20
 PASSAGE_WORDS, PASSAGE_OVERLAP = 128, 32
+_COMPARED_WORDS = 1 << 18
+# Among the hashes of terms and runs, these keys count the items' passages and all terms in them.
+_UNITS_KEY, _TERMS_KEY = 0, 1
 
 _LEAK = pa.schema(
     {
@@ -44,16 +52,21 @@ _LEAK_COLUMNS = ", ".join(f"{field.name} {'long' if field.type == pa.int64() els
 class Criteria:
     """When a document counts as holding an item.
 
-    A passage that shares `min_terms` word pairs with an item retrieves it. A word of the item is copied
-    if it lies in a run of `run_words` words that the document has too. The item has leaked if
-    `min_copied` of its words are copied, or the share `min_overlap` of both its question and its answer.
-    Items of fewer than `run_words` words can't be told from chance and are not looked for.
+    A run of `run_words` words that `template_items` different texts among the items have is a template.
+    The words of an item that lie in no template are its own, and only they count. A passage that shares
+    `min_terms` word pairs with them retrieves the item. A word is copied if it lies in a run that the
+    document has too. The item has leaked if `min_copied` of its own words are copied, or the share
+    `min_overlap` of those in its question and of those in its answer.
+
+    An item that is shorter than a run, or all template, has leaked only if every word of it is copied. One
+    that is a single word is found only in a document that is that word.
     """
 
     min_terms: int = 6
     run_words: int = 5
     min_copied: int = 13
     min_overlap: float = 0.8
+    template_items: int = 3
 
 
 def as_questions(benchmark: DataFrame) -> DataFrame:
@@ -66,75 +79,150 @@ def as_questions(benchmark: DataFrame) -> DataFrame:
     return split.selectExpr("item_id", "question", "substring(text, length(question) + 1) AS answer")
 
 
-def _passages(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _passages(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts into overlapping passages. Return their concatenated terms, their lengths and their texts."""
     stride, counts = PASSAGE_WORDS - PASSAGE_OVERLAP, words.counts
-    per_text = np.where(counts < max(min_words, 2), 0, np.maximum(-((PASSAGE_OVERLAP - counts) // stride), 1))
+    per_text = np.maximum(-((PASSAGE_OVERLAP - counts) // stride), counts > 0)
     text, first = owners(per_text), stride * ranges(np.zeros_like(per_text), per_text)
-    lengths = np.minimum(counts[text] - first, PASSAGE_WORDS) - 1
-    return ngrams(words.hashes, 2)[ranges(words.offsets[text] + first, lengths)], lengths, text
+    lengths = np.clip(counts[text] - first, 2, PASSAGE_WORDS) - 1
+    terms, alone = np.append(ngrams(words.hashes, 2), np.uint64(0)), words.offsets[:-1][counts == 1]
+    terms[alone] = words.hashes[alone]
+    return terms[ranges(words.offsets[text] + first, lengths)], lengths, text
+
+
+def _runs(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Hash every run of `size` words inside some stretches. Return the hashes, their starts and their stretches."""
+    counts = np.maximum(lengths - size + 1, 0)
+    places = ranges(starts, counts)
+    return mix(reduce(chained, (hashes[places + shift] for shift in range(size)))), places, owners(counts)
+
+
+def _covered(length: int, starts: np.ndarray, size: int) -> np.ndarray:
+    marks = np.zeros(length, bool)
+    marks[starts[:, None] + np.arange(size)] = True
+    return marks
+
 
+def _tagged(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    return chained(hashes, mix(owner.astype(np.uint64)))
 
-class _Document:
-    """The word runs of one document, sorted on demand for each run length."""
 
-    def __init__(self, words: np.ndarray):
-        self._words, self._runs = words, {}
+def _holdings(items: DataFrame, run_words: int) -> DataFrame:
+    """List, with the item's `part`, each `key` that it adds to: terms once a passage, runs once, and two totals."""
 
-    def copied(self, part: np.ndarray, run_words: int) -> int:
-        """Count the words of `part` in runs that the document shares. A shorter part is one run."""
-        size = min(run_words, len(part))
-        if not 0 < size <= len(self._words):
-            return 0
-        if size not in self._runs:
-            self._runs[size] = np.sort(ngrams(self._words, size))
-        runs, wanted = self._runs[size], ngrams(part, size)
-        shared = runs.take(np.searchsorted(runs, wanted), mode="clip") == wanted
-        return np.count_nonzero(np.convolve(shared, np.ones(size)))
+    def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words, parts = bare_words(batch["text"]), batch["part"]
+        terms, lengths, item_of_unit = _passages(words)
+        runs, _, item_of_run = _runs(words.hashes, words.offsets[:-1], words.counts, run_words)
+        unit = owners(lengths)
+        for keys, holder, item in ((terms, unit, item_of_unit[unit]), (runs, item_of_run, item_of_run)):
+            _, once = np.unique(_tagged(keys, holder), return_index=True)
+            yield pa.record_batch([parts.take(item[once]), keys[once].view(np.int64), np.ones_like(once)], names)
+        for key, amounts in ((_UNITS_KEY, np.ones_like(lengths)), (_TERMS_KEY, lengths)):
+            yield pa.record_batch([parts.take(item_of_unit), np.full_like(lengths, key), amounts], names)
+
+    names = ["part", "key", "amount"]
+    return items.select("part", "text").mapInArrow(
+        lambda batches: chain.from_iterable(map(convert, text_slices(batches))), "part long, key long, amount long"
+    )
+
+
+def _statistics(items: DataFrame, run_words: int) -> DataFrame:
+    """Give each `part` the `total` over all distinct texts of each `key` that it needs, unless that is 1."""
+    distinct = _holdings(items.selectExpr("0L AS part", "text").distinct(), run_words)
+    totals = side_table(distinct.groupBy("key").agg(F.sum("amount").alias("total")).where("total > 1"))
+    return materialize(_holdings(items, run_words).drop("amount").join(totals, "key").distinct(), split_by="part")
 
 
-def _prepare(items: pa.Table, criteria: Criteria) -> dict | None:
-    """Index some items, as plain values that a broadcast can carry. Return None if none is long enough."""
-    questions, answers = (items[part].combine_chunks().fill_null("") for part in ("question", "answer"))
-    words = bare_words(pc.binary_join_element_wise(questions, answers, " "))
-    terms, lengths, item_of_unit = _passages(words, criteria.run_words)
+def _prepare(items: pa.Table, statistics: pa.Table, criteria: Criteria) -> dict | None:
+    """Index some items, as plain values that a broadcast can carry. Return None if they have no word."""
+
+    def totals_of(keys: np.ndarray) -> np.ndarray:
+        return statistics["total"].take(pc.index_in(keys.view(np.int64), statistics["key"])).fill_null(1).to_numpy()
+
+    words = bare_words(items["text"].combine_chunks())
+    terms, lengths, item_of_unit = _passages(words)
     if not len(lengths):
         return None
+    n_units, n_terms = totals_of(np.array([_UNITS_KEY, _TERMS_KEY]))
+    collection = bm25.Collection(n_units, n_terms / n_units, totals_of(terms))
+
+    runs, starts, _ = _runs(words.hashes, words.offsets[:-1], words.counts, criteria.run_words)
+    templates, item_of_word = starts[totals_of(runs) >= criteria.template_items], owners(words.counts)
+    in_run, in_template = (_covered(len(words.hashes), some, criteria.run_words) for some in (starts, templates))
+    own = in_run & ~in_template
+    needed_whole = np.bincount(item_of_word, own, len(items)) == 0
+    # A pair is searched for if one of its words is the item's own; of an item needed whole, its rarest will do.
+    searchable = _passages(Words(own.astype(np.uint64), words.offsets))[0] != 0
+    rarest = np.lexsort((collection.holders, owners(lengths)))[offsets_of(lengths)[:-1]]
+    searchable[rarest[needed_whole[item_of_unit]]] = True
     return {
-        "index": tuple(bm25.build_index(terms, lengths, criteria.min_terms)),
+        "index": tuple(bm25.build_index(terms, lengths, collection, criteria.min_terms, searchable)),
         "item_of_unit": item_of_unit,
-        "item_ids": items["item_id"].to_pylist(),
+        "item_ids": items["item_id"].combine_chunks(),
         "words": tuple(words),
-        "question_words": bare_words(questions).counts,
+        "counted": own | needed_whole[item_of_word],
+        "needed_whole": needed_whole,
+        "question_words": bare_words(items["question"].combine_chunks()).counts,
     }
 
 
-def _leaks(batch: pa.RecordBatch, items: dict, criteria: Criteria) -> Iterator[tuple]:
-    """Retrieve items for all passages of a batch, and verify each document's."""
+def _retrieve(words: Words, items: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query with every passage. Return each pair of a text and an item retrieved for it, with its best score."""
+    terms, lengths, row_of_passage = _passages(words)
+    nothing = bm25.Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+    query, unit, score = map(np.concatenate, zip(nothing, *bm25.search(bm25.Index(*items["index"]), terms, lengths)))
+    row, item, falling = row_of_passage[query], items["item_of_unit"][unit], np.argsort(-score)
+    best = falling[np.unique((row * len(items["item_ids"]) + item)[falling], return_index=True)[1]]
+    return row[best], item[best], score[best]
+
+
+def _compare(
+    words: Words, rows: np.ndarray, items: dict, starts: np.ndarray, ends: np.ndarray, run_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Compare stretches of the items' words with one text each. A stretch shorter than a run is one run.
+
+    Return how many of the words that count are copied, and how many there are.
+    """
+    lengths = ends - starts
+    offsets, sizes = offsets_of(lengths), np.minimum(lengths, run_words)
+    copied = np.zeros(offsets[-1], bool)
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        chosen = np.flatnonzero(sizes == size)
+        texts = sorted_distinct(rows[chosen])
+        held, _, holder = _runs(words.hashes, words.offsets[texts], words.counts[texts], size)
+        wanted, places, stretch = _runs(Words(*items["words"]).hashes, starts[chosen], lengths[chosen], size)
+        found = np.isin(_tagged(wanted, rows[chosen][stretch]), _tagged(held, texts[holder]))
+        copied |= _covered(len(copied), (places + (offsets[:-1] - starts)[chosen][stretch])[found], size)
+    counted = items["counted"][ranges(starts, lengths)]
+    return np.diff(offsets_of(copied & counted)[offsets]), np.diff(offsets_of(counted)[offsets])
+
+
+def _leaks(batch: pa.RecordBatch, items: dict, criteria: Criteria) -> Iterator[pa.RecordBatch]:
+    """Retrieve items for all passages of a batch, and verify them against the whole texts, many at a time."""
     words, item_words = bare_words(batch["text"]), Words(*items["words"])
-    terms, lengths, row_of_passage = _passages(words, 2)
-    retrieved: dict[int, dict[int, float]] = {}
-    for hits in bm25.search(bm25.Index(*items["index"]), terms, lengths):
-        for row, item, score in zip(row_of_passage[hits.query], items["item_of_unit"][hits.unit], hits.score):
-            scores = retrieved.setdefault(row, {})
-            scores[item] = max(score, scores.get(item, 0))
-
-    for row, scores in retrieved.items():
-        document = _Document(words.of(row))
-        for item, score in scores.items():
-            copied = document.copied(item_words.of(item), criteria.run_words)
-            parts = np.split(item_words.of(item), [items["question_words"][item]])
-            overlaps = [document.copied(part, criteria.run_words) / len(part) if len(part) else None for part in parts]
-            if copied >= criteria.min_copied or all(part is None or part >= criteria.min_overlap for part in overlaps):
-                yield batch["doc_id"][row].as_py(), items["item_ids"][item], score, copied, *overlaps
+    retrieved = _retrieve(words, items)
+    for span in spans(item_words.counts[retrieved[1]], _COMPARED_WORDS):
+        row, item, score = (column[slice(*span)] for column in retrieved)
+        start, end = item_words.offsets[item], item_words.offsets[item + 1]
+        middle = start + items["question_words"][item]
+        (copied, counted), *parts = (
+            _compare(words, row, items, *stretch, criteria.run_words)
+            for stretch in ((start, end), (start, middle), (middle, end))
+        )
+        overlaps = [np.ma.masked_where(total == 0, found / np.maximum(total, 1)) for found, total in parts]
+        both_overlap = np.all([overlap.filled(1) >= criteria.min_overlap for overlap in overlaps], axis=0)
+        in_part = (copied >= criteria.min_copied) | (both_overlap & (copied > 0))
+        columns = [batch["doc_id"].take(row), items["item_ids"].take(item), score.round(9), copied, *overlaps]
+        verified = pa.record_batch(list(map(pa.array, columns)), schema=_LEAK)
+        yield verified.filter(np.where(items["needed_whole"][item], copied == counted, in_part))
 
 
 def _scan(texts: DataFrame, items: dict, criteria: Criteria) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(items)
 
     def convert(batch: pa.RecordBatch) -> pa.RecordBatch:
-        leaks = pa.array(list(_leaks(batch, shared.value, criteria)), pa.struct(_LEAK))
-        return pa.RecordBatch.from_struct_array(leaks)
+        return pa.concat_batches([pa.RecordBatch.from_pylist([], _LEAK), *_leaks(batch, shared.value, criteria)])
 
     try:
         return materialize(map_texts(texts, convert, _LEAK_COLUMNS))
@@ -142,23 +230,30 @@ def _scan(texts: DataFrame, items: dict, criteria: Criteria) -> DataFrame:
         shared.destroy()
 
 
+def _indexes(items: DataFrame, criteria: Criteria) -> Iterator[dict]:
+    """Index the items, one part of bounded size after the other."""
+    items, measured = materialize_measured(
+        items.selectExpr("bigint(item_id)", "string(question)", "concat_ws(' ', question, answer) AS text").distinct(),
+        size=F.expr("coalesce(sum(octet_length(text) + 8), 0)"),
+    )
+    parts = math.ceil(measured["size"] / INDEX_BYTES)
+    dealt = items.withColumn("part", F.pmod(F.xxhash64(*items.columns), F.lit(max(parts, 1))))
+    statistics = _statistics(dealt, criteria.run_words)
+    for part in range(parts):
+        some, totals = (table.where(F.col("part") == part).toArrow() for table in (dealt, statistics))
+        if prepared := _prepare(some.sort_by([(name, "ascending") for name in items.columns]), totals, criteria):
+            yield prepared
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """List the verified pairs of a `doc_id` and an `item_id`, judging each row of `docs` by itself.
 
     `items` has `item_id`, `question` and `answer`. A pair comes with the best `bm25` score of a passage,
-    its `copied_words`, and its `question_overlap` and `answer_overlap`, null for a part without words.
-    Case, punctuation and spacing don't matter. Null parts are empty, and repeated items count once.
+    its `copied_words`, and its `question_overlap` and `answer_overlap`, null for a part without words that
+    count. Case, punctuation and spacing don't matter. Null parts are empty, and repeated items count once.
+    Different items under one `item_id` are different items.
     """
-    items, measured = materialize_measured(
-        items.selectExpr("bigint(item_id)", "string(question)", "string(answer)").distinct(),
-        size=F.expr("coalesce(sum(octet_length(concat_ws(' ', question, answer)) + 8), 0)"),
-    )
-    parts = math.ceil(measured["size"] / INDEX_BYTES)
-    found = []
-    for part in range(parts):
-        some = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part)
-        if prepared := _prepare(some.toArrow().sort_by([(name, "ascending") for name in items.columns]), criteria):
-            found.append(_scan(texts_of(docs), prepared, criteria))
+    found = [_scan(texts_of(docs), index, criteria) for index in _indexes(items, criteria)]
     return union_all(found or [docs.sparkSession.createDataFrame([], _LEAK_COLUMNS)])
 
 

@@ -3,14 +3,16 @@
 import math
 import re
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from certifeed.llm import bm25, decontamination, queries
 from certifeed.llm.decontamination import as_questions, contamination_report, drop_contaminated, find_leaks
-from certifeed.llm.words import mix
+from certifeed.llm.words import bare_words, mix
 from tests.llm.support import STRANGE_TEXTS, documents, prose, sample_texts, untidy_documents
 from tests.support.compare import assert_rows, rows_of
 
@@ -21,6 +23,7 @@ ITEMS = [
     (2, "Which river runs through the town of Ulm?", "The Danube"),
     (3, ESSAY, None),
     (4, "too short", "yes"),
+    (5, "Ulm", None),
     (None, None, None),
 ]
 
@@ -49,7 +52,10 @@ def test_block_max_wand_retrieves_what_scoring_everything_does(monkeypatch, n_un
     draw = np.random.default_rng(n_units)
     texts = [mix(draw.zipf(1.3, draw.integers(1, 40)).astype(np.uint64)) for _ in range(n_units + 200)]
     units, asked = texts[:n_units], texts[n_units - 1 :]
-    index = bm25.build_index(np.concatenate(units), np.array(list(map(len, units))), min_terms=6)
+    terms, lengths = np.concatenate(units), np.array(list(map(len, units)))
+    holders = Counter(term for unit in units for term in set(unit))
+    collection = bm25.Collection(n_units, lengths.mean(), np.array([holders[term] for term in terms]))
+    index = bm25.build_index(terms, lengths, collection, min_terms=6, searchable=np.ones(len(terms), bool))
     results = bm25.search(index, np.concatenate(asked), np.array(list(map(len, asked))))
     hits = [((query, unit), score) for result in results for query, unit, score in zip(*result)]
     expected = exhaustive_search(list(map(Counter, units)), list(map(set, asked)), min_terms=6)
@@ -83,21 +89,62 @@ def test_question_and_answer_are_verified_with_the_index_in_parts(spark, items,
         1: f"{prose(1, 50_000)} {QUESTION.upper().replace(' ', ',  ')}\n{ANSWER}",
         2: " ".join(edited),
         3: f"which river runs through the town of ulm {prose(3, 500)} the Danube.",
+        6: "It is too short, yes.",
+        7: "ULM!",
     }
     clean = {
         4: "Which river runs through the town of Ulm? I don't know.",
         5: " ".join(reversed(f"{QUESTION} {ANSWER}".split())),
-        6: "too short yes",
+        8: "yes, too short",
         **dict(enumerate(STRANGE_TEXTS, start=10)),
     }
     docs = untidy_documents(spark, leaking | clean)
     expected = [(1, True, 1, 1, 40, 1.0, 1.0), (2, True, 1, 1, 29, 29 / 30, 0.0), (3, True, 1, 2, 8, 1.0, 1.0)]
+    expected += [(6, True, 1, 4, 3, 1.0, 1.0), (7, True, 1, 5, 1, 1.0, None)]
     expected += [(doc_id, False, 0, None, None, None, None) for doc_id in clean]
     assert_rows(contamination_report(docs, items).drop("bm25"), expected)
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and dict(rows_of(kept.select("doc_id", "text"))) == clean
 
 
+def table_of(spark, items: list[tuple]):
+    return spark.createDataFrame(items, "item_id long, question string, answer string")
+
+
+@pytest.mark.parametrize("index_bytes", [1500, 1 << 20])
+def test_scores_are_those_of_the_whole_benchmark_however_it_is_cut(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
+    texts = [f"{prose(item, 15 + item)} {prose(f'shared{item % 3}', 4)}" for item in range(20)]
+    terms = [list(pairwise(text.split())) for text in texts]
+    expected = exhaustive_search(list(map(Counter, terms)), list(map(set, terms)), min_terms=6)
+    items = table_of(spark, [(item, text, None) for item, text in enumerate(texts)])
+    leaks = find_leaks(documents(spark, enumerate(texts)), items)
+    assert {(row.doc_id, row.item_id): row.bm25 for row in leaks.collect()} == pytest.approx(expected)
+
+
+def test_a_shared_instruction_neither_flags_a_document_nor_retrieves_an_item(spark):
+    instructions = [prose(f"instruction{kind}", 16) for kind in range(4)]
+    posed = [(item, f"{instructions[item % 4]} {prose(item, 8)}", prose(-item, 2)) for item in range(1, 2001)]
+    # Every run of these items is also in others.
+    before, after = instructions[:2]
+    sums = [(-10 * a - b, f"{before} {a} plus {b} {after}", None) for a, b in product((1, 2, 3), repeat=2)]
+    items = table_of(spark, posed + sums)
+    clean = {doc_id: f"{prose(doc_id, 50)} {' 9 plus 9 '.join(instructions)}" for doc_id in range(5000, 5200)}
+    leaking = {1: " ".join(posed[6][1:]), 2: f"{prose(8, 8)}? {prose(-8, 2)}", 3: sums[5][1]}
+    assert_rows(
+        find_leaks(documents(spark, clean | leaking), items).drop("bm25"),
+        [(1, 7, 10, 1.0, 1.0), (2, 8, 10, 1.0, 1.0), (3, -23, 35, 1.0, None)],
+    )
+    (index,) = decontamination._indexes(items, decontamination.Criteria())
+    assert not len(decontamination._retrieve(bare_words(pa.array(clean.values())), index)[0])
+
+
+def test_one_text_under_many_ids_is_no_template_and_one_id_may_have_two_texts(spark):
+    items = table_of(spark, [*[(item, QUESTION, ANSWER) for item in range(5)], (0, ESSAY, None)])
+    docs = documents(spark, {1: " ".join(QUESTION.split()[:13]), 2: f"{QUESTION} {ESSAY}"})
+    assert_rows(contamination_report(docs, items).select("doc_id", "n_items", "item_id"), [(1, 5, 0), (2, 6, 0)])
+
+
 def test_no_documents_or_no_items(spark, items):
     docs = documents(spark, {1: QUESTION})
     assert contamination_report(docs.limit(0), items).isEmpty()
