@@ -5,16 +5,20 @@ FEMALE, MALE = "female", "male"
 # Common given names in Latin, Cyrillic and Greek script that are not also everyday words.
 GIVEN_NAMES = {
     FEMALE: """
-        Alice Barbara Camille Carmen Catherine Chloé Claudia Elizabeth Emily Emma Françoise Gabriela Hannah
-        Isabelle Jennifer Jessica Julia Katharina Laura Linda Lucía Margaret Maria Marie Mary Monika Nathalie
-        Olivia Patricia Sabine Sarah Sophie Susan Ursula
+        Aisha Alice Amanda Amina Ananya Angela Anna Ayşe Barbara Camille Carmen Catherine Chloé Claudia Deborah
+        Elena Elizabeth Emily Emma Fatima Francesca Françoise Gabriela Hannah Helen Isabelle Jennifer Jessica
+        Julia Karen Katarzyna Katharina Lakshmi Laura Leila Linda Lisa Lucía Margaret Maria Marie Mary Melissa
+        Michelle Monika Nancy Nathalie Ngozi Nicole Olga Olivia Patricia Priya Rachel Rebecca Sabine Sandra
+        Sarah Sofia Sophie Stephanie Susan Ursula Yoko
         Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна
         Αικατερίνη Βασιλική Ελένη Μαρία Σοφία
     """.split(),
     MALE: """
-        Alejandro Andrew Antonio Carlos Charles Christopher Daniel David François Giovanni Guillaume Jacques
-        James Javier John José Joseph Jürgen Klaus Luis Matthew Michael Miguel Nicolas Paul Peter Philippe
-        Pierre Richard Robert Stefan Thomas William Wolfgang
+        Ahmed Alejandro Alexander Andrew Anthony Antonio Arjun Benjamin Brian Carlos Charles Chinedu Christopher
+        Daniel David Diego Edward Eric François George Giovanni Guillaume Hassan Hiroshi Ibrahim Jacques James
+        Jason Javier John Jonathan Joseph José Juan Jürgen Kenneth Kevin Klaus Kwame Luis Matthew Mehmet Michael
+        Miguel Mohamed Mohammed Muhammad Nicolas Omar Paul Peter Philippe Pierre Piotr Rahul Rajesh Richard
+        Robert Stefan Stephen Steven Thomas Timothy William Wolfgang
         Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей
         Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος
     """.split(),

@@ -1,38 +1,71 @@
 """Replacing personal data by keyed surrogates, consistently across a whole corpus.
 
-One scan finds the mentions. Each distinct entity then gets a surrogate, checked in Spark against all
-others, so that equal entities stay equal and different ones stay different in every document. A second
-scan writes the surrogates in. Intermediate tables that hold real values are removed before it starts.
+One scan finds the mentions. The full names among them are joined with the capitalised word pairs of all
+documents, so a person who is introduced once is found everywhere. Each distinct entity then gets a
+surrogate, checked in Spark against all others, so that equal entities stay equal and different ones stay
+different in every document. A last scan writes the surrogates in. Intermediate tables that hold real
+values are removed before it starts.
 """
 
 from collections.abc import Iterator
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from certifeed.llm import surrogates
-from certifeed.llm.corpus import attach, map_texts, one_per_id, side_table, texts_of, with_new_text
-from certifeed.llm.pii_detection import find_mentions
+from certifeed.llm.corpus import attach, map_texts, one_per_id, side_table, texts_of, with_new_text, without_ids
+from certifeed.llm.pii_detection import find_mentions, possible_full_names
 from certifeed.operators.columns import union_all
+from certifeed.operators.skew import skew_join
 from certifeed.workspace import materialize, materialize_counted, tidily
 
 _ENTITY = ["kind", "value"]
+_FULL_NAME = ["given", "family"]
 _MENTION = pa.struct(
     [(name, pa.int64()) for name in ("doc_id", "start", "end")] + [(name, pa.string()) for name in (*_ENTITY, "gender")]
 )
 
 
-def detect_entities(docs: DataFrame) -> DataFrame:
-    """List each mention's `doc_id`, `start` and `end` in code points, `kind`, `value` and a given name's `gender`."""
-
+def _detect(texts: DataFrame) -> DataFrame:
     def detect(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [(batch["doc_id"][row].as_py(), *mention) for row, mention in find_mentions(batch["text"])]
+        known = batch["known"] if "known" in batch.column_names else None
+        found = [(batch["doc_id"][row].as_py(), *mention) for row, mention in find_mentions(batch["text"], known)]
         return pa.RecordBatch.from_struct_array(pa.array(found, _MENTION))
 
     schema = "doc_id long, start long, end long, kind string, value string, gender string"
-    return map_texts(texts_of(docs), detect, schema)
+    return materialize(map_texts(texts, detect, schema))
+
+
+def _full_names(mentions: DataFrame) -> DataFrame:
+    """List each `given` and `family` name that are mentioned side by side somewhere."""
+    following = F.lead(F.struct("start", *_ENTITY)).over(Window.partitionBy("doc_id").orderBy("start"))
+    pairs = mentions.where(F.col("kind").endswith("_name")).withColumn("next", following)
+    adjacent = pairs.where("kind = 'given_name' AND next.kind = 'family_name' AND next.start = end + 1")
+    return adjacent.selectExpr("value AS given", "next.value AS family").distinct()
+
+
+def detect_entities(docs: DataFrame) -> DataFrame:
+    """List each mention's `doc_id`, `start` and `end` in code points, `kind`, `value` and a given name's `gender`.
+
+    A full name that any document gives away counts in all of them. Ids must be distinct.
+    """
+
+    def word_pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
+        pairs = [(batch["doc_id"][row].as_py(), *name) for row, *name in possible_full_names(batch["text"])]
+        fields = {"doc_id": pa.int64(), **dict.fromkeys(_FULL_NAME, pa.string())}
+        return pa.RecordBatch.from_struct_array(pa.array(pairs, pa.struct(fields)))
+
+    texts = texts_of(docs)
+    mentions = _detect(texts)
+    people, n_people = materialize_counted(_full_names(mentions))
+    if not n_people:
+        return mentions
+    named = skew_join(map_texts(texts, word_pairs, "doc_id long, given string, family string"), people, _FULL_NAME)
+    known = named.groupBy("doc_id").agg(F.collect_list(F.struct(*_FULL_NAME)).alias("known"))
+    known = side_table(known, F.octet_length(F.to_json("known")))
+    return materialize(without_ids(mentions, known).union(_detect(texts.join(known, "doc_id"))))
 
 
 def _proposals(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
@@ -50,7 +83,8 @@ def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
     Nor is a surrogate any real value of the corpus, except that given names may be each other's. Where
     proposals collide, the smallest value wins and the others try again.
     """
-    pending = materialize(mentions.groupBy(*_ENTITY).agg(F.min("gender").alias("gender")))
+    hints = [F.min(name).alias(name) for name in ("gender", "owner") if name in mentions.columns]
+    pending = materialize(mentions.groupBy(*_ENTITY).agg(*hints))
     real = pending.where("kind != 'given_name'").selectExpr("kind", "value AS surrogate")
     settled = []
     for attempt in count():
@@ -62,10 +96,40 @@ def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
             return union_all(settled).select(*_ENTITY, "surrogate")
 
 
+def _owned_mailboxes(people: DataFrame, names: DataFrame) -> DataFrame:
+    """Give each `mailbox` that spells a full name the same spelling of that name's surrogates, as its `owner`."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            real, made_up = (
+                [spelling for name in batch[side].to_pylist() for spelling in surrogates.mailboxes(*name)]
+                for side in ("real", "made_up")
+            )
+            yield pa.record_batch({"mailbox": pa.array(real, pa.string()), "owner": pa.array(made_up, pa.string())})
+
+    for part in _FULL_NAME:
+        replaced = names.where(f"kind = '{part}_name'").selectExpr(f"value AS {part}", f"surrogate AS new_{part}")
+        people = skew_join(people, replaced, [part])
+    both = people.selectExpr("array(given, family) AS real", "array(new_given, new_family) AS made_up")
+    return both.mapInArrow(spell, "mailbox string, owner string").groupBy("mailbox").agg(F.min("owner").alias("owner"))
+
+
+def _dictionary(mentions: DataFrame, key: bytes) -> DataFrame:
+    """Assign all surrogates. Names come first if any address might spell one."""
+    people, n_people = materialize_counted(_full_names(mentions))
+    if not n_people:
+        return assign_surrogates(mentions, key)
+    is_name = F.col("kind").endswith("_name")
+    names = assign_surrogates(mentions.where(is_name), key)
+    mailbox = F.when(F.col("kind") == "email", F.regexp_replace("value", "[0-9]*@.*", ""))
+    others = mentions.where(~is_name).select(*_ENTITY, "gender", mailbox.alias("mailbox")).distinct()
+    return names.union(assign_surrogates(skew_join(others, _owned_mailboxes(people, names), ["mailbox"], "left"), key))
+
+
 @tidily
 def _edits(docs: DataFrame, key: bytes) -> DataFrame:
-    mentions = materialize(detect_entities(docs))
-    dictionary = side_table(assign_surrogates(mentions, key), F.octet_length("value") + F.octet_length("surrogate"))
+    mentions = detect_entities(docs)
+    dictionary = side_table(_dictionary(mentions, key), F.octet_length("value") + F.octet_length("surrogate"))
     spans = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate")))
     return mentions.join(dictionary, _ENTITY).groupBy("doc_id").agg(spans.alias("edits"))
 
@@ -83,8 +147,9 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace personal data in whole texts, however long, and add `n_entities` replaced and their distinct `kinds`.
 
     Covered are e-mail, IP, MAC and street addresses, phone, card, IBAN and social security numbers,
-    passwords, access tokens and private keys, and names that their context gives away, with later uses of
-    their parts. The same corpus and secret `key` always give the same result.
+    passwords, access tokens and private keys, and names that their context gives away, with other uses of
+    their parts. A full name found once is replaced in every document, and an address that spells it then
+    spells its surrogate. The same corpus and secret `key` always give the same result.
 
     All columns are kept, except that the two new ones replace any of their names. Texts without personal
     data, null and empty ones included, don't change. Rows without a `doc_id` go, and of rows that share one

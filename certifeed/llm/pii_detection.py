@@ -81,6 +81,7 @@ _RULES = (
     _Rule(
         "secret", _SECRET_LABEL, _SECRET_LABEL + rf"\K(?={_SECRET_SIGN}{{0,64}}[0-9]){_SECRET_SIGN}{{7,}}[0-9A-Za-z]"
     ),
+    _Rule("secret", _SECRET_LABEL, _SECRET_LABEL + rf"\K{_SECRET_SIGN}{{15,}}[A-Za-z]"),
     _Rule(
         "iban",
         r"[A-Z]{2}\d\d",
@@ -108,7 +109,8 @@ _RULES = (
         "phone",
         r"\+\d|\d\d[ .-]\d\d",
         _BEGINS + r"(?:\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}|\+[2-9](?:[ .()-]{0,2}[0-9]){9,13}"
-        r"|(?:1-)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|0[1-9](?:[ .-][0-9]{2}){4})" + _ENDS,
+        r"|(?:1-)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|0[1-9](?:[ .-][0-9]{2}){4}"
+        r"|(?<![0-9] )(?:1 )?(?:\([2-9][0-9]{2}\)|[2-9][0-9]{2}) [0-9]{3}[ -][0-9]{4}(?! [0-9]))" + _ENDS,
         _phone,
     ),
     _Rule(
@@ -147,12 +149,21 @@ def _stem(family_name: str) -> str:
     return regex.sub(rf"(?i)(?<=...)(?:{names.FAMILY_ENDINGS})$", "", family_name)
 
 
-def _name_mentions(text: str) -> Iterator[Mention]:
-    """Find who is introduced in a text, and then every use of the parts of their names.
+def possible_full_names(texts: pa.Array) -> Iterator[tuple[int, str, str]]:
+    """Give each row with its distinct pairs of adjacent capitalised words, as the values of a given and family name."""
+    rows = pc.indices_nonzero(pc.match_substring_regex(texts, r"\p{Lu}[\pL\pM]+ \p{Lu}"))
+    for row, text in zip(rows.to_pylist(), texts.take(rows).to_pylist()):
+        for given, family in set(regex.findall(rf"\b({_CAPITALISED}) (?=({_CAPITALISED}))", text)):
+            yield row, given.lower(), _stem(family).lower()
+
+
+def _name_mentions(text: str, known: list[dict]) -> Iterator[Mention]:
+    """Find who is introduced in a text, and then every use of the parts of their names and of the `known` ones.
 
     A name is introduced by a title, a listed given name, a cue such as "my name is", or an address that spells it.
     """
-    genders, stems = {}, set()
+    genders = {name["given"]: _GENDER_OF_NAME.get(name["given"]) for name in known}
+    stems = {name["family"] for name in known}
     for pattern in (_INTRODUCTION, _AFTER_CUE, _BEFORE_OWN_ADDRESS):
         for match in regex.finditer(pattern, text):
             stems.update(_stem(name).lower() for name in match.captures("family"))
@@ -168,24 +179,27 @@ def _name_mentions(text: str) -> Iterator[Mention]:
         yield Mention(*match.span(), "family_name", match[0])
 
 
-def _mentions(text: str, rules: list[_Rule], has_names: bool) -> Iterator[Mention]:
+def _mentions(text: str, rules: list[_Rule], has_names: bool, known: list[dict]) -> Iterator[Mention]:
     for rule in rules:
         for match in regex.finditer(rule.pattern, text):
             if value := rule.read(match[0]):
                 yield Mention(*match.span(), rule.kind, value)
-    if has_names:
-        yield from _name_mentions(text)
+    if has_names or known:
+        yield from _name_mentions(text, known)
 
 
-def find_mentions(texts: pa.Array) -> Iterator[tuple[int, Mention]]:
-    """Give the mentions in texts that are not null, each with its row. Spans count code points and don't overlap."""
+def find_mentions(texts: pa.Array, known_names: pa.Array | None = None) -> Iterator[tuple[int, Mention]]:
+    """Give the mentions in texts that are not null, each with its row. Spans count code points and don't overlap.
+
+    `known_names` lists for each text some `given` and `family` names that need no introduction.
+    """
     hints = [*(rule.hint for rule in _RULES), _NAME_HINT]
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, "|".join(hints)))
+    rows = pc.indices_nonzero(pc.match_substring_regex(texts, "" if known_names else "|".join(hints)))
     suspects = texts.take(rows)
     hinted = [pc.match_substring_regex(suspects, hint).to_pylist() for hint in hints]
     for row, text, *applies, has_names in zip(rows.to_pylist(), suspects.to_pylist(), *hinted):
-        claimed = bytearray(len(text))
-        for mention in _mentions(text, [rule for rule, wanted in zip(_RULES, applies) if wanted], has_names):
+        claimed, known = bytearray(len(text)), known_names[row].as_py() if known_names else []
+        for mention in _mentions(text, [rule for rule, wanted in zip(_RULES, applies) if wanted], has_names, known):
             if not any(claimed[mention.start : mention.end]):
                 claimed[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
                 yield row, mention

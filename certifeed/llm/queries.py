@@ -5,6 +5,7 @@ The folder holds `documents` (`doc_id`, `text`), `labels` (`doc_id`, `toxic`, `q
 checksums of it.
 """
 
+import logging
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,8 +127,10 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The key comes from the session. The default is public and serves trial runs only.
     """
-    key = spark.conf.get(SURROGATE_KEY_SETTING, "trial run").encode()
-    return pseudonymise(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    if not (key := spark.conf.get(SURROGATE_KEY_SETTING, None)):
+        logging.getLogger(__name__).warning("%s is not set, so the surrogates use a public key", SURROGATE_KEY_SETTING)
+        key = "trial run"
+    return pseudonymise(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), key.encode())
 
 
 def hard_negative_triplets(embeddings: DataFrame) -> DataFrame:

@@ -80,8 +80,18 @@ def _street(dice: _Dice, address: str) -> str:
     return _STREET_PART.sub(replace, address)
 
 
-def propose(key: bytes, kind: str, value: str, gender: str | None, attempt: int) -> str:
-    """Make up a value of the same kind, script, gender and shape. Check digits are valid."""
+def mailboxes(given: str, family: str) -> list[str]:
+    """Spell a full name in each of the ways in which the part of an e-mail address before the '@' usually does."""
+    given, family = (re.sub(r"\W", "", unicodedata.normalize("NFD", name)) for name in (given, family))
+    orders = (given, family), (given[:1], family), (family, given)
+    return [separator.join(parts) for parts in orders for separator in (".", "_", "-", "")]
+
+
+def propose(key: bytes, kind: str, value: str, gender: str | None, attempt: int, owner: str | None = None) -> str:
+    """Make up a value of the same kind, script, gender and shape. Check digits are valid.
+
+    An address that spells a known name starts with the same spelling of its `owner`'s surrogate.
+    """
     dice = _Dice(key, kind, value, attempt)
     more_letters = value[0] * max(attempt + 1 - _WORD_ATTEMPTS, 0)
     more_digits = dice.like("0" * max(attempt + 1 - _NUMBER_ATTEMPTS, 0))
@@ -100,7 +110,9 @@ def propose(key: bytes, kind: str, value: str, gender: str | None, attempt: int)
             host, _, top_level = domain.rpartition(".")
             # Addresses of one domain still share one afterwards.
             new_host = _Dice(key, "domain", domain).like(host)
-            return f"{dice.like('x' * len(more_letters) + mailbox)}@{new_host}.{top_level}"
+            number = mailbox[len(mailbox.rstrip(string.digits)) :] + "0" * attempt
+            new_mailbox = owner + dice.like(number) if owner else dice.like("x" * len(more_letters) + mailbox)
+            return f"{new_mailbox}@{new_host}.{top_level}"
         case "card":
             body = value[:2] + dice.like(value[2:-1]) + more_digits
             return body + str(-luhn_remainder(body + "0") % 10)
