@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from certifeed.llm.corpus import attach, one_per_id, spare_name, texts_of, with_new_text
+from certifeed.operators.columns import computed_once
 from certifeed.operators.skew import shuffle_tasks, spread
 from certifeed.workspace import materialize, tidily
 
@@ -84,7 +85,12 @@ def _kept_text(lines: Column, bitmap: Column) -> Column:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_chars: int = 20, min_documents: int = 3, keep_largest: bool = True, counts: bool = False
+    docs: DataFrame,
+    min_chars: int = 20,
+    min_documents: int = 3,
+    keep_largest: bool = True,
+    counts: bool = False,
+    keep_emptied: bool = True,
 ) -> DataFrame:
     """Remove each line that at least `min_documents` documents hold from all of them but one.
 
@@ -94,8 +100,9 @@ def drop_repeated_lines(
 
     All columns come back, whatever their names. `counts` adds `n_lines`, before dropping, and
     `n_dropped`, in place of any columns of those names. A null or empty text is one empty line and
-    stays as it is; a text that loses all lines becomes empty. Texts of any length are read whole. Rows
-    without a `doc_id` go, and of rows that share one the greatest text stays. No rows give no rows.
+    stays as it is. A text that loses all lines becomes empty; without `keep_emptied`, a document goes if
+    the lines that it loses leave only white space. Texts of any length are read whole. Rows without a
+    `doc_id` go, and of rows that share one the greatest text stays. No rows give no rows.
     """
     docs = one_per_id(docs)
     bitmaps = keep_bitmaps(docs, min_chars, min_documents, keep_largest)
@@ -106,4 +113,8 @@ def drop_repeated_lines(
         words = F.map_values(bitmap)
         dropped = F.aggregate(words, F.lit(0).cast("long"), lambda total, bits: total + 64 - F.bit_count(bits))
         marked = marked.withColumns({"n_lines": F.size(lines).cast("long"), "n_dropped": F.coalesce(dropped, F.lit(0))})
-    return with_new_text(marked, F.when(bitmap.isNotNull(), _kept_text(F.col(lines), bitmap))).drop(name, lines)
+    text, rest = F.when(bitmap.isNotNull(), _kept_text(F.col(lines), bitmap)), spare_name()
+    if not keep_emptied:
+        marked, text = marked.withColumn(rest, computed_once(text)), F.col(rest)
+        marked = marked.where(~F.btrim(text, F.lit(string.whitespace)).eqNullSafe(""))
+    return with_new_text(marked, text).drop(name, lines, rest)

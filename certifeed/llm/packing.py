@@ -10,6 +10,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,6 @@ from certifeed.llm.corpus import map_texts, one_per_id, side_table, texts_of
 from certifeed.llm.tokenizing import SLICE_BYTES, Tokens, shared_encoder
 from certifeed.workspace import materialize_measured
 
-# A level that merges away less than this share of its items is the last.
-_MIN_GAIN = 0.001
-
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Encode each text, append `end_id`, and cut only what exceeds `capacity` into full pieces and a rest.
@@ -85,10 +83,16 @@ def _pack_groups(items: DataFrame, keys: Sequence[str], n_groups: int, first_id:
     return grouped.repartitionById(n_groups, "group").groupBy("group").applyInArrow(pack_group, schema)
 
 
-def _pack(
-    items: DataFrame, keys: Sequence[str], n_items: int, first_id: int, capacity: int, group_rows: int, full_load: float
-) -> DataFrame:
+class _Rules(NamedTuple):
+    capacity: int
+    group_rows: int
+    full_load: float
+    min_gain: float
+
+
+def _pack(items: DataFrame, keys: Sequence[str], n_items: int, first_id: int, rules: _Rules) -> DataFrame:
     """Pack one level, and its underfull bins as the next. Return each item's final `bin` and `offset`."""
+    capacity, group_rows, full_load, min_gain = rules
     n_groups = max(math.ceil(n_items / group_rows), 1)
     opens_bin = F.col("offset") == 0
     opens_underfull = opens_bin & (F.col("load") < full_load)
@@ -98,20 +102,23 @@ def _pack(
         underfull=F.count_if(opens_underfull),
         last_id=F.max("bin"),
     )
-    if n_groups == 1 or measured["underfull"] < 2 or measured["merged"] < _MIN_GAIN * n_items:
+    if n_groups == 1 or measured["underfull"] < 2 or measured["merged"] < min_gain * n_items:
         return level.drop("load")
 
     residue = level.where(opens_underfull).selectExpr("bin AS item", "load AS length")
-    above = _pack(residue, ["item"], measured["underfull"], measured["last_id"] + 1, capacity, group_rows, full_load)
+    above = _pack(residue, ["item"], measured["underfull"], measured["last_id"] + 1, rules)
     moved = level.join(above.selectExpr("item AS bin", "bin AS outer_bin", "offset AS shift"), "bin", "left")
     return moved.selectExpr(*keys, "coalesce(outer_bin, bin) AS bin", "offset + coalesce(shift, 0) AS offset")
 
 
-def place_pieces(pieces: DataFrame, capacity: int, group_rows: int = 100_000, full_share: float = 0.995) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, capacity: int, group_rows: int = 100_000, full_share: float = 0.995, min_gain: float = 0.001
+) -> DataFrame:
     """Add to each row of `cut_pieces` a `sequence_id` and its `offset` there, gapless from 0.
 
     `doc_id`, `piece` and `length` are needed; other columns are kept, except that the two new ones replace
     any of their names. A task packs about `group_rows` items, and a bin filled to `full_share` is final.
+    A level that merges away less than the positive share `min_gain` of its items is the last.
     Equal lengths are placed in order of `doc_id` and `piece`, so the result doesn't depend on how the
     input is split. No rows give no rows.
     """
@@ -123,12 +130,15 @@ def place_pieces(pieces: DataFrame, capacity: int, group_rows: int = 100_000, fu
     if measured["unfit"]:
         raise ValueError(f"{measured['unfit']} pieces don't have a length from 1 to {capacity}")
     keys = ["doc_id", "piece"]
-    places = _pack(pieces, keys, measured["pieces"], 0, capacity, group_rows, full_share * capacity)
+    places = _pack(pieces, keys, measured["pieces"], 0, _Rules(capacity, group_rows, full_share * capacity, min_gain))
     return pieces.join(side_table(places.withColumnRenamed("bin", "sequence_id")), keys)
 
 
 def pack_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Cut, place and assemble: one row per `sequence_id`, with its `ids` and the `pieces` in them, in order."""
+    """Cut, place and assemble: one row per `sequence_id`, with its `ids` and the `pieces` in them, in order.
+
+    Odd rows are treated as by `cut_pieces`, and pieces of equal length are placed in order of `doc_id`.
+    """
     placed = place_pieces(cut_pieces(docs, tokenizer_file, capacity, end_id), capacity)
     parts = F.expr("sort_array(collect_list(struct(offset, doc_id, piece, length, ids))) AS parts")
     return placed.groupBy("sequence_id").agg(parts).select(

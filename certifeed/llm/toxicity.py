@@ -131,6 +131,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
 
     Labels that are null or have no document are ignored, and a document is toxic if any of its labels
     says so. Of documents that share an id the greatest text counts. Without labels the model is empty.
+    Texts of any length are learnt from whole; the task streams them and holds one slice at a time.
     """
     texts = one_per_id(texts_of(docs))
     marks = labels.groupBy("doc_id").agg(F.expr("max(int(toxic) > 0) AS toxic")).where("toxic IS NOT NULL")
@@ -176,5 +177,6 @@ def drop_toxic(docs: DataFrame, model: DataFrame, threshold: float) -> DataFrame
     """Keep the rows that score under `threshold`, with all their columns.
 
     Each row is judged by its text alone, so repeated rows and rows without an id stay or go like any other.
+    No rows give no rows.
     """
     return docs.where(toxicity_score(model) < threshold)

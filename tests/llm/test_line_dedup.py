@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from certifeed.llm import queries
 from certifeed.llm.line_dedup import drop_repeated_lines, keep_bitmaps
 from tests.llm.support import STRANGE_TEXTS, documents, prose, untidy_documents
-from tests.support.compare import assert_rows, executed_plan, run_sql
+from tests.support.compare import assert_rows, executed_plan, run_sql, written_plans
 
 FOOTER = "All rights reserved by nobody."
 
@@ -29,9 +30,10 @@ def brute_force(texts: dict, keeper) -> list[tuple]:
 
 
 def test_the_query_equals_its_sql_and_needs_no_python(spark, sample_dir):
-    result = queries.deduplicated_lines(spark, sample_dir)
+    with written_plans() as steps:
+        result = queries.deduplicated_lines(spark, sample_dir)
     assert_rows(result, run_sql(queries.equivalent_sql("deduplicated_lines"), sample_dir).to_pylist())
-    assert "Python" not in executed_plan(result) and "Arrow" not in executed_plan(result)
+    assert steps and not re.search("Python|Arrow|Pandas", "".join([*steps, executed_plan(result)]))
 
 
 @pytest.mark.parametrize("keeper", [max, min])
