@@ -27,8 +27,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that three or more documents share only in the last of them. Every document stays."""
-    return drop_repeated_lines(docs)
+    """Leave a line that three or more documents share only in the last of them.
+
+    A document that this leaves without a word goes, since no later stage could tell that it was a copy.
+    One that keeps a line of its own stays, with just that line.
+    """
+    return drop_repeated_lines(docs, keep_emptied=False)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +46,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give one row per piece of a document, with its token `ids`, their checksum and its place in a sequence."""
+    """Give one row per piece of a document, with its token `ids`, their checksum and its place in a sequence.
+
+    Pieces of equal length are placed in order of `doc_id`.
+    """
     pieces = cut_pieces(docs, TOKENIZER, CONTEXT_TOKENS, end_id=0)
     placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), CONTEXT_TOKENS)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
