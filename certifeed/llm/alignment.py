@@ -22,10 +22,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from certifeed.llm.batches import as_numbers, offsets_of, packed_runs, regrouped
 from certifeed.llm.corpus import map_texts, one_per_id, texts_of
-from certifeed.llm.tokenizing import SLICE_BYTES, Tokens, tokenizer_path
+from certifeed.llm.tokenizing import Tokens, tokenizer_path
 
-# A worker remembers the alignment of this many words, in about 50 MB.
-REMEMBERED_WORDS = 400_000
+# A worker remembers the alignment of this many words, in about 20 MB.
+REMEMBERED_WORDS = 200_000
 _LONGEST_REMEMBERED = 48
 _WORDS_PER_CALL = 500
 _SPACE_MARK = "▁"
@@ -230,4 +230,4 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> Alignme
             shared.value["aligner"] = Aligner(*shared.value["definitions"])
         return pa.record_batch({"doc_id": batch["doc_id"], **shared.value["aligner"].align(batch["text"])})
 
-    return Alignment(map_texts(one_per_id(texts_of(docs)), align, _ALIGNED, SLICE_BYTES), ids)
+    return Alignment(map_texts(one_per_id(texts_of(docs)), align, _ALIGNED), ids)

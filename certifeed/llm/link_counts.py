@@ -24,7 +24,7 @@ from certifeed.workspace import materialize
 # So many irregular pairs are broadcast with their counts, in 16 MB.
 BROADCAST_PAIRS = 1 << 20
 # A task unpacks about this many links at a time, and sends its sums on when it holds as many distinct pairs.
-TASK_LINKS = 1 << 21
+TASK_LINKS = 1 << 19
 
 _PACKED = ["same_links", "other_links"]
 _TOTALS = "n_best long, count_sum long, rare_pairs array<long>"
