@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from certifeed.llm.batches import ranges
 from certifeed.llm.threshold_join import Matches, PrefixIndex, least_reach
-from certifeed.llm.vectors import LARGEST_SCORE, Vectors, matrices, norm_of, over_tiles, rows_at_a_time, usable_vectors
+from certifeed.llm.vectors import (
+    LARGEST_SCORE,
+    Vectors,
+    matrices,
+    norm_of,
+    over_tiles,
+    rows_at_a_time,
+    usable_vectors,
+    written_vectors,
+)
 from certifeed.operators.columns import union_all
 from certifeed.workspace import materialize, materialize_counted, tidily
 
@@ -61,22 +70,21 @@ def _join_tile(windows: pa.Table, lane: pa.Table, size: int, same_label: bool) -
         yield pa.table({**chosen, "vec_id": ids[matches.row[match]], "score": matches.score[match]})
 
 
-def _fill(windows: DataFrame, most_blocks: int, pool: Vectors, size: int, same_label: bool) -> DataFrame:
+def _fill(windows: DataFrame, pool: Vectors, size: int, same_label: bool) -> DataFrame:
     """Give each window its `size` best rows from `floor` to `ceiling`, as `rank`, `vec_id` and `score`."""
-    lacking, n_lacking = materialize_counted(windows.where("floor <= ceiling"))
-    per_block, filled = n_lacking // most_blocks + 1, []
+    lacking, filled = written_vectors(windows.where("floor <= ceiling")), []
     rank = F.row_number().over(Window.partitionBy(*_WINDOW).orderBy(F.desc("score"), "vec_id"))
     join = partial(_join_tile, size=size, same_label=same_label)
     for depth in DEPTHS:
-        lowered = lacking.selectExpr("*", f"bigint(ceiling * {1 - depth}BD + floor * {depth}BD) AS threshold")
-        hits = over_tiles(lowered, n_lacking // per_block + 1, pool, join, *_WINDOW, "vec_id", "score")
+        lowered = lacking.table.selectExpr("*", f"bigint(ceiling * {1 - depth}BD + floor * {depth}BD) AS threshold")
+        hits = over_tiles(lowered, lacking.tiles, pool, join, *_WINDOW, "vec_id", "score")
         best, n_best = materialize_counted(hits.withColumn("rank", rank).where(F.col("rank") <= size))
-        if depth == DEPTHS[-1] or n_best == size * n_lacking:
+        if depth == DEPTHS[-1] or n_best == size * lacking.rows:
             break
         if n_best:
             full = best.where(F.col("rank") == size).select(*_WINDOW)
             filled.append(best.join(full, _WINDOW, "left_semi"))
-            lacking, n_lacking = materialize_counted(lacking.join(full, _WINDOW, "left_anti"))
+            lacking = written_vectors(lacking.table.join(full, _WINDOW, "left_anti"))
     return union_all([*filled, best])
 
 
@@ -112,12 +120,12 @@ def mine_hard_negatives(
 
     bound = F.coalesce((norm_of("vector") * float(pool.norm)).try_cast("long"), F.lit(LARGEST_SCORE))
     anywhere = queries.withColumns({"window_id": F.col("query_id"), "floor": -bound, "ceiling": bound})
-    found = _fill(anywhere, asked.tiles, pool, positives, same_label=True)
+    found = _fill(anywhere, pool, positives, same_label=True)
     pairs = materialize(found.selectExpr("query_id", "vec_id AS window_id", "score"))
 
     margins = {"floor": _share_of_score(min_percent, "ceil"), "ceiling": _share_of_score(max_percent, "floor")}
     windows = pairs.withColumns(margins).drop("score").join(queries, "query_id")
-    mined = _fill(windows, asked.tiles * positives, pool, negatives, same_label=False)
+    mined = _fill(windows, pool, negatives, same_label=False)
     return mined.join(pairs.withColumnRenamed("score", "positive_score"), _WINDOW).selectExpr(
         "query_id AS anchor_id",
         "window_id AS positive_id",

@@ -23,9 +23,10 @@ LARGEST_SCORE = (1 << 63) - 1
 
 
 class Vectors(NamedTuple):
-    """A written table of vectors, the number of tiles that it fills, and a bound on its norms."""
+    """A written table of vectors, how many rows it has, how many tiles they fill, and a bound on their norms."""
 
     table: DataFrame
+    rows: int
     tiles: int
     norm: int
 
@@ -39,15 +40,22 @@ def norm_of(vector: str) -> Column:
     return F.expr(f"sqrt(aggregate({vector}, 0D, (total, x) -> total + double(x) * x))")
 
 
-def usable_vectors(vectors: DataFrame, *required: str) -> Vectors:
-    """Keep the greatest `vector` of each `vec_id`, unless it, a component or a `required` column is null."""
-    rows = vectors.selectExpr("bigint(vec_id)", "cast(vector AS array<bigint>)", *required)
+def written_vectors(rows: DataFrame) -> Vectors:
+    """Materialize and measure rows that have a `vector`."""
     table, measured = materialize_measured(
-        one_per_id(rows, "vec_id", "vector").dropna().where("forall(vector, x -> x IS NOT NULL)"),
+        rows,
+        rows=F.count("*"),
         cells=F.expr("coalesce(sum(size(vector) + 1), 1)"),
         norm=F.coalesce(F.max(norm_of("vector")), F.lit(0.0)),
     )
-    return Vectors(table, math.ceil(measured["cells"] / TILE_CELLS), math.ceil(measured["norm"] * 1.001))
+    tiles = math.ceil(measured["cells"] / TILE_CELLS)
+    return Vectors(table, measured["rows"], tiles, math.ceil(measured["norm"] * 1.001))
+
+
+def usable_vectors(vectors: DataFrame, *required: str) -> Vectors:
+    """Keep the greatest `vector` of each `vec_id`, unless it, a component or a `required` column is null."""
+    rows = vectors.selectExpr("bigint(vec_id)", "cast(vector AS array<bigint>)", *required)
+    return written_vectors(one_per_id(rows, "vec_id", "vector").dropna().where("forall(vector, x -> x IS NOT NULL)"))
 
 
 def matrices(block: pa.Table, lane: pa.Table) -> tuple[np.ndarray, np.ndarray]:
