@@ -24,10 +24,13 @@ def _with_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], present
     return skew_join(rows, other.select(*keys).distinct(), keys, how, null_safe=True)
 
 
-def _last_values(source: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Reduce the source to one row per key, whose struct `_new` is never null."""
+def _last_values(
+    source: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], buckets: int | None = None
+) -> DataFrame:
+    """Reduce the source to one row per key, whose struct `_new` is never null, and only then deal it into `buckets`."""
     values = F.struct(F.lit(True).alias("_present"), *columns)
-    return source.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_new"))
+    latest = source.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("_new"))
+    return latest.repartition(buckets, *keys) if buckets else latest
 
 
 def _shared_columns(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -72,33 +75,36 @@ def update_matched(
     keys: Sequence[str],
     order: Sequence[str],
     unmatched: str = KEEP,
-    primary_key: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Update the target rows that have a source row, and mark the others `unmatched`. No row is added.
 
-    If `keys` are the target's `primary_key`, the join needs no guard against null and hot keys.
+    `buckets` says that `keys` are the target's primary key, and that it lies in so many hash buckets of them.
+    The join then needs no guard against null and hot keys, and doesn't shuffle the target.
     """
     columns = _shared_columns(target, source, keys)
-    latest = _last_values(source, keys, order, columns)
-    joined = (
-        target.join(latest, list(keys), "left")
-        if primary_key
-        else skew_join(target, latest, keys, "left", null_safe=True)
-    )
+    latest = _last_values(source, keys, order, columns, buckets)
+    joined = (join_on if buckets else skew_join)(target, latest, keys, "left", null_safe=not buckets)
     action = F.when(F.col("_new").isNull(), unmatched).otherwise(UPDATE)
     return joined.select(*_overwritten(target, columns), action.alias(ACTION))
 
 
 def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str], unmatched: str = KEEP
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    unmatched: str = KEEP,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Update known keys, insert new ones and mark the rest `unmatched`, all in one join.
 
-    `keys` must be the target's primary key: unique there, and never null on either side.
+    `keys` must be the target's primary key: unique there, and never null on either side. A target that lies
+    in so many hash `buckets` of them is not shuffled.
     """
     columns = _shared_columns(target, source, keys)
     joined = target.withColumn("_stored", F.lit(True)).join(
-        _last_values(source, keys, order, columns), list(keys), "full"
+        _last_values(source, keys, order, columns, buckets), list(keys), "full"
     )
     action = F.when(F.col("_new").isNull(), unmatched).when(F.col("_stored"), UPDATE).otherwise(INSERT)
     return joined.select(*_overwritten(target, columns), action.alias(ACTION))

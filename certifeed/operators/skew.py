@@ -15,20 +15,20 @@ HOT_KEY_ROWS = 20_000
 _SCAN_NODES = {"LogicalRelation", "LocalRelation", "Project", "Filter", "Union"}
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
     """Return the optimizer's size estimate, which costs no job."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:
-    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def fills_all_cores(scan: DataFrame, share: float = 1) -> bool:
     """Tell whether the selected `share` of a scan's files makes a full split for every core."""
     spark = scan.sparkSession
     enough = spark.sparkContext.defaultParallelism * spark._jconf.filesMaxPartitionBytes()
-    return share * _estimated_bytes(scan) >= enough
+    return share * estimated_bytes(scan) >= enough
 
 
 def over_all_cores(table: DataFrame, key: str) -> DataFrame:
@@ -48,8 +48,8 @@ def shuffle_tasks(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _rereadable(table: DataFrame) -> DataFrame:
-    """Materialize a table that is more than a scan, so that counting its keys doesn't compute it twice."""
+def rereadable(table: DataFrame) -> DataFrame:
+    """Materialize a table that is more than a scan, so that looking at it first doesn't compute it twice."""
     nodes = [table._jdf.queryExecution().optimizedPlan()]
     for node in nodes:
         if node.nodeName() not in _SCAN_NODES:
@@ -110,7 +110,7 @@ def skew_join(
     """
     if _will_be_broadcast(few):
         return join_on(many, few, keys, how, null_safe)
-    many = _rereadable(many)
+    many = rereadable(many)
     hot = _hottest(many.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("rows")))
     if not hot:
         return join_on(many, few, keys, how, null_safe)
@@ -123,7 +123,7 @@ def skew_join_both(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     Here a key is hot by the rows it yields, the product of its two counts. That may be large even
     if both tables are small, so it is always checked. Each hot key is split on its larger side.
     """
-    left, right, key = _rereadable(left), _rereadable(right), F.xxhash64(*keys).alias("key")
+    left, right, key = rereadable(left), rereadable(right), F.xxhash64(*keys).alias("key")
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     counts = sides.groupBy("key").agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
     hot = _hottest(counts.selectExpr("key", "double(lefts) * rights AS rows", "lefts >= rights AS split_left"))

@@ -5,7 +5,6 @@ update rows, and keep their ids. A deleted fiche takes its children with it. Lin
 loaded are set aside in a table `rejected_<table>`, with their reason.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from certifeed.functions.siret import UNKNOWN_SIRET
 from certifeed.functions.text import fill_then_strip, null_to_empty
 from certifeed.operators.columns import conform_columns, union_all
+from certifeed.operators.constraints import table_counts
 from certifeed.operators.merge import (
     ACTION,
     DELETE,
@@ -30,6 +30,7 @@ from certifeed.operators.merge import (
     upsert,
 )
 from certifeed.operators.skew import skew_join
+from certifeed.plans.refusal import SyncRefused, reporting_refusal
 from certifeed.registry.layout import ensure_tables, stage_changes, stage_table
 from certifeed.registry.relations import with_child_counts
 from certifeed.registry.schema import (
@@ -46,7 +47,16 @@ from certifeed.registry.schema import (
 )
 from certifeed.session import concurrently
 from certifeed.sinks.store import Draft, Store
-from certifeed.sources.csv_files import HEADERS, LINE_ORDER, read_csv_files, route_csv_files, scan_csv_strings
+from certifeed.sources.archives import OK
+from certifeed.sources.csv_files import (
+    HEADERS,
+    LINE_ORDER,
+    CsvFile,
+    read_csv_files,
+    route_csv_files,
+    scan_csv_strings,
+    survey_csv_files,
+)
 from certifeed.sources.files import landed_files, list_files, segment_table
 from certifeed.sources.tables import read_table, working_copy
 from certifeed.workspace import materialize, materialize_measured, temporary_tables
@@ -175,16 +185,53 @@ def sync_landed_csv(store: Store, files: DataFrame) -> DataFrame:
     return sync_lines(store, lines, LINE_ORDER)
 
 
-def sync_csv(store: Store, paths: Sequence[str]) -> DataFrame:
-    """Sync the named CSV files, of any size and in any order of kinds, and count the changes to each table."""
-    spark, routed = store.spark, defaultdict(list)
+def check_delivery(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[CsvFile]]:
+    """Route the named files, and read those that have a table to their ends. Return them by table, in order."""
     files = list_files(spark, paths)
-    targets = dict(route_csv_files(segment_table(spark, files)).select("file_id", "target").collect())
-    for file in files:
-        routed[targets.get(file.file_id)].append(file)
-    tables = [table for table in DATA_TABLES if table in routed]
-    scans = concurrently(spark, *[partial(scan_csv_strings, spark, routed[table], HEADERS[table]) for table in tables])
-    return sync_lines(store, dict(zip(tables, scans)), LINE_ORDER)
+    targets = dict(route_csv_files(segment_table(spark, files)).select("file_id", "target").dropna().collect())
+    routed, delivery = [file for file in files if file.file_id in targets], {}
+    for file, surveyed in zip(routed, survey_csv_files(spark, routed)):
+        delivery.setdefault(targets[file.file_id], []).append(surveyed)
+    return delivery
+
+
+def _sync_delivery(store: Store, delivery: Mapping[str, Sequence[CsvFile]]) -> DataFrame:
+    if faults := [f"{file.path}: {file.status}" for files in delivery.values() for file in files if file.status != OK]:
+        raise SyncRefused(f"{len(faults)} file(s) can't be loaded: {'; '.join(faults)}")
+    lines = {table: scan_csv_strings(store.spark, files, HEADERS[table]) for table, files in delivery.items()}
+    return sync_lines(store, lines, LINE_ORDER)
+
+
+def sync_csv(store: Store, paths: Sequence[str]) -> DataFrame:
+    """Sync the named CSV files, of any size and in any order of kinds, and count the changes to each table.
+
+    A file without a header, or one that ends inside a quoted cell, was cut short on its way. Mirroring it
+    would delete rows that the export still has, so the whole run is refused. A header alone is a sound file.
+    """
+    return _sync_delivery(store, check_delivery(store.spark, paths))
+
+
+def attempt_csv_sync(store: Store, paths: Sequence[str]) -> DataFrame:
+    """Run `sync_csv`, log a refusal instead of raising it, and give a receipt with one row per routed file.
+
+    A row has the file's `path`, `target`, `status` and `line_count`, whether the run was `published`, and the
+    `stored_rows` that the store's readers see in the target table afterwards.
+    """
+    delivery, published = check_delivery(store.spark, paths), False
+    with reporting_refusal():
+        _sync_delivery(store, delivery)
+        published = True
+    version = store.current()
+    tables = {table: version.table(table) for table in delivery if table in version}
+    stored = dict(table_counts(tables).collect()) if tables else {}
+    receipt = [
+        (file.path, table, file.status, file.line_count, published, stored.get(table, 0))
+        for table, files in delivery.items()
+        for file in files
+    ]
+    return store.spark.createDataFrame(
+        receipt, "path string, target string, status string, line_count bigint, published boolean, stored_rows bigint"
+    )
 
 
 def remove_unlisted_fiches(store: Store, lines: DataFrame) -> DataFrame:

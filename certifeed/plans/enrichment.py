@@ -16,17 +16,18 @@ from certifeed.operators.columns import union_all
 from certifeed.operators.merge import ACTION, KEEP, UPDATE, split_by_existence, update_matched
 from certifeed.plans.refusal import materialize_unless_broken, reporting_refusal
 from certifeed.registry.fields import raw
-from certifeed.registry.layout import ensure_tables, stage_changes
+from certifeed.registry.layout import ensure_tables
 from certifeed.registry.records import WELL_FORMED, filter_required_key, read_fields
 from certifeed.registry.schema import DATA_TABLES, DETAIL_COLUMNS, FICHES, NUMBER, SCHEMAS
 from certifeed.session import concurrently
+from certifeed.sinks.buckets import merge_in_buckets
 from certifeed.sinks.store import Draft, Store
 from certifeed.sources.archives import NO_XML
 from certifeed.sources.catalog import RNCP_EXPORT, choose_urls, first_for_date
-from certifeed.sources.documents import DOCUMENT_ORDER, balance_records, scan_xml_archives
+from certifeed.sources.documents import DOCUMENT_ORDER, balance_records
 from certifeed.sources.feed import newest_snapshot
 from certifeed.sources.files import landed_files
-from certifeed.sources.large_xml import scan_xml_records
+from certifeed.sources.large_xml import scan_xml_archives, scan_xml_records
 from certifeed.sources.tables import read_table, working_copy
 from certifeed.workspace import materialize, temporary_tables
 
@@ -48,13 +49,11 @@ def _prepared(store: Store) -> Draft:
 def enrich_existing(store: Store, details: DataFrame, order: Sequence[str]) -> DataFrame:
     """Overwrite the long texts from the last record of each number, nulls included, and publish all or nothing.
 
-    Returns the change set of the fiches.
+    Only the buckets that the numbers fall into are rewritten. Returns the change set of all fiches.
     """
     draft = _prepared(store)
     source = filter_required_key(details).select(NUMBER, *DETAIL_COLUMNS, *order)
-    changes = stage_changes(
-        draft, FICHES, update_matched(draft.table(FICHES), source, [NUMBER], order, primary_key=True)
-    )
+    changes = merge_in_buckets(draft, FICHES, NUMBER, source, partial(update_matched, keys=[NUMBER], order=order))
     draft.publish()
     return changes
 

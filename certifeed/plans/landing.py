@@ -12,8 +12,9 @@ from certifeed.sinks.outputs import write_output
 from certifeed.sources.archives import scan_zip_members
 from certifeed.sources.catalog import RNCP_EXPORT, choose_urls, latest_by_created_at
 from certifeed.sources.csv_files import HEADERS, header_names, read_csv_files, route_csv_files
-from certifeed.sources.documents import balance_records, head_records, is_record, scan_xml_archives, scan_xml_files
+from certifeed.sources.documents import balance_records, head_records, is_record
 from certifeed.sources.files import landed_files
+from certifeed.sources.large_xml import scan_xml_archives, scan_xml_files
 from certifeed.sources.tables import read_table
 
 _SHOWN_WHOLE = (NUMBER, "intitule", "secteurs_activite")

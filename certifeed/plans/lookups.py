@@ -11,7 +11,7 @@ from certifeed.functions.text import spell_null
 from certifeed.operators.columns import union_all
 from certifeed.operators.skew import skew_join
 from certifeed.registry.fields import raw
-from certifeed.registry.layout import PARTNERS_BY_SIRET, stage_partners_by_siret, stage_table, with_siret_digits
+from certifeed.registry.layout import partners_by_prefix, stage_table
 from certifeed.registry.records import WELL_FORMED, read_fields
 from certifeed.registry.schema import BLOCKS, CERTIFIERS, CHILD_TABLES, DETAIL_COLUMNS, FICHES, NUMBER, PARTNERS
 from certifeed.session import concurrently
@@ -54,10 +54,10 @@ def lookup_by_key(records: DataFrame, number: str, order: Sequence[str] = LOAD_O
     return as_published(with_number(records.select(*order, "xml"), number).orderBy(*order).limit(1)).drop(NUMBER)
 
 
-def cluster_children(store: Store) -> Version:
-    """Rewrite the child tables in order of their number. Tables that a sync wrote already are."""
+def cluster_children(store: Store, tables: Sequence[str] = CHILD_TABLES) -> Version:
+    """Rewrite child tables in their layout for lookups. Tables that a sync wrote already are."""
     draft = store.begin()
-    concurrently(store.spark, *[partial(stage_table, draft, table, draft.table(table)) for table in CHILD_TABLES])
+    concurrently(store.spark, *[partial(stage_table, draft, table, draft.table(table)) for table in tables])
     return draft.publish()
 
 
@@ -73,20 +73,10 @@ def children_of(version: Version, numbers: Sequence[str]) -> DataFrame:
     )
 
 
-def index_partners(store: Store) -> Version:
-    """Give the store its copy of the partners in SIRET order, unless it has one."""
-    draft = store.begin()
-    if PARTNERS_BY_SIRET not in draft:
-        stage_partners_by_siret(draft, draft.table(PARTNERS))
-    return draft.publish()
-
-
 def lookup_digits_prefix(version: Version, prefix: str) -> DataFrame:
     """List the partners whose SIRET starts with the digits of `prefix`, with their fiche's title and status."""
     digits = "".join(character for character in prefix if character in "0123456789")
-    indexed = PARTNERS_BY_SIRET in version
-    partners = version.table(PARTNERS_BY_SIRET) if indexed else with_siret_digits(version.table(PARTNERS))
-    matches = partners.where(F.col("siret_digits").startswith(digits))
+    matches = partners_by_prefix(version, digits)
     titled = skew_join(matches, version.table(FICHES).select(NUMBER, "intitule", "actif"), [NUMBER], "left")
     return titled.select(
         "id",
@@ -114,4 +104,4 @@ def lookup_fiche_children(
 
 def partner_siret_prefix_search(spark: SparkSession, data_dir: str, prefix: str = "012") -> DataFrame:
     """Lay the partners out for search by SIRET, ignoring punctuation, and list those with a given prefix."""
-    return lookup_digits_prefix(index_partners(working_copy(spark, data_dir)), prefix)
+    return lookup_digits_prefix(cluster_children(working_copy(spark, data_dir), [PARTNERS]), prefix)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from certifeed.operators.columns import union_all
 from certifeed.operators.constraints import table_counts
-from certifeed.registry.layout import PARTNERS_BY_SIRET, ensure_tables, stage_table
+from certifeed.registry.layout import FORMER_PARTNER_COPY, ensure_tables, stage_table
 from certifeed.registry.schema import CERTIFIERS, DATA_TABLES, FICHES, PARTNERS, STORE_TABLES
 from certifeed.sinks.store import Store, Version
 from certifeed.sources.tables import existing_tables, working_copy
@@ -47,14 +47,15 @@ def truncate_tables(store: Store, names: Sequence[str]) -> Version:
     draft = store.begin()
     if missing := [name for name in names if name not in draft]:
         raise LookupError(f"the store has no table {', '.join(missing)}")
-    copies = [PARTNERS_BY_SIRET] if PARTNERS in names and PARTNERS_BY_SIRET in draft else []
-    for name in [*names, *copies]:
+    if PARTNERS in names:
+        draft.drop(FORMER_PARTNER_COPY)
+    for name in names:
         draft.create(name, draft.schema(name))
     return draft.publish()
 
 
 def compact_table(store: Store, name: str) -> Version:
-    """Rewrite a table that many appends have scattered, such as the run log, into files of a good size."""
+    """Rewrite a table in its layout and in files of a good size, after many appends or after taking it over."""
     draft = store.begin()
     stage_table(draft, name, draft.table(name).hint("rebalance"))
     return draft.publish()

@@ -3,19 +3,19 @@
 import time
 from collections.abc import Sequence
 from functools import partial
-from itertools import islice
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from certifeed.operators.columns import union_all
 from certifeed.operators.constraints import table_counts
-from certifeed.operators.merge import ACTION
+from certifeed.operators.merge import ACTION, INSERT, KEEP, UPDATE
 from certifeed.plans.maintenance import set_up
 from certifeed.plans.refusal import reporting_refusal
 from certifeed.plans.run_log import VOLUMES, append_sync_status, total_by
+from certifeed.plans.xml_runs import RUN, sizes_after, sync_runs
 from certifeed.plans.xml_sync import (
-    Export,
     normalise,
     parse_export,
     publish_export,
@@ -40,16 +40,15 @@ from certifeed.registry.schema import (
     STORE_TABLES,
     TEXT_COLUMNS,
 )
-from certifeed.session import MAX_CONCURRENT_JOBS, concurrently
-from certifeed.sinks.outputs import write_output
+from certifeed.session import concurrently
 from certifeed.sinks.store import Store, Version
-from certifeed.sources.documents import DOCUMENT_ORDER, ILL_FORMED, balance_records, fault_of, is_record, scan_xml_files
-from certifeed.sources.feed import LOAD_ORDER, newest_snapshot, oldest_snapshot
+from certifeed.sources.feed import LOAD_ORDER, all_snapshots, newest_snapshot, oldest_snapshot, snapshot_dates
 from certifeed.sources.files import folder_of, landed_files
-from certifeed.sources.tables import existing_tables, new_store, read_table, working_copy
-from certifeed.workspace import materialize, new_folder, temporary_tables
+from certifeed.sources.large_xml import scan_xml_files
+from certifeed.sources.tables import new_store, read_table, working_copy
+from certifeed.workspace import materialize, temporary_tables
 
-_SIZES = ("fiche_count", *CHILD_COUNTS)
+_UPSERT_COUNTS = {INSERT: "inserted", UPDATE: "updated", KEEP: "kept"}
 
 
 def _row_counts(version: Version, names: Sequence[str]) -> DataFrame:
@@ -67,41 +66,18 @@ def sync_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview(store.current())
 
 
-def _sizes(version: Version) -> DataFrame:
-    """Count the four tables, as one row."""
-    counts = _row_counts(version, DATA_TABLES).groupBy().pivot("table_name", list(DATA_TABLES))
-    return counts.sum("row_count").toDF(*_SIZES)
-
-
-def sync_from_xml_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_from_xml_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Try each folder of landed XML files as a run of its own, and show what the store holds after it.
 
-    Each run is that of `sync_xml`, except that all folders are checked and parsed in one pass, into one
-    partition each. Only an accepted folder costs further work, and it reads only its own partition.
+    `output` names a new store in which to keep the runs' tables.
     """
-    started, stores, outcomes = time.monotonic(), new_folder(spark, "stores"), new_folder(spark, "outcomes")
     files = landed_files(spark, data_dir).where(F.col("path").endswith(".xml"))
-    files = files.select("file_id", folder_of("path").alias("folder"), "content")
-
-    def run(rows: DataFrame, totals: Row) -> None:
-        records = rows.where((F.col("run") == totals.run) & is_record())
-        export = Export(records, DOCUMENT_ORDER, totals.asDict(), started)
-        version = publish_export(working_copy(spark, data_dir, f"{stores}/{totals.run}"), export)
-        _sizes(version).write.parquet(f"{outcomes}/run={totals.run}")
-
-    run_id = F.concat(F.lit("folder-"), F.md5("folder")).alias("run")
+    store = working_copy(spark, data_dir, output)
     with temporary_tables(spark):
-        rows = materialize(normalise(balance_records(scan_xml_files(files))).select("*", run_id), split_by="run")
-        faults = F.count(fault_of(unparsed=F.col("reason") == ILL_FORMED))
-        accepted = total_by(rows, "run", faults=faults).where("faults = 0 AND fiches > 0")
-        runs = (partial(run, rows, totals) for totals in accepted.toLocalIterator())
-        while wave := list(islice(runs, MAX_CONCURRENT_JOBS)):
-            concurrently(spark, *wave)
-
-    unchanged = write_output(_sizes(existing_tables(spark, data_dir)), f"{outcomes}/run=refused").first()
-    published = spark.read.parquet(outcomes).select("run", F.lit(True).alias("published"), *_SIZES)
-    folders = files.groupBy("folder").agg(F.count("*").alias("file_count"), run_id)
-    return folders.join(published, "run", "left").drop("run").fillna({"published": False, **unchanged.asDict()})
+        runs = sync_runs(store, scan_xml_files(files.select("file_id", folder_of("path").alias(RUN), "content")))
+    return sizes_after(runs).selectExpr(
+        f"{RUN} AS folder", "document_count AS file_count", "refusal IS NULL AS published", "fiche_count", *CHILD_COUNTS
+    )
 
 
 def sync_fiches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +94,28 @@ def sync_fiches(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select(*TEXT_COLUMNS, ACTION)
 
 
+def sync_fiches_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up on all snapshots, oldest first, and count the fiches that each one inserts, updates and leaves alone.
+
+    After the first of them the fiches lie in buckets, so the later ones shuffle only their own records.
+    """
+    store, log = working_copy(spark, data_dir), "upsert_log"
+    counts = [F.count_if(F.col(ACTION) == action).alias(name) for action, name in _UPSERT_COUNTS.items()]
+    columns = ["snapshot_date date", *(f"{name} bigint" for name in _UPSERT_COUNTS.values())]
+    draft = store.begin()
+    draft.create(log, StructType.fromDDL(", ".join(columns)))
+    draft.publish()
+    with temporary_tables(spark):
+        parsed = numbered_records(all_snapshots(spark, data_dir), *SCHEMAS[FICHES].names)
+        records = materialize(parsed, split_by="snapshot_date")
+        for day in snapshot_dates(spark, data_dir):
+            draft = store.begin()
+            changes = stage_fiches(draft, records.where(F.col("snapshot_date") == day), LOAD_ORDER)
+            draft.append(log, changes.agg(F.lit(day).alias("snapshot_date"), *counts))
+            draft.publish()
+    return store.table(log)
+
+
 def _rebuild(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     draft = working_copy(spark, data_dir).begin()
     with temporary_tables(spark):

@@ -1,19 +1,29 @@
-"""How the registry's tables are laid out in a store, so that the usual lookups read little."""
+"""How the registry's tables are laid out in a store, so that merges and the usual lookups read little.
+
+Fiches lie in buckets of their number. Certifiers and blocks are sorted by it. Partners are looked up by
+number and by the first digits of their SIRET, and one copy in Z-order serves both.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from certifeed.functions.text import digits_only, null_to_empty
+from certifeed.operators.skew import rereadable
+from certifeed.operators.z_order import z_order
+from certifeed.registry.schema import BLOCKS, CERTIFIERS, CERTIFIER_KEY, FICHES, NUMBER, PARTNERS, SCHEMAS, STORE_TABLES
+from certifeed.sinks.buckets import replace_in_buckets
+from certifeed.sinks.store import Draft, Version, read_folders
 
-from certifeed.functions.text import digits_only
-from certifeed.registry.schema import BLOCKS, CERTIFIERS, CERTIFIER_KEY, NUMBER, PARTNERS, SCHEMAS, STORE_TABLES
-from certifeed.session import concurrently
-from certifeed.sinks.store import Draft
+# The partners' files hold these two columns beyond those of the table.
+SIRET_DIGITS, _CURVE = "siret_digits", "z_order"
 
-CLUSTERING = {CERTIFIERS: CERTIFIER_KEY, PARTNERS: (NUMBER, "id"), BLOCKS: (NUMBER, "id")}
+CLUSTERING = {CERTIFIERS: CERTIFIER_KEY, PARTNERS: (_CURVE, NUMBER, "id"), BLOCKS: (NUMBER, "id")}
 
-# A second copy of the partners, ordered by the digits of their SIRET. Once a store has it, every
-# job that changes the partners renews it in the same version.
-PARTNERS_BY_SIRET = "partenaires_by_siret"
+# Older stores have a second copy of the partners, which goes as soon as it would be out of date.
+FORMER_PARTNER_COPY = "partenaires_by_siret"
 
 
 def ensure_tables(draft: Draft, names: Sequence[str] = STORE_TABLES) -> None:
@@ -23,25 +33,37 @@ def ensure_tables(draft: Draft, names: Sequence[str] = STORE_TABLES) -> None:
             draft.create(name, SCHEMAS[name])
 
 
-def with_siret_digits(partners: DataFrame) -> DataFrame:
-    return partners.withColumn("siret_digits", digits_only("siret_partenaire"))
+def _as_written(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
+    if name != PARTNERS:
+        return rows
+    draft.drop(FORMER_PARTNER_COPY)
+    keyed = rereadable(rows).withColumn(SIRET_DIGITS, null_to_empty(digits_only("siret_partenaire")))
+    return keyed.withColumn(_CURVE, z_order(keyed, [NUMBER, SIRET_DIGITS]))
+
 
+def stage_table(draft: Draft, name: str, rows: DataFrame) -> None:
+    """Stage a whole table in its layout."""
+    if name == FICHES:
+        replace_in_buckets(draft, name, NUMBER, rows)
+    else:
+        draft.replace(name, _as_written(draft, name, rows), CLUSTERING.get(name, ()))
+        draft.register(name, draft.paths(name), rows.schema)
 
-def stage_partners_by_siret(draft: Draft, partners: DataFrame) -> None:
-    draft.replace(PARTNERS_BY_SIRET, with_siret_digits(partners), cluster_by=("siret_digits", "id"))
 
+def stage_changes(draft: Draft, name: str, changes: DataFrame) -> DataFrame:
+    """Stage the table that a change set leaves behind, and return the written change set.
 
-def stage_table(draft: Draft, name: str, rows: DataFrame, by_siret: bool = False) -> None:
-    """Stage a whole table in its layout. For partners, `by_siret` adds their second copy to the store."""
-    writes = [lambda: draft.replace(name, rows, CLUSTERING.get(name, ()))]
-    if name == PARTNERS and (by_siret or PARTNERS_BY_SIRET in draft):
-        writes.append(lambda: stage_partners_by_siret(draft, rows))
-    concurrently(draft.spark, *writes)
+    Child tables keep their layout. Fiches may have been renumbered, and return to buckets with their next merge.
+    """
+    return draft.apply(name, _as_written(draft, name, changes), CLUSTERING.get(name, ())).select(*changes.columns)
 
 
-def stage_changes(draft: Draft, name: str, changes: DataFrame) -> DataFrame:
-    """Stage the table that a change set leaves behind, in its layout, and return the written change set."""
-    written = draft.apply(name, changes, CLUSTERING.get(name, ()))
-    if name == PARTNERS and PARTNERS_BY_SIRET in draft:
-        stage_partners_by_siret(draft, draft.table(PARTNERS))
-    return written
+def partners_by_prefix(version: Version, digits: str) -> DataFrame:
+    """Read the partners whose `siret_digits` start with `digits`, skipping the row groups that hold none.
+
+    Files that were written without the layout read null for that column, and are searched in full.
+    """
+    schema = StructType([*version.schema(PARTNERS), StructField(SIRET_DIGITS, StringType())])
+    partners, stored = read_folders(version.spark, schema, version.paths(PARTNERS)), F.col(SIRET_DIGITS)
+    near = partners.where(stored.startswith(digits) | stored.isNull())
+    return near.withColumn(SIRET_DIGITS, digits_only("siret_partenaire")).where(stored.startswith(digits))

@@ -12,7 +12,7 @@ from certifeed.functions.xml import parse_record
 from certifeed.operators.columns import explode_entries
 from certifeed.operators.dedupe import dedupe_last
 from certifeed.operators.merge import upsert_coalesce
-from certifeed.operators.numbering import assign_surrogate_id
+from certifeed.operators.numbering import assign_surrogate_id, number_within
 from certifeed.registry.fields import RECORD_SCHEMA, Field, stored
 from certifeed.registry.schema import BLOCKS, CERTIFIERS, CERTIFIER_KEY, NUMBER, PARTNERS, SCHEMAS
 from certifeed.sources.documents import ILL_FORMED, RECORD_TAG
@@ -64,27 +64,29 @@ def explode_children(records: DataFrame, table: str, *keep: str) -> DataFrame:
     return explode_entries(records, table, *keep, NUMBER).select(*keep, NUMBER, "entry_no", "entry.*")
 
 
-def certifier_rows(records: DataFrame, order: Sequence[str]) -> DataFrame:
+def certifier_rows(records: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Build the certifier table. Over the records of one number, the first name and the last known website count."""
-    entries = explode_children(records, CERTIFIERS, *order)
+    entries = explode_children(records, CERTIFIERS, *within, *order)
     return upsert_coalesce(
-        entries, CERTIFIER_KEY, order, keep_first=["nom_certificateur"], fill_latest=["site_internet"]
+        entries, [*within, *CERTIFIER_KEY], order, keep_first=["nom_certificateur"], fill_latest=["site_internet"]
     )
 
 
-def _serial_rows(records: DataFrame, order: Sequence[str], table: str) -> DataFrame:
-    entries = explode_children(records, table, *order)
-    return assign_surrogate_id(entries, [*order, "entry_no"]).select(*SCHEMAS[table].names)
+def _serial_rows(records: DataFrame, order: Sequence[str], within: Sequence[str], table: str) -> DataFrame:
+    entries, order = explode_children(records, table, *within, *order), [*order, "entry_no"]
+    numbered = number_within(entries, within, order) if within else assign_surrogate_id(entries, order, "place")
+    return numbered.withColumnRenamed("place", "id").select(*within, *SCHEMAS[table].names)
 
 
-def partner_rows(records: DataFrame, order: Sequence[str]) -> DataFrame:
+def partner_rows(records: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Build the partner table: every entry, with ids in load order."""
-    return _serial_rows(records, order, PARTNERS)
+    return _serial_rows(records, order, within, PARTNERS)
 
 
-def block_rows(records: DataFrame, order: Sequence[str]) -> DataFrame:
+def block_rows(records: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Build the skill-block table: every entry, with ids in load order."""
-    return _serial_rows(records, order, BLOCKS)
+    return _serial_rows(records, order, within, BLOCKS)
 
 
+# Each builds its table separately for every value of the columns `within`, which it keeps.
 CHILD_BUILDERS = {CERTIFIERS: certifier_rows, PARTNERS: partner_rows, BLOCKS: block_rows}

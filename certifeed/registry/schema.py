@@ -120,6 +120,9 @@ SCHEMAS = {
     "snapshot_manifests": _struct(
         ("snapshot_date", DateType()), ("record_count", LongType()), ("completed_at", TimestampType())
     ),
+    "export_manifests": _struct(
+        "registry", ("snapshot_date", DateType()), ("record_count", LongType()), ("completed_at", TimestampType())
+    ),
     "landed_files": _struct(
         ("file_id", LongType()), "url", "path", ("landed_at", TimestampType()), ("content", BinaryType())
     ),

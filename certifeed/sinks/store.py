@@ -34,6 +34,10 @@ def _times_merged(path: str) -> int:
     return int(path.rpartition("/")[2].partition(".merged-")[2] or 0)
 
 
+def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+
 class Version:
     """The tables of a store at one moment, and the `marks` that jobs keep with them."""
 
@@ -58,8 +62,7 @@ class Version:
         return StructType.fromJson(entry["schema"])
 
     def table(self, name: str) -> DataFrame:
-        schema, paths = self.schema(name), self.paths(name)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+        return read_folders(self.spark, self.schema(name), self.paths(name))
 
 
 class Draft(Version):
@@ -79,7 +82,12 @@ class Draft(Version):
             self._staging.remove()
             self._tables, self.marks = dict(self.base._tables), dict(self.base.marks)
 
-    def _register(self, name: str, paths: Sequence[str], schema: StructType) -> None:
+    def folder(self, label: str) -> str:
+        """Return a path inside this draft's staging folder."""
+        return f"{self._folder}/{label}"
+
+    def register(self, name: str, paths: Sequence[str], schema: StructType) -> None:
+        """Let some folders make up a table. Their files may hold more columns than its schema shows."""
         self._tables[name] = {"paths": list(paths), "schema": schema.toNullable().jsonValue()}
 
     def adopt(self, name: str, path: str) -> None:
@@ -92,26 +100,26 @@ class Draft(Version):
 
     def create(self, name: str, schema: StructType) -> None:
         """Make the table empty, with this schema."""
-        self._register(name, [], schema)
+        self.register(name, [], schema)
 
     def ensure(self, name: str, schema: StructType) -> None:
         """Create the table if it is missing, or add the columns it lacks. Old rows read null there."""
         present = self.schema(name) if name in self else StructType()
         missing = [field for field in schema if field.name not in present.names]
         if missing:
-            self._register(name, self.paths(name), StructType([*present.fields, *missing]))
+            self.register(name, self.paths(name), StructType([*present.fields, *missing]))
 
     def replace(self, name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
         """Stage `rows` as the whole table."""
         path = f"{self._folder}/{name}"
         write_clustered(rows, path, cluster_by)
-        self._register(name, [path], rows.schema)
+        self.register(name, [path], rows.schema)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Stage further rows, which may bring new columns. The earlier files stay as they are."""
         earlier = self.paths(name)
         self.replace(name, union_all([empty_table(self.spark, self.schema(name)), rows]) if name in self else rows)
-        self._register(name, [*earlier, *self.paths(name)], self.schema(name))
+        self.register(name, [*earlier, *self.paths(name)], self.schema(name))
 
     def _write_split(self, folder: str, rows: DataFrame, column: str, cluster_by: Sequence[str] = ()) -> dict[str, str]:
         """Write one subfolder per value of a column of plain names, and return the path for each name."""
@@ -124,7 +132,7 @@ class Draft(Version):
         """Append each row to the table that its `column` names, new or not, in one write. Return the rows written."""
         for name, path in self._write_split("routed", rows, column).items():
             schema = self.schema(name) if name in self else rows.drop(column).schema
-            self._register(name, [*self.paths(name), path], schema)
+            self.register(name, [*self.paths(name), path], schema)
         return self.spark.read.schema(rows.schema).parquet(f"{self._folder}/routed")
 
     def consolidate(self, name: str, fan_in: int) -> None:
@@ -137,7 +145,7 @@ class Draft(Version):
             merged = f"{self._folder}/{name}.merged-{_times_merged(paths[-1]) + 1}"
             write_clustered(self.spark.read.schema(schema).parquet(*paths[-fan_in:]), merged)
             paths[-fan_in:] = [merged]
-            self._register(name, paths, schema)
+            self.register(name, paths, schema)
 
     def apply(self, name: str, changes: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
         """Stage the table that a change set leaves behind, and return the change set as written.
@@ -145,17 +153,20 @@ class Draft(Version):
         One write serves both: each action gets a subfolder, and the table is all but the deleted one.
         """
         parts = self._write_split(name, changes, ACTION, cluster_by)
-        self._register(name, [path for action, path in parts.items() if action != DELETE], self.schema(name))
+        self.register(name, [path for action, path in parts.items() if action != DELETE], self.schema(name))
         return self.spark.read.schema(changes.schema).parquet(f"{self._folder}/{name}")
 
     def drop(self, name: str) -> None:
         """Leave the table out of the next version. Its files stay for the readers of earlier ones."""
         self._tables.pop(name, None)
 
+    def has_changes(self) -> bool:
+        return self._tables != self.base._tables or self.marks != self.base.marks
+
     def publish(self, **marks: Any) -> Version:
         """Show all staged tables and the marks to readers at once. Without a change, no version is added."""
         self.marks.update(marks)
-        if self._tables == self.base._tables and self.marks == self.base.marks:
+        if not self.has_changes():
             return self.base
         self._may_be_published = True
         description = Location(self.spark, f"{self._folder}/version.json")
@@ -176,9 +187,12 @@ class Store:
 
     def current(self) -> Version:
         """Return the newest published version. Keep it to read several tables consistently."""
-        while _version_file(self.spark, self.root, self._newest + 1).exists():
-            self._newest += 1
-        return self.version(self._newest)
+        # Threads may share a store, so each counts on by itself.
+        newest = self._newest
+        while _version_file(self.spark, self.root, newest + 1).exists():
+            newest += 1
+        self._newest = newest
+        return self.version(newest)
 
     def version(self, number: int) -> Version:
         """Return an earlier state of the store. Version 0 has no tables."""
@@ -205,8 +219,14 @@ class Store:
         newest = self.current().number
         kept = map(self.version, range(max(newest - kept_versions, 0) + 1, newest + 1))
         paths = {path for version in kept for name in version.names() for path in version.paths(name)}
-        used = paths | {path.rpartition("/")[0] for path in paths}
+        split = {path.rpartition("/")[0] for path in paths}
         runs = Location(self.spark, f"{self.root}/runs").children()
         ended = [f"{self.root}/runs/{run}" for run in runs if int(run.partition("-")[0]) <= newest]
         folders = [f"{run}/{table}" for run in ended for table in Location(self.spark, run).children()]
-        return [folder for folder in folders if folder not in used]
+        parts = [
+            f"{folder}/{part}"
+            for folder in sorted(split.intersection(folders))
+            for part in Location(self.spark, folder).children()
+            if "=" in part
+        ]
+        return [folder for folder in folders + parts if folder not in paths and folder not in split]

@@ -8,17 +8,19 @@ cut the cells, which each file binds by its own header.
 import codecs
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
-from typing import IO
+from itertools import accumulate, groupby
+from operator import attrgetter
+from typing import IO, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from certifeed.functions.text import empty_to_null
 from certifeed.registry.schema import BLOCKS, CERTIFIERS, FICHES, PARTNERS
+from certifeed.sources.archives import OK
 from certifeed.sources.files import Segment, expand_content, route_files_by_name, segment_table, split_files
 
 # The word in a file's path that names its table. The first that occurs decides.
@@ -50,6 +52,7 @@ HEADERS = {
 }
 
 LINE_ORDER = ("file_id", "line_no")
+NO_HEADER, UNCLOSED_QUOTE = "no_header", "unclosed_quote"
 
 # All quantifiers are possessive, so matching takes linear time and no stack.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -59,6 +62,23 @@ _ENDS_IN_QUOTES = re.compile(rf'(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^;]*+;)*+"{_INSI
 
 _EMPTY_LINES = (b"\n", b"\r\n")
 _LINE_SCHEMA = "places array<int>, line_no bigint, line string"
+_OUTCOME = "until bigint, assumed boolean, quoted boolean, lines bigint, last_start bigint, lines_if_unclosed bigint"
+
+
+class CsvFile(NamedTuple):
+    """A file that was read to its end, with what a task must know to start at each of its `segments`.
+
+    `line_count` counts the data lines of a file whose `status` is `OK`. `unclosed_at` is the start of the line
+    that a quote keeps open to the end of the file, if there is one.
+    """
+
+    path: str
+    status: str
+    line_count: int | None
+    unclosed_at: int | None
+    segments: list[Segment]
+    starts_quoted: list[bool]
+    lines_before: list[int]
 
 
 def route_csv_files(files: DataFrame) -> DataFrame:
@@ -104,29 +124,41 @@ def _decoded(line: bytes) -> str:
     return line.removesuffix(b"\r\n").removesuffix(b"\n").decode(errors="replace")
 
 
-def _lines(stream: IO[bytes], start: int = 0, end: float = math.inf, quoted: bool = False) -> Iterator[str]:
-    """Give the non-empty lines that begin in a segment, which itself begins inside quotes if `quoted`."""
-    position, held = _seek_line(stream, start), []
-    for text_line in stream:
-        if position >= end and not held:
-            return
-        position += len(text_line)
-        if held or not (quoted or text_line in _EMPTY_LINES):
-            held.append(text_line)
-        quoted = _is_quoted_after(text_line, quoted)
-        if held and not quoted:
-            yield _decoded(b"".join(held))
-            held = []
-    # A quote that is never closed must not swallow the lines after it.
-    yield from (_decoded(text_line) for text_line in held if text_line not in _EMPTY_LINES)
-
+def _lines(
+    stream: IO[bytes], unclosed_at: int | None = None, start: int = 0, end: float = math.inf, quoted: bool = False
+) -> Iterator[str]:
+    """Give the non-empty lines that begin in a segment, which itself begins inside quotes if `quoted`.
 
-def _line_rows(stream: IO[bytes], lines_before: int = 0, *segment: int, header: Sequence[str]) -> Iterator[tuple]:
+    A quote that is never closed must not swallow the lines after it, so from `unclosed_at` on every text line
+    is a line. Nothing is held while a quote is open: its line is read again once its end is known.
+    """
+    position, opened = _seek_line(stream, start), None
+    while (position < end or opened is not None) and (text_line := stream.readline()):
+        is_loose = unclosed_at is not None and position >= unclosed_at
+        was_quoted, quoted = (False, False) if is_loose else (quoted, _is_quoted_after(text_line, quoted))
+        if quoted and not was_quoted:
+            opened = position
+        position += len(text_line)
+        if not quoted and opened is not None:
+            stream.seek(opened)
+            yield _decoded(stream.read(position - opened))
+            opened = None
+        elif not (quoted or was_quoted or text_line in _EMPTY_LINES):
+            yield _decoded(text_line)
+    if opened is not None:
+        stream.seek(opened)
+        yield from (_decoded(text_line) for text_line in stream if text_line not in _EMPTY_LINES)
+
+
+def _line_rows(
+    stream: IO[bytes], lines_before: int = 0, unclosed_at: int | None = None, *segment: int, header: Sequence[str]
+) -> Iterator[tuple]:
     """Give each data line with its number and the place of each name of `header` in its file."""
-    cells = re.findall(f"({_CELL});", next(_lines(stream), "") + ";")
+    cells = re.findall(f"({_CELL});", next(_lines(stream, unclosed_at), "") + ";")
     names = [re.sub(r'\A"([^"]*)"', r"\1", cell) for cell in cells]
     places = [names.index(name) if name in names else -1 for name in header]
-    return ((places, *numbered) for numbered in enumerate(_lines(stream, *segment), lines_before) if numbered[0])
+    numbered = enumerate(_lines(stream, unclosed_at, *segment), lines_before)
+    return ((places, line_no, line) for line_no, line in numbered if line_no)
 
 
 def _bound_cells(lines: DataFrame, header: Sequence[str]) -> DataFrame:
@@ -146,31 +178,56 @@ def read_csv_files(files: DataFrame, header: Sequence[str]) -> DataFrame:
 
 
 def _outcomes(stream: IO[bytes], start: int, end: int) -> Iterator[tuple]:
-    """Tell how a segment ends and how many lines begin in it, were it to start outside or inside quotes."""
-    for assumed in (False, True):
-        position, quoted, lines = _seek_line(stream, start), assumed, 0
+    """Tell how a segment ends and how many lines begin in it, were it to start outside or inside quotes.
+
+    Also tell where the last of them begins, and how many there would be if the line then under way never ended.
+    """
+    for assumed in (False, True) if start else (False,):
+        position, quoted, lines, last_start, continued = _seek_line(stream, start), assumed, 0, None, 0
         while position < end and (text_line := stream.readline()):
-            lines += not (quoted or text_line in _EMPTY_LINES)
+            if text_line not in _EMPTY_LINES:
+                continued += 1
+                if not quoted:
+                    lines, last_start, continued = lines + 1, position, 0
             position, quoted = position + len(text_line), _is_quoted_after(text_line, quoted)
-        yield end, assumed, quoted, lines
+        yield end, assumed, quoted, lines, last_start, lines + continued
 
 
-def scan_csv_strings(spark: SparkSession, files: Sequence[Segment], header: Sequence[str]) -> DataFrame:
-    """Read files from a file system exactly like `read_csv_files`, with many tasks reading each.
-
-    A segment can't tell whether it starts inside quotes. A first pass works out both cases for every
-    segment that another follows, and chaining those few rows settles it.
-    """
-    segments, outcomes = split_files(spark, files), {}
-    if followed := [segment for segment, following in pairwise(segments) if following.start]:
-        schema = "until bigint, assumed boolean, quoted boolean, lines bigint"
-        tried = expand_content(segment_table(spark, followed), _outcomes, schema, "start", "end")
-        outcomes = {(row.file_id, row.until, row.assumed): row for row in tried.drop("path").collect()}
-    quoted, before = [], []
+def _settle(segments: list[Segment], outcomes: Mapping[tuple, Row]) -> CsvFile:
+    """Chain a file's outcomes forwards. If it ends inside quotes, go backwards to the line that they belong to."""
+    chained, quoted, unclosed_at = [], False, None
     for segment in segments:
-        previous = outcomes[segment.file_id, segment.start, quoted[-1]] if segment.start else None
-        quoted.append(previous.quoted if previous else False)
-        before.append(before[-1] + previous.lines if previous else 0)
-    settled = segment_table(spark, segments, quoted=pa.array(quoted, pa.bool_()), before=pa.array(before, pa.int64()))
-    read = partial(_line_rows, header=header)
-    return _bound_cells(expand_content(settled, read, _LINE_SCHEMA, "before", "start", "end", "quoted"), header)
+        chained.append(outcomes[segment.file_id, segment.end, quoted])
+        quoted = chained[-1].quoted
+    counts, place = [outcome.lines for outcome in chained], len(chained)
+    while quoted and unclosed_at is None:
+        place -= 1
+        counts[place], unclosed_at = chained[place].lines_if_unclosed, chained[place].last_start
+    *before, total = accumulate(counts, initial=0)
+    verdict = (UNCLOSED_QUOTE, None) if quoted else (OK, total - 1) if total else (NO_HEADER, None)
+    return CsvFile(segments[0].path, *verdict, unclosed_at, segments, [outcome.assumed for outcome in chained], before)
+
+
+def survey_csv_files(spark: SparkSession, files: Sequence[Segment]) -> list[CsvFile]:
+    """Check files on a file system to their ends, with many tasks reading each.
+
+    A segment can't tell whether it starts inside quotes. So both cases are worked out for every segment,
+    and chaining those few rows settles it.
+    """
+    segments = split_files(spark, files)
+    tried = expand_content(segment_table(spark, segments), _outcomes, _OUTCOME, "start", "end")
+    outcomes = {(row.file_id, row.until, row.assumed): row for row in tried.drop("path").collect()}
+    return [_settle(list(own), outcomes) for _, own in groupby(segments, attrgetter("file_id"))]
+
+
+def scan_csv_strings(spark: SparkSession, files: Sequence[CsvFile], header: Sequence[str]) -> DataFrame:
+    """Read surveyed files exactly like `read_csv_files`. A task reads only the lines that begin in its segment."""
+    settled = segment_table(
+        spark,
+        [segment for file in files for segment in file.segments],
+        before=pa.array([before for file in files for before in file.lines_before], pa.int64()),
+        unclosed_at=pa.array([file.unclosed_at for file in files for _ in file.segments], pa.int64()),
+        quoted=pa.array([quoted for file in files for quoted in file.starts_quoted], pa.bool_()),
+    )
+    read, arguments = partial(_line_rows, header=header), ("before", "unclosed_at", "start", "end", "quoted")
+    return _bound_cells(expand_content(settled, read, _LINE_SCHEMA, *arguments), header)

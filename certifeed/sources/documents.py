@@ -12,8 +12,10 @@ An archive that yields no document gives one document row with `member_no` 0 tha
 show only after some records have left the task, so record rows count only if their document row is `OK`.
 """
 
+import math
 from collections.abc import Generator, Iterable, Iterator
 from functools import partial
+from itertools import chain, takewhile
 from typing import IO
 from xml.parsers import expat
 from xml.sax.saxutils import quoteattr
@@ -31,6 +33,7 @@ ILL_FORMED, NO_RECORDS = "ill_formed", "no_records"
 
 DOCUMENT_ORDER = ("file_id", "member_no", "record_no")
 
+_READ_ON_BYTES = 4096
 _SCHEMA = "member_no int, status string, feed_version string, record_count bigint, record_no bigint, xml string"
 
 
@@ -46,10 +49,10 @@ class RecordCutter:
     """
 
     def __init__(self, any_depth: bool):
-        self.is_well_formed, self.has_version, self.version, self.count = True, False, UNKNOWN_VERSION, 0
+        self.fault_at, self.has_version, self.version, self.count = None, False, UNKNOWN_VERSION, 0
         self._any_depth, self._in_version = any_depth, False
         self._ancestors, self._open, self._markup, self._finished = [], [], [], []
-        self._bytes_read, self._record_end = 0, None
+        self._start, self._end, self._skipped = 0, math.inf, 0
         self._parser = expat.ParserCreate()
         self._parser.buffer_text = True
         self._parser.StartElementHandler = self._started
@@ -57,11 +60,17 @@ class RecordCutter:
         self._parser.EndElementHandler = self._ended
         self._parser.SkippedEntityHandler = self._parser.ExternalEntityRefHandler = _refuse_entity
 
+    def _place(self) -> int:
+        return self._parser.CurrentByteIndex + self._skipped
+
+    def _is_own(self) -> bool:
+        return self._start <= self._place() < self._end
+
     def _started(self, tag: str, attributes: dict[str, str]) -> None:
-        self._in_version = tag == VERSION_TAG and len(self._ancestors) == 1 and not self.has_version
+        self._in_version = tag == VERSION_TAG and len(self._ancestors) == 1 and not self.has_version and self._is_own()
         if self._in_version:
             self.has_version, self.version = True, None
-        elif tag == RECORD_TAG and (self._any_depth or len(self._ancestors) == 1):
+        elif tag == RECORD_TAG and (self._any_depth or len(self._ancestors) == 1) and self._is_own():
             self.count += 1
             self._open.append((len(self._ancestors), len(self._markup), self.count))
         self._ancestors.append(tag)
@@ -83,32 +92,44 @@ class RecordCutter:
             self._markup.append(f"</{tag}>")
         if tag != RECORD_TAG:
             return
-        self._record_end = self._parser.CurrentByteIndex + len(f"</{tag}>")
         if self._open and self._open[-1][0] == len(self._ancestors):
             _, first, record_no = self._open.pop()
             self._finished.append((record_no, "".join(self._markup[first:])))
         if not self._open:
             self._markup.clear()
 
-    def _parse(self, chunk: bytes, is_last: bool) -> list[tuple[int, str]]:
-        self._finished = []
-        self._bytes_read += len(chunk)
-        try:
-            if self.is_well_formed:
-                self._parser.Parse(chunk, is_last)
-        except (expat.ExpatError, LookupError, ValueError):
-            self.is_well_formed = False
-        return self._finished
+    def records(self, content: Iterable[bytes]) -> Iterator[tuple[int, str]]:
+        """Read all of `content`, and give the numbered records. `fault_at` then tells where it went wrong, if so."""
+        for chunk in chain(filter(None, content), [b""]):
+            self._finished = []
+            try:
+                if self.fault_at is None:
+                    self._parser.Parse(chunk, not chunk and self._wants_more())
+            except (expat.ExpatError, LookupError, ValueError):
+                self.fault_at = max(self._place(), self._start)
+            yield from self._finished
+
+    def _wants_more(self, _chunk: bytes = b"") -> bool:
+        return self.fault_at is None and bool(self._place() <= self._end or self._open or self._in_version)
+
+    def records_of_part(
+        self, stream: IO[bytes], start: int, end: int | None, prolog: int, ancestors: bytes
+    ) -> Iterator[tuple[int, str]]:
+        """Give the records that start in a part of a document, reading on until the last of them has ended.
+
+        The document's first `prolog` bytes and the start tags of the `ancestors` stand in for all before the part.
+        """
 
-    def records(self, content: Iterable[bytes], is_whole: bool = True) -> Iterator[tuple[int, str]]:
-        """Read all of `content`, which ends the document if it `is_whole`, and give the numbered records."""
-        for chunk in content:
-            yield from self._parse(chunk, False)
-        yield from self._parse(b"", is_whole)
+        def content() -> Iterator[bytes]:
+            stream.seek(0)
+            yield from chunks(stream, prolog)
+            yield ancestors
+            stream.seek(start)
+            yield from chunks(stream, self._end - start)
+            yield from iter(partial(stream.read, _READ_ON_BYTES), b"")
 
-    def ancestors_between_records(self) -> list[str] | None:
-        """Return the open elements, provided the last bytes read closed a record that lies in no other."""
-        return list(self._ancestors) if self._record_end == self._bytes_read and not self._open else None
+        self._start, self._end, self._skipped = start, end or math.inf, start - prolog - len(ancestors)
+        return self.records(takewhile(self._wants_more, content()))
 
 
 def _record_rows(content: Iterable[bytes], member_no: int, any_depth: bool) -> Generator[tuple, None, tuple]:
@@ -116,7 +137,7 @@ def _record_rows(content: Iterable[bytes], member_no: int, any_depth: bool) -> G
     cutter = RecordCutter(any_depth)
     for record_no, xml in cutter.records(content):
         yield member_no, None, None, None, record_no, xml
-    if not cutter.is_well_formed:
+    if cutter.fault_at is not None:
         return member_no, ILL_FORMED, None, None, None, None
     return member_no, OK if cutter.count else NO_RECORDS, cutter.version, cutter.count, None, None
 
@@ -139,13 +160,13 @@ def _archive_rows(stream: IO[bytes], any_depth: bool, first_only: bool) -> Itera
     yield from document_rows or [(0, NO_XML, None, None, None, None)]
 
 
-def scan_xml_files(files: DataFrame, any_depth: bool = True) -> DataFrame:
-    """Cut plain XML files into records: those at any depth, or only the children of the root."""
+def cut_whole_files(files: DataFrame, any_depth: bool = True) -> DataFrame:
+    """Have one task cut each plain XML file into records: those at any depth, or only the children of the root."""
     return expand_content(files, partial(_plain_rows, any_depth=any_depth), _SCHEMA)
 
 
-def scan_xml_archives(archives: DataFrame, any_depth: bool = True, first_only: bool = True) -> DataFrame:
-    """Cut the first XML member of each archive, or all of them, into records."""
+def cut_whole_archives(archives: DataFrame, any_depth: bool = True, first_only: bool = True) -> DataFrame:
+    """Have one task cut the first XML member of each archive, or all of them, into records."""
     return expand_content(archives, partial(_archive_rows, any_depth=any_depth, first_only=first_only), _SCHEMA)
 
 

@@ -1,6 +1,7 @@
 """Files as a table: `file_id` in load order, `path` and, for landed files, the bytes in `content`.
 
 A file without `content` is streamed from its path by the task that needs it, so it may have any size.
+If it has a `source`, that is the path of the copy to read.
 """
 
 import io
@@ -48,14 +49,19 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> list[Segment]:
     return files
 
 
-def _segment_bytes(spark: SparkSession, total: int) -> int:
+def segment_bytes(spark: SparkSession, total: int) -> int:
+    """Return one task's share of `total` bytes: no more than Spark's own splits, and little enough to use all cores."""
     per_core = math.ceil(total / spark.sparkContext.defaultParallelism)
     return min(max(per_core, CHUNK_BYTES), spark._jconf.filesMaxPartitionBytes())
 
 
+def tasks_for(spark: SparkSession, total: int) -> int:
+    return max(math.ceil(total / spark._jconf.filesMaxPartitionBytes()), spark.sparkContext.defaultParallelism)
+
+
 def split_files(spark: SparkSession, files: Sequence[Segment]) -> list[Segment]:
-    """Cut files into segments no larger than Spark's own splits, and enough of them to fill all cores."""
-    step = _segment_bytes(spark, sum(file.end for file in files))
+    """Cut files into segments of one task's share."""
+    step = segment_bytes(spark, sum(file.end for file in files))
     return [
         file._replace(start=start, end=min(start + step, file.end))
         for file in files
@@ -67,8 +73,7 @@ def segment_table(spark: SparkSession, segments: Sequence[Segment], **columns: p
     """Deal segments, with any further `columns`, out over as many tasks as their bytes call for."""
     fields = pa.struct({"file_id": pa.int64(), "path": pa.string(), "start": pa.int64(), "end": pa.int64()})
     table = pa.table({**dict(zip(Segment._fields, pa.array(segments, fields).flatten())), **columns})
-    splits = math.ceil(sum(segment.end - segment.start for segment in segments) / spark._jconf.filesMaxPartitionBytes())
-    tasks = min(max(splits, spark.sparkContext.defaultParallelism), max(len(segments), 1))
+    tasks = min(tasks_for(spark, sum(segment.end - segment.start for segment in segments)), max(len(segments), 1))
     numbered = spark.createDataFrame(table.append_column("task", pa.array(range(len(segments)), pa.int32())))
     return numbered.repartitionById(tasks, "task").drop("task")
 
@@ -93,7 +98,7 @@ def route_files_by_name(path: Column, rules: Mapping[str, str]) -> Column:
 def _open(files: pa.RecordBatch, row: int) -> IO[bytes]:
     if "content" in files.column_names:
         return io.BufferedReader(pa.BufferReader(files["content"][row].as_buffer() or b""))
-    file_system, path = locate_in_task(files["path"][row].as_py())
+    file_system, path = locate_in_task(files["source" if "source" in files.column_names else "path"][row].as_py())
     return io.BufferedReader(file_system.open_input_file(path), CHUNK_BYTES)
 
 

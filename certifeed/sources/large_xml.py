@@ -1,107 +1,133 @@
-"""XML files and ZIP archives on a file system, of any size, as the rows of `documents`.
+"""XML files and ZIP archives of any size, landed or on a file system, as the rows of `documents`.
 
-A plain file is read by many tasks at once. Its segments are moved to end just after a record's closing
-tag, and each is parsed as if it followed the file's first record directly. That is right if every
-segment leaves the parser as that first record does, which each task checks for its own. A file that
-fails the check, with that tag in a comment just there for instance, is read again from start to end by
-one task. So the result never depends on how a file is split.
+A file that is no more than one task's share is cut by one task. A larger one is shared out:
+
+1. Unless it is a plain file already, it is spooled to the shared folder.
+2. Its segments are skimmed side by side, which gives each part its ancestors.
+3. Each part is parsed behind those ancestors. It yields the records that start in it, and reads on to
+   finish the last.
+
+Rows and refusals are the same either way, wherever the parts end.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import IO
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from certifeed.filesystem import scratch_folder
 from certifeed.operators.columns import union_all
-from certifeed.operators.skew import over_all_cores
 from certifeed.sources.archives import OK
 from certifeed.sources.documents import (
+    ILL_FORMED,
     NO_RECORDS,
-    RECORD_TAG,
     RecordCutter,
+    cut_whole_archives,
+    cut_whole_files,
     is_record,
-    scan_xml_archives,
-    scan_xml_files,
 )
-from certifeed.sources.files import Segment, chunks, expand_content, list_files, segment_table, split_files
-from certifeed.workspace import materialize
-
-_CLOSING = f"</{RECORD_TAG}>".encode()
-# Every task reads the file up to the end of its first record, provided that is no more than this.
-_MAX_HEAD_BYTES = 64 << 20
-_SCHEMA = "segment bigint, has_version boolean, feed_version string, record_count bigint, record_no bigint, xml string"
-
-
-def _after_closing_tag(stream: IO[bytes], start: int, end: float = math.inf) -> int | None:
-    """Find the end of the first closing tag that begins from `start` up to `end`."""
-    stream.seek(start)
-    window = b""
-    for chunk in chunks(stream, end - start + len(_CLOSING) - 1):
-        window = window[1 - len(_CLOSING) :] + chunk
-        if _CLOSING in window:
-            return stream.tell() - len(window) + window.index(_CLOSING) + len(_CLOSING)
-    return None
-
-
-def _segment_rows(stream: IO[bytes], start: int, end: int, any_depth: bool) -> Iterator[tuple]:
-    """Give a segment's records, numbered from 1, and a summary that has a `record_count` if the check holds."""
-    first = _after_closing_tag(stream, start, end) if start else 0
-    if first is None:
-        return
-    head, last = _after_closing_tag(stream, 0, _MAX_HEAD_BYTES) or 0, _after_closing_tag(stream, end)
+from certifeed.sources.files import expand_content, list_files, segment_bytes, segment_table, tasks_for
+from certifeed.sources.spool import spool_archives, spool_files
+from certifeed.sources.xml_cuts import document_parts
+from certifeed.workspace import materialize, materialize_measured, working_folder
+
+# About how much larger an export is unpacked. It only decides whether an archive is worth sharing out.
+_INFLATION = 16
+_PART = (
+    "part bigint, fault_at bigint, has_version boolean, feed_version string, record_count bigint, "
+    "record_no bigint, xml string"
+)
+
+
+def part_rows(
+    stream: IO[bytes], start: int, end: int | None, prolog: int, ancestors: bytes, any_depth: bool
+) -> Iterator[tuple]:
+    """Give a part's records, numbered from 1, and then its summary."""
     cutter = RecordCutter(any_depth)
-    stream.seek(0)
-    in_head = list(cutter.records(chunks(stream, head), is_whole=False))
-    assumed, skipped = cutter.ancestors_between_records(), cutter.count if start else 0
-    yield from ((start, None, None, None, *record) for record in in_head if not start)
-
-    stream.seek(max(first, head))
-    rest = chunks(stream, last - stream.tell()) if last else chunks(stream)
-    for record_no, xml in cutter.records(rest, is_whole=not last):
-        yield start, None, None, None, record_no - skipped, xml
-    holds = cutter.is_well_formed and (not last or assumed and assumed == cutter.ancestors_between_records())
-    yield start, cutter.has_version, cutter.version, cutter.count - skipped if holds else None, None, None
-
-
-def scan_xml_header(summaries: DataFrame) -> DataFrame:
-    """Add up the summaries of each file's segments to its document row."""
-    files = summaries.groupBy("file_id", "path").agg(
-        F.min_by("feed_version", F.struct(~F.col("has_version"), "segment")).alias("feed_version"),
-        F.sum("record_count").alias("record_count"),
-    )
-    return files.withColumn("status", F.when(F.col("record_count") > 0, OK).otherwise(NO_RECORDS))
-
-
-def _scan_in_segments(spark: SparkSession, files: Sequence[Segment], any_depth: bool) -> DataFrame:
-    segments = segment_table(spark, split_files(spark, files))
-    rows = materialize(expand_content(segments, partial(_segment_rows, any_depth=any_depth), _SCHEMA, "start", "end"))
-    file = Window.partitionBy("file_id")
-    summaries = rows.where(~is_record()).withColumns(
-        {
-            "holds": F.bool_and(F.col("record_count").isNotNull()).over(file),
-            "before": F.sum("record_count").over(file.orderBy("segment")) - F.col("record_count"),
-        }
+    for record in cutter.records_of_part(stream, start, end, prolog, ancestors):
+        yield start, None, None, None, None, *record
+    yield start, cutter.fault_at, cutter.has_version, cutter.version, cutter.count, None, None
+
+
+def scan_xml_header(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up the summaries of each document's parts to its document row."""
+    is_sound, count = F.count("fault_at") == 0, F.sum("record_count")
+    return summaries.groupBy(*keys).agg(
+        F.when(~is_sound, ILL_FORMED).when(count > 0, OK).otherwise(NO_RECORDS).alias("status"),
+        F.when(is_sound, F.min_by("feed_version", F.struct(~F.col("has_version"), "part"))).alias("feed_version"),
+        F.when(is_sound, count).alias("record_count"),
     )
-    # There is one summary per segment, so this is no larger than the list of segments.
-    offsets = F.broadcast(summaries.where("holds").select("file_id", "segment", "before"))
-    records = rows.where(is_record()).join(offsets, ["file_id", "segment"])
-    records = records.selectExpr("file_id", "path", "before + record_no AS record_no", "xml")
-    split = union_all([records, scan_xml_header(summaries.where("holds"))]).withColumn("member_no", F.lit(0))
-    irregular = over_all_cores(summaries.where("NOT holds AND segment = 0").select("file_id", "path"), "file_id")
-    return scan_xml_files(irregular, any_depth).unionByName(split)
+
+
+def _cut_in_parts(members: DataFrame, any_depth: bool) -> DataFrame:
+    """Cut the document at each `source`, of `size` bytes. Rows without one are document rows already."""
+    members, measured = materialize_measured(members, size=F.expr("coalesce(sum(size), 0)"))
+    documents = members.where("source IS NOT NULL").drop("status")
+    spark, keys = members.sparkSession, documents.drop("size").columns
+    step, tasks = segment_bytes(spark, measured["size"]), tasks_for(spark, measured["size"])
+    parts = documents.drop("size").join(document_parts(documents, step, tasks), "source")
+    dealt, cut = parts.repartitionByRange(tasks, "file_id", "source", "start"), partial(part_rows, any_depth=any_depth)
+    rows = materialize(expand_content(dealt, cut, _PART, "start", "end", "prolog", "ancestors"))
+
+    summaries, document = rows.where(~is_record()), Window.partitionBy("file_id", "source")
+    offsets = summaries.select(
+        "file_id",
+        "source",
+        "part",
+        (F.sum("record_count").over(document.orderBy("part")) - F.col("record_count")).alias("before"),
+        F.min("fault_at").over(document).alias("first_fault"),
+    ).where("first_fault IS NULL OR part <= first_fault")
+    # There is one summary per task, so this is no larger than Spark's own list of splits.
+    records = rows.where(is_record()).join(F.broadcast(offsets), ["file_id", "source", "part"])
+    numbered = records.select(*keys, F.expr("before + record_no AS record_no"), "xml")
+    return union_all([numbered, scan_xml_header(summaries, keys), members.where("source IS NULL")])
+
+
+def _scan(
+    files: DataFrame,
+    inflation: int,
+    cut_whole: Callable[[DataFrame], DataFrame],
+    spool: Callable[[DataFrame, str], DataFrame] | None,
+    any_depth: bool,
+) -> DataFrame:
+    spark = files.sparkSession
+    size = (F.length("content") if "content" in files.columns else F.col("size")).cast("bigint") * inflation
+    total, largest = files.agg(F.sum(size), F.max(size)).first()
+    share = segment_bytes(spark, total or 0)
+    if (largest or 0) <= share:
+        return cut_whole(files.drop("size"))
+    small, large = cut_whole(files.where(size.isNull() | (size <= share)).drop("size")), files.where(size > share)
+    with scratch_folder(spark, working_folder(spark)) as folder:
+        in_place = {"member_no": F.lit(0), "source": F.col("path")}
+        shared = _cut_in_parts(spool(large.drop("size"), folder) if spool else large.withColumns(in_place), any_depth)
+    return small.union(shared.select(*small.columns))
+
+
+def scan_xml_files(files: DataFrame, any_depth: bool = True) -> DataFrame:
+    """Cut plain XML files into records: those at any depth, or only the children of the root.
+
+    A file has its `content`, or else a `path` and a `size`.
+    """
+    spool = spool_files if "content" in files.columns else None
+    return _scan(files, 1, partial(cut_whole_files, any_depth=any_depth), spool, any_depth)
+
+
+def scan_xml_archives(archives: DataFrame, any_depth: bool = True, first_only: bool = True) -> DataFrame:
+    """Cut the first XML member of each archive, or all of them, into records like `scan_xml_files`."""
+    cut_whole = partial(cut_whole_archives, any_depth=any_depth, first_only=first_only)
+    return _scan(archives, _INFLATION, cut_whole, partial(spool_archives, first_only=first_only), any_depth)
 
 
 def scan_xml_records(
     spark: SparkSession, paths: Sequence[str], any_depth: bool = True, first_only: bool = True
 ) -> DataFrame:
     """Cut the named files into records, numbering the files in the order given. A '.zip' file is an archive."""
-    files = list_files(spark, paths)
-    archives = [file for file in files if file.path.endswith(".zip")]
-    plain = [file for file in files if not file.path.endswith(".zip")]
-    scans = [_scan_in_segments(spark, plain, any_depth)] if plain else []
-    if archives or not plain:
-        scans.append(scan_xml_archives(segment_table(spark, archives).select("file_id", "path"), any_depth, first_only))
+    listed, scans = list_files(spark, paths), []
+    for is_archive in sorted({file.path.endswith(".zip") for file in listed}) or [False]:
+        alike = [file for file in listed if file.path.endswith(".zip") == is_archive]
+        files = segment_table(spark, alike).selectExpr("file_id", "path", "end AS size")
+        scan = partial(scan_xml_archives, first_only=first_only) if is_archive else scan_xml_files
+        scans.append(scan(files, any_depth))
     return union_all(scans)

@@ -14,7 +14,8 @@ from certifeed.registry.records import read_fields
 from certifeed.registry.schema import NUMBER
 from certifeed.sinks.store import Draft, Store
 from certifeed.sources.catalog import listings, successful
-from certifeed.sources.documents import balance_records, fault_of, is_record, scan_xml_archives
+from certifeed.sources.documents import balance_records, fault_of, is_record
+from certifeed.sources.large_xml import scan_xml_archives
 from certifeed.sources.tables import new_store, stream_table
 from certifeed.streaming.sinks import KeyedTable, append_batch, start_into_store, work_off
 from certifeed.workspace import materialize

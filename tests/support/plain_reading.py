@@ -138,6 +138,14 @@ def csv_rows(content: bytes) -> list[list[str]]:
     ]
 
 
+def csv_status(content: bytes) -> tuple[str, int | None]:
+    """Tell whether a file is sound, and count its data lines if so. An open quote swallows whatever is appended."""
+    *rows, last = csv_rows(content + b"\nend")
+    if last != ["end"]:
+        return "unclosed_quote", None
+    return ("ok", len(rows) - 1) if rows else ("no_header", None)
+
+
 def catalog_entries(response) -> list[SimpleNamespace]:
     try:
         listed = json.loads(response.body or "").get("data") or []

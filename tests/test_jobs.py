@@ -1,19 +1,18 @@
 """The jobs on real files. All exports here are made up, and some are broken on purpose."""
 
 import json
-import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from certifeed.plans import csv_sync, enrichment, inspection, landing, lookups, search, xml_sync, xml_trials
+from certifeed.plans import csv_sync, enrichment, inspection, landing, lookups, search, xml_sync
 from certifeed.plans.refusal import SyncRefused
 from certifeed.registry.schema import DATA_TABLES, SCHEMAS
 from certifeed.reports.feed_quality import feed_lost_records
 from certifeed.sinks.store import Store
-from certifeed.sources.tables import read_table, read_tables
-from tests.support.compare import assert_rows, executed_plan, rows_of, settings
+from certifeed.sources.tables import read_table, read_tables, working_copy
+from tests.support.compare import assert_rows, rows_of, settings
 from tests.support.folders import archive, document, fiche, landed, response, tag, write_folder
 from tests.support.plain_reading import open_folder
 
@@ -163,19 +162,6 @@ def test_inspection_reports_bad_files_and_shows_the_others(spark, files, tmp_pat
     assert_rows(found, [(1, " <p>Pétrir</p> ", "D1: None | None: sans code")])
 
 
-def test_the_run_of_a_folder_reads_only_its_own_partition(spark, tmp_path, monkeypatch):
-    plans = []
-
-    def only_plan(store, export):
-        plans.append(executed_plan(export.rows))
-        return store.current()
-
-    monkeypatch.setattr(xml_trials, "publish_export", only_plan)
-    folder = write_folder(tmp_path, landed_files=[landed(1, "a/1.xml", EXPORT), landed(2, "2.xml", EXPORT)])
-    xml_trials.sync_from_xml_files(spark, folder)
-    assert len(plans) == 2 and all(re.search(r"PartitionFilters: \[[^]]*= folder-", plan) for plan in plans)
-
-
 def test_a_failure_before_publishing_leaves_the_store_as_it_was(loaded, files, monkeypatch):
     def fail(*_arguments):
         raise OSError("disk full")
@@ -252,7 +238,7 @@ def test_csv_files_reconcile_all_tables(spark, loaded, files, origin):
         [("001", "deux\nlignes", "Jury A"), ("007", "NA", None)],
     )
     assert (3, "RNCP1", 'a;"b"', "UNKNOWN", None) in rows_of(version.table("partenaires"))
-    assert version.table("partenaires_by_siret").count() == 3
+    assert [row.id for row in lookups.lookup_digits_prefix(version, "").sort("id").collect()] == [1, 3]
     assert_rows(
         version.table("rejected_partenaires").select("nom_partenaire", "reason"),
         [("Q", "unknown_fiche"), ("R", "no_number")],
@@ -273,6 +259,27 @@ def test_a_repeated_header_name_or_a_hidden_file_name_deletes_nothing(loaded, fi
     assert loaded.table("partenaires").count() == 2
 
 
+@pytest.mark.parametrize("nothing", [b"", b"\xef\xbb\xbf", b"\r\n\n"], ids=["no_bytes", "mark_only", "empty_lines"])
+def test_files_that_were_cut_short_stop_the_csv_sync(spark, awkward_dir, files, nothing):
+    store = working_copy(spark, awkward_dir)
+    export = {"Standard.csv": nothing, "Blocs.csv": b"A\n", "Partenaires.csv": b'A\n"b\n', "Metiers.csv": b""}
+    with pytest.raises(SyncRefused, match=r"^2 file.*Standard.csv: no_header; .*Partenaires.csv: unclosed_quote$"):
+        csv_sync.sync_csv(store, files(export))
+    assert store.current().number == 1
+
+
+def test_a_receipt_shows_each_file_and_the_store_afterwards(store, files):
+    export = {"Standard.csv": b'Id_Fiche\n"1\n"\n\n2', "Blocs.csv": b'"Numero_Fiche'}
+    assert_rows(
+        csv_sync.attempt_csv_sync(store, files(export)).drop("path"),
+        [("fiches", "ok", 2, False, 0), ("bloc_competences", "unclosed_quote", None, False, 0)],
+    )
+    assert_rows(
+        csv_sync.attempt_csv_sync(store, files(export | {"Blocs.csv": b'"Numero_Fiche"'})).drop("path"),
+        [("fiches", "ok", 2, True, 2), ("bloc_competences", "ok", 0, True, 0)],
+    )
+
+
 def test_without_a_file_of_fiches_none_is_deleted(loaded, files):
     csv_sync.sync_csv(loaded, files({"Certificateurs.csv": b"Numero_Fiche\nRS2\n"}))
     assert loaded.table("fiches").count() == 2

@@ -47,9 +47,9 @@ def test_cascade_spares_children_without_a_parent(spark):
     assert_rows(merge.cascade_delete(children, removed, KEY).select("value"), [("c",), ("d",)])
 
 
-@pytest.mark.parametrize("primary_key", [False, True])
-def test_update_overwrites_with_the_last_row_even_if_null(target, source, primary_key):
-    changes = merge.update_matched(target, source, KEY, ORDER, primary_key=primary_key)
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_update_overwrites_with_the_last_row_even_if_null(target, source, buckets):
+    changes = merge.update_matched(target, source, KEY, ORDER, buckets=buckets)
     assert_rows(changes, [(1, "a", "own", "keep"), (2, None, "own", "update")])
 
 

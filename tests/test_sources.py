@@ -2,21 +2,27 @@
 
 import io
 import random
+from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 from xml.etree import ElementTree
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
-from certifeed.sources import archives, documents, files, large_xml
-from certifeed.sources.csv_files import read_csv_files, scan_csv_strings
-from tests.support.compare import assert_rows, executed_plan, rows_of
+from certifeed.sources import archives, csv_files, documents, files, large_xml, spool, xml_cuts
+from certifeed.sources.csv_files import read_csv_files, scan_csv_strings, survey_csv_files
+from certifeed.workspace import working_folder
+from tests.support.compare import assert_rows, executed_plan, rows_of, settings
 from tests.support.folders import archive, document, fiche, tag
-from tests.support.plain_reading import csv_rows
+from tests.support.plain_reading import csv_rows, csv_status
 
 
 def random_markup(draw: random.Random, depth: int) -> str:
     if not depth or draw.random() < 0.3:
         leaves = ["é", "/>", "&#13;&lt;", "<!--</FICHE>-->", "<![CDATA[<FICHE>]]>", "<FICHE/>", '<FICHE a="/>&#10;" />']
-        return draw.choice(leaves)
+        return draw.choice([*leaves, "<?note </LOT><!-- ?>", "<!--<![CDATA[<?-->", "--> ?>", "<É a='\"/'></É>"])
     name = draw.choice(["FICHE", "FICHE", "FICHES", "LOT", "VERSION_FLUX"])
     content = "".join(random_markup(draw, depth - 1) for _ in range(draw.randint(0, 3)))
     return f"<{name}>{content}</{name}{draw.choice(['', ' '])}>"
@@ -40,9 +46,23 @@ def landed_table(spark, contents: list[bytes]):
     return spark.createDataFrame(list(enumerate(contents, start=1)), "file_id bigint, content binary")
 
 
+def surveyed(spark, folder, contents: list[bytes]) -> list[csv_files.CsvFile]:
+    return survey_csv_files(spark, files.list_files(spark, saved(folder, contents)))
+
+
+class Watched(io.BytesIO):
+    furthest = 0
+
+    def readline(self, *size) -> bytes:
+        line = super().readline(*size)
+        self.furthest = max(self.furthest, self.tell())
+        return line
+
+
 @pytest.fixture
 def tiny_segments(monkeypatch):
-    monkeypatch.setattr(files, "_segment_bytes", lambda *_arguments: 40)
+    for module in (files, large_xml):
+        monkeypatch.setattr(module, "segment_bytes", lambda *_arguments: 40)
 
 
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 1000])
@@ -59,24 +79,98 @@ def test_records_are_cut_exactly_wherever_the_chunks_end(monkeypatch, chunk_byte
         assert summary[2:4] == (root.findtext("VERSION_FLUX", "Unknown") or None, len(expected))
 
 
+def parts_of(content: bytes, step: int) -> list[tuple]:
+    stream, starts = io.BytesIO(content), range(0, max(len(content), 1), step)
+    return xml_cuts.chain_outcomes([row for at in starts for row in xml_cuts.skim_segment(stream, at, at + step)])
+
+
+def cut_part_by_part(content: bytes, parts: list[tuple], any_depth: bool) -> tuple | None:
+    """Return a document's version and its records in order, or None if it is ill-formed."""
+    rows = [row for part in parts for row in large_xml.part_rows(io.BytesIO(content), *part, any_depth)]
+    if any(fault_at is not None for _, fault_at, *_ in rows):
+        return None
+    return [row[3] for row in rows if row[2]][:1], [row[6] for row in sorted(row for row in rows if row[5])]
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "iso-8859-1", "utf-16", "utf-16-be"])
+@pytest.mark.parametrize("any_depth", [False, True])
+def test_parts_give_what_the_whole_document_gives_even_if_it_is_damaged(monkeypatch, encoding, any_depth):
+    monkeypatch.setattr(files, "CHUNK_BYTES", 30)
+    monkeypatch.setattr(documents, "_READ_ON_BYTES", 3)
+    draw, outcomes = random.Random(encoding), Counter()
+    prolog = f'<?xml version="1.0" encoding="{encoding}"?>' * (encoding == "iso-8859-1")
+    prolog += '<!DOCTYPE R [<!ENTITY own "<FICHE>é</FICHE>"><!ENTITY odd "<!--">]>'
+    for _ in range(400):
+        text = f"{prolog}{random_document(draw).decode().replace('é', draw.choice(['é', '&own;']))}<!-- <A> -->"
+        at = draw.randrange(len(text) + 1)
+        text = draw.choice([text, text, text[:at], text[:at] + draw.choice(["", "<", "<A>", "</R>"]) + text[at + 1 :]])
+        content = text.encode(encoding)
+        parts, whole = parts_of(content, draw.choice([7, 40, 99])), [(0, None, 0, b"")]
+        found = cut_part_by_part(content, parts, any_depth)
+        assert found == cut_part_by_part(content, whole, any_depth), text
+        outcomes[found is None, len(parts) > 1] += 1
+    assert outcomes[False, True] > 150 and outcomes[True, True] > 50
+
+
+def test_every_segment_becomes_a_part_whatever_the_wrappers_and_however_late_the_first_record():
+    records = [fiche(f"RS{place}", "<!--</FICHE>-->", INTITULE="&own;") for place in range(60)]
+    wrapped = tag("RNCP", tag("LOT", *records[:20]), *records[20:30]), tag("RS", *records[30:])
+    content = ('<!DOCTYPE R [<!ENTITY own "é">]>' + tag("R", tag("NOTES", "<A>x</A>" * 500), *wrapped)).encode()
+    parts = parts_of(content, 300)
+    assert [start // 300 for start, *_ in parts] == list(range(len(content) // 300 + 1))
+    assert {part[3].partition(b"<FICHE>")[0] for part in parts} >= {b"<R><NOTES>", b"<R><RNCP><LOT>", b"<R><RS>"}
+    expected = [record.replace("&own;", "é").replace("<!--</FICHE>-->", "") for record in records]
+    assert cut_part_by_part(content, parts, any_depth=True) == ([], expected)
+
+
 @pytest.mark.parametrize("any_depth", [False, True])
 def test_documents_read_in_tiny_segments_give_the_same_rows(spark, tmp_path, tiny_segments, any_depth):
     draw, records = random.Random(5), [fiche(f"é{place}") for place in range(9)]
     contents = [random_document(draw) for _ in range(200)]
     contents += [document(*records), document(*records)[:-10], document(tag("LOT", *records), *records), b""]
     contents += [tag("R", *records, tag("VERSION_FLUX", "late")).encode(encoding) for encoding in ("utf-8", "utf-16")]
-    whole = documents.scan_xml_files(landed_table(spark, contents), any_depth)
+    contents += [document(*records, "&", *records), b"no markup " * 20]
+    whole = documents.cut_whole_files(landed_table(spark, contents), any_depth)
     split = large_xml.scan_xml_records(spark, saved(tmp_path, contents), any_depth)
     assert_rows(split.select(*whole.columns), rows_of(whole))
 
 
-def test_each_segment_of_a_regular_export_stands_by_itself():
-    records = [fiche(f"RS{place}", INTITULE="&own;") for place in range(50)]
-    content = ('<!DOCTYPE R [<!ENTITY own "é">]>' + tag("R", tag("LOT", *records))).encode()
-    starts = range(0, len(content), 300)
-    rows = [row for start in starts for row in large_xml._segment_rows(io.BytesIO(content), start, start + 300, True)]
-    assert [row[5] for row in rows if row[4]] == [record.replace("&own;", "é") for record in records]
-    assert all(row[3] in range(5) for row in rows if not row[4])
+def test_a_large_landed_file_gives_the_same_rows(spark, tiny_segments):
+    landed = landed_table(spark, [document(fiche("RS1"), fiche("RS2")), b"<R/>", None])
+    assert_rows(large_xml.scan_xml_files(landed), rows_of(documents.cut_whole_files(landed)))
+
+
+@pytest.mark.parametrize("first_only", [False, True])
+def test_spooled_archives_give_the_same_rows_and_refusals(spark, tiny_segments, first_only):
+    sound = document(*[fiche(f"RS{place}") for place in range(9)])
+    two = archive({"b.xml": sound, "notes.txt": b"", "a.xml": document(fiche("RS9"))})
+    flipped = [two[:at] + bytes([two[at] ^ 1]) + two[at + 1 :] for at in (60, two.index(b"a.xml") + 20)]
+    odd = [archive(members) for members in ({"a.txt": sound}, {"a.xml": b"", "b.xml": sound}, {"a.xml": sound[:-9]})]
+    landed = landed_table(spark, [two, two[:-30], b"no archive", *flipped, *odd]).selectExpr("*", "'kept' AS url")
+    whole = rows_of(documents.cut_whole_archives(landed, first_only=first_only))
+    unreadable = {row[0] for row in whole if row[3] == "unreadable"}
+    expected = [row for row in whole if row[3] or row[0] not in unreadable]
+    assert_rows(large_xml.scan_xml_archives(landed, first_only=first_only), expected)
+    assert unreadable == {2, 3, 4, 5}
+
+
+def test_one_large_archive_is_cut_by_many_tasks_and_its_spool_is_removed(spark, tmp_path):
+    records = [fiche(f"RS{place}", INTITULE=str(place**9)) for place in range(2000)]
+    member = document(tag("RNCP", *records[:700]), tag("RS", *records[700:]))
+    (tmp_path / "export.zip").write_bytes(archive({"export.xml": member}))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(len(member) // 6 + 1)}):
+        scan = large_xml.scan_xml_records(spark, [str(tmp_path / "export.zip")])
+    assert_rows(scan.where("record_no > 0").select("record_no", "xml"), enumerate(records, start=1))
+    written = [pq.read_table(urlparse(file).path) for file in scan.inputFiles()]
+    per_task = [len(table) for table in written if "xml" in table.column_names]
+    assert len(per_task) == 6 and max(per_task) < 400
+    assert not list(Path(urlparse(working_folder(spark)).path).rglob("*.xml"))
+
+
+def test_a_spool_that_cannot_be_written_is_no_fault_of_the_archive(spark, tmp_path):
+    landed = landed_table(spark, [archive({"a.xml": document()})])
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        spool.spool_archives(landed, f"file:{tmp_path}/absent", first_only=True).collect()
 
 
 def test_each_member_of_an_archive_is_unpacked_once(monkeypatch):
@@ -105,7 +199,27 @@ def test_csv_cells_are_those_of_the_standard_library(spark, tmp_path, tiny_segme
     ]
     header = ["A", "B", "C", "D"]
     assert_rows(read_csv_files(landed_table(spark, contents), header), expected)
-    assert_rows(scan_csv_strings(spark, files.list_files(spark, saved(tmp_path, contents)), header), expected)
+    assert_rows(scan_csv_strings(spark, surveyed(spark, tmp_path, contents), header), expected)
+
+
+def test_stray_quotes_give_the_same_lines_in_segments_and_are_reported(spark, tmp_path, tiny_segments):
+    draw = random.Random(6)
+    signs = [b"a", b"bcdefg", b";", b'"', b"\n", b"\n", b"\r\n"]
+    contents = [b"A\n"[: draw.randint(0, 9)] + b"".join(draw.choices(signs, k=draw.randint(0, 90))) for _ in range(400)]
+    contents += [b"", b"\n" * 99, b'\xef\xbb\xbf"A' + b"\nb" * 50]
+    checked = surveyed(spark, tmp_path, contents)
+    assert [(file.status, file.line_count) for file in checked] == list(map(csv_status, contents))
+    assert_rows(scan_csv_strings(spark, checked, ["A"]), rows_of(read_csv_files(landed_table(spark, contents), ["A"])))
+
+
+@pytest.mark.parametrize("head", [b'A\n"open\n', b'"A\n'], ids=["in_a_line", "in_the_header"])
+def test_after_an_unclosed_quote_no_task_reads_beyond_its_segment(spark, tmp_path, tiny_segments, head):
+    content = head + b"line\n" * 200
+    (file,) = surveyed(spark, tmp_path, [content])
+    for segment, quoted, before in zip(file.segments, file.starts_quoted, file.lines_before):
+        stream = Watched(content)
+        rows = csv_files._line_rows(stream, before, file.unclosed_at, segment.start, segment.end, quoted, header=["A"])
+        assert len(list(rows)) <= 8 and stream.furthest <= segment.end + len(b"line\n")
 
 
 def test_a_huge_cell_full_of_quotes_is_read_whole(spark):
