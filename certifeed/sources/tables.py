@@ -28,12 +28,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """Read a landing table as a stream of its files. `options` go to the file source."""
+def stream_files(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
+    """Read a landing table, which needn't exist yet, as a stream of its files. `options` go to the file source."""
     # A pattern lets the source follow a single file as well as a folder.
-    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir)) + f"/{{{name}.parquet}}"
-    stream = spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
-    return stream if fills_all_cores(read_table(spark, data_dir, name)) else over_all_cores(stream, stream.columns[0])
+    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder)) + f"/{{{name}.parquet}}"
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """Stream a landing table like `stream_files`, dealing the batches of a small one out over all cores."""
+    stream, table = stream_files(spark, data_dir, name, **options), Location(spark, f"{data_dir}/{name}.parquet")
+    is_large = table.exists() and fills_all_cores(read_table(spark, data_dir, name))
+    return stream if is_large else over_all_cores(stream, stream.columns[0])
 
 
 def existing_tables(spark: SparkSession, data_dir: str, names: Sequence[str] = STORE_TABLES) -> Version:

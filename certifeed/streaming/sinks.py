@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -17,6 +17,16 @@ from certifeed.workspace import new_folder, temporary_tables
 MAX_PARTS = 16
 
 
+def _query_id(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def is_stopping(spark: SparkSession) -> bool:
+    """Tell whether the query whose batch this thread is writing has been told to stop."""
+    query_id = _query_id(spark)
+    return query_id is not None and not any(query.id == query_id and query.isActive for query in spark.streams.active)
+
+
 def start_into_store(
     stream: DataFrame,
     store: Store,
@@ -27,17 +37,20 @@ def start_into_store(
 ) -> StreamingQuery:
     """Start a query that has `stage` write each batch, and publishes the batch's id with its tables.
 
-    A batch that Spark repeats after a stop is recognised by that id and not written again. `after`
-    runs after every batch, repeated or not. With `every`, such as '5 minutes', the query keeps running.
+    A batch that Spark repeats after a stop is recognised by that id and not written again, and one
+    that changes nothing adds no version. `after` runs after every batch, repeated or not. With `every`,
+    such as '5 minutes', the query keeps running.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        mark = f"last_batch_of_{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        mark = f"last_batch_of_{_query_id(store.spark)}"
         draft = store.begin()
         if batch_id > draft.marks.get(mark, -1):
             with temporary_tables(store.spark):
                 stage(draft, batch)
-            draft.publish(**{mark: batch_id})
+            if draft.has_changes():
+                draft.publish(**{mark: batch_id})
+            draft.abandon()
         else:
             # Spark saves a batch's state only when the batch is computed.
             batch.write.format("noop").mode("append").save()

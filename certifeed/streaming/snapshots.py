@@ -1,122 +1,86 @@
 """Keeping the store in step with a stream of records, one whole snapshot at a time.
 
-A sync rebuilds the child tables from its input alone, so half a snapshot would erase the other
-half's children. Records are therefore parsed as they arrive and wait in one inbox table per day. A
-*manifest* says how many records a snapshot has and when it was complete. A batch only adds to a running
-count; an inbox is read once that count says that all may be in, and is then synced like any export.
+A snapshot is all records of one day. It waits in its inbox until its manifest and all its records have
+arrived, in whichever order, and is then synced like any export.
 """
 
 import logging
-import time
-from collections import Counter
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from certifeed.operators.dedupe import dedupe_first
-from certifeed.plans.run_log import append_sync_status, total_by
-from certifeed.plans.xml_sync import Export, normalise, stage_export
+from certifeed.plans.run_log import append_sync_status
+from certifeed.plans.xml_sync import stage_export
 from certifeed.registry.layout import ensure_tables
 from certifeed.registry.relations import overview
 from certifeed.registry.schema import FICHES
 from certifeed.sinks.store import Draft, Store
-from certifeed.sources.feed import LOAD_ORDER
-from certifeed.sources.tables import read_table, stream_table, working_copy
+from certifeed.sources.tables import stream_table, working_copy
+from certifeed.streaming.inbox import Manifest, complete_export, discard, receive, replayed_manifests, with_manifests
 from certifeed.streaming.sinks import start_into_store, work_off
-from certifeed.workspace import materialize, temporary_tables
+from certifeed.workspace import temporary_tables
 
 INBOX = "snapshot_inbox_"
 SOURCE = "xml-stream"
 
-# The store's marks: the day last applied, every day that was applied or skipped, and for each other day
-# an upper bound on the distinct records that have arrived.
-_APPLIED, _SETTLED, _WAITING = "last_snapshot", "settled_snapshots", "waiting_records"
-
-
-def snapshot_manifests(records: DataFrame) -> DataFrame:
-    """Describe fully delivered snapshots by their `record_count` and the time at which they were `completed_at`."""
-    return records.groupBy("snapshot_date").agg(
-        F.count("*").alias("record_count"), F.max("received_at").alias("completed_at")
-    )
-
-
-def _stage_snapshot(store: Store, day: date, arrived: Row) -> Draft:
-    started = time.monotonic()
-    with temporary_tables(store.spark):
-        rows = store.table(f"{INBOX}{day}")
-        if arrived.deliveries > arrived.unique:
-            rows = materialize(dedupe_first(rows, ["record_id"], ["received_at"]))
-            arrived = total_by(rows).first()
-        draft = stage_export(store, Export(rows, LOAD_ORDER, arrived.asDict(), started), last_snapshot=day)
-    append_sync_status(draft, arrived.asDict(), started, SOURCE, snapshot_date=day)
-    return draft
-
-
-def _in_completion_order(manifests: DataFrame) -> list[tuple[date, int]]:
-    """List each snapshot's day and record count. The calendar bounds their number."""
-    timed = manifests.select(F.unix_micros("completed_at"), "snapshot_date", "record_count")
-    return [(day, count) for _, day, count in sorted(timed.collect())]
-
-
-def apply_complete_snapshots(store: Store, manifests: DataFrame) -> None:
-    """Sync the waiting snapshots in the order of their completion, as far as their records have arrived.
-
-    One that is older than the last applied, or has no loadable record, is skipped. Each is published
-    with the mark that settles it, so none is applied or logged twice.
+# The store's marks: the day last applied, every day that was applied or skipped, and the manifests of the others.
+_APPLIED, _SETTLED, _ANNOUNCED = "last_snapshot", "settled_snapshots", "announced_snapshots"
+
+
+def _settle(store: Store, manifest: Manifest) -> bool:
+    """Apply or skip a snapshot, and publish that with the mark that settles it. Return false if it must wait."""
+    draft, inbox, day = store.begin(), f"{INBOX}{manifest.day}", date.fromisoformat(manifest.day)
+    if manifest.day < draft.marks.get(_APPLIED, ""):
+        logging.getLogger(__name__).warning("snapshot %s is skipped: a later one is already applied", day)
+    elif not (export := complete_export(store, {inbox: manifest.record_count})):
+        return False
+    elif export.volumes["fiches"]:
+        draft = stage_export(store, export, last_snapshot=day)
+        append_sync_status(draft, export.volumes, export.started, SOURCE, snapshot_date=day)
+        draft.marks[_APPLIED] = manifest.day
+    else:
+        logging.getLogger(__name__).warning("snapshot %s is skipped: it has no loadable record", day)
+    discard(draft, inbox)
+    others = {other: entry for other, entry in draft.marks[_ANNOUNCED].items() if other != manifest.day}
+    draft.publish(**{_SETTLED: [*draft.marks.get(_SETTLED, []), manifest.day], _ANNOUNCED: others})
+    return True
+
+
+def apply_complete_snapshots(store: Store) -> None:
+    """Sync the announced snapshots in the order of their completion, as far as their records have arrived.
+
+    One that is older than the last applied, or has no loadable record, is skipped. None is applied or logged twice.
     """
-    for day, record_count in _in_completion_order(manifests):
-        draft, inbox, arrived = store.begin(), f"{INBOX}{day}", None
-        applied, settled = draft.marks.get(_APPLIED, ""), draft.marks.get(_SETTLED, [])
-        waiting, too_late = dict(draft.marks.get(_WAITING, {})), str(day) < applied
-        if str(day) in settled:
-            continue
-        if waiting.pop(str(day), 0) < record_count and not too_late:
-            return
-        if inbox in draft and not too_late:
-            counts = {"deliveries": F.count("*"), "unique": F.count_distinct("record_id")}
-            arrived = total_by(draft.table(inbox), **counts).first()
-            if arrived.unique < record_count:
-                draft.publish(**{_WAITING: {**waiting, str(day): arrived.unique}})
+    for manifest in sorted(store.current().marks.get(_ANNOUNCED, {}).values()):
+        with temporary_tables(store.spark):
+            if not _settle(store, Manifest(*manifest)):
                 return
-        if arrived and arrived.fiches:
-            draft, applied = _stage_snapshot(store, day, arrived), str(day)
-        else:
-            reason = "a later one is already applied" if too_late else "it has no loadable record"
-            logging.getLogger(__name__).warning("snapshot %s is skipped: %s", day, reason)
-        draft.drop(inbox)
-        draft.publish(**{_APPLIED: applied, _SETTLED: [*settled, str(day)], _WAITING: waiting})
 
 
 def start_snapshot_sync(
-    records: DataFrame, read_manifests: Callable[[], DataFrame], store: Store, checkpoint: str, every: str | None = None
+    records: DataFrame, manifests: DataFrame, store: Store, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Apply each newly completed snapshot to the store once. The manifests are read anew after every batch."""
+    """Follow a stream of records and one of manifests, and apply each newly completed snapshot to the store once."""
 
     def stage(draft: Draft, batch: DataFrame) -> None:
         day = F.col("snapshot_date").cast("string")
-        awaited = normalise(batch.where(~day.isin(draft.marks.get(_SETTLED, []))))
-        written = draft.append_routed(awaited.withColumn("inbox", F.concat(F.lit(INBOX), day)), "inbox")
-        arrivals = Counter(dict(written.groupBy(day).count().collect()))
-        draft.marks[_WAITING] = dict(Counter(draft.marks.get(_WAITING)) + arrivals)
-
-    def apply() -> None:
-        apply_complete_snapshots(store, read_manifests())
+        awaited = batch.where(~day.isin(draft.marks.get(_SETTLED, [])))
+        announced = {manifest.day: manifest for manifest in receive(draft, awaited, F.concat(F.lit(INBOX), day))}
+        draft.marks[_ANNOUNCED] = draft.marks.get(_ANNOUNCED, {}) | announced
 
-    draft = store.begin()
+    draft, apply = store.begin(), partial(apply_complete_snapshots, store)
     ensure_tables(draft)
     draft.ensure(FICHES, StructType.fromDDL("last_snapshot date"))
     draft.publish()
-    apply()
-    return start_into_store(records, store, checkpoint, stage, every, after=apply)
+    return start_into_store(with_manifests(records, manifests), store, checkpoint, stage, every, after=apply)
 
 
 def stream_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the store snapshot by snapshot, and list the fiches with their last snapshot."""
-    manifests = materialize(snapshot_manifests(read_table(spark, data_dir, "feed_records")))
-    start = partial(start_snapshot_sync, stream_table(spark, data_dir, "feed_records"), lambda: manifests)
+    manifests = replayed_manifests(spark, data_dir, "snapshot_date")
+    start = partial(start_snapshot_sync, stream_table(spark, data_dir, "feed_records"), manifests)
     return overview(work_off(start, working_copy(spark, data_dir)), "last_snapshot")

@@ -102,6 +102,15 @@ def sync_fiches(data):
         yield *map(node.column, TEXT_COLUMNS), "update" if number in known else "insert"
 
 
+@expected
+def sync_fiches_by_snapshot(data):
+    stored = {row.numero_fiche for row in data.fiches}
+    for day, rows in data.snapshots.items():
+        listed = winners(rows).keys()
+        yield day, len(listed - stored), len(listed & stored), len(stored - listed)
+        stored |= listed
+
+
 @expected
 def sync_certificateurs(data):
     counted = [
@@ -666,3 +675,25 @@ def stream_snapshot_sync(data):
         (key, *values, *(child_sizes(copies[key]) if applied else data.child_counts(key)))
         for key, values in shown.items()
     ]
+
+
+@expected
+def stream_scheduled_sync(data):
+    def tick_of(rows):
+        finish = max(row.received_at for row in rows)
+        midnight = finish.replace(hour=0, minute=0, second=0, microsecond=0)
+        return next(tick for hour in (6, 18, 30) if (tick := midnight + timedelta(hours=hour)) >= finish)
+
+    exports = grouped(sum(data.snapshots.values(), []), lambda row: (row.registry, row.snapshot_date))
+    ticks = {key: tick_of(rows) for key, rows in exports.items()}
+    status, children = {row.numero_fiche: row.actif for row in data.fiches}, sizes_after(data, [])[1:]
+    for tick in sorted(set(ticks.values())):
+        days = {
+            wanted: max((day for (name, day), due in ticks.items() if name == wanted and due <= tick), default=None)
+            for wanted in ("RNCP", "RS")
+        }
+        nodes = [node for key in days.items() for node in loadable(exports[key])] if all(days.values()) else None
+        if nodes:
+            status, children = status | {node.number: node.column("actif") for node in nodes}, child_sizes(nodes)
+        outcome = "missing_export" if nodes is None else "synced" if nodes else "no_records"
+        yield tick, *days.values(), outcome, len(status), list(status.values()).count("ACTIVE"), *children

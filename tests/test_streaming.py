@@ -1,7 +1,8 @@
 """The streams under shuffled arrival, small batches, restarts and repeated batches."""
 
 import random
-from datetime import date
+import time
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,11 +10,11 @@ from pyspark.errors import StreamingQueryException
 from certifeed.plans.maintenance import set_up
 from certifeed.registry.relations import overview
 from certifeed.registry.schema import SCHEMAS
-from certifeed.sources.tables import existing_tables, read_table, stream_table
-from certifeed.streaming import arrivals, records, sinks, snapshots
+from certifeed.sources.tables import existing_tables, read_table, stream_files, stream_table
+from certifeed.streaming import arrivals, inbox, records, scheduled, sinks, snapshots
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows_of
-from tests.support.folders import feed_record, fiche, write_table
+from tests.support.folders import JUNE, feed_record, fiche, write_table
 from tests.support.plain_reading import first_document, open_folder
 
 
@@ -106,14 +107,42 @@ def test_each_resource_is_queued_once(spark, store, tmp_path, awkward_dir):
     assert_rows(store.table("download_queue").select("url"), [row[:1] for row in in_one_batch])
 
 
+def announced_delivery(store, folder, start, all_records=None, keys=scheduled.EXPORT_KEY, **options) -> Delivery:
+    """Deliver records to a job that also follows manifests, of which those of `all_records` land at once."""
+    if all_records is not None:
+        inbox.manifests_of(all_records, *keys).write.parquet(str(folder / "export_manifests.parquet"))
+    manifests = stream_files(store.spark, str(folder), "export_manifests")
+    return Delivery(store, folder, "feed_records", lambda stream, *sink: start(stream, manifests, *sink, **options))
+
+
 def snapshot_delivery(store, folder, all_records) -> Delivery:
-    manifests = snapshots.snapshot_manifests(all_records)
-    return Delivery(
-        store,
-        folder,
-        "feed_records",
-        lambda stream, *sink: snapshots.start_snapshot_sync(stream, lambda: manifests, *sink),
-    )
+    return announced_delivery(store, folder, snapshots.start_snapshot_sync, all_records, ["snapshot_date"])
+
+
+def announce(folder, record: dict, record_count: int = 1, completed_at: datetime | None = None) -> None:
+    """Land the manifest of a record's export in one step, as a running stream may list the folder at any time."""
+    manifest = {**record, "record_count": record_count, "completed_at": completed_at or record["received_at"]}
+    hidden = folder / "export_manifests.parquet" / "_landing"
+    write_table(hidden, "export_manifests", [manifest])
+    hidden.rename(hidden.with_name(f"{time.time_ns()}.parquet"))
+
+
+def wait_until(query, condition) -> None:
+    deadline = time.monotonic() + 180
+    while not condition():
+        assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+
+
+def wait_for_batches(query, count: int) -> None:
+    wanted = (query.lastProgress.batchId if query.lastProgress else -1) + count
+    wait_until(query, lambda: query.lastProgress and query.lastProgress.batchId >= wanted)
+
+
+@pytest.fixture
+def stopping_streams(spark):
+    yield
+    for query in spark.streams.active:
+        query.stop()
 
 
 def test_snapshots_apply_once_in_order_of_completion(spark, store, tmp_path, awkward_dir):
@@ -142,14 +171,108 @@ def test_half_a_snapshot_waits_even_if_it_comes_twice(spark, store, tmp_path, mo
 
 
 def test_an_inbox_is_read_only_once_its_snapshot_may_be_complete(spark, store, tmp_path, monkeypatch):
-    scanned, total_by = [], snapshots.total_by
+    scanned, total_by = [], inbox.total_by
 
-    def counting(rows, **aggregates):
+    def counting(rows, *keys, **aggregates):
         scanned.append(rows.count())
-        return total_by(rows, **aggregates)
+        return total_by(rows, *keys, **aggregates)
 
-    monkeypatch.setattr(snapshots, "total_by", counting)
+    monkeypatch.setattr(inbox, "total_by", counting)
     feed = [feed_record(record_id, fiche("RS1"), day=(2, 9)[record_id % 2]) for record_id in range(6)]
     delivery = snapshot_delivery(store, tmp_path, spark.createDataFrame(feed, SCHEMAS["feed_records"]))
     delivery.run(feed[:2], feed[2:4], feed[4:5])
     assert scanned == [3] and store.table(f"{snapshots.INBOX}2025-06-09").count() == 2
+
+
+def test_a_manifest_that_lands_last_is_applied_without_further_input(spark, store, tmp_path, stopping_streams):
+    record, delivery = feed_record(1, fiche("RS1")), snapshot_delivery(store, tmp_path, None)
+    stream = stream_table(spark, str(tmp_path), "feed_records")
+    delivery.land([record])
+    query = delivery.start(stream, store, str(tmp_path / "checkpoint"), "200 milliseconds")
+    wait_for_batches(query, 1)
+    assert store.table("fiches").isEmpty()
+    for _ in range(2):
+        announce(tmp_path, record)
+        wait_for_batches(query, 1)
+        assert_rows(store.table("sync_status").select("id", "fiches"), [(1, 1)])
+
+
+def ticks_of(store) -> list[tuple]:
+    """List each logged tick as its hours since the first of June, its outcome and the number of fiches after it."""
+    logged = rows_of(store.table(scheduled.SCHEDULE_LOG).select("tick", "outcome", "fiche_count"))
+    return [((tick - JUNE) / timedelta(hours=1), *rest) for tick, *rest in sorted(logged)]
+
+
+RNCP, RS = feed_record(1, fiche("RNCP1"), day=1), feed_record(2, fiche("RS1"), day=1, registry="RS")
+
+
+def test_ticks_run_once_whatever_the_batches_and_restarts(spark, store, tmp_path, awkward_dir):
+    set_up(store, existing_tables(spark, awkward_dir))
+    feed, expected = read_table(spark, awkward_dir, "feed_records"), brute_force.stream_scheduled_sync
+    announced_delivery(store, tmp_path, scheduled.start_scheduled_sync, feed).run_roughly(awkward_dir)
+    assert_rows(store.table(scheduled.SCHEDULE_LOG), expected(open_folder(awkward_dir)))
+    synced = [tick for tick in ticks_of(store) if tick[1] == "synced"]
+    assert store.table("sync_status").where(f"source = '{scheduled.SOURCE}'").count() == len(synced) > 2
+    assert sum(name.startswith(scheduled.INBOX) for name in store.current().names()) == 2
+
+
+def test_a_running_schedule_waits_for_the_tick_and_needs_no_input_then(store, tmp_path, stopping_streams):
+    Delivery(store, tmp_path, "feed_records", None).land([RNCP, RS, feed_record(3, fiche("unfinished"), day=2)])
+    finished = datetime.now(UTC)
+    tick = finished + timedelta(seconds=20)
+    sink = store, str(tmp_path / "checkpoint"), "1 second"
+    query = scheduled.follow_schedule(str(tmp_path), *sink, scheduled.Schedule([tick.time()]))
+    wait_for_batches(query, 1)
+    for record in (RNCP, RS):
+        announce(tmp_path, record, completed_at=finished)
+    wait_until(query, lambda: store.current().paths(scheduled.SCHEDULE_LOG))
+    version = store.current()
+    assert_rows(version.table(scheduled.SCHEDULE_LOG), [(tick, JUNE.date(), JUNE.date(), "synced", 2, 0, 0, 0, 0)])
+    assert rows_of(version.table("sync_status").select("synced_at"))[0][0] >= tick
+    wait_for_batches(query, 3)
+    assert store.current().number == version.number
+
+
+def test_the_schedule_carries_on_after_every_kind_of_failed_run(store, tmp_path, monkeypatch):
+    def fail(*_arguments):
+        raise OSError("disk full")
+
+    impatient = scheduled.Schedule(patience=timedelta(0))
+    delivery = announced_delivery(store, tmp_path, scheduled.start_scheduled_sync, schedule=impatient)
+    void, short, last = (feed_record(day, fiche(f"RNCP{day}" * (day > 3)), day=day) for day in (3, 4, 5))
+    announce(tmp_path, void)
+    delivery.run([void, short, last])
+    # This export was finished long before the tick that has just run, so the next one takes it.
+    announce(tmp_path, RS, record_count=0)
+    announce(tmp_path, short, record_count=2)
+    delivery.run()
+    assert ticks_of(store) == [(54, "missing_export", 0), (66, "no_records", 0)]
+    announce(tmp_path, last)
+    with monkeypatch.context() as patch:
+        patch.setattr(scheduled, "append_sync_status", fail)
+        delivery.run()
+    assert ticks_of(store)[2:] == [(78, "incomplete_export", 0), (102, "failed", 0)]
+    assert store.table("sync_status").isEmpty()
+    tomorrow = time.time_ns() // 1000 + 24 * 3600 * 10**6
+    scheduled.run_due_ticks(store, impatient, now=tomorrow, until=tomorrow)
+    assert [tick[1:] for tick in ticks_of(store)[4:]] == [("synced", 1)]
+
+
+def test_a_stop_in_mid_sync_is_no_failed_run(spark, store, tmp_path, monkeypatch, stopping_streams):
+    def interrupted(*_arguments):
+        reached.append(True)
+        while not scheduled.is_stopping(spark):
+            time.sleep(0.1)
+        raise OSError("cancelled")
+
+    reached, delivery = [], announced_delivery(store, tmp_path, scheduled.start_scheduled_sync)
+    delivery.land([RNCP, RS])
+    for record in (RNCP, RS):
+        announce(tmp_path, record)
+    with monkeypatch.context() as patch:
+        patch.setattr(scheduled, "append_sync_status", interrupted)
+        query = scheduled.follow_schedule(str(tmp_path), store, str(tmp_path / "checkpoint"))
+        wait_until(query, lambda: reached)
+        query.stop()
+    delivery.run()
+    assert ticks_of(store) == [(6, "synced", 2)]
