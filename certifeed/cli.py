@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, time
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +15,14 @@ from certifeed.plans import csv_sync, database_sync, enrichment, inspection, loo
 from certifeed.plans.refusal import SyncRefused
 from certifeed.plans.run_log import DEFAULT_SOURCE
 from certifeed.registry.schema import FICHES, STORE_TABLES
+from certifeed.reports.entitlements import check_claims
 from certifeed.session import create_session
 from certifeed.sinks.database import Database
 from certifeed.sinks.store import Store
 from certifeed.sources import feed
 from certifeed.sources.catalog import scan_resource_catalog
-from certifeed.sources.tables import existing_tables, read_table, stream_table
-from certifeed.streaming import arrivals, records, snapshots
+from certifeed.sources.tables import existing_tables, read_table, stream_files, stream_table
+from certifeed.streaming import arrivals, records, scheduled, snapshots
 from certifeed.workspace import temporary_tables
 
 Options = argparse.Namespace
@@ -97,11 +98,9 @@ def _follow(spark: SparkSession, options: Options) -> None:
     sink = Store(spark, options.store), options.checkpoint, options.every
     source = {"archives": "landed_files", "resources": "catalog_responses"}.get(options.stream, "feed_records")
     stream = stream_table(spark, options.data_dir, source)
-
-    def manifests() -> DataFrame:
-        return read_table(spark, options.data_dir, "snapshot_manifests")
-
+    manifests = stream_files(spark, options.data_dir, "snapshot_manifests")
     starts = {
+        "schedule": lambda: scheduled.follow_schedule(options.data_dir, *sink, scheduled.Schedule(options.at)),
         "snapshots": lambda: snapshots.start_snapshot_sync(stream, manifests, *sink),
         "latest": lambda: records.start_fiche_upsert(stream, *sink),
         "volumes": lambda: records.start_hourly_volumes(stream, *sink),
@@ -138,13 +137,18 @@ def _partners(spark: SparkSession, options: Options) -> DataFrame:
     return lookups.lookup_digits_prefix(Store(spark, options.store).current(), options.prefix)
 
 
+def _check_claims(spark: SparkSession, options: Options) -> DataFrame:
+    """Tell for each claim whether its establishment may deliver its certification."""
+    return check_claims(spark.read.parquet(options.claims), Store(spark, options.store).current())
+
+
 def _truncate(spark: SparkSession, options: Options) -> None:
     """Empty tables of a store together, keeping their schemas."""
     maintenance.truncate_tables(Store(spark, options.store), options.names)
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite tables that many appends have scattered."""
+    """Rewrite tables in their layout, after many appends or after taking them over."""
     for name in options.names:
         maintenance.compact_table(Store(spark, options.store), name)
 
@@ -191,8 +195,9 @@ def _parser() -> argparse.ArgumentParser:
         "number": {"help": "number of a fiche"},
         "numbers": {"nargs": "+", "metavar": "number"},
         "prefix": {"help": "first digits of the SIRET"},
+        "claims": {"help": "Parquet table with the columns numero_fiche and siret"},
         "query": {"choices": available_queries(), "metavar": "query", "help": "a name shown by the list command"},
-        "stream": {"choices": ["snapshots", "latest", "volumes", "status", "archives", "resources"]},
+        "stream": {"choices": ["schedule", "snapshots", "latest", "volumes", "status", "archives", "resources"]},
         "--catalog": {"required": True, "help": "table of catalog responses, or a pattern of *.json files"},
         "--landing": {"required": True, "help": "table of landed files"},
         "--checkpoint": {"required": True, "help": "shared folder in which the stream keeps its progress"},
@@ -203,6 +208,12 @@ def _parser() -> argparse.ArgumentParser:
         "--version": {"type": int, "help": "number of the version; by default the newest"},
         "--keep": {"type": int, "default": 2, "help": "how many versions must stay readable"},
         "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
+        "--at": {
+            "nargs": "+",
+            "type": time.fromisoformat,
+            "default": scheduled.Schedule().times,
+            "help": "UTC times of day at which the schedule syncs; by default 06:00 and 18:00",
+        },
         "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
         "--output": {"help": "write the whole result to this new Parquet folder instead of showing its beginning"},
     }
@@ -217,11 +228,12 @@ def _parser() -> argparse.ArgumentParser:
         "enrich-day": (_enrich_day, "store --catalog --landing --day"),
         "preview": (_preview, "files --records --output"),
         "look-up": (_look_up, "number files --output"),
-        "follow": (_follow, "stream store data_dir --checkpoint --every"),
+        "follow": (_follow, "stream store data_dir --checkpoint --every --at"),
         "status": (_status, "store --output"),
         "show": (_show, "store table --version --output"),
         "children": (_children, "store numbers --output"),
         "partners": (_partners, "store prefix --output"),
+        "check-claims": (_check_claims, "store claims --output"),
         "truncate": (_truncate, "store names"),
         "compact": (_compact, "store names"),
         "unused": (_unused, "store --keep"),

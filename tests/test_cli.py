@@ -1,9 +1,11 @@
 import json
+from datetime import timedelta
 
 import pytest
 
 from certifeed.cli import main
 from certifeed.directory import available_queries
+from certifeed.plans.lookups import lookup_digits_prefix
 from certifeed.registry.relations import overview
 from tests.support import brute_force
 from tests.support.compare import assert_rows
@@ -31,9 +33,9 @@ def test_from_a_saved_catalog_to_published_tables(run, store, awkward_dir, tmp_p
     assert store.current().number == 3
     assert_rows(overview(store.current()), brute_force.sync_from_catalog(data))
     assert run("status", store.root) == run("children", store.root, "RS5000") == run("partners", store.root, "012") == 0
-    assert "partenaires_by_siret" in capsys.readouterr().out
+    assert "rejected_records" in capsys.readouterr().out
     assert run("truncate", store.root, "partenaires") == run("compact", store.root, "sync_status") == 0
-    assert store.table("partenaires_by_siret").isEmpty()
+    assert lookup_digits_prefix(store.current(), "").isEmpty()
     assert run("show", store.root, "partenaires", "--version", 1, "--output", tmp_path / "before") == 0
     assert store.spark.read.parquet(str(tmp_path / "before")).count() == len(data.partenaires)
 
@@ -58,6 +60,20 @@ def test_following_snapshots_waits_for_their_manifest(run, store, tmp_path):
     assert_rows(store.table("fiches").select("numero_fiche"), [("RS1",)])
 
 
+def test_following_the_schedule_runs_the_ticks_that_are_due(run, store, tmp_path):
+    feed = [feed_record(1, fiche("RNCP1")), feed_record(2, fiche("RS1"), registry="RS")]
+    manifests = [{**record, "record_count": 1, "completed_at": record["received_at"]} for record in feed]
+    folder = write_folder(tmp_path / "data", feed_records=feed, export_manifests=manifests)
+    assert run("follow", "schedule", store.root, folder, "--checkpoint", tmp_path / "checkpoint", "--at", "07:30") == 0
+    assert_rows(store.table("schedule_log").select("tick", "fiche_count"), [(JUNE + timedelta(hours=31.5), 2)])
+
+
+def test_claims_are_checked_against_a_store(spark, run, store, tmp_path, capsys):
+    spark.sql("SELECT 'RS1' AS numero_fiche, '1' AS siret").write.parquet(str(tmp_path / "claims"))
+    assert run("set-up", store.root) == run("check-claims", store.root, tmp_path / "claims") == 0
+    assert "unknown_fiche" in capsys.readouterr().out
+
+
 def test_a_query_takes_typed_parameters(spark, run, tmp_path):
     fiches = [
         {"numero_fiche": f"RS{day}", "actif": "ACTIVE", "date_fin_enregistrement": f"{day}/01/2030"} for day in (11, 12)

@@ -8,7 +8,7 @@ import pytest
 
 from certifeed.directory import available_queries, equivalent_sql
 from tests.support.brute_force import EXPECTED
-from tests.support.compare import assert_rows, executed_plan, run_sql, settings, treated_as_large
+from tests.support.compare import assert_rows, executed_plan, run_sql, settings, treated_as_large, written_plans
 from tests.support.plain_reading import open_folder
 
 QUERIES, SQL = available_queries(), equivalent_sql()
@@ -28,8 +28,9 @@ def results(request, spark):
     conditions = {"sample": settings(spark, {"spark.sql.caseSensitive": "true"}), "awkward": treated_as_large(spark)}
 
     def run(name: str):
-        result = QUERIES[name](spark, data_dir)
-        assert not re.findall(UNSCALABLE, executed_plan(result))
+        with written_plans() as steps:
+            result = QUERIES[name](spark, data_dir)
+        assert not re.findall(UNSCALABLE, "".join([*steps, executed_plan(result)]))
         return result.toArrow()
 
     with conditions.get(request.param, nullcontext()), ThreadPoolExecutor(6) as pool:
