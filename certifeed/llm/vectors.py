@@ -44,12 +44,12 @@ def written_vectors(rows: DataFrame) -> Vectors:
     """Materialize and measure rows that have a `vector`."""
     table, measured = materialize_measured(
         rows,
-        rows=F.count("*"),
+        count=F.count("*"),
         cells=F.expr("coalesce(sum(size(vector) + 1), 1)"),
         norm=F.coalesce(F.max(norm_of("vector")), F.lit(0.0)),
     )
     tiles = math.ceil(measured["cells"] / TILE_CELLS)
-    return Vectors(table, measured["rows"], tiles, math.ceil(measured["norm"] * 1.001))
+    return Vectors(table, measured["count"], tiles, math.ceil(measured["norm"] * 1.001))
 
 
 def usable_vectors(vectors: DataFrame, *required: str) -> Vectors:
