@@ -16,10 +16,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from certifeed.llm.batches import offsets_of, owners, sorted_distinct
+from certifeed.llm.batches import merged, offsets_of, owners, ranges, sorted_distinct, sorted_groups
 from certifeed.llm.corpus import map_texts, one_per_id, side_table, texts_of, without_ids
 from certifeed.llm.hamming import (
     Layout,
@@ -126,11 +126,13 @@ def _confirm(tiles: DataFrame, texts: DataFrame, shingle_words: int, threshold:
     return materialize(map_tiles(filled, link, "src long, dst long"))
 
 
-def _prefix_postings(texts: DataFrame, nodes: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+def _prefix_postings(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Post each text under those of its shingles that could be the rarest that it shares with a linked text.
 
     All shingles that the two share then lie in the `rest`: that one and the commoner ones. So the rest must be
     large enough for a link with any set, and also for one with the shingle's smallest holder.
+
+    Texts are inverted in blocks, so a shingle travels once per block and not once per text.
     """
 
     def invert(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -138,17 +140,34 @@ def _prefix_postings(texts: DataFrame, nodes: DataFrame, shingle_words: int, thr
         shingles, sizes = np.concatenate(sets).view(np.int64), np.array([len(one) for one in sets])
         order = np.argsort(shingles)
         (keys, starts), rows = np.unique(shingles[order], return_index=True), owners(sizes)[order]
-        holders = pa.ListArray.from_arrays(np.append(starts, len(rows)), batch["doc_id"].take(rows))
-        return pa.record_batch({"key": keys, "holders": holders, "least": np.minimum.reduceat(sizes[rows], starts)})
+        holders = pa.StructArray.from_arrays([batch["doc_id"].take(rows), sizes[rows]], ["node", "size"])
+        return pa.record_batch(
+            {
+                "block": pa.repeat(batch["doc_id"][0], len(keys)),
+                "key": keys,
+                "holders": pa.ListArray.from_arrays(np.append(starts, len(rows)), holders),
+                "held": np.diff(starts, append=len(rows)),
+                "least": np.minimum.reduceat(sizes[rows], starts),
+            }
+        )
 
-    holdings = materialize(map_texts(texts, invert, "key long, holders array<long>, least long"))
-    counts = holdings.groupBy("key").agg(F.sum(F.size("holders")).alias("count"), F.min("least").alias("smallest"))
-    shared = holdings.join(side_table(counts.where("count > 1")), "key").withColumn("node", F.explode("holders"))
-    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "key")).cast("long")
-    ranked = shared.select("node", "key", "smallest", rest.alias("rest")).join(nodes, "node")
-    part, whole = threshold.as_integer_ratio()
-    enough = f"{whole} * rest >= {part} * size AND {whole + part} * rest >= {part} * (size + smallest)"
-    return ranked.where(enough).select("key", "node")
+    def prefixes(block: pa.RecordBatch) -> pa.RecordBatch:
+        """Given a block's shared shingles from the commonest down, count each holder's rest along them."""
+        node, size = (column.to_numpy() for column in block["holders"].flatten().flatten())
+        shingle, rest = owners(block["holders"].value_lengths().to_numpy()), np.empty_like(node)
+        shared = np.unique(node, return_counts=True)[1]
+        rest[np.argsort(node, kind="stable")] = ranges(np.ones_like(shared), shared)
+        (part, whole), smallest = threshold.as_integer_ratio(), block["smallest"].to_numpy()[shingle]
+        enough = (whole * rest >= part * size) & ((whole + part) * rest >= part * (size + smallest))
+        return pa.record_batch({"key": block["key"].take(shingle[enough]), "node": node[enough]})
+
+    schema = "block long, key long, holders array<struct<node: long, size: long>>, held long, least long"
+    holdings = materialize(map_texts(texts, invert, schema))
+    counts = holdings.groupBy("key").agg(F.sum("held").alias("count"), F.min("least").alias("smallest"))
+    counted = holdings.drop("held", "least").join(side_table(counts.where("count > 1")), "key")
+    return counted.repartitionByRange("block").sortWithinPartitions("block", F.desc("count"), "key").mapInArrow(
+        lambda batches: merged(map(prefixes, sorted_groups(batches, "block"))), "key long, node long"
+    )
 
 
 def _links(nodes: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction, layout: Layout) -> DataFrame:
@@ -160,7 +179,7 @@ def _links(nodes: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fr
 
     loose = side_table(loose_keys(crowds, settled))
     crowded = side_table(crowds.join(loose, "key").selectExpr("node AS doc_id").distinct())
-    prefixes = _prefix_postings(texts.join(crowded, "doc_id", "left_semi"), nodes, shingle_words, threshold)
+    prefixes = _prefix_postings(texts.join(crowded, "doc_id", "left_semi"), shingle_words, threshold)
     # The prefixes bring the members of crowds together. A key is still needed if anyone else holds it.
     needed = side_table(postings.join(crowded.toDF("node"), "node", "left_anti").select("key").distinct())
     postings = materialize(postings.join(needed, "key").unionByName(prefixes))
