@@ -11,9 +11,11 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from certifeed.directory import available_queries
-from certifeed.plans import csv_sync, database_sync, enrichment, inspection, lookups, maintenance, xml_sync
+from certifeed.filesystem import Location
+from certifeed.plans import csv_sync, database_sync, enrichment, inspection, lookups, maintenance, xml_runs, xml_sync
 from certifeed.plans.refusal import SyncRefused
 from certifeed.plans.run_log import DEFAULT_SOURCE
+from certifeed.plans.status_refresh import refresh_statuses
 from certifeed.registry.schema import FICHES, STORE_TABLES
 from certifeed.reports.entitlements import check_claims
 from certifeed.session import create_session
@@ -57,6 +59,16 @@ def _sync_xml(spark: SparkSession, options: Options) -> None:
     xml_sync.sync_xml(Store(spark, options.store), options.files, options.source)
 
 
+def _try_xml(spark: SparkSession, options: Options) -> DataFrame:
+    """Try the files of each folder as a sync of its own, and show what each would leave in the store."""
+    return xml_runs.sizes_after(xml_runs.try_folders(Store(spark, options.store), options.files))
+
+
+def _choose_run(spark: SparkSession, options: Options) -> None:
+    """Sync one of the folders that were last tried."""
+    xml_runs.choose_run(Store(spark, options.store), Location(spark, options.folder).qualified(), options.source)
+
+
 def _sync_feed(spark: SparkSession, options: Options) -> None:
     """Sync the newest snapshot of a data folder's record feed."""
     snapshot = feed.newest_snapshot(spark, options.data_dir)
@@ -68,6 +80,12 @@ def _sync_csv(spark: SparkSession, options: Options) -> DataFrame:
     return csv_sync.sync_csv(Store(spark, options.store), options.files)
 
 
+def _refresh_statuses(spark: SparkSession, options: Options) -> DataFrame:
+    """Take over only the statuses of a data folder's CSV export, and show those that changed."""
+    lines = read_table(spark, options.data_dir, "csv_standard")
+    return refresh_statuses(Store(spark, options.store), lines, ["line_id"])
+
+
 def _sync_database(spark: SparkSession, options: Options) -> None:
     """Sync the XML files of one export into a relational database."""
     database_sync.sync_xml_to_database(Database(spark, options.url), options.files, options.source)
@@ -189,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
         "store": {"help": "root folder of the store"},
         "data_dir": {"help": "folder of <table>.parquet tables"},
         "files": {"nargs": "+", "help": "files, in load order"},
+        "folder": {"help": "a folder whose files were tried"},
         "url": {"help": "JDBC url"},
         "table": {"help": "a name shown by the status command"},
         "names": {"nargs": "+", "metavar": "table"},
@@ -221,8 +240,11 @@ def _parser() -> argparse.ArgumentParser:
         "set-up": (_set_up, "store --tables"),
         "sync-catalog": (_sync_catalog, "store --catalog --landing --source"),
         "sync-xml": (_sync_xml, "store files --source"),
+        "try-xml": (_try_xml, "store files --output"),
+        "choose-run": (_choose_run, "store folder --source"),
         "sync-feed": (_sync_feed, "store data_dir --source"),
         "sync-csv": (_sync_csv, "store files --output"),
+        "refresh-statuses": (_refresh_statuses, "store data_dir --output"),
         "sync-database": (_sync_database, "url files --source"),
         "enrich": (_enrich, "store files"),
         "enrich-day": (_enrich_day, "store --catalog --landing --day"),

@@ -1,16 +1,16 @@
 """Many alternative XML syncs of one store at once, to compare deliveries before one of them is chosen.
 
 The runs are rows, not jobs: a column `run` is part of every key, so one set of Spark jobs parses, merges and
-writes them all, however many they are. They go to a store of their own, whose tables are partitioned by
-ranges of `run`. It holds each accepted run's children, log row and upserted fiches. The fiches that a run
-leaves alone are not copied, since the store also shares the tables from which all runs start.
+writes them all, however many they are. They go to tables of their own beside the store's, partitioned by
+ranges of `run`. Those hold each accepted run's children, log row and upserted fiches. The fiches that a run
+leaves alone are not copied for it.
 """
 
 import time
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from certifeed.operators.columns import union_all
@@ -18,24 +18,18 @@ from certifeed.operators.constraints import table_counts
 from certifeed.operators.dedupe import dedupe_last
 from certifeed.operators.merge import ACTION, INSERT, UPDATE, greatest_id
 from certifeed.operators.skew import skew_join
-from certifeed.plans.run_log import DEFAULT_SOURCE, VOLUMES, total_by
-from certifeed.plans.xml_sync import normalise, stage_rejects
-from certifeed.registry.layout import ensure_tables
+from certifeed.plans.refusal import SyncRefused
+from certifeed.plans.run_log import DEFAULT_SOURCE, VOLUMES, append_sync_status, total_by
+from certifeed.plans.xml_sync import REJECTED_RECORDS, normalise, rejects_of, stage_fiches
+from certifeed.registry.layout import ensure_tables, stage_table
 from certifeed.registry.records import CHILD_BUILDERS, filter_required_key
 from certifeed.registry.relations import CHILD_COUNTS
-from certifeed.registry.schema import (
-    CHILD_TABLES,
-    DATA_TABLES,
-    FICHES,
-    NUMBER,
-    PRIMARY_KEYS,
-    RUN_LOG,
-    SCHEMAS,
-    STORE_TABLES,
-)
+from certifeed.registry.schema import CHILD_TABLES, DATA_TABLES, FICHES, NUMBER, PRIMARY_KEYS, RUN_LOG, SCHEMAS
 from certifeed.session import concurrently
 from certifeed.sinks.store import Draft, Store, Version
 from certifeed.sources.documents import DOCUMENT_ORDER, ILL_FORMED, NO_RECORDS, balance_records, fault_of, is_record
+from certifeed.sources.files import folder_of
+from certifeed.sources.large_xml import scan_xml_records
 from certifeed.workspace import materialize, temporary_tables
 
 RUN = "run"
@@ -84,7 +78,7 @@ def sync_runs(
         *_, last_id = concurrently(
             store.spark,
             *[partial(_stage_table, draft, table, filter_required_key(loaded), order) for table in DATA_TABLES],
-            partial(stage_rejects, draft, loaded, [RUN, *order]),
+            partial(draft.replace, _of_runs(REJECTED_RECORDS), rejects_of(loaded, [RUN, *order])),
             partial(greatest_id, draft.table(RUN_LOG)),
         )
     stamps = {
@@ -97,13 +91,42 @@ def sync_runs(
     return draft.publish()
 
 
-def table_after(runs: Version, table: str, run: str) -> DataFrame:
-    """Return one of the four tables, or the log, as one run leaves it. After a refused run it is as it was."""
-    outcome = runs.table(OUTCOMES).where(F.col(RUN) == run).first()
+def try_folders(store: Store, paths: Sequence[str]) -> Version:
+    """Run `sync_runs` on XML files or ZIP archives of any size. Those of one folder, in the order given, are a run."""
+    with temporary_tables(store.spark):
+        return sync_runs(store, scan_xml_records(store.spark, paths).withColumn(RUN, folder_of("path")))
+
+
+def _outcome(runs: Version, run: str) -> Row:
+    outcome = runs.table(OUTCOMES).where(F.col(RUN) == run).first() if OUTCOMES in runs else None
     if outcome is None:
         raise LookupError(f"there was no run {run!r}")
-    before, own = runs.table(table), runs.table(_of_runs(table)).where(F.col(RUN) == run).drop(RUN, ACTION)
-    if outcome.refusal:
+    return outcome
+
+
+def _own_rows(runs: Version, table: str, run: str) -> DataFrame:
+    return runs.table(_of_runs(table)).where(F.col(RUN) == run).drop(RUN, ACTION)
+
+
+def choose_run(store: Store, run: str, source: str = DEFAULT_SOURCE) -> Version:
+    """Sync one of the runs last tried into the store's own tables, without reading its files again."""
+    started, draft = time.monotonic(), store.begin()
+    if (outcome := _outcome(draft, run)).refusal:
+        raise SyncRefused(f"run {run!r} was refused: {outcome.refusal}")
+    rows = {table: _own_rows(draft, table, run) for table in (*CHILD_TABLES, REJECTED_RECORDS)}
+    concurrently(
+        store.spark,
+        partial(stage_fiches, draft, _own_rows(draft, FICHES, run).withColumn(RUN, F.lit(run)), [RUN]),
+        *[partial(stage_table, draft, *named) for named in rows.items()],
+    )
+    append_sync_status(draft, outcome.asDict(), started, source)
+    return draft.publish()
+
+
+def table_after(runs: Version, table: str, run: str) -> DataFrame:
+    """Return one of the four tables, or the log, as one run leaves it. After a refused run it is as it was."""
+    before, own = runs.table(table), _own_rows(runs, table, run)
+    if _outcome(runs, run).refusal:
         return before
     if table in CHILD_TABLES:
         return own

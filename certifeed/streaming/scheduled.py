@@ -112,7 +112,7 @@ def _book(draft: Draft, manifest: Manifest, schedule: Schedule, now: int) -> Non
         marks[_FINISHED] = [*_finished(draft), (manifest.registry, manifest.day, manifest.record_count, tick, now)]
 
 
-def _attempt(store: Store, chosen: Sequence[_Finished]) -> tuple[str, Draft]:
+def _attempt(store: Store, chosen: Sequence[_Finished], replay: bool) -> tuple[str, Draft]:
     """Stage the chosen exports as one snapshot. Return the outcome, and a draft that is empty unless it synced."""
     if len(chosen) < len(REGISTRIES):
         return MISSING_EXPORT, store.begin()
@@ -123,7 +123,7 @@ def _attempt(store: Store, chosen: Sequence[_Finished]) -> tuple[str, Draft]:
         draft = stage_export(store, export)
         append_sync_status(draft, export.volumes, export.started, SOURCE)
     except Exception:
-        if is_stopping(store.spark):
+        if replay or is_stopping(store.spark):
             raise
         logging.getLogger(__name__).exception("the sync failed and published nothing")
         return FAILED, store.begin()
@@ -152,17 +152,17 @@ def _forget_older(draft: Draft, newest: _Finished) -> None:
     draft.marks[_FINISHED] = [one for one in _finished(draft) if one.registry != newest.registry or one >= newest]
 
 
-def run_due_ticks(store: Store, schedule: Schedule, now: int, until: float) -> None:
-    """Run the booked ticks up to `until` in order. One that still lacks records holds up the later ones."""
-    while (booked := (version := store.current()).marks.get(_BOOKED)) and booked[0] <= until:
+def run_due_ticks(store: Store, schedule: Schedule, now: int, replay: bool = False) -> None:
+    """Run the ticks booked up to `now`, or in a `replay` all, in order. One that lacks records holds up the rest."""
+    while (booked := (version := store.current()).marks.get(_BOOKED)) and (replay or booked[0] <= now):
         tick, *later = booked
         chosen = _newest(version, tick)
         with temporary_tables(store.spark):
-            outcome, draft = _attempt(store, list(chosen.values()))
+            outcome, draft = _attempt(store, list(chosen.values()), replay)
         waiting_since = max([tick, *(export.announced_at for export in chosen.values())])
-        if outcome == INCOMPLETE_EXPORT and now - waiting_since <= schedule.patience // _MICROSECOND:
+        if outcome == INCOMPLETE_EXPORT and (replay or now - waiting_since <= schedule.patience // _MICROSECOND):
             return
-        if outcome in (INCOMPLETE_EXPORT, FAILED) and until < math.inf:
+        if outcome in (INCOMPLETE_EXPORT, FAILED):
             later = sorted({*later, schedule.tick_from(now + 1)})
         append_batch(draft, SCHEDULE_LOG, _log_row(draft, tick, chosen, outcome))
         for export in chosen.values():
@@ -185,7 +185,7 @@ def start_scheduled_sync(
 
     A tick loads the newest RNCP and RS exports that were finished by then, whose days may differ, as one
     snapshot. Only the outcome `SYNCED` changes the four tables; after any other the job carries on. A `replay`
-    of a recorded feed runs all ticks without waiting for their time, and retries none.
+    of a recorded feed runs all ticks without waiting for their time, and stops at an error.
     """
     clock: list[int] = []
 
@@ -198,7 +198,7 @@ def start_scheduled_sync(
 
     def run_ticks() -> None:
         for now in clock:
-            run_due_ticks(store, schedule, now, until=math.inf if replay else now)
+            run_due_ticks(store, schedule, now, replay)
 
     draft = store.begin()
     ensure_tables(draft)

@@ -46,6 +46,17 @@ def test_a_refused_sync_exits_with_an_error(run, store, tmp_path, capsys):
     assert "no record" in capsys.readouterr().err
 
 
+def test_folders_are_tried_and_one_is_chosen(run, store, tmp_path):
+    for folder, content in {"sound": document(fiche("RS1")), "cut": b"<FICHES>"}.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.xml").write_bytes(content)
+    assert run("try-xml", store.root, *tmp_path.glob("*/a.xml")) == 0 and store.table("fiches").isEmpty()
+    assert [run("choose-run", store.root, tmp_path / folder) for folder in ("cut", "sound")] == [1, 0]
+    lines = [{"line_id": 1, "numero_fiche": "RS1", "actif": "INACTIVE"}]
+    assert run("refresh-statuses", store.root, write_folder(tmp_path / "data", csv_standard=lines)) == 0
+    assert_rows(store.table("fiches").select("numero_fiche", "actif"), [("RS1", "INACTIVE")])
+
+
 def test_an_archive_is_previewed_and_searched(run, tmp_path, capsys):
     (tmp_path / "a.zip").write_bytes(archive({"a.xml": document(fiche("RS1"), fiche("RS2", INTITULE="Second"))}))
     assert run("preview", tmp_path / "a.zip", "--records", 1) == 0 and "Second" not in capsys.readouterr().out

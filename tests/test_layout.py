@@ -10,6 +10,7 @@ import pytest
 from certifeed.operators.merge import next_state, upsert
 from certifeed.operators.z_order import z_order
 from certifeed.plans import enrichment, lookups, maintenance, xml_trials
+from certifeed.plans.status_refresh import refresh_statuses
 from certifeed.registry.layout import FORMER_PARTNER_COPY, partners_by_prefix, stage_table
 from certifeed.registry.schema import DETAIL_COLUMNS, NUMBER, SCHEMAS
 from certifeed.sinks import buckets
@@ -41,6 +42,14 @@ def upserted(store: Store, rows) -> list[tuple]:
     return rows_of(changes)
 
 
+def with_feed(store: Store, data_dir: str) -> str:
+    """Make a store's root a data folder that also has the feed."""
+    draft = store.begin()
+    draft.adopt("feed_records", f"{data_dir}/feed_records.parquet")
+    draft.publish()
+    return store.root
+
+
 @pytest.mark.parametrize("shuffle_partitions", ["3", "8", "20"])
 def test_stored_fiches_are_not_shuffled(spark, awkward_dir, shuffle_partitions):
     store = working_copy(spark, awkward_dir)
@@ -52,14 +61,6 @@ def test_stored_fiches_are_not_shuffled(spark, awkward_dir, shuffle_partitions):
     assert_rows(changes, brute_force.sync_fiches(open_folder(awkward_dir)))
 
 
-def with_feed(store: Store, data_dir: str) -> str:
-    """Make a store's root a data folder that also has the feed."""
-    draft = store.begin()
-    draft.adopt("feed_records", f"{data_dir}/feed_records.parquet")
-    draft.publish()
-    return store.root
-
-
 def test_merges_in_buckets_equal_plain_ones_as_the_table_grows_and_widens(spark, tmp_path, monkeypatch):
     store, counts = Store(spark, str(tmp_path / "it's a störe #1")), []
     plain = spark.range(0).selectExpr("id", "string(id) AS key")
@@ -94,6 +95,17 @@ def test_a_small_enrichment_reads_and_rewrites_only_the_buckets_that_it_hits(spa
     assert_rows(next_state(changes.where("action = 'keep'")), untouched)
 
 
+def test_a_status_refresh_rewrites_one_bucket_for_one_change_and_none_without(spark, sample_dir):
+    store = working_copy(spark, sample_dir)
+    before = maintenance.compact_table(store, "fiches")
+    number, status = before.table("fiches").select(NUMBER, "actif").first()
+    lines = before.table("fiches").selectExpr("1 AS line_id", NUMBER, f"if({NUMBER} = '{number}', 'NEW', actif) actif")
+    for expected in ([(number, status, "NEW")], []):
+        assert_rows(refresh_statuses(store, lines, ["line_id"]), expected)
+        assert len(set(store.current().paths("fiches")) - set(before.paths("fiches"))) == len(expected)
+        before = store.current()
+
+
 def test_the_curve_visits_a_grid_in_z_order(spark):
     grid = spark.range(16).selectExpr("id", "concat('RNCP', id div 4) AS row", "nullif(string(id % 4), '0') AS column")
     visited = [row.id for row in grid.sort(z_order(grid, ["row", "column"])).collect()]

@@ -254,7 +254,7 @@ def test_the_schedule_carries_on_after_every_kind_of_failed_run(store, tmp_path,
     assert ticks_of(store)[2:] == [(78, "incomplete_export", 0), (102, "failed", 0)]
     assert store.table("sync_status").isEmpty()
     tomorrow = time.time_ns() // 1000 + 24 * 3600 * 10**6
-    scheduled.run_due_ticks(store, impatient, now=tomorrow, until=tomorrow)
+    scheduled.run_due_ticks(store, impatient, now=tomorrow)
     assert [tick[1:] for tick in ticks_of(store)[4:]] == [("synced", 1)]
 
 

@@ -32,6 +32,10 @@ def test_each_run_leaves_what_a_sync_of_its_own_would(spark, awkward_dir, tmp_pa
             assert_rows(xml_runs.table_after(runs, name, run).drop("synced_at", "duration_seconds"), rows)
             assert runs.paths(name) == before.paths(name)
         assert list(sizes[run][-4:]) == list(map(len, expected[:4]))
+        if run == "in/été":
+            chosen = xml_runs.choose_run(store, run)
+            for name, rows in zip(STORE_TABLES, expected):
+                assert_rows(chosen.table(name).drop("synced_at", "duration_seconds"), rows)
     with pytest.raises(LookupError):
         xml_runs.table_after(runs, "fiches", "unknown")
 
