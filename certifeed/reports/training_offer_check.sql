@@ -19,7 +19,8 @@ judged AS (
            CASE WHEN fiches.numero_fiche IS NULL THEN 'unknown_fiche'
                 WHEN actif IS DISTINCT FROM 'ACTIVE' THEN 'not_active'
                 WHEN siret IS NULL THEN 'bad_siret'
-                WHEN siret IN (SELECT digits FROM listed WHERE number = claims.numero_fiche AND is_partner) THEN 'partner'
+                WHEN siret IN (SELECT digits FROM listed WHERE number = claims.numero_fiche AND is_partner)
+                    THEN 'partner'
                 WHEN siret IN (SELECT digits FROM listed WHERE number = claims.numero_fiche) THEN 'certifier'
                 WHEN siret[:9] IN (SELECT digits[:9] FROM listed WHERE number = claims.numero_fiche) THEN 'same_company'
                 ELSE 'not_listed' END AS verdict

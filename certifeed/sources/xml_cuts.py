@@ -28,9 +28,11 @@ _SECTION_ENDS = {"!--": "-->", "![CDATA[": "]]>", "?": "?>"}
 _IN_CONTENT = ""
 _SECTIONS = "|".join(f"{re.escape(start)}.*?{re.escape(end)}" for start, end in _SECTION_ENDS.items())
 _NAME = r"[^\s/<>!?]++"
-_BALANCED = rf"""{_NAME}(?:>[^<]*+</|(?:[^<>"'/]++|"[^<"]*+"|'[^<']*+')*+/>)"""
+_LEAVES = rf"(?:{_NAME}>[^<]*+</[^<]*+<)*+"
+_EMPTY_ELEMENT = rf"""{_NAME}(?:[^<>"'/]++|"[^<"]*+"|'[^<']*+')*+/>"""
+_OPEN_SECTION = f"(?:{'|'.join(map(re.escape, _SECTION_ENDS))}).*"
 # Passes over whole sections and childless elements, and captures other tags and a section that doesn't end.
-_MARKUP = re.compile(rf"(?as)<(?:{_BALANCED}|{_SECTIONS}|(/?{_NAME}|(?:{'|'.join(map(re.escape, _SECTION_ENDS))}).*))")
+_MARKUP = re.compile(rf"(?as)<{_LEAVES}(?:{_EMPTY_ELEMENT}|{_SECTIONS}|(/?{_NAME}|{_OPEN_SECTION})|)")
 
 _OUTCOME = "segment bigint, prolog bigint, entered string, state string, cut bigint, closed int, opened array<binary>"
 
