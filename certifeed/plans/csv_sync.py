@@ -52,10 +52,10 @@ from certifeed.sources.csv_files import (
     HEADERS,
     LINE_ORDER,
     CsvFile,
+    check_csv_files,
     read_csv_files,
     route_csv_files,
     scan_csv_strings,
-    survey_csv_files,
 )
 from certifeed.sources.files import landed_files, list_files, segment_table
 from certifeed.sources.tables import read_table, working_copy
@@ -190,8 +190,8 @@ def check_delivery(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[
     files = list_files(spark, paths)
     targets = dict(route_csv_files(segment_table(spark, files)).select("file_id", "target").dropna().collect())
     routed, delivery = [file for file in files if file.file_id in targets], {}
-    for file, surveyed in zip(routed, survey_csv_files(spark, routed)):
-        delivery.setdefault(targets[file.file_id], []).append(surveyed)
+    for file, checked in zip(routed, check_csv_files(spark, routed)):
+        delivery.setdefault(targets[file.file_id], []).append(checked)
     return delivery
 
 

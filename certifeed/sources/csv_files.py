@@ -208,7 +208,7 @@ def _settle(segments: list[Segment], outcomes: Mapping[tuple, Row]) -> CsvFile:
     return CsvFile(segments[0].path, *verdict, unclosed_at, segments, [outcome.assumed for outcome in chained], before)
 
 
-def survey_csv_files(spark: SparkSession, files: Sequence[Segment]) -> list[CsvFile]:
+def check_csv_files(spark: SparkSession, files: Sequence[Segment]) -> list[CsvFile]:
     """Check files on a file system to their ends, with many tasks reading each.
 
     A segment can't tell whether it starts inside quotes. So both cases are worked out for every segment,
@@ -221,7 +221,7 @@ def survey_csv_files(spark: SparkSession, files: Sequence[Segment]) -> list[CsvF
 
 
 def scan_csv_strings(spark: SparkSession, files: Sequence[CsvFile], header: Sequence[str]) -> DataFrame:
-    """Read surveyed files exactly like `read_csv_files`. A task reads only the lines that begin in its segment."""
+    """Read checked files exactly like `read_csv_files`. A task reads only the lines that begin in its segment."""
     settled = segment_table(
         spark,
         [segment for file in files for segment in file.segments],

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from certifeed.sources import archives, csv_files, documents, files, large_xml, spool, xml_cuts
-from certifeed.sources.csv_files import read_csv_files, scan_csv_strings, survey_csv_files
+from certifeed.sources.csv_files import check_csv_files, read_csv_files, scan_csv_strings
 from certifeed.workspace import working_folder
 from tests.support.compare import assert_rows, executed_plan, rows_of, settings
 from tests.support.folders import archive, document, fiche, tag
@@ -46,8 +46,8 @@ def landed_table(spark, contents: list[bytes]):
     return spark.createDataFrame(list(enumerate(contents, start=1)), "file_id bigint, content binary")
 
 
-def surveyed(spark, folder, contents: list[bytes]) -> list[csv_files.CsvFile]:
-    return survey_csv_files(spark, files.list_files(spark, saved(folder, contents)))
+def checked_files(spark, folder, contents: list[bytes]) -> list[csv_files.CsvFile]:
+    return check_csv_files(spark, files.list_files(spark, saved(folder, contents)))
 
 
 class Watched(io.BytesIO):
@@ -199,7 +199,7 @@ def test_csv_cells_are_those_of_the_standard_library(spark, tmp_path, tiny_segme
     ]
     header = ["A", "B", "C", "D"]
     assert_rows(read_csv_files(landed_table(spark, contents), header), expected)
-    assert_rows(scan_csv_strings(spark, surveyed(spark, tmp_path, contents), header), expected)
+    assert_rows(scan_csv_strings(spark, checked_files(spark, tmp_path, contents), header), expected)
 
 
 def test_stray_quotes_give_the_same_lines_in_segments_and_are_reported(spark, tmp_path, tiny_segments):
@@ -207,7 +207,7 @@ def test_stray_quotes_give_the_same_lines_in_segments_and_are_reported(spark, tm
     signs = [b"a", b"bcdefg", b";", b'"', b"\n", b"\n", b"\r\n"]
     contents = [b"A\n"[: draw.randint(0, 9)] + b"".join(draw.choices(signs, k=draw.randint(0, 90))) for _ in range(400)]
     contents += [b"", b"\n" * 99, b'\xef\xbb\xbf"A' + b"\nb" * 50]
-    checked = surveyed(spark, tmp_path, contents)
+    checked = checked_files(spark, tmp_path, contents)
     assert [(file.status, file.line_count) for file in checked] == list(map(csv_status, contents))
     assert_rows(scan_csv_strings(spark, checked, ["A"]), rows_of(read_csv_files(landed_table(spark, contents), ["A"])))
 
@@ -215,7 +215,7 @@ def test_stray_quotes_give_the_same_lines_in_segments_and_are_reported(spark, tm
 @pytest.mark.parametrize("head", [b'A\n"open\n', b'"A\n'], ids=["in_a_line", "in_the_header"])
 def test_after_an_unclosed_quote_no_task_reads_beyond_its_segment(spark, tmp_path, tiny_segments, head):
     content = head + b"line\n" * 200
-    (file,) = surveyed(spark, tmp_path, [content])
+    (file,) = checked_files(spark, tmp_path, [content])
     for segment, quoted, before in zip(file.segments, file.starts_quoted, file.lines_before):
         stream = Watched(content)
         rows = csv_files._line_rows(stream, before, file.unclosed_at, segment.start, segment.end, quoted, header=["A"])
