@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 from collections import defaultdict
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from certifeed.llm import queries
 from certifeed.llm.line_dedup import drop_repeated_lines, keep_bitmaps
-from tests.llm.support import STRANGE_TEXTS, documents, prose, untidy_documents
+from tests.llm.support import STRANGE_TEXTS, documents, prose, sample_texts, untidy_documents
 from tests.support.compare import assert_rows, executed_plan, run_sql, written_plans
 
 FOOTER = "All rights reserved by nobody."
@@ -29,10 +30,12 @@ def brute_force(texts: dict, keeper) -> list[tuple]:
     ]
 
 
-def test_the_query_equals_its_sql_and_needs_no_python(spark, sample_dir):
+def test_the_query_equals_its_sql_and_brute_force_and_needs_no_python(spark, sample_dir):
     with written_plans() as steps:
         result = queries.deduplicated_lines(spark, sample_dir)
     assert_rows(result, run_sql(queries.equivalent_sql("deduplicated_lines"), sample_dir).to_pylist())
+    plain = brute_force(sample_texts(sample_dir), max)
+    assert_rows(result, [(key, *counts, hashlib.sha256(text.encode()).hexdigest()) for key, text, *counts in plain])
     assert steps and not re.search("Python|Arrow|Pandas", "".join([*steps, executed_plan(result)]))
 
 
@@ -60,3 +63,11 @@ def test_other_columns_stay_and_lengths_follow_the_text(spark):
     docs = documents(spark, texts).withColumns({"n_chars": F.lit(99), "n_lines": F.lit("own")})
     assert_rows(drop_repeated_lines(docs), [(1, "é", 1, "own"), (2, "", 0, "own"), (3, FOOTER, 99, "own")])
     assert drop_repeated_lines(docs.limit(0), counts=True).isEmpty()
+
+
+def test_only_documents_that_are_emptied_can_be_dropped(spark):
+    staying = {1: None, 2: "", 3: " \n", 9: FOOTER}
+    docs = untidy_documents(spark, {**staying, 4: FOOTER, 5: f"\n{FOOTER}\n \t", 6: f"{FOOTER}\nmine"})
+    kept = drop_repeated_lines(docs, keep_emptied=False)
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text"), [*staying.items(), (6, "mine")])

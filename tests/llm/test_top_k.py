@@ -1,6 +1,7 @@
 import math
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -22,9 +23,12 @@ def brute_force(asked: dict, offered: dict, k: int) -> list[tuple]:
     return found
 
 
-def test_the_query_equals_its_sql(spark, sample_dir):
-    expected = run_sql(queries.equivalent_sql("nearest_vectors"), sample_dir)
-    assert_rows(queries.nearest_vectors(spark, sample_dir), expected.to_pylist())
+def test_the_query_equals_its_sql_and_brute_force(spark, sample_dir):
+    found = queries.nearest_vectors(spark, sample_dir)
+    assert_rows(found, run_sql(queries.equivalent_sql("nearest_vectors"), sample_dir).to_pylist())
+    rows = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pylist()
+    vectors = {row["vec_id"]: [math.floor(1024 * x) for x in row["embedding"]] for row in rows}
+    assert_rows(found, brute_force({key: vector for key, vector in vectors.items() if key % 100 == 0}, vectors, 10))
 
 
 def test_many_tiles_many_ties_and_odd_rows(spark, monkeypatch):
