@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from certifeed.llm.batches import merged, sorted_groups
 from certifeed.llm.corpus import side_table
+from certifeed.operators.dedupe import top_per_key
 from certifeed.operators.skew import shuffle_tasks
 from certifeed.workspace import materialize
 
@@ -30,6 +31,8 @@ BLOCK_NODES = 256
 BLOCK_SIZE = 1 << 19
 # More holders of one key than this are a crowd, in which not everyone may simply meet everyone.
 CROWD_NODES = 32
+# So many of a crowd's most typical members are its core, which all others meet first.
+CORE_NODES = 8
 _MAX_CHUNKS = 256
 
 
@@ -117,19 +120,21 @@ def _blocks(nodes_per_block: int) -> Column:
 
 
 def star_tiles(crowds: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Set the nodes `in_crowds` against their home, which takes one comparison each.
+    """Set the nodes `in_crowds` against the core of their home, which takes a few comparisons each.
 
-    The fuller a node's keys, the better it serves as a home. A cloud of near copies thus gets its most
-    typical member.
+    The fuller a node's keys, the more typical it is. In a cloud of near copies, a member that is close to
+    any other is nearly always close to one of the most typical.
     """
     centrality = side_table(crowds.groupBy("node").agg(F.sum("count").alias("centrality")))
     homes = _homes(crowds.join(centrality, "node"), F.col("centrality"))
-    members = materialize(homes.where("node != home").join(nodes.select("node", "size"), "node"))
-    stars = side_table(members.groupBy("home").agg(_blocks(math.isqrt(BLOCK_NODES))))
-    centres = stars.selectExpr("home", "home AS node", "explode(sequence(0, blocks - 1)) AS block")
-    rays = members.join(stars, "home").selectExpr("home", "node", "pmod(xxhash64(node), blocks)")
-    return centres.union(rays).selectExpr(
-        "xxhash64(home, block) AS tile", "node", "node = home AS left", "node != home AS right"
+    members = materialize(homes.join(centrality, "node").join(nodes.select("node", "size"), "node"))
+    typical = top_per_key(members, ["home"], [F.desc("centrality"), "node"], CORE_NODES)
+    core = side_table(typical.where(f"place = 1 OR place * size <= {BLOCK_SIZE}").select("home", "node"))
+    stars = side_table(members.groupBy("home").agg(_blocks(CORE_NODES**2)))
+    centres = core.join(stars, "home").selectExpr("home", "node", "explode(sequence(0, blocks - 1)) block", "true left")
+    rays = members.join(core, ["home", "node"], "left_anti").join(stars, "home")
+    return centres.union(rays.selectExpr("home", "node", "pmod(xxhash64(node), blocks)", "false")).selectExpr(
+        "xxhash64(home, block) AS tile", "node", "left", "true AS right"
     )
 
 
@@ -143,17 +148,25 @@ def loose_keys(crowds: DataFrame, settled: DataFrame) -> DataFrame:
 def covering_tiles(postings: DataFrame, nodes: DataFrame, settled: DataFrame) -> DataFrame:
     """Bring every two nodes that share a key together in one tile, however many keys they share.
 
-    Nodes that are `settled` with the same `anchor` are known to belong together, and needn't meet.
+    Nodes that are `settled` with the same `anchor` are known to belong together, and needn't meet. Where few
+    nodes of a large group hold a key, its other holders visit only the blocks of those few.
     """
     members = _homes(postings, F.xxhash64("node")).join(nodes, "node").join(settled, "node", "left")
     own = "struct(coalesce(anchor, home) AS home, anchor IS NOT NULL AS settled) AS own"
     grouped = materialize(members.selectExpr("node", "size", own))
     sizes = side_table(grouped.groupBy("own").agg(_blocks(BLOCK_NODES)))
-    entries = postings.join(side_table(grouped.join(sizes, "own").drop("size"), 32), "node")
-    present = side_table(entries.selectExpr("key", "own AS other", "blocks AS other_blocks").distinct(), 32)
-    meetings = entries.join(present, "key").where("own != other OR NOT own.settled").drop("key").distinct()
-    cells = meetings.selectExpr("*", "explode(sequence(0, other_blocks - 1)) AS block").selectExpr(
-        "node", "struct(own AS nodes, pmod(xxhash64(node), blocks) AS block) AS a", "struct(other AS nodes, block) AS b"
+    seats = grouped.join(sizes, "own").selectExpr("node", "own", "blocks", "pmod(xxhash64(node), blocks) AS block")
+    entries = postings.join(side_table(seats, 32), "node")
+
+    hosts = entries.selectExpr("key", "own AS other", "blocks AS other_blocks", "block AS host_block")
+    present = side_table(hosts.groupBy("key", "other", "other_blocks").count(), 32)
+    thinly = hosts.where("other_blocks > 1").join(present.where("count < other_blocks"), ["key", "other"])
+    few = side_table(thinly.select("key", "other", "host_block").distinct(), 32)
+    meetings = entries.join(present, "key").where("own != other OR NOT own.settled").join(few, ["key", "other"], "left")
+    visited = F.expr("explode(if(host_block IS NULL, sequence(0, other_blocks - 1), array(host_block)))")
+    visits = meetings.drop("key", "count").distinct().withColumn("host_block", visited).distinct()
+    cells = visits.selectExpr(
+        "node", "struct(own AS nodes, block) AS a", "struct(other AS nodes, host_block AS block) AS b"
     )
     return cells.selectExpr(
         "xxhash64(least(a, b), greatest(a, b)) AS tile", "node", "a <= b AS left", "a >= b AS right"

@@ -5,7 +5,7 @@
 3. Each tile is confirmed on the full sets, and returns a spanning forest of its links, not the pairs.
 4. Connected components of those forests are the groups.
 
-In a crowd of near copies, members are first confirmed against its centre. Those that pass are not
+In a crowd of near copies, members are first confirmed against its core. Those that pass are not
 compared with each other. A crowd that merely shares boilerplate is split by a prefix filter (Xiao and
 others, 2008): two sets can only be linked if they share one of their rarest shingles, so those take the
 place of the crowded keys. Both steps are exact, and no link is lost.
@@ -175,7 +175,8 @@ def _links(nodes: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fr
     postings = shared_keys(nodes, layout)
     crowds = in_crowds(postings)
     stars = _confirm(star_tiles(crowds, nodes), texts, shingle_words, threshold)
-    settled = side_table(stars.selectExpr("explode(array(src, dst)) AS node", "dst AS anchor").distinct())
+    ends = stars.selectExpr("explode(array(src, dst)) AS node", "dst")
+    settled = side_table(ends.groupBy("node").agg(F.min("dst").alias("anchor")))
 
     loose = side_table(loose_keys(crowds, settled))
     crowded = side_table(crowds.join(loose, "key").selectExpr("node AS doc_id").distinct())

@@ -54,7 +54,7 @@ def test_crowds_chains_ties_and_odd_rows(spark, without_broadcasts, monkeypatch)
     assert_rows(near_duplicate_groups(untidy_documents(spark, texts)), brute_force(texts, 5, 80))
 
 
-def test_a_tight_crowd_costs_about_one_comparison_per_member(spark, monkeypatch):
+def test_a_tight_crowd_costs_about_one_tile_row_per_member(spark, monkeypatch):
     compared, confirm = [], near_dedup._confirm
 
     def counting(tiles, *arguments):
@@ -131,6 +131,15 @@ def test_the_join_brings_together_every_pair_within_the_radius(spark, monkeypatc
     assert len(close) > 200 and all(met[frozenset(pair)] == 1 for pair in close)
 
 
+def test_a_rare_key_leads_to_one_block_of_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(hamming, "BLOCK_NODES", 8)
+    nodes = spark.range(800).selectExpr("id AS node", "1L AS size", "id % 400 AS key")
+    settled = nodes.where("node < 400").selectExpr("node", "0L AS anchor")
+    tiles = hamming.covering_tiles(nodes.select("node", "key"), nodes.drop("key"), settled).collect()
+    met = [{row.node for row in rows} for rows in grouped(tiles, lambda row: row.tile).values()]
+    assert len(tiles) <= 3 * 400 and all(any({node, node + 400} <= both for both in met) for node in range(400))
+
+
 def test_signatures_differ_as_often_as_the_miss_rate_assumes():
     texts = [prose(seed, words) for seed in range(1500) for words in (4 + 80, 4 + 100)]
     layout = hamming.Layout.for_similarity(0.8, miss_rate=1e-5)
