@@ -3,43 +3,51 @@
 Each key is replaced by its rank among some quantiles, and the bits of the ranks are interleaved. A run
 of rows in that order spans a narrow range of every key, so the statistics of Parquet row groups skip
 most of them for a filter on any one key: with two keys and n groups, a lookup reads about the root of n.
+
+A rank is found by binary search, with one projection per bit. Unlike a loop in a higher-order
+function, those are compiled together with the scan.
 """
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-RANK_BITS = 10
+MAX_RANK_BITS = 10
 # The quantiles come from about this many rows. They shape the layout only, and never a result.
-SAMPLE_ROWS = 8 << RANK_BITS
-
-
-def _quantiles(values: list[str | None]) -> Column:
-    """Return the texts that cut a sample into equal shares, as a constant array."""
-    ordered = sorted((value or "").replace("\n", " ") for value in values) or [""]
-    borders = (ordered[len(ordered) * rank >> RANK_BITS] for rank in range(1, 1 << RANK_BITS))
-    return F.split(F.lit("\n".join(borders)), "\n")
-
+SAMPLE_ROWS = 8 << MAX_RANK_BITS
 
-def _spread_rank(key: str, borders: Column, stride: int) -> Column:
-    """Find a key's rank by binary search, and put its bits `stride` places apart. Null comes first."""
 
-    def descend(rank: Column, step: Column) -> Column:
-        return F.when(borders[rank + step - 1] <= F.col(key), rank + step).otherwise(rank)
+def _medians(ordered: Sequence[str], shares: int) -> str:
+    """Return the middle text of each of so many equal shares of a sorted sample, as a constant SQL array."""
+    middles = [ordered[len(ordered) * (2 * share + 1) // (2 * shares)] for share in range(shares)]
+    # A binary literal needs no escaping, and one literal is parsed far faster than hundreds.
+    return f"from_json(string(X'{json.dumps(middles).encode().hex()}'), 'array<string>')"
 
-    def spread(rank: Column) -> Column:
-        return sum(rank.bitwiseAND(1 << bit).cast("bigint") * (1 << bit * (stride - 1)) for bit in range(RANK_BITS))
 
-    return F.aggregate(F.lit([1 << bit for bit in reversed(range(RANK_BITS))]), F.lit(0), descend, spread)
+def _halving(key: str, ordered: Sequence[str], known_bits: int) -> str:
+    """Find one more bit of a key's rank. Null ranks as the empty text."""
+    rank = f"`_{key}_{known_bits}`" if known_bits else "0"
+    in_upper_half = f"{_medians(ordered, 1 << known_bits)}[{rank}] <= coalesce(`{key}`, '')"
+    return f"2 * {rank} + int({in_upper_half}) AS `_{key}_{known_bits + 1}`"
 
 
-def z_order(table: DataFrame, keys: Sequence[str]) -> Column:
-    """Return each row's place on the curve through some text `keys`. The table is read twice for its quantiles.
+def with_z_order(table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add each row's place on the curve through some text `keys`. The table is read twice for its quantiles.
 
-    Ranks, unlike the values' own bits, share the curve out evenly whatever the keys have in common.
+    Ranks, unlike the values' own bits, share the curve out evenly whatever the keys have in common. The curve
+    has about as many places as the table has rows, up to `MAX_RANK_BITS` a key.
     """
-    share = min(SAMPLE_ROWS / max(table.count(), 1), 1.0)
-    sample = table.select(*keys).sample(share, seed=0).toArrow()
-    ranks = [_spread_rank(key, _quantiles(sample[key].to_pylist()), len(keys)) for key in reversed(keys)]
-    return sum(rank * (1 << place) for place, rank in enumerate(ranks))
+    rows = max(table.count(), 1)
+    bits = min(max(rows.bit_length() // len(keys), 1), MAX_RANK_BITS)
+    sample = table.select(*keys).sample(min(SAMPLE_ROWS / rows, 1.0), seed=0).toArrow()
+    ordered = {key: sorted(text or "" for text in sample[key].to_pylist()) or [""] for key in keys}
+    ranked = table
+    for known_bits in range(bits):
+        ranked = ranked.selectExpr("*", *[_halving(key, ordered[key], known_bits) for key in keys])
+    interleaved = (
+        f"shiftleft(bigint(getbit(`_{key}_{bits}`, {bit})), {bit * len(keys) + place})"
+        for place, key in enumerate(reversed(keys))
+        for bit in range(bits)
+    )
+    return ranked.selectExpr(*[f"`{column}`" for column in table.columns], f"{' | '.join(interleaved)} AS `{name}`")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from certifeed.functions.text import digits_only, null_to_empty
 from certifeed.operators.skew import rereadable
-from certifeed.operators.z_order import z_order
+from certifeed.operators.z_order import with_z_order
 from certifeed.registry.schema import BLOCKS, CERTIFIERS, CERTIFIER_KEY, FICHES, NUMBER, PARTNERS, SCHEMAS, STORE_TABLES
 from certifeed.sinks.buckets import replace_in_buckets
 from certifeed.sinks.store import Draft, Version, read_folders
@@ -38,7 +38,7 @@ def _as_written(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
         return rows
     draft.drop(FORMER_PARTNER_COPY)
     keyed = rereadable(rows).withColumn(SIRET_DIGITS, null_to_empty(digits_only("siret_partenaire")))
-    return keyed.withColumn(_CURVE, z_order(keyed, [NUMBER, SIRET_DIGITS]))
+    return with_z_order(keyed, [NUMBER, SIRET_DIGITS], _CURVE)
 
 
 def stage_table(draft: Draft, name: str, rows: DataFrame) -> None:

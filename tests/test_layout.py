@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from certifeed.operators.merge import next_state, upsert
-from certifeed.operators.z_order import z_order
+from certifeed.operators.z_order import with_z_order
 from certifeed.plans import enrichment, lookups, maintenance, xml_trials
 from certifeed.plans.status_refresh import refresh_statuses
 from certifeed.registry.layout import FORMER_PARTNER_COPY, partners_by_prefix, stage_table
@@ -17,7 +17,7 @@ from certifeed.sinks import buckets
 from certifeed.sinks.store import Store
 from certifeed.sources.tables import existing_tables, working_copy
 from tests.support import brute_force
-from tests.support.compare import assert_rows, rows_of, settings, written_plans
+from tests.support.compare import assert_rows, executed_plan, rows_of, settings, written_plans
 from tests.support.plain_reading import open_folder
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -108,10 +108,21 @@ def test_a_status_refresh_rewrites_one_bucket_for_one_change_and_none_without(sp
 
 def test_the_curve_visits_a_grid_in_z_order(spark):
     grid = spark.range(16).selectExpr("id", "concat('RNCP', id div 4) AS row", "nullif(string(id % 4), '0') AS column")
-    visited = [row.id for row in grid.sort(z_order(grid, ["row", "column"])).collect()]
+    visited = [row.id for row in with_z_order(grid, ["row", "column"], "place").sort("place").collect()]
     assert visited == [0, 1, 4, 5, 2, 3, 6, 7, 8, 9, 12, 13, 10, 11, 14, 15]
 
 
+def test_the_curve_of_one_key_follows_any_texts_in_compiled_code(spark):
+    texts = [None, "", "${a}", "'", "\\", "a\nb", "b", "é", "\U0001f600"]
+    table = spark.createDataFrame([(text,) for text in texts], "key string")
+    placed = with_z_order(table, ["key"], "place")
+    places = [place for _, place in placed.sort("key").collect()]
+    assert places == sorted(places) and len(set(places)) == len(texts) - 1
+    steps = [line for line in executed_plan(placed).splitlines() if "Project" in line]
+    assert steps and all("*(1)" in step and "from_json" not in step for step in steps)
+    assert with_z_order(table.limit(0), ["key"], "place").isEmpty()
+
+
 def test_one_copy_of_the_partners_skips_row_groups_by_number_and_by_siret(spark, store):
     partners = spark.range(60_000).selectExpr(
         "id",
