@@ -95,11 +95,31 @@ def route_files_by_name(path: Column, rules: Mapping[str, str]) -> Column:
     return F.coalesce(*[F.when(path.contains(word), target) for word, target in rules.items()])
 
 
+class ReadFailure(Exception):
+    """A file system failed to deliver some bytes. The file may be sound, so the task fails and Spark retries it."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file whose failed reads stand apart from damaged content, for which decompressors raise `OSError` too."""
+
+    def __init__(self, location: str):
+        file_system, path = locate_in_task(location)
+        self._location, self._file = location, file_system.open_input_file(path)
+        self.readable, self.seekable = self._file.readable, self._file.seekable
+        self.seek, self.close = self._file.seek, self._file.close
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise ReadFailure(f"could not read {self._location}: {error}") from error
+
+
 def _open(files: pa.RecordBatch, row: int) -> IO[bytes]:
     if "content" in files.column_names:
         return io.BufferedReader(pa.BufferReader(files["content"][row].as_buffer() or b""))
-    file_system, path = locate_in_task(files["source" if "source" in files.column_names else "path"][row].as_py())
-    return io.BufferedReader(file_system.open_input_file(path), CHUNK_BYTES)
+    location = files["source" if "source" in files.column_names else "path"][row].as_py()
+    return io.BufferedReader(_StoredFile(location), CHUNK_BYTES)
 
 
 def expand_content(files: DataFrame, read: Callable[..., Iterable[tuple]], schema: str, *arguments: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 import io
 import random
+import zipfile
 from collections import Counter
+from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 from xml.etree import ElementTree
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
@@ -79,6 +83,35 @@ def test_records_are_cut_exactly_wherever_the_chunks_end(monkeypatch, chunk_byte
         assert summary[2:4] == (root.findtext("VERSION_FLUX", "Unknown") or None, len(expected))
 
 
+class Flaky(io.BytesIO):
+    """A file whose storage fails at its beginning, or at its end, where an archive has its directory."""
+
+    def __init__(self, content: bytes, fails_at_start: bool):
+        super().__init__(content)
+        self.fails_at_start = fails_at_start
+
+    def readinto(self, buffer) -> int:
+        if (self.tell() == 0) == self.fails_at_start:
+            raise OSError("connection reset")
+        return super().readinto(buffer)
+
+
+@pytest.mark.parametrize("fails_at_start", [False, True])
+def test_a_failed_read_is_not_taken_for_a_damaged_archive(monkeypatch, tmp_path, fails_at_start):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as packed:
+        packed.writestr("export.xml", document(fiche("RS1")))
+    storage = SimpleNamespace(open_input_file=lambda _path: Flaky(content.getvalue(), fails_at_start))
+    monkeypatch.setattr(files, "locate_in_task", lambda path: (storage, path))
+    for read in (
+        archives._member_chunks,
+        partial(documents._archive_rows, any_depth=True, first_only=True),
+        partial(spool._spooled_members, folder=tmp_path.as_uri(), first_only=True),
+    ):
+        with pytest.raises(files.ReadFailure, match="export.zip: connection reset"):
+            list(read(files._open(pa.record_batch({"path": ["export.zip"]}), 0)))
+
+
 def parts_of(content: bytes, step: int) -> list[tuple]:
     stream, starts = io.BytesIO(content), range(0, max(len(content), 1), step)
     return xml_cuts.chain_outcomes([row for at in starts for row in xml_cuts.skim_segment(stream, at, at + step)])
