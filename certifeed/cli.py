@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, time
+from datetime import date, time, timedelta
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from certifeed.sinks.store import Store
 from certifeed.sources import feed
 from certifeed.sources.catalog import scan_resource_catalog
 from certifeed.sources.tables import existing_tables, read_table, stream_files, stream_table
-from certifeed.streaming import arrivals, records, scheduled, snapshots
+from certifeed.streaming import arrivals, inbox, records, scheduled, snapshots
 from certifeed.workspace import temporary_tables
 
 Options = argparse.Namespace
@@ -117,9 +117,10 @@ def _follow(spark: SparkSession, options: Options) -> None:
     source = {"archives": "landed_files", "resources": "catalog_responses"}.get(options.stream, "feed_records")
     stream = stream_table(spark, options.data_dir, source)
     manifests = stream_files(spark, options.data_dir, "snapshot_manifests")
+    schedule = scheduled.Schedule(options.at, timedelta(minutes=options.patience))
     starts = {
-        "schedule": lambda: scheduled.follow_schedule(options.data_dir, *sink, scheduled.Schedule(options.at)),
-        "snapshots": lambda: snapshots.start_snapshot_sync(stream, manifests, *sink),
+        "schedule": lambda: scheduled.follow_schedule(options.data_dir, *sink, schedule),
+        "snapshots": lambda: snapshots.start_snapshot_sync(stream, manifests, *sink, schedule.patience),
         "latest": lambda: records.start_fiche_upsert(stream, *sink),
         "volumes": lambda: records.start_hourly_volumes(stream, *sink),
         "status": lambda: records.start_status_changes(stream, read_table(spark, options.data_dir, FICHES), *sink),
@@ -227,6 +228,11 @@ def _parser() -> argparse.ArgumentParser:
         "--version": {"type": int, "help": "number of the version; by default the newest"},
         "--keep": {"type": int, "default": 2, "help": "how many versions must stay readable"},
         "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
+        "--patience": {
+            "type": float,
+            "default": inbox.PATIENCE / timedelta(minutes=1),
+            "help": "minutes to wait for records that a manifest has promised",
+        },
         "--at": {
             "nargs": "+",
             "type": time.fromisoformat,
@@ -250,7 +256,7 @@ def _parser() -> argparse.ArgumentParser:
         "enrich-day": (_enrich_day, "store --catalog --landing --day"),
         "preview": (_preview, "files --records --output"),
         "look-up": (_look_up, "number files --output"),
-        "follow": (_follow, "stream store data_dir --checkpoint --every --at"),
+        "follow": (_follow, "stream store data_dir --checkpoint --every --at --patience"),
         "status": (_status, "store --output"),
         "show": (_show, "store table --version --output"),
         "children": (_children, "store numbers --output"),

@@ -5,11 +5,15 @@ children. Records are therefore parsed as they arrive and wait in one *inbox* ta
 *manifest* says how many records a delivery has and when it was complete. Manifests are a second source of
 the same query, so one that lands after the last record starts a batch by itself. A batch only adds to a
 running count; an inbox is read once that count says that all may be in.
+
+A third source, the *pulse*, starts a batch when nothing has landed, and tells the time up to which the other
+two have been listed. By that clock a job knows how long it has waited.
 """
 
 import time
 from collections import Counter
 from collections.abc import Mapping
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +32,13 @@ from certifeed.workspace import materialize, new_folder
 # The store's mark that bounds, for each inbox, the distinct records that have arrived.
 _WAITING = "inbox_records"
 _NO_INBOX = "manifests"
+# The pulse travels as a manifest with this record count.
+_PULSE = -1
+
+# Instants are microseconds since 1970.
+MICROSECOND = timedelta(microseconds=1)
+# How long a job waits for records that a manifest has promised, unless it is told otherwise.
+PATIENCE = timedelta(hours=1)
 
 
 class Manifest(NamedTuple):
@@ -52,14 +63,19 @@ def replayed_manifests(spark: SparkSession, folder: str, *keys: str) -> DataFram
 
 
 def with_manifests(records: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Merge the two streams. A manifest that lacks its day, count or time is ignored."""
-    return union_all([records, manifests.dropna(subset=["snapshot_date", "record_count", "completed_at"])])
+    """Merge the two streams and the pulse. A manifest without a day, a time and a count from 0 is ignored."""
+    pulse = records.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).selectExpr(
+        "current_date() AS snapshot_date", f"{_PULSE}L AS record_count", "current_timestamp() AS completed_at"
+    )
+    usable = manifests.where("record_count >= 0").dropna(subset=["snapshot_date", "completed_at"])
+    return union_all([records, usable, pulse])
 
 
-def receive(draft: Draft, batch: DataFrame, inbox: Column) -> list[Manifest]:
+def receive(draft: Draft, batch: DataFrame, inbox: Column) -> tuple[list[Manifest], list[int]]:
     """Add the records of a batch `with_manifests` to the table that `inbox` names, or drop them if it is null.
 
-    Returns the batch's manifests in order of completion. The calendar bounds their number.
+    Returns the batch's manifests in order of completion, whose number the calendar bounds, and the instant of
+    its pulse, if it has one.
     """
     routed = batch.withColumn("inbox", F.when(F.col("completed_at").isNotNull(), _NO_INBOX).otherwise(inbox))
     written = draft.append_routed(normalise(routed.where("inbox IS NOT NULL")), "inbox")
@@ -68,7 +84,9 @@ def receive(draft: Draft, batch: DataFrame, inbox: Column) -> list[Manifest]:
     arrivals = written.groupBy("inbox", F.expr(f"if(inbox = '{_NO_INBOX}', {manifest}, NULL)")).count().collect()
     counts = Counter({name: count for name, _, count in arrivals if name != _NO_INBOX})
     draft.marks[_WAITING] = dict(Counter(draft.marks.get(_WAITING)) + counts)
-    return sorted(Manifest(*manifest) for name, manifest, _ in arrivals if name == _NO_INBOX)
+    found = sorted(Manifest(*manifest) for name, manifest, _ in arrivals if name == _NO_INBOX)
+    pulses = [one.completed_at for one in found if one.record_count == _PULSE]
+    return [one for one in found if one.record_count != _PULSE], pulses
 
 
 def complete_export(store: Store, record_counts: Mapping[str, int]) -> Export | None:

@@ -1,8 +1,7 @@
 """The sync as a standing job: at fixed times of day, load the newest finished export of each registry.
 
 An export is all records of one registry and day. When its manifest arrives it books the next *tick*, and
-ticks without a booking cost nothing. Besides records and manifests, the query has a third source, a pulse.
-It starts a batch when nothing has landed, and tells the time up to which the other two have been listed.
+ticks without a booking cost nothing. The stream's pulse tells when a tick is due, so none needs further input.
 
 Every tick adds one row to `SCHEDULE_LOG`, published with whatever it synced and with the mark that it has
 run. So a restart neither repeats nor skips one.
@@ -29,7 +28,16 @@ from certifeed.registry.relations import CHILD_COUNTS, is_active
 from certifeed.registry.schema import CHILD_TABLES, FICHES
 from certifeed.sinks.store import Draft, Store, Version
 from certifeed.sources.tables import stream_files, stream_table, working_copy
-from certifeed.streaming.inbox import Manifest, complete_export, discard, receive, replayed_manifests, with_manifests
+from certifeed.streaming.inbox import (
+    MICROSECOND,
+    PATIENCE,
+    Manifest,
+    complete_export,
+    discard,
+    receive,
+    replayed_manifests,
+    with_manifests,
+)
 from certifeed.streaming.sinks import append_batch, is_stopping, start_into_store, work_off
 from certifeed.workspace import temporary_tables
 
@@ -47,11 +55,7 @@ _LOG_COLUMNS = (
 )
 # The store's marks: the exports that may still be loaded, the names of all ever announced, and the ticks.
 _FINISHED, _ANNOUNCED, _BOOKED, _LAST_TICK = "finished_exports", "announced_exports", "booked_ticks", "last_tick"
-# Instants are microseconds since 1970.
-_MICROSECOND = timedelta(microseconds=1)
-_DAY = timedelta(days=1) // _MICROSECOND
-# The pulse travels as a manifest with this record count.
-_PULSE = -1
+_DAY = timedelta(days=1) // MICROSECOND
 
 
 @dataclass(frozen=True)
@@ -59,7 +63,7 @@ class Schedule:
     """The UTC `times` of the daily ticks, and how long a tick waits for records that a manifest has promised."""
 
     times: Sequence[time] = (time(6), time(18))
-    patience: timedelta = timedelta(hours=1)
+    patience: timedelta = PATIENCE
 
     def __post_init__(self) -> None:
         if not self.times or any(at.utcoffset() for at in self.times):
@@ -160,7 +164,7 @@ def run_due_ticks(store: Store, schedule: Schedule, now: int, replay: bool = Fal
         with temporary_tables(store.spark):
             outcome, draft = _attempt(store, list(chosen.values()), replay)
         waiting_since = max([tick, *(export.announced_at for export in chosen.values())])
-        if outcome == INCOMPLETE_EXPORT and (replay or now - waiting_since <= schedule.patience // _MICROSECOND):
+        if outcome == INCOMPLETE_EXPORT and (replay or now - waiting_since <= schedule.patience // MICROSECOND):
             return
         if outcome in (INCOMPLETE_EXPORT, FAILED):
             later = sorted({*later, schedule.tick_from(now + 1)})
@@ -190,11 +194,10 @@ def start_scheduled_sync(
     clock: list[int] = []
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        arrived = receive(draft, batch, _inbox(draft))
-        clock[:] = [manifest.completed_at for manifest in arrived if manifest.record_count == _PULSE] or clock
+        arrived, pulses = receive(draft, batch, _inbox(draft))
+        clock[:] = pulses or clock
         for manifest in arrived:
-            if manifest.record_count != _PULSE:
-                _book(draft, manifest, schedule, max([*clock, manifest.completed_at]))
+            _book(draft, manifest, schedule, max([*clock, manifest.completed_at]))
 
     def run_ticks() -> None:
         for now in clock:
@@ -204,11 +207,7 @@ def start_scheduled_sync(
     ensure_tables(draft)
     draft.ensure(SCHEDULE_LOG, StructType.fromDDL(_LOG_COLUMNS))
     draft.publish()
-    pulse = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).selectExpr(
-        "current_date() AS snapshot_date", f"{_PULSE}L AS record_count", "current_timestamp() AS completed_at"
-    )
-    stream = with_manifests(records, union_all([manifests.where("record_count >= 0"), pulse]))
-    return start_into_store(stream, store, checkpoint, stage, every, after=run_ticks)
+    return start_into_store(with_manifests(records, manifests), store, checkpoint, stage, every, after=run_ticks)
 
 
 def follow_schedule(

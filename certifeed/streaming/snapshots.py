@@ -1,11 +1,13 @@
 """Keeping the store in step with a stream of records, one whole snapshot at a time.
 
 A snapshot is all records of one day. It waits in its inbox until its manifest and all its records have
-arrived, in whichever order, and is then synced like any export.
+arrived, in whichever order, and is then synced like any export. Each snapshot is a full one, so one that
+has lost records holds up later ones only for a while, and whatever is older than the last applied is dropped.
 """
 
 import logging
-from datetime import date
+import math
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,16 @@ from certifeed.registry.relations import overview
 from certifeed.registry.schema import FICHES
 from certifeed.sinks.store import Draft, Store
 from certifeed.sources.tables import stream_table, working_copy
-from certifeed.streaming.inbox import Manifest, complete_export, discard, receive, replayed_manifests, with_manifests
+from certifeed.streaming.inbox import (
+    MICROSECOND,
+    PATIENCE,
+    Manifest,
+    complete_export,
+    discard,
+    receive,
+    replayed_manifests,
+    with_manifests,
+)
 from certifeed.streaming.sinks import start_into_store, work_off
 from certifeed.workspace import temporary_tables
 
@@ -29,6 +40,8 @@ SOURCE = "xml-stream"
 
 # The store's marks: the day last applied, every day that was applied or skipped, and the manifests of the others.
 _APPLIED, _SETTLED, _ANNOUNCED = "last_snapshot", "settled_snapshots", "announced_snapshots"
+# The mark that tells when each of those manifests was first read.
+_AWAITED_SINCE = "snapshots_awaited_since"
 
 
 def _settle(store: Store, manifest: Manifest) -> bool:
@@ -44,35 +57,57 @@ def _settle(store: Store, manifest: Manifest) -> bool:
         draft.marks[_APPLIED] = manifest.day
     else:
         logging.getLogger(__name__).warning("snapshot %s is skipped: it has no loadable record", day)
-    discard(draft, inbox)
-    others = {other: entry for other, entry in draft.marks[_ANNOUNCED].items() if other != manifest.day}
-    draft.publish(**{_SETTLED: [*draft.marks.get(_SETTLED, []), manifest.day], _ANNOUNCED: others})
+    for name in draft.names():
+        if name == inbox or INBOX < name < f"{INBOX}{draft.marks.get(_APPLIED, '')}":
+            discard(draft, name)
+    for mark in (_ANNOUNCED, _AWAITED_SINCE):
+        draft.marks[mark] = {other: held for other, held in draft.marks.get(mark, {}).items() if other != manifest.day}
+    draft.publish(**{_SETTLED: [*draft.marks.get(_SETTLED, []), manifest.day]})
     return True
 
 
-def apply_complete_snapshots(store: Store) -> None:
+def apply_complete_snapshots(store: Store, overdue_before: float = -math.inf) -> None:
     """Sync the announced snapshots in the order of their completion, as far as their records have arrived.
 
     One that is older than the last applied, or has no loadable record, is skipped. None is applied or logged twice.
+    One that lacks records holds up the rest, unless it was announced before the instant `overdue_before`.
     """
-    for manifest in sorted(store.current().marks.get(_ANNOUNCED, {}).values()):
+    marks = store.current().marks
+    for manifest in sorted(Manifest(*entry) for entry in marks.get(_ANNOUNCED, {}).values()):
+        is_overdue = marks.get(_AWAITED_SINCE, {}).get(manifest.day, math.inf) < overdue_before
         with temporary_tables(store.spark):
-            if not _settle(store, Manifest(*manifest)):
+            if not (_settle(store, manifest) or is_overdue):
                 return
 
 
 def start_snapshot_sync(
-    records: DataFrame, manifests: DataFrame, store: Store, checkpoint: str, every: str | None = None
+    records: DataFrame,
+    manifests: DataFrame,
+    store: Store,
+    checkpoint: str,
+    every: str | None = None,
+    patience: timedelta = PATIENCE,
 ) -> StreamingQuery:
-    """Follow a stream of records and one of manifests, and apply each newly completed snapshot to the store once."""
+    """Follow a stream of records and one of manifests, and apply each newly completed snapshot to the store once.
 
-    def stage(draft: Draft, batch: DataFrame) -> None:
-        day = F.col("snapshot_date").cast("string")
-        awaited = batch.where(~day.isin(draft.marks.get(_SETTLED, [])))
-        announced = {manifest.day: manifest for manifest in receive(draft, awaited, F.concat(F.lit(INBOX), day))}
-        draft.marks[_ANNOUNCED] = draft.marks.get(_ANNOUNCED, {}) | announced
+    A snapshot that still lacks records when its manifest has been known for `patience` lets later ones pass. It is
+    applied after all if the rest arrives before a snapshot of a later day has been.
+    """
+    clock: list[int] = []
 
-    draft, apply = store.begin(), partial(apply_complete_snapshots, store)
+    def stage(draft: Draft, batch: DataFrame) -> None:
+        marks, settled, day = draft.marks, draft.marks.get(_SETTLED, []), F.col("snapshot_date").cast("string")
+        is_awaited = (day > marks.get(_APPLIED, "")) & ~day.isin(settled)
+        arrived, pulses = receive(draft, batch, F.when(is_awaited, F.concat(F.lit(INBOX), day)))
+        clock[:] = pulses or clock
+        marks[_ANNOUNCED] = marks.get(_ANNOUNCED, {}) | {one.day: one for one in arrived if one.day not in settled}
+        for now in clock:
+            marks[_AWAITED_SINCE] = dict.fromkeys(marks[_ANNOUNCED], now) | marks.get(_AWAITED_SINCE, {})
+
+    def apply() -> None:
+        apply_complete_snapshots(store, max(clock, default=-math.inf) - patience // MICROSECOND)
+
+    draft = store.begin()
     ensure_tables(draft)
     draft.ensure(FICHES, StructType.fromDDL("last_snapshot date"))
     draft.publish()

@@ -193,10 +193,45 @@ def test_a_manifest_that_lands_last_is_applied_without_further_input(spark, stor
     assert store.table("fiches").isEmpty()
     for _ in range(2):
         announce(tmp_path, record)
-        wait_for_batches(query, 1)
+        # The batch under way may have listed the folder already.
+        wait_for_batches(query, 2)
         assert_rows(store.table("sync_status").select("id", "fiches"), [(1, 1)])
 
 
+def applied_days(store) -> list[int]:
+    return [row.snapshot_date.day for row in store.table("sync_status").sort("id").collect()]
+
+
+def test_a_snapshot_that_lost_records_holds_up_later_ones_only_for_a_while(spark, store, tmp_path, stopping_streams):
+    short, unannounced, whole = (feed_record(day, fiche(f"RS{day}"), day=day) for day in (2, 5, 9))
+    announce(tmp_path, short, record_count=2)
+    announce(tmp_path, whole)
+    patient = snapshot_delivery(store, tmp_path, None)
+    patient.run([short, unannounced, whole])
+    assert applied_days(store) == []
+
+    hasty = announced_delivery(store, tmp_path, snapshots.start_snapshot_sync, patience=timedelta(seconds=5))
+    stream = stream_table(spark, str(tmp_path), "feed_records")
+    query = hasty.start(stream, store, str(tmp_path / "checkpoint"), "1 second")
+    wait_until(query, lambda: store.current().paths("sync_status"))
+    query.stop()
+    patient.run([feed_record(3, fiche("RS3"), day=2), unannounced])
+    assert applied_days(store) == [9]
+    assert_rows(store.table("fiches").select("numero_fiche"), [("RS9",)])
+    assert not any(name.startswith(snapshots.INBOX) for name in store.current().names())
+
+
+def test_an_overdue_snapshot_is_applied_if_it_completes_before_a_later_one(store, tmp_path):
+    first, second = feed_record(1, fiche("RS1"), day=2), feed_record(2, fiche("RS2"), day=2)
+    delivery = announced_delivery(store, tmp_path, snapshots.start_snapshot_sync, patience=timedelta(0))
+    announce(tmp_path, first, record_count=2)
+    delivery.run([first])
+    delivery.run()
+    assert applied_days(store) == []
+    delivery.run([second])
+    assert applied_days(store) == [2] and store.table("fiches").count() == 2
+
+
 def ticks_of(store) -> list[tuple]:
     """List each logged tick as its hours since the first of June, its outcome and the number of fiches after it."""
     logged = rows_of(store.table(scheduled.SCHEDULE_LOG).select("tick", "outcome", "fiche_count"))
