@@ -37,13 +37,13 @@ def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
 def _surplus(occurrences: DataFrame, min_documents: int, keep_largest: bool) -> DataFrame:
     """Find the occurrences of common lines outside the document that comes first for each."""
     order = F.desc("doc_id") if keep_largest else F.asc("doc_id")
-    ranges = occurrences.repartitionByRange(*_HASH, order).sortWithinPartitions(*_HASH, order, "position")
-    ranges = materialize(ranges.withColumn("range", F.spark_partition_id()))
+    ranges = materialize(occurrences.repartitionByRange(*_HASH, order).withColumn("range", F.spark_partition_id()))
 
     run = Window.partitionBy("range", *_HASH).orderBy(order)
     whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     streamed = (
         ranges.repartitionById(shuffle_tasks(ranges), "range")
+        .sortWithinPartitions("range", *_HASH, order, "position")
         .withColumns({"first": F.first("doc_id").over(run), "nth": F.dense_rank().over(run)})
         .withColumn("documents", F.max("nth").over(whole_run))
     )
