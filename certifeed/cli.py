@@ -146,6 +146,11 @@ def _show(spark: SparkSession, options: Options) -> DataFrame:
     return keyed[options.table].read(version) if options.table in keyed else version.table(options.table)
 
 
+def _fiches(spark: SparkSession, options: Options) -> DataFrame:
+    """Show the stored fiches that have some numbers."""
+    return lookups.fiches_of(Store(spark, options.store).current(), options.numbers)
+
+
 def _children(spark: SparkSession, options: Options) -> DataFrame:
     """Show the certifiers, partners and skill blocks of some fiches."""
     return lookups.children_of(Store(spark, options.store).current(), options.numbers)
@@ -259,6 +264,7 @@ def _parser() -> argparse.ArgumentParser:
         "follow": (_follow, "stream store data_dir --checkpoint --every --at --patience"),
         "status": (_status, "store --output"),
         "show": (_show, "store table --version --output"),
+        "fiches": (_fiches, "store numbers --output"),
         "children": (_children, "store numbers --output"),
         "partners": (_partners, "store prefix --output"),
         "check-claims": (_check_claims, "store claims --output"),

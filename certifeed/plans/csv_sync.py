@@ -46,6 +46,7 @@ from certifeed.registry.schema import (
     SCHEMAS,
 )
 from certifeed.session import concurrently
+from certifeed.sinks.buckets import rewrite_near
 from certifeed.sinks.store import Draft, Store
 from certifeed.sources.archives import OK
 from certifeed.sources.csv_files import (
@@ -59,7 +60,7 @@ from certifeed.sources.csv_files import (
 )
 from certifeed.sources.files import landed_files, list_files, segment_table
 from certifeed.sources.tables import read_table, working_copy
-from certifeed.workspace import materialize, materialize_measured, temporary_tables
+from certifeed.workspace import materialize_counted, materialize_measured, temporary_tables
 
 # The landing table that holds each store table's export, already cut into lines.
 LINE_TABLES = {
@@ -129,13 +130,16 @@ def _stage_rejected(draft: Draft, table: str, screened: DataFrame | None) -> Non
 def _stage_lines(
     draft: Draft, table: str, screened: DataFrame | None, order: Sequence[str], removed: DataFrame | None = None
 ) -> DataFrame:
-    """Stage a table after the loss of the `removed` fiches and the merge of its lines; return the change set."""
-    changes, _ = concurrently(
-        draft.spark,
-        lambda: stage_changes(draft, table, _changes(table, draft.table(table), screened, order, removed)),
-        lambda: _stage_rejected(draft, table, screened),
-    )
-    return changes
+    """Stage a table after the loss of the `removed` fiches and the merge of its lines; return the change set.
+
+    With neither of the two, the table keeps its files.
+    """
+
+    def stage() -> DataFrame:
+        changes = _changes(table, draft.table(table), screened, order, removed)
+        return changes if screened is None and removed is None else stage_changes(draft, table, changes)
+
+    return concurrently(draft.spark, stage, partial(_stage_rejected, draft, table, screened))[0]
 
 
 def _sync_table(
@@ -170,7 +174,8 @@ def sync_lines(store: Store, lines: Mapping[str, DataFrame], order: Sequence[str
     ensure_tables(draft, DATA_TABLES)
     with temporary_tables(spark):
         fiche_changes, fiche_summary = _sync_table(draft, FICHES, lines.get(FICHES), order)
-        removed = fiche_changes.where(F.col(ACTION) == DELETE).select(NUMBER).dropna()
+        deleted = fiche_changes.where(F.col(ACTION) == DELETE).select(NUMBER).dropna()
+        removed = None if deleted.isEmpty() else deleted
         syncs = [partial(_sync_table, draft, table, lines.get(table), order, removed) for table in CHILD_TABLES]
         summaries = [summary for _, summary in concurrently(spark, *syncs)]
     draft.publish()
@@ -235,21 +240,24 @@ def attempt_csv_sync(store: Store, paths: Sequence[str]) -> DataFrame:
 
 
 def remove_unlisted_fiches(store: Store, lines: DataFrame) -> DataFrame:
-    """Delete the fiches whose publisher id no line has, with their children, and list what went."""
+    """Delete the fiches whose publisher id no line has, with their children, and list what went.
+
+    Only the buckets that lose a fiche are rewritten, and no table at all if none goes.
+    """
     draft = store.begin()
     ensure_tables(draft, DATA_TABLES)
     fiches, children = draft.table(FICHES), {table: draft.table(table) for table in CHILD_TABLES}
     listed = lines.where(F.col("id_fiche").isNotNull())
     _, unlisted = split_by_existence(fiches.select(NUMBER, "id_fiche"), listed, ["id_fiche"])
-    removed = materialize(unlisted)
-    concurrently(
-        store.spark,
-        partial(stage_table, draft, FICHES, delete_missing(fiches, listed, ["id_fiche"])),
-        *[
-            partial(stage_table, draft, table, cascade_delete(rows, removed, [NUMBER]))
-            for table, rows in children.items()
-        ],
-    )
+    removed, n_removed = materialize_counted(unlisted)
+    if n_removed:
+        survivors = {table: cascade_delete(rows, removed, [NUMBER]) for table, rows in children.items()}
+        still_listed = partial(delete_missing, source=listed, keys=["id_fiche"])
+        concurrently(
+            store.spark,
+            partial(rewrite_near, draft, FICHES, NUMBER, removed, still_listed),
+            *[partial(stage_table, draft, *named) for named in survivors.items()],
+        )
     draft.publish()
     return with_child_counts(removed, *children.values())
 

@@ -15,6 +15,7 @@ from certifeed.registry.layout import partners_by_prefix, stage_table
 from certifeed.registry.records import WELL_FORMED, read_fields
 from certifeed.registry.schema import BLOCKS, CERTIFIERS, CHILD_TABLES, DETAIL_COLUMNS, FICHES, NUMBER, PARTNERS
 from certifeed.session import concurrently
+from certifeed.sinks.buckets import rows_near
 from certifeed.sinks.store import Store, Version
 from certifeed.sources.feed import LOAD_ORDER, newest_snapshot
 from certifeed.sources.tables import working_copy
@@ -61,6 +62,12 @@ def cluster_children(store: Store, tables: Sequence[str] = CHILD_TABLES) -> Vers
     return draft.publish()
 
 
+def fiches_of(version: Version, numbers: Sequence[str]) -> DataFrame:
+    """List the stored fiches with these numbers, opening only the files of their buckets."""
+    wanted = version.spark.range(1).select(F.explode(F.lit(list(numbers)).cast("array<string>")).alias(NUMBER))
+    return rows_near(version, FICHES, NUMBER, wanted).where(F.col(NUMBER).isin(list(numbers)))
+
+
 def children_of(version: Version, numbers: Sequence[str]) -> DataFrame:
     """List all certifiers, partners and blocks of these fiches."""
     return union_all(
@@ -77,8 +84,8 @@ def lookup_digits_prefix(version: Version, prefix: str) -> DataFrame:
     """List the partners whose SIRET starts with the digits of `prefix`, with their fiche's title and status."""
     digits = "".join(character for character in prefix if character in "0123456789")
     matches = partners_by_prefix(version, digits)
-    titled = skew_join(matches, version.table(FICHES).select(NUMBER, "intitule", "actif"), [NUMBER], "left")
-    return titled.select(
+    titles = rows_near(version, FICHES, NUMBER, matches).select(NUMBER, "intitule", "actif")
+    return skew_join(matches, titles, [NUMBER], "left").select(
         "id",
         NUMBER,
         "nom_partenaire",

@@ -2,7 +2,8 @@
 
 A merge shows those folders to Spark as a bucketed table. The stored rows are then joined where they lie,
 and only the incoming ones are shuffled. Buckets that no incoming key falls into are neither read nor
-written: the next version names their old folders. To any other reader the folders are plain Parquet.
+written: the next version names their old folders. Deletions and lookups by key skip them likewise. To any
+other reader the folders are plain Parquet.
 """
 
 import re
@@ -51,6 +52,21 @@ def _bucket(key: str, count: int) -> Column:
     return F.pmod(F.hash(key), F.lit(count)).alias("bucket")
 
 
+def _hit_by(keys: DataFrame, key: str, buckets: Buckets) -> tuple[dict[int, str], dict[int, str]]:
+    """Return the folders of the buckets into which some keys fall, and the others."""
+    hit = {bucket for (bucket,) in keys.select(_bucket(key, buckets.count)).distinct().collect()}
+    others = dict(buckets.folders)
+    return {bucket: others.pop(bucket) for bucket in sorted(hit & others.keys())}, others
+
+
+def rows_near(version: Version, name: str, key: str, keys: DataFrame) -> DataFrame:
+    """Read only those buckets of a table that can hold a `key` of `keys`, or all of a table without buckets."""
+    if not (buckets := buckets_of(version, name, key)).count:
+        return version.table(name)
+    hit, _ = _hit_by(keys, key, buckets)
+    return read_folders(version.spark, version.schema(name), list(hit.values()))
+
+
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
     """Provide a name for an external table, which is dropped afterwards. Its files stay."""
@@ -92,6 +108,16 @@ def replace_in_buckets(draft: Draft, name: str, key: str, rows: DataFrame) -> No
     _write(draft, name, key, count, rows.repartition(count, key), kept={})
 
 
+def rewrite_near(draft: Draft, name: str, key: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Stage a `change` that touches only rows with a `key` of `keys` and alters no key. Other buckets stay."""
+    if not (buckets := buckets_of(draft, name, key)).count:
+        replace_in_buckets(draft, name, key, change(draft.table(name)))
+        return
+    hit, kept = _hit_by(keys, key, buckets)
+    rows = change(read_folders(draft.spark, draft.schema(name), list(hit.values())))
+    _write(draft, name, key, buckets.count, rows.repartition(buckets.count, key), kept)
+
+
 def merge_in_buckets(
     draft: Draft, name: str, key: str, source: DataFrame, merge: Callable[..., DataFrame]
 ) -> DataFrame:
@@ -104,9 +130,8 @@ def merge_in_buckets(
     wanted = _count_for(max(estimated_bytes(draft.table(name)), estimated_bytes(source)))
     count, folders = buckets_of(draft, name, key) if draft.paths(name) else (wanted, {})
     if wanted < _OUTGROWN * count:
-        hit = {bucket for (bucket,) in source.select(_bucket(key, count)).distinct().collect()}
-        kept = {bucket: folders.pop(bucket) for bucket in list(folders) if bucket not in hit}
-        reading = _as_bucketed(spark, schema, key, Buckets(count, folders))
+        hit, kept = _hit_by(source, key, Buckets(count, folders))
+        reading = _as_bucketed(spark, schema, key, Buckets(count, hit))
     else:
         count, kept, reading = wanted, {}, nullcontext(draft.table(name).repartition(wanted, key))
     with reading as stored:

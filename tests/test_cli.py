@@ -34,6 +34,8 @@ def test_from_a_saved_catalog_to_published_tables(run, store, awkward_dir, tmp_p
     assert_rows(overview(store.current()), brute_force.sync_from_catalog(data))
     assert run("status", store.root) == run("children", store.root, "RS5000") == run("partners", store.root, "012") == 0
     assert "rejected_records" in capsys.readouterr().out
+    number = data.fiches[0].numero_fiche
+    assert run("fiches", store.root, number, "unknown") == 0 and number in capsys.readouterr().out
     assert run("truncate", store.root, "partenaires") == run("compact", store.root, "sync_status") == 0
     assert lookup_digits_prefix(store.current(), "").isEmpty()
     assert run("show", store.root, "partenaires", "--version", 1, "--output", tmp_path / "before") == 0

@@ -9,13 +9,13 @@ import pytest
 
 from certifeed.operators.merge import next_state, upsert
 from certifeed.operators.z_order import with_z_order
-from certifeed.plans import enrichment, lookups, maintenance, xml_trials
+from certifeed.plans import csv_sync, enrichment, lookups, maintenance, xml_trials
 from certifeed.plans.status_refresh import refresh_statuses
 from certifeed.registry.layout import FORMER_PARTNER_COPY, partners_by_prefix, stage_table
-from certifeed.registry.schema import DETAIL_COLUMNS, NUMBER, SCHEMAS
+from certifeed.registry.schema import DATA_TABLES, DETAIL_COLUMNS, NUMBER, SCHEMAS
 from certifeed.sinks import buckets
 from certifeed.sinks.store import Store
-from certifeed.sources.tables import existing_tables, working_copy
+from certifeed.sources.tables import existing_tables, read_table, working_copy
 from tests.support import brute_force
 from tests.support.compare import assert_rows, executed_plan, rows_of, settings, written_plans
 from tests.support.plain_reading import open_folder
@@ -106,6 +106,48 @@ def test_a_status_refresh_rewrites_one_bucket_for_one_change_and_none_without(sp
         before = store.current()
 
 
+@pytest.mark.parametrize("unlisted", [[], [7], [0], list(range(40))])
+def test_a_deletion_rewrites_only_the_buckets_that_lose_a_fiche(spark, store, unlisted):
+    fiches = spark.range(40).selectExpr(f"concat('RS', nullif(id, 0)) AS {NUMBER}", "string(id) AS id_fiche")
+    blocks = spark.range(40).selectExpr("id", f"concat('RS', nullif(id, 0)) AS {NUMBER}")
+    maintenance.set_up(store)
+    draft = store.begin()
+    stage_table(draft, "fiches", fiches)
+    stage_table(draft, "bloc_competences", blocks)
+    before, listed = draft.publish(), fiches.where(~fiches.id_fiche.isin(list(map(str, unlisted))))
+    assert csv_sync.remove_unlisted_fiches(store, listed).count() == len(unlisted)
+    after = store.current()
+    assert_rows(after.table("fiches"), rows_of(listed))
+    spared = [(place, number) for place, number in rows_of(blocks) if not number or place not in unlisted]
+    assert_rows(after.table("bloc_competences"), spared)
+    assert len(set(before.paths("fiches")) - set(after.paths("fiches"))) == min(len(unlisted), 8)
+    assert after.number == before.number + bool(unlisted)
+
+
+def test_a_csv_sync_keeps_the_files_of_the_tables_that_it_does_not_touch(spark, sample_dir):
+    store = working_copy(spark, sample_dir)
+    before = maintenance.compact_table(store, "fiches")
+    summary = csv_sync.sync_lines(store, {"bloc_competences": read_table(spark, sample_dir, "csv_blocs")}, ["line_id"])
+    untouched = [table for table in DATA_TABLES if store.current().paths(table) == before.paths(table)]
+    assert untouched == ["fiches", "certificateurs", "partenaires"]
+    expected = [(table, 0, 0, 0, 0, 0, before.table(table).count()) for table in untouched]
+    assert_rows(summary.where("table_name != 'bloc_competences'"), expected)
+
+
+def test_lookups_open_only_the_buckets_of_their_fiches(spark, sample_dir):
+    store = working_copy(spark, sample_dir)
+    plain, dealt = store.current(), maintenance.compact_table(store, "fiches")
+    for numbers in ([], ["RS5000"], ["RS5000", "RNCP37395", "unknown"]):
+        found = lookups.fiches_of(dealt, numbers)
+        assert_rows(found, rows_of(lookups.fiches_of(plain, numbers)))
+        assert found.isEmpty() == (not numbers) and len(found.inputFiles()) <= len(numbers)
+    siret = partners_by_prefix(plain, "").groupBy("siret_digits").count().where("length(siret_digits) = 14")
+    rarest, count = siret.sort("count", "siret_digits").first()
+    titled = lookups.lookup_digits_prefix(dealt, rarest)
+    assert_rows(titled, rows_of(lookups.lookup_digits_prefix(plain, rarest)))
+    assert 0 < sum("bucket=" in file for file in titled.inputFiles()) <= count < 8
+
+
 def test_the_curve_visits_a_grid_in_z_order(spark):
     grid = spark.range(16).selectExpr("id", "concat('RNCP', id div 4) AS row", "nullif(string(id % 4), '0') AS column")
     visited = [row.id for row in with_z_order(grid, ["row", "column"], "place").sort("place").collect()]
