@@ -2,13 +2,17 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# What a path has before its first name: a scheme, an authority, and the way to the folder that it starts from.
+_ORIGIN = re.compile(r"(?:[^/:]*:)?(?://[^/]*)?/?(?:\.\.?/)*")
+
 
 class Location:
     """A file or folder, reached with the session's Hadoop configuration."""
@@ -74,6 +78,23 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         folder.remove()
 
 
+def qualified_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Return what `Location.qualified` does for each path, asking the JVM once for all with the same origin."""
+
+    @cache
+    def resolved(path: str) -> str:
+        return Location(spark, path).qualified()
+
+    def qualified(path: str) -> str:
+        origin = _ORIGIN.match(path)[0]
+        names = path.removeprefix(origin)
+        if {"", ".", ".."}.isdisjoint(names.split("/")):
+            return f"{resolved(origin or '.').removesuffix('/')}/{names}"
+        return resolved(path)
+
+    return [qualified(str(path)) for path in paths]
+
+
 def locate_in_task(qualified_path: str) -> tuple[FileSystem, str]:
     """Return the PyArrow file system and path by which a Python task reaches a location."""
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", qualified_path), safe=":/@"))

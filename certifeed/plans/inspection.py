@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certifeed.filesystem import Location
 from certifeed.functions.text import preview_text
 from certifeed.operators.dedupe import dedupe_first
 from certifeed.plans.landing import SHOWN_SHORT
 from certifeed.plans.lookups import as_published, may_have_number, with_number
 from certifeed.sources.archives import OK
 from certifeed.sources.documents import is_record
-from certifeed.sources.large_xml import scan_xml_records
+from certifeed.sources.files import find_files
+from certifeed.sources.large_xml import scan_listed_files
 from certifeed.workspace import materialize
 
 PREVIEW, LOOKUP = "preview", "lookup"
@@ -32,15 +32,14 @@ def inspect_files(spark: SparkSession, paths: Sequence[str], records: int = 0, n
     A row has the file's `path`, `feed_version` and `record_count`, its `kind` and `record_no`, and the values
     as published. Only the children of the root are records.
     """
-    present = {path: Location(spark, path).file_size() is not None for path in paths}
-    scan = scan_xml_records(spark, [path for path in present if present[path]], any_depth=False)
+    present, missing = find_files(spark, list(dict.fromkeys(paths)))
+    scan = scan_listed_files(spark, present, any_depth=False)
     is_first = F.col("record_no") <= records
     rows = materialize(scan.where(~is_record() | is_first | may_have_number(number)))
 
     documents = rows.where(~is_record())
-    for path in present:
-        if not present[path]:
-            _report(path, "missing")
+    for path in missing:
+        _report(path, "missing")
     for faulty in documents.where(F.col("status") != OK).select("path", "status").collect():
         _report(*faulty)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from certifeed.filesystem import Location, locate_in_task
+from certifeed.filesystem import Location, locate_in_task, qualified_paths
 from certifeed.operators.skew import spread
 from certifeed.sources.tables import read_table
 
@@ -23,6 +23,8 @@ CHUNK_BYTES = 1 << 20
 # A task hands its rows to Spark whenever they reach about this size, however large the file.
 BATCH_BYTES = 8 << 20
 _CELL_BYTES = 16
+# Up to this many files are looked up one after the other, which is quicker than starting a job.
+FEW_FILES = 64
 
 
 class Segment(NamedTuple):
@@ -38,14 +40,37 @@ def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_files")
 
 
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = (system.get_file_info(path) for system, path in map(locate_in_task, batch["path"].to_pylist()))
+        sizes = pa.array([entry.size if entry.is_file else None for entry in found], pa.int64())
+        yield pa.record_batch({"place": batch["place"], "size": sizes})
+
+
+def _file_sizes(spark: SparkSession, locations: Sequence[str]) -> list[int | None]:
+    """Return each file's length in bytes, or None for a folder or a missing file. Many are looked up by tasks."""
+    if len(locations) <= FEW_FILES:
+        return [Location(spark, location).file_size() for location in locations]
+    named = spark.createDataFrame(pa.table({"place": range(len(locations)), "path": locations}))
+    return named.mapInArrow(_measure, "place bigint, size bigint").toArrow().sort_by("place")["size"].to_pylist()
+
+
+def find_files(spark: SparkSession, paths: Sequence[str]) -> tuple[list[Segment], list[str]]:
+    """Number the named files in the order given, each as one segment. Also return the paths that name no file."""
+    locations, files, missing = qualified_paths(spark, paths), [], []
+    for path, location, size in zip(paths, locations, _file_sizes(spark, locations)):
+        if size is None:
+            missing.append(path)
+        else:
+            files.append(Segment(len(files) + 1, location, 0, size))
+    return files, missing
+
+
 def list_files(spark: SparkSession, paths: Sequence[str]) -> list[Segment]:
-    """Number the named files in the order given, each as one segment."""
-    files = []
-    for file_id, path in enumerate(paths, start=1):
-        location = Location(spark, path)
-        if (size := location.file_size()) is None:
-            raise FileNotFoundError(f"{path} is not a file")
-        files.append(Segment(file_id, location.qualified(), 0, size))
+    """Number the named files like `find_files`; it is an error if one is missing."""
+    files, missing = find_files(spark, paths)
+    if missing:
+        raise FileNotFoundError(f"{missing[0]} is not a file")
     return files
 
 

@@ -28,7 +28,7 @@ from certifeed.sources.documents import (
     cut_whole_files,
     is_record,
 )
-from certifeed.sources.files import expand_content, list_files, segment_bytes, segment_table, tasks_for
+from certifeed.sources.files import Segment, expand_content, list_files, segment_bytes, segment_table, tasks_for
 from certifeed.sources.spool import spool_archives, spool_files
 from certifeed.sources.xml_cuts import document_parts
 from certifeed.workspace import materialize, materialize_measured, working_folder
@@ -120,14 +120,21 @@ def scan_xml_archives(archives: DataFrame, any_depth: bool = True, first_only: b
     return _scan(archives, _INFLATION, cut_whole, partial(spool_archives, first_only=first_only), any_depth)
 
 
-def scan_xml_records(
-    spark: SparkSession, paths: Sequence[str], any_depth: bool = True, first_only: bool = True
+def scan_listed_files(
+    spark: SparkSession, listed: Sequence[Segment], any_depth: bool = True, first_only: bool = True
 ) -> DataFrame:
-    """Cut the named files into records, numbering the files in the order given. A '.zip' file is an archive."""
-    listed, scans = list_files(spark, paths), []
+    """Cut files that have been looked up already into records. A '.zip' file is an archive."""
+    scans = []
     for is_archive in sorted({file.path.endswith(".zip") for file in listed}) or [False]:
         alike = [file for file in listed if file.path.endswith(".zip") == is_archive]
         files = segment_table(spark, alike).selectExpr("file_id", "path", "end AS size")
         scan = partial(scan_xml_archives, first_only=first_only) if is_archive else scan_xml_files
         scans.append(scan(files, any_depth))
     return union_all(scans)
+
+
+def scan_xml_records(
+    spark: SparkSession, paths: Sequence[str], any_depth: bool = True, first_only: bool = True
+) -> DataFrame:
+    """Cut the named files into records, numbering the files in the order given. A '.zip' file is an archive."""
+    return scan_listed_files(spark, list_files(spark, paths), any_depth, first_only)

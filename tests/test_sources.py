@@ -15,6 +15,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
+from certifeed.filesystem import Location, qualified_paths
+from certifeed.plans.inspection import preview_files
 from certifeed.sources import archives, csv_files, documents, files, large_xml, spool, xml_cuts
 from certifeed.sources.csv_files import check_csv_files, read_csv_files, scan_csv_strings
 from certifeed.workspace import working_folder
@@ -265,3 +267,29 @@ def test_lines_are_streamed_and_an_unclosed_quote_swallows_none(spark):
     lines = read_csv_files(landed_table(spark, [b'A\n"open\n\nb\n']), ["A"])
     assert_rows(lines, [(1, 1, '"open'), (1, 2, "b")])
     assert "Generate" not in executed_plan(lines)
+
+
+def test_many_files_are_not_looked_up_one_after_the_other(spark, tmp_path, monkeypatch, caplog):
+    def counting(location, session, path):
+        asked.append(path)
+        locate(location, session, path)
+
+    contents = [document(fiche(f"RS{place}")) for place in range(200)]
+    paths, absent = saved(tmp_path, contents), [str(tmp_path / "absent"), str(tmp_path)]
+    asked, locate = [], Location.__init__
+    monkeypatch.setattr(Location, "__init__", counting)
+    expected = [(place + 1, f"file:{path}", 0, len(contents[place])) for place, path in enumerate(paths)]
+    assert files.list_files(spark, paths) == expected
+    with pytest.raises(FileNotFoundError, match="absent"):
+        files.list_files(spark, [*paths, *absent])
+    shown = preview_files(spark, [*absent, *paths, paths[0]]).select("path", "numero_fiche")
+    assert_rows(shown, [(f"file:{path}", f"RS{place}") for place, path in enumerate(paths)])
+    assert all(f"{path} is not shown: missing" in caplog.messages for path in absent)
+    assert len(asked) < 10
+
+
+def test_paths_are_qualified_together_as_they_are_alone(spark):
+    origins = ["", "/", "./", "../../", "file:/", "file:///", "/data/"]
+    names = ["a.xml", "é %20#?/b:c.xml", "a//b", "a/./b", "a/../b", "a/", ".a/..b", "a/.."]
+    paths = [origin + name for origin in origins for name in names]
+    assert qualified_paths(spark, paths) == [Location(spark, path).qualified() for path in paths]
