@@ -5,7 +5,8 @@ of rows in that order spans a narrow range of every key, so the statistics of Pa
 most of them for a filter on any one key: with two keys and n groups, a lookup reads about the root of n.
 
 A rank is found by binary search, with one projection per bit. Unlike a loop in a higher-order
-function, those are compiled together with the scan.
+function, those are compiled together with the scan. They must stay short: all of them become one method,
+and the JVM only interprets a method of more than 8,000 bytes, which is many times slower.
 """
 
 import json
@@ -18,36 +19,43 @@ MAX_RANK_BITS = 10
 SAMPLE_ROWS = 8 << MAX_RANK_BITS
 
 
+def _constant(items: list, kind: str) -> str:
+    # A binary literal needs no escaping, and one literal is parsed far faster than hundreds.
+    return f"from_json(string(X'{json.dumps(items).encode().hex()}'), 'array<{kind}>')"
+
+
 def _medians(ordered: Sequence[str], shares: int) -> str:
     """Return the middle text of each of so many equal shares of a sorted sample, as a constant SQL array."""
-    middles = [ordered[len(ordered) * (2 * share + 1) // (2 * shares)] for share in range(shares)]
-    # A binary literal needs no escaping, and one literal is parsed far faster than hundreds.
-    return f"from_json(string(X'{json.dumps(middles).encode().hex()}'), 'array<string>')"
+    return _constant([ordered[len(ordered) * (2 * share + 1) // (2 * shares)] for share in range(shares)], "string")
 
 
 def _halving(key: str, ordered: Sequence[str], known_bits: int) -> str:
-    """Find one more bit of a key's rank. Null ranks as the empty text."""
+    """Find one more bit of a key's rank. Neither its text nor its rank can be null, which saves the code for that."""
     rank = f"`_{key}_{known_bits}`" if known_bits else "0"
-    in_upper_half = f"{_medians(ordered, 1 << known_bits)}[{rank}] <= coalesce(`{key}`, '')"
-    return f"2 * {rank} + int({in_upper_half}) AS `_{key}_{known_bits + 1}`"
+    in_upper_half = f"{_medians(ordered, 1 << known_bits)}[{rank}] <= `_{key}_text`"
+    return f"2 * {rank} + if({in_upper_half}, 1, 0) AS `_{key}_{known_bits + 1}`"
+
+
+def _spaced_out(bits: int, stride: int, shift: int) -> str:
+    """Return each rank with its bits `stride` places apart, from place `shift` on, as a constant SQL array."""
+    spaced = [sum((rank >> bit & 1) << (bit * stride + shift) for bit in range(bits)) for rank in range(1 << bits)]
+    return _constant(spaced, "bigint")
 
 
 def with_z_order(table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add each row's place on the curve through some text `keys`. The table is read twice for its quantiles.
 
     Ranks, unlike the values' own bits, share the curve out evenly whatever the keys have in common. The curve
-    has about as many places as the table has rows, up to `MAX_RANK_BITS` a key.
+    has about as many places as the table has rows, up to `MAX_RANK_BITS` a key. Null ranks as the empty text.
     """
     rows = max(table.count(), 1)
     bits = min(max(rows.bit_length() // len(keys), 1), MAX_RANK_BITS)
     sample = table.select(*keys).sample(min(SAMPLE_ROWS / rows, 1.0), seed=0).toArrow()
     ordered = {key: sorted(text or "" for text in sample[key].to_pylist()) or [""] for key in keys}
-    ranked = table
+    ranked = table.selectExpr("*", *[f"coalesce(`{key}`, '') AS `_{key}_text`" for key in keys])
     for known_bits in range(bits):
         ranked = ranked.selectExpr("*", *[_halving(key, ordered[key], known_bits) for key in keys])
     interleaved = (
-        f"shiftleft(bigint(getbit(`_{key}_{bits}`, {bit})), {bit * len(keys) + place})"
-        for place, key in enumerate(reversed(keys))
-        for bit in range(bits)
+        f"{_spaced_out(bits, len(keys), place)}[`_{key}_{bits}`]" for place, key in enumerate(reversed(keys))
     )
     return ranked.selectExpr(*[f"`{column}`" for column in table.columns], f"{' | '.join(interleaved)} AS `{name}`")

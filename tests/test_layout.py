@@ -16,6 +16,7 @@ from certifeed.registry.schema import DATA_TABLES, DETAIL_COLUMNS, NUMBER, SCHEM
 from certifeed.sinks import buckets
 from certifeed.sinks.store import Store
 from certifeed.sources.tables import existing_tables, read_table, working_copy
+from certifeed.workspace import materialize
 from tests.support import brute_force
 from tests.support.compare import assert_rows, executed_plan, rows_of, settings, written_plans
 from tests.support.plain_reading import open_folder
@@ -165,6 +166,16 @@ def test_the_curve_of_one_key_follows_any_texts_in_compiled_code(spark):
     assert with_z_order(table.limit(0), ["key"], "place").isEmpty()
 
 
+def test_the_finest_curve_leaves_room_in_a_method_that_the_jvm_compiles(spark, capsys):
+    cells = spark.range(1 << 20).selectExpr("id", "string(id div 1024) AS row", "string(id % 1024) AS column")
+    placed = with_z_order(materialize(cells), ["row", "column"], "place")
+    placed.explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000 * 3 / 4
+    for key, own_bits in {"row": 0xAAAAA, "column": 0x55555}.items():
+        ranks = [rank for _, rank in sorted(rows_of(placed.selectExpr(key, f"place & {own_bits}").distinct()))]
+        assert len(ranks) == 1024 and ranks == sorted(ranks) and len(set(ranks)) > 512
+
+
 def test_one_copy_of_the_partners_skips_row_groups_by_number_and_by_siret(spark, store):
     partners = spark.range(60_000).selectExpr(
         "id",
