@@ -1,5 +1,7 @@
 """Arrow batches inside Python tasks: cut to a bounded size, or regrouped by a sorted key."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -11,6 +13,13 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would hold on to its highest use."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def spans(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut a sequence into runs `(start, end)` whose weight exceeds `limit` by at most their last element."""
     run = (np.cumsum(weights, dtype=np.int64) - weights) // limit

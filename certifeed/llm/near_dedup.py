@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certifeed.llm.batches import merged, offsets_of, owners, ranges, sorted_distinct, sorted_groups
-from certifeed.llm.corpus import map_texts, one_per_id, side_table, texts_of, without_ids
+from certifeed.llm.corpus import map_texts, one_per_id, side_table, small_batches, texts_of, without_ids
 from certifeed.llm.hamming import (
     Layout,
     covering_tiles,
@@ -226,7 +226,8 @@ def near_duplicate_groups(
     A text that is null or has no words is linked with nothing. Rows without a `doc_id` take no part, and of
     rows that share one the greatest text counts. Other columns are ignored, and no rows give no rows.
     """
-    return _groups(one_per_id(texts_of(docs)), shingle_words, similarity, miss_rate)
+    with small_batches(docs.sparkSession):
+        return _groups(one_per_id(texts_of(docs)), shingle_words, similarity, miss_rate)
 
 
 def drop_near_duplicates(
@@ -234,4 +235,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all their columns, the documents that `near_duplicate_groups` keeps."""
     docs = one_per_id(docs)
-    return without_ids(docs, _groups(texts_of(docs), shingle_words, similarity, miss_rate).where("NOT kept"))
+    with small_batches(docs.sparkSession):
+        return without_ids(docs, _groups(texts_of(docs), shingle_words, similarity, miss_rate).where("NOT kept"))

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from certifeed.llm.batches import owners, sorted_distinct, text_slices
-from certifeed.llm.corpus import one_per_id, texts_of
+from certifeed.llm.batches import owners, release_memory, sorted_distinct, text_slices
+from certifeed.llm.corpus import one_per_id, small_batches, texts_of
 from certifeed.llm.words import bare_words, chained, mix
 from certifeed.workspace import materialize, materialize_counted
 
@@ -142,7 +142,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     passes = examples.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     ordered = passes.sortWithinPartitions("epoch", F.xxhash64("doc_id", "epoch"))
     learn = partial(_learn, training=training, updates=size * epochs)
-    return materialize(ordered.select("text", "toxic").mapInArrow(learn, "feature long, weight double"))
+    with small_batches(docs.sparkSession):
+        return materialize(ordered.select("text", "toxic").mapInArrow(learn, "feature long, weight double"))
 
 
 def toxicity_score(model: DataFrame, text: Column | str = "text") -> Column:
@@ -169,6 +170,7 @@ def toxicity_score(model: DataFrame, text: Column | str = "text") -> Column:
                 rows, coordinates, values = _once_per_row(rows[used], coordinates[used])
                 margins.append(np.bincount(rows, weights[coordinates] * values, len(batch)))
             yield pa.array(_sigmoid(np.concatenate(margins)))
+        release_memory()
 
     return score(F.coalesce(text, F.lit("")))
 

@@ -11,7 +11,7 @@ share one the greatest text stays. No documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certifeed.llm.corpus import read_corpus_table
+from certifeed.llm.corpus import read_corpus_table, small_batches
 from certifeed.llm.decontamination import as_questions, drop_contaminated
 from certifeed.llm.line_dedup import drop_repeated_lines
 from certifeed.llm.near_dedup import drop_near_duplicates
@@ -42,7 +42,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark."""
-    return drop_contaminated(docs, as_questions(read_corpus_table(spark, sf_dir, "benchmark")))
+    with small_batches(spark):
+        return drop_contaminated(docs, as_questions(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Pieces of equal length are placed in order of `doc_id`.
     """
     pieces = cut_pieces(docs, TOKENIZER, CONTEXT_TOKENS, end_id=0)
-    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), CONTEXT_TOKENS)
+    with small_batches(spark):
+        placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), CONTEXT_TOKENS)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 

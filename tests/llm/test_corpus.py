@@ -1,3 +1,6 @@
+from types import SimpleNamespace
+
+import pyarrow as pa
 import pytest
 
 from certifeed.llm import corpus
@@ -8,3 +11,20 @@ from tests.support.compare import executed_plan
 def test_a_side_table_is_held_in_memory_only_if_it_was_measured_to_fit(spark, as_if_large, monkeypatch, rows, join):
     monkeypatch.setattr(corpus, "BROADCAST_BYTES", 1000)
     assert join in executed_plan(spark.range(1000).join(corpus.side_table(spark.range(rows), payload_bytes=36), "id"))
+
+
+def test_a_pass_over_texts_releases_its_memory_after_the_last_slice(monkeypatch):
+    steps = []
+    monkeypatch.setattr(corpus, "spread", lambda *_arguments: SimpleNamespace(mapInArrow=lambda task, _schema: task))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: steps.append("free")))
+    task = corpus.map_texts(None, lambda batch: steps.extend(batch["text"].to_pylist()), "text string", limit=1)
+    list(task([pa.record_batch({"text": ["a", "b"]})]))
+    assert steps == ["a", "b", "free"]
+
+
+def test_a_session_keeps_its_own_limit_on_batches(spark):
+    session = spark.newSession()
+    session.conf.set(corpus.ARROW_BATCH_SETTING, "1m")
+    with corpus.small_batches(session):
+        assert session.conf.get(corpus.ARROW_BATCH_SETTING) == "1m"
+    assert session.conf.get(corpus.ARROW_BATCH_SETTING) == "1m"

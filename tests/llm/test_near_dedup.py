@@ -152,3 +152,17 @@ def test_signatures_differ_as_often_as_the_miss_rate_assumes():
 
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, {})).isEmpty()
+
+
+@pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates])
+def test_texts_reach_the_workers_in_small_batches(spark, monkeypatch, operator):
+    def batch_sizes(texts, *_arguments):
+        sized = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [one.nbytes]}) for one in batches), "n long")
+        sizes.extend(size for (size,) in sized.collect())
+        return texts.selectExpr("doc_id", "true AS kept")
+
+    sizes, before = [], spark.conf.getAll
+    monkeypatch.setattr(near_dedup, "_groups", batch_sizes)
+    operator(spark.range(2000, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text"))
+    assert sum(sizes) >= 20_000_000 and max(sizes) < 5 << 20
+    assert spark.conf.getAll == before
