@@ -27,9 +27,10 @@ from certifeed.registry.relations import CHILD_COUNTS
 from certifeed.registry.schema import CHILD_TABLES, DATA_TABLES, FICHES, NUMBER, PRIMARY_KEYS, RUN_LOG, SCHEMAS
 from certifeed.session import concurrently
 from certifeed.sinks.store import Draft, Store, Version
-from certifeed.sources.documents import DOCUMENT_ORDER, ILL_FORMED, NO_RECORDS, balance_records, fault_of, is_record
+from certifeed.sources.documents import DOCUMENT_ORDER, ILL_FORMED, NO_RECORDS, fault_of, is_record
 from certifeed.sources.files import folder_of
 from certifeed.sources.large_xml import scan_xml_records
+from certifeed.sources.long_records import PIECE, balance_in_pieces, count_numbered
 from certifeed.workspace import materialize, temporary_tables
 
 RUN = "run"
@@ -69,10 +70,11 @@ def sync_runs(
     started, draft = time.monotonic(), store.begin()
     ensure_tables(draft)
     with temporary_tables(store.spark):
-        rows = materialize(normalise(balance_records(documents)))
+        rows, order = materialize(normalise(balance_in_pieces(documents))), [*order, PIECE]
         fault = F.min(fault_of(unparsed=F.col("reason") == ILL_FORMED))
         refusal = F.coalesce(fault, F.when(F.count(NUMBER) == 0, NO_RECORDS))
-        draft.replace(OUTCOMES, total_by(rows, RUN, document_count=F.count("status"), refusal=refusal))
+        outcomes = total_by(rows, RUN, fiches=count_numbered(), document_count=F.count("status"), refusal=refusal)
+        draft.replace(OUTCOMES, outcomes)
         accepted = draft.table(OUTCOMES).where("refusal IS NULL")
         loaded = skew_join(rows.where(is_record()), accepted.select(RUN), [RUN], "left_semi")
         *_, last_id = concurrently(
