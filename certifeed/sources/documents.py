@@ -46,12 +46,16 @@ class RecordCutter:
 
     The document's own entities are expanded. Nothing outside it is ever fetched, so a document that uses
     an entity from elsewhere counts as ill-formed.
+
+    A record is held as UTF-8 while it is read. It can list a million partners, and a string for each of its
+    tags and texts would take many times its size.
     """
 
     def __init__(self, any_depth: bool):
         self.fault_at, self.has_version, self.version, self.count = None, False, UNKNOWN_VERSION, 0
         self._any_depth, self._in_version = any_depth, False
         self._ancestors, self._open, self._markup, self._finished = [], [], [], []
+        self._held = bytearray()
         self._start, self._end, self._skipped = 0, math.inf, 0
         self._parser = expat.ParserCreate()
         self._parser.buffer_text = True
@@ -66,13 +70,19 @@ class RecordCutter:
     def _is_own(self) -> bool:
         return self._start <= self._place() < self._end
 
+    def _encode_markup(self) -> int:
+        """Move the latest tags and texts to the held bytes, and return how many bytes there are."""
+        self._held += "".join(self._markup).encode()
+        self._markup.clear()
+        return len(self._held)
+
     def _started(self, tag: str, attributes: dict[str, str]) -> None:
         self._in_version = tag == VERSION_TAG and len(self._ancestors) == 1 and not self.has_version and self._is_own()
         if self._in_version:
             self.has_version, self.version = True, None
         elif tag == RECORD_TAG and (self._any_depth or len(self._ancestors) == 1) and self._is_own():
             self.count += 1
-            self._open.append((len(self._ancestors), len(self._markup), self.count))
+            self._open.append((len(self._ancestors), self._encode_markup(), self.count))
         self._ancestors.append(tag)
         if self._open:
             spelt = "".join(f" {name}={quoteattr(text)}" for name, text in attributes.items()) if attributes else ""
@@ -94,9 +104,10 @@ class RecordCutter:
             return
         if self._open and self._open[-1][0] == len(self._ancestors):
             _, first, record_no = self._open.pop()
-            self._finished.append((record_no, "".join(self._markup[first:])))
+            self._encode_markup()
+            self._finished.append((record_no, str(memoryview(self._held)[first:], "utf-8")))
         if not self._open:
-            self._markup.clear()
+            self._held.clear()
 
     def records(self, content: Iterable[bytes]) -> Iterator[tuple[int, str]]:
         """Read all of `content`, and give the numbered records. `fault_at` then tells where it went wrong, if so."""
@@ -107,6 +118,7 @@ class RecordCutter:
                     self._parser.Parse(chunk, not chunk and self._wants_more())
             except (expat.ExpatError, LookupError, ValueError):
                 self.fault_at = max(self._place(), self._start)
+            self._encode_markup()
             yield from self._finished
 
     def _wants_more(self, _chunk: bytes = b"") -> bool:

@@ -2,6 +2,7 @@
 
 import io
 import random
+import tracemalloc
 import zipfile
 from collections import Counter
 from functools import partial
@@ -85,6 +86,20 @@ def test_records_are_cut_exactly_wherever_the_chunks_end(monkeypatch, chunk_byte
         assert summary[2:4] == (root.findtext("VERSION_FLUX", "Unknown") or None, len(expected))
 
 
+def test_a_long_record_is_cut_in_little_more_memory_than_two_copies(monkeypatch):
+    monkeypatch.setattr(files, "CHUNK_BYTES", 10_000)
+    record = fiche("RS1", partners=20_000)
+    stream = io.BytesIO(document(record))
+    tracemalloc.start()
+    try:
+        row, _summary = documents._plain_rows(stream, any_depth=True)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert row[5] == record
+    assert peak < 2.5 * len(record)
+
+
 class Flaky(io.BytesIO):
     """A file whose storage fails at its beginning, or at its end, where an archive has its directory."""
 
